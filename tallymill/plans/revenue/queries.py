@@ -1,0 +1,108 @@
+"""The revenue reports, each run on a folder that holds ``game_payments`` and ``paid_users``.
+
+Those that store tables or models put them under ``output``, or in scratch space if none is given.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.plans.revenue import ingest, kpis, models, report, retention, timeline
+from tallymill.sources.inputs import PAID_USERS, PAYMENTS
+from tallymill.sources.scratch import output_or_scratch
+
+
+def _payments_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return PAYMENTS.read_in(spark, folder), PAID_USERS.read_in(spark, folder)
+
+
+def mrr_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish each user's monthly revenue and its movements, with game, language and device."""
+    return report.publish_revenue_report(
+        spark, PAYMENTS.path_in(folder), PAID_USERS.path_in(folder), output_or_scratch(spark, output)
+    )
+
+
+def payments_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store valid payments, quarantine the others and account for both by month."""
+    return ingest.ingest_payments(spark, PAYMENTS.path_in(folder), output_or_scratch(spark, output))
+
+
+def mrr_user_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payer's months with their neighbours and how regularly the user pays."""
+    return timeline.user_timeline(timeline.paid_months(PAYMENTS.read_in(spark, folder)))
+
+
+def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payer's movement records exactly once, before user listings drop or repeat them."""
+    return report.movements(mrr_user_timeline(spark, folder))
+
+
+def mrr_movement_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement totals for every filter combination of game, language and device."""
+    return report.movement_cube(*_payments_and_users(spark, folder))
+
+
+def mrr_join_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why reported revenue differs from paid revenue, month by month."""
+    return report.join_reconciliation(*_payments_and_users(spark, folder))
+
+
+def mrr_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """From each month's opening to its closing revenue, in movements that add up."""
+    return kpis.revenue_bridge(PAYMENTS.read_in(spark, folder))
+
+
+def mrr_game_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Payers, revenue per payer, churn and net retention per game and month."""
+    return kpis.game_kpis(*_payments_and_users(spark, folder))
+
+
+def mrr_top_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest gains and losses per game and month."""
+    return kpis.top_movers(*_payments_and_users(spark, folder))
+
+
+def mrr_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """All payers ranked by lifetime revenue, with its concentration."""
+    return kpis.lifetime_value(PAYMENTS.read_in(spark, folder))
+
+
+def mrr_trailing_payers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct payers of the last 30 days, per game and day."""
+    return kpis.trailing_payers(*_payments_and_users(spark, folder))
+
+
+def mrr_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention and accumulated value of each monthly cohort."""
+    return retention.cohort_retention(PAYMENTS.read_in(spark, folder))
+
+
+def mrr_paying_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's unbroken runs of paid months."""
+    return retention.paying_streaks(PAYMENTS.read_in(spark, folder))
+
+
+def mrr_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How long first and returning runs of paid months last."""
+    return retention.survival_curve(mrr_paying_streaks(spark, folder))
+
+
+def mrr_payer_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected paying, churned and dormant users per game over the next twelve months."""
+    return retention.payer_projection(*_payments_and_users(spark, folder))
+
+
+def mrr_churn_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and store a churn model, and score the held-out months."""
+    return models.churn_model(*_payments_and_users(spark, folder), output_or_scratch(spark, output))
+
+
+def mrr_future_value_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and store a model of next-quarter revenue, and score the last quarter."""
+    return models.future_value_model(*_payments_and_users(spark, folder), output_or_scratch(spark, output))
+
+
+def mrr_payer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five payer segments by recency, frequency and revenue."""
+    return models.payer_segments(PAYMENTS.read_in(spark, folder))
