@@ -31,3 +31,9 @@ def distinct_sketch(*columns: str) -> Column:
 def distinct_estimate(sketches: str) -> Column:
     """The estimated number of distinct values in the union of the group's sketches."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
+def percentiles(column: str, *percents: int) -> list[Column]:
+    """Columns ``p50``, ``p90``, ... from one mergeable summary: values that occur, within 0.05% of the true rank."""
+    estimates = F.percentile_approx(column, [percent / 100 for percent in percents], 2000)
+    return [estimates[place].alias(f"p{percent}") for place, percent in enumerate(percents)]

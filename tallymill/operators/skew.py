@@ -58,25 +58,30 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
 
 def skew_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    fan_out: int = 1,
-    spread_by: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], fan_out: int = 1, spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """An ``inner`` or ``left`` equi-join in which one key may hold a large part of ``rows``.
+    """An inner equi-join in which one key may hold a large part of ``rows``.
 
-    ``lookup`` rows of a hot key are repeated for each of its lanes. ``fan_out`` is about how many results one row
-    gives, and ``spread_by`` names columns that tell the rows of a key apart.
+    ``fan_out`` is about how many results one row gives, and ``spread_by`` names columns that tell the rows of a key
+    apart. The keys of ``rows`` are read twice, so ``rows`` should be a stored table.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a {how} join cannot be split into lanes")
-    hot = find_hot_keys(rows, keys, fan_out)
+    return join_in_lanes(rows, lookup, keys, find_hot_keys(rows, keys, fan_out), spread_by)
+
+
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`skew_join` with the hot keys known. Their ``lookup`` rows are repeated for each lane."""
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return rows.join(lookup, list(keys))
     dealt = rows.withColumn("_lane", hot.lane(spread_by))
-    return dealt.join(lookup.withColumn("_lane", hot.every_lane()), [*keys, "_lane"], how).drop("_lane")
+    return dealt.join(lookup.withColumn("_lane", hot.every_lane()), [*keys, "_lane"]).drop("_lane")
+
+
+def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add each row's share of its key's total ``amount``. ``rows`` should be a stored table with non-null keys."""
+    totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))
+    return skew_join(rows, totals, keys).select(*rows.columns, F.try_divide(amount, "_total").alias(name))
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:

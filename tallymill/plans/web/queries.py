@@ -1,0 +1,121 @@
+"""The web reports, each run on a folder that holds ``web_events``.
+
+Those that store tables or models put them under ``output``, or in scratch space if none is given. The landing-page
+report, its companions and the session facts cover the report's shard range; the others cover all shards.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.plans.web import attribution, estimates, events, journeys, landing, models, sessions
+from tallymill.sources.inputs import WEB_EVENTS
+from tallymill.sources.scratch import output_or_scratch
+from tallymill.sources.shards import read_shards, write_shards
+from tallymill.sources.tables import publish
+
+
+def _report_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_shards(spark, WEB_EVENTS.path_in(folder))
+
+
+def landing_page_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish sessions, purchases and engagement correlations per landing page."""
+    return landing.publish_landing_report(spark, WEB_EVENTS.path_in(folder), output_or_scratch(spark, output))
+
+
+def landing_channel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing page's conversion rate, overall and by day, source, medium and campaign."""
+    return landing.channel_conversion(_report_events(spark, folder))
+
+
+def landing_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How repeated starts, split sessions and colliding labels distort the landing-page report."""
+    return landing.fanout_audit(_report_events(spark, folder))
+
+
+def landing_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest landing pages per month and medium, with their place the month before."""
+    return landing.top_pages(web_sessions(spark, folder))
+
+
+def landing_sessions_approx(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store daily sketches per landing page and estimate monthly and overall sessions and visitors from them."""
+    daily = estimates.daily_landing_sketches(WEB_EVENTS.read_in(spark, folder))
+    return estimates.landing_reach(publish(daily, output_or_scratch(spark, output), "landing_sketches"))
+
+
+def web_shard_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all events as daily shards and account for the shards of the report's range."""
+    path = write_shards(WEB_EVENTS.read_in(spark, folder), output_or_scratch(spark, output))
+    return events.shard_inventory(read_shards(spark, path))
+
+
+def web_event_params(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with its nested parameters as typed columns."""
+    return events.flatten(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_param_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage, value types and repeats of every parameter key, per event name."""
+    return events.param_audit(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shard, the events on which a strict landing-page report would fail, and the keys that they repeat."""
+    return events.repeated_key_counts(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_session_facts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish funnel flags and engagement per session, day, channel and campaign."""
+    return sessions.publish_session_facts(_report_events(spark, folder), output_or_scratch(spark, output))
+
+
+def web_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per session, with a single landing page, channel and outcome."""
+    return sessions.sessions(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_gap_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits cut at 30 minutes of inactivity, compared with the tracker's sessions."""
+    return sessions.gap_visits(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_ordered_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per channel that reach cart, checkout and purchase in order."""
+    return journeys.ordered_funnel(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where visitors go from each page, and where they leave."""
+    return journeys.page_transitions(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_page_purchase_chance(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that navigation from each page ends in a purchase."""
+    return journeys.page_purchase_chance(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to campaigns by first touch, last touch and equal shares."""
+    return attribution.campaign_attribution(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_channel_removal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to media by the effect of removing each from all journeys."""
+    return attribution.channel_removal_effect(web_sessions(spark, folder))
+
+
+def web_engagement_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and extreme engagement time per landing page and outcome."""
+    return estimates.engagement_quantiles(web_sessions(spark, folder))
+
+
+def web_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitors and pages that dominate the events."""
+    return estimates.heavy_hitters(WEB_EVENTS.read_in(spark, folder))
+
+
+def web_purchase_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and store a purchase model, and score the later sessions."""
+    return models.purchase_model(web_sessions(spark, folder), output_or_scratch(spark, output))
