@@ -1,0 +1,155 @@
+"""The counter reports, each run on a folder that holds ``counter_files``, ``counter_lines`` and ``etl_fields``.
+
+They judge the raw records exactly as a load into empty tables would. Those that store tables put them under
+``output``, or in scratch space if none is given.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.plans.counters import as_loaded, headers, joint, loader, metrics, models, monitoring, records
+from tallymill.plans.counters.mapping import Mapping, read_mapping
+from tallymill.plans.counters.shapes import long_values
+from tallymill.plans.counters.star import Star
+from tallymill.sources.inputs import FIELD_MAPPING
+from tallymill.sources.logs import read_log_tables
+from tallymill.sources.scratch import Scratch, output_or_scratch
+
+JOB_FIELDS = ("submit_rate", "running_jobs", "waiting_jobs", "finished_total", "failed_total", "job_seconds")
+JOB_METRICS = ("submit_rate_avg", "waiting_jobs_max", "failed_share")
+
+
+def _attempts(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> tuple[DataFrame, Mapping]:
+    """The attempts for all or only some fact tables, and the mapping of those."""
+    mapping = read_mapping(FIELD_MAPPING.read_in(spark, folder))
+    if tables is not None:
+        mapping = mapping.only(*tables)
+    return records.attempts(read_log_tables(spark, folder), mapping), mapping
+
+
+def _facts(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> tuple[DataFrame, Mapping]:
+    attempts, mapping = _attempts(spark, folder, tables)
+    return records.first_loaded(attempts), mapping
+
+
+def counter_latest_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the last line of every log into the star tables and return each line's status."""
+    return loader.poll_counters(spark, folder, FIELD_MAPPING.path_in(folder), output_or_scratch(spark, output))
+
+
+def counter_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the error table: every rejected record with its host, reason and raw text."""
+    attempts, mapping = _attempts(spark, folder)
+    star = Star(spark, output_or_scratch(spark, output), mapping)
+    with Scratch(spark) as scratch:
+        loader.Load(attempts.where("error_code IS NOT NULL"), star, scratch).write_errors()
+    return star.errors.read().drop("date_event", "logged_on")
+
+
+def counter_fact_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the wide table of job counters and return the columns that the jobs dashboard reads."""
+    attempts, mapping = _attempts(spark, folder, ["fact_jobs"])
+    star = Star(spark, output_or_scratch(spark, output), mapping, free_form=False)
+    with Scratch(spark) as scratch:
+        loader.Load(attempts, star, scratch).write_facts()
+    return star.dashboard_view("fact_jobs", JOB_FIELDS, JOB_METRICS)
+
+
+def counter_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The server and the cleaned metric names of every log."""
+    return headers.header_catalogue(read_log_tables(spark, folder))
+
+
+def counter_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters that a server's logs gain or lose from one file to the next."""
+    return headers.header_drift(read_log_tables(spark, folder))
+
+
+def counter_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged counters that the mapping ignores, and mapping rows that no log matches."""
+    return headers.mapping_coverage(read_log_tables(spark, folder), FIELD_MAPPING.read_in(spark, folder))
+
+
+def counter_load_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each record is loaded, refused as a duplicate or rejected, and for how many tables."""
+    attempts, _ = _attempts(spark, folder)
+    return records.load_status(attempts)
+
+
+def counter_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Records refused for a duplicate key, with the record that won."""
+    attempts, _ = _attempts(spark, folder)
+    return records.duplicates(attempts)
+
+
+def counter_rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The mapping's standard metrics for every fact: per host, fleet-wide or within the row."""
+    return metrics.metric_values(*_facts(spark, folder), free_form=False)
+
+
+def counter_custom_formulas(spark: SparkSession, folder: str) -> DataFrame:
+    """Every formula of the mapping for every fact, including composite window expressions."""
+    return metrics.metric_values(*_facts(spark, folder), free_form=True)
+
+
+def counter_rolling_as_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-host rolling metrics as they were when each fact was loaded."""
+    return as_loaded.metrics_as_loaded(*_facts(spark, folder))
+
+
+def counter_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters by hour, day and month, per host and for the fleet."""
+    return monitoring.time_rollup(long_values(*_facts(spark, folder)))
+
+
+def counter_daily_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counter's daily median and tail over the fleet."""
+    return monitoring.daily_percentiles(long_values(*_facts(spark, folder)))
+
+
+def counter_increments(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly increases of the cumulative counters, allowing for restarts."""
+    counters = read_mapping(FIELD_MAPPING.read_in(spark, folder)).counters
+    tables = [table for table, field in counters if field.endswith(monitoring.CUMULATIVE_SUFFIX)]
+    return monitoring.hourly_increments(long_values(*_facts(spark, folder, tables)))
+
+
+def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a server delivered nothing, judged by its own sampling step."""
+    attempts, _ = _attempts(spark, folder)
+    return monitoring.outages(attempts.where(records.IS_SOUND))
+
+
+def counter_overload_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of high CPU load and the job queue that built up meanwhile."""
+    tables = [table for table, _ in monitoring.OVERLOAD_COUNTERS.values()]
+    return monitoring.overload_episodes(*_facts(spark, folder, tables))
+
+
+def counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that stand far out from the same series' lookback."""
+    return monitoring.anomalies(long_values(*_facts(spark, folder)))
+
+
+def counter_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of a server's counters move together."""
+    return joint.correlations(*_facts(spark, folder))
+
+
+def counter_incident_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a server's counters do not fit together as usual, and the counters behind each."""
+    return joint.incidents(*_facts(spark, folder))
+
+
+def counter_cpu_model(spark: SparkSession, folder: str) -> DataFrame:
+    """What a submitted job, a running job and an open session cost each server in CPU."""
+    tables = [table for table, _ in models.CPU_MODEL_COUNTERS.values()]
+    return models.cpu_model(*_facts(spark, folder, tables))
+
+
+def counter_disk_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each server's trend of free disk space and the hours until it runs out."""
+    return models.disk_forecast(long_values(*_facts(spark, folder, [models.DISK_TABLE])))

@@ -6,8 +6,16 @@ any number of shuffle partitions, so the jobs also run in a session that somebod
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,3 +43,15 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     """A session on ``cores`` cores of this machine or, without ``cores``, wherever ``spark-submit`` points."""
     placement = _single_machine_settings(cores) if cores else {}
     return SparkSession.builder.appName("tallymill").config(map=_SETTINGS | placement | (settings or {})).getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle in turn."""
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
