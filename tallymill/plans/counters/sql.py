@@ -269,3 +269,35 @@ SELECT server_name, host_name, count(*) AS samples, max(date_time_key) AS last_s
        if(min(value) = max(value), 0, regr_slope(value, h)) AS mb_per_hour, regr_intercept(value, h) AS fitted_mb,
        if(mb_per_hour < 0, greatest(fitted_mb, 0) / -mb_per_hour, NULL) AS hours_left
 FROM points GROUP BY server_name, host_name HAVING count(*) >= 30"""
+
+# The slopes by Cramer's rule, with determinants as triple products.
+CPU_MODEL = f"""
+WITH {_LOAD},
+samples AS (
+    SELECT server_name, host_name,
+           max(value) FILTER (table_name = 'fact_jobs' AND field_name = 'submit_rate') AS a,
+           max(value) FILTER (table_name = 'fact_jobs' AND field_name = 'running_jobs') AS b,
+           max(value) FILTER (table_name = 'fact_users' AND field_name = 'open_sessions') AS c,
+           max(value) FILTER (table_name = 'fact_machine' AND field_name = 'cpu_pct') AS y
+    FROM stored GROUP BY server_name, host_name, date_time_key HAVING a + b + c + y IS NOT NULL),
+centred AS (
+    SELECT *, a - avg(a) OVER h AS da, b - avg(b) OVER h AS db, c - avg(c) OVER h AS dc
+    FROM samples WINDOW h AS (PARTITION BY server_name, host_name)),
+equations AS (
+    SELECT server_name, host_name,
+           array_value(sum(da * da) + 1, sum(da * db), sum(da * dc)) AS u,
+           array_value(sum(db * da), sum(db * db) + 1, sum(db * dc)) AS v,
+           array_value(sum(dc * da), sum(dc * db), sum(dc * dc) + 1) AS w,
+           array_value(sum(y * da), sum(y * db), sum(y * dc)) AS r
+    FROM centred GROUP BY ALL HAVING count(*) >= 30),
+slopes AS (
+    SELECT server_name, host_name, array_inner_product(u, array_cross_product(v, w)) AS determinant,
+           array_inner_product(r, array_cross_product(v, w)) / determinant AS per_submit,
+           array_inner_product(u, array_cross_product(r, w)) / determinant AS per_running,
+           array_inner_product(u, array_cross_product(v, r)) / determinant AS per_session
+    FROM equations)
+SELECT server_name, host_name, count(*) AS samples, avg(rest) AS intercept, per_submit, per_running, per_session,
+       stddev_pop(rest) AS rmse
+FROM (SELECT *, y - per_submit * a - per_running * b - per_session * c AS rest
+      FROM samples JOIN slopes USING (server_name, host_name))
+GROUP BY ALL"""

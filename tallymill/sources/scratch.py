@@ -32,6 +32,7 @@ class Scratch:
     """A private folder for intermediate tables, removed at the end of its ``with`` block or else when Spark ends."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = OwnFolder(spark, shared_root(spark), "tallymill")
         self._folder.remove_when_spark_ends()
         self.path = self._folder.path
@@ -40,7 +41,7 @@ class Scratch:
         """Compute ``rows`` now and return a DataFrame that reads the written result."""
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self

@@ -23,6 +23,7 @@ STATEMENTS = {
     queries.counter_anomalies: sql.ANOMALIES,
     queries.counter_correlations: sql.CORRELATIONS,
     queries.counter_disk_forecast: sql.DISK_FORECAST,
+    queries.counter_cpu_model: sql.CPU_MODEL,
 }
 
 
