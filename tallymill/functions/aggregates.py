@@ -24,7 +24,7 @@ def first_in_order(*columns: str, where: Column | None = None) -> Column:
 
 
 def distinct_sketch(*columns: str) -> Column:
-    """A mergeable HyperLogLog sketch of the distinct values: at most 16 KiB, with a standard error below 0.6%."""
+    """A mergeable HyperLogLog sketch of the distinct values: about 32 KiB at most, with a standard error below 0.6%."""
     return F.hll_sketch_agg(F.xxhash64(*columns), 15)
 
 

@@ -95,16 +95,20 @@ def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -
 
     Sweeping alone crawls when, say, a bot shuttles between two pages a million times. So after each cycle of sweeps
     their best linear combination is tried too (reduced-rank extrapolation), which removes such slow parts at once.
+    A cycle that gains little makes the next one longer, to span longer loops.
     """
-    solution, residual = np.zeros_like(start), start
-    while np.abs(residual).max() > _RESIDUAL_TOLERANCE:
+    solution, residual, sweeps = np.zeros_like(start), start, _SWEEPS_PER_CYCLE
+    while (size := np.abs(residual).max()) > _RESIDUAL_TOLERANCE:
         terms = [residual]
-        for _ in range(_SWEEPS_PER_CYCLE):
+        for _ in range(sweeps):
             terms.append(sweep(terms[-1]))
         added = np.column_stack(terms[:-1])
-        plain = added.sum(axis=1), terms[-1]
-        if np.abs(terms[-1]).max() > np.abs(residual).max() / 2:
+        options = [(added.sum(axis=1), terms[-1])]
+        if np.abs(terms[-1]).max() > size / 2:
             leap = added @ np.linalg.lstsq(added - np.column_stack(terms[1:]), residual, rcond=None)[0]
-            plain = min(plain, (leap, residual - leap + sweep(leap)), key=lambda option: np.abs(option[1]).max())
-        solution, residual = solution + plain[0], plain[1]
+            options.append((leap, residual - leap + sweep(leap)))
+        gain, residual = min(options, key=lambda option: np.abs(option[1]).max())
+        solution += gain
+        if np.abs(residual).max() > size / 2 and 2 * added.nbytes <= IN_MEMORY_BYTES:
+            sweeps *= 2
     return solution

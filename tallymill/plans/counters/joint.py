@@ -123,7 +123,7 @@ def incidents(
         )
         .where(F.col("samples") >= fewest_samples)
         .withColumn("hidden_from_thresholds", F.col("peak_single_z") < _SINGLE_THRESHOLD_Z)
-        .withColumn("counters", F.expr("array_join(filter(blame, c -> c.misfit >= 0.7 * blame[0].misfit).name, ', ')"))
+        .withColumn("counters", F.expr("array_join(filter(blame, c -> c.misfit >= 0.7 * get(blame, 0).misfit).name, ', ')"))
         .drop("session_window", "blame")
     )
 

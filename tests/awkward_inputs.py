@@ -125,7 +125,10 @@ def _event(random: Random) -> tuple:
 
 
 def _logs(random: Random) -> tuple[list[tuple], list[tuple]]:
-    files, lines = [], []
+    # A record that fails only for its CPU cell, followed by a sound one of the same minute.
+    rivals = [("banner", r"Machine\% CPU", r"Machine\Disk Free"), ("02/28/2021 09:00:01", " ", 5), ("02/28/2021 09:00:31", 9, 5)]
+    files = [(60, "counters.csv", "h2", at("2021-02-28 10:00"))]
+    lines = [(60, number, log_line(*cells)) for number, cells in enumerate(rivals, 1)]
     for file_id in random.sample(range(-3, 60), 44):
         landed = at("2021-02-28 23:00") + timedelta(hours=random.choice([-9, -2, 0, 1, 1, 30]))
         if random.random() < 0.95:

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.sources.tables import Table
 
 _TIME, _TEXT, _ID, _REAL = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
 _VALUE = pa.struct({"string_value": _TEXT, "int_value": _ID, "float_value": _REAL, "double_value": _REAL})
@@ -129,6 +135,20 @@ def data_files(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+@contextmanager
+def failing_write(table_name: str) -> Iterator[None]:
+    """Expect the job inside the block to die at the moment it starts to change the named table."""
+    original = Table._writer
+
+    def writer(table: Table, rows: DataFrame):
+        if table.name == table_name:
+            raise OSError("the machine was lost")
+        return original(table, rows)
+
+    with patch.object(Table, "_writer", writer), pytest.raises(Exception, match="the machine was lost"):
+        yield
+
+
 def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:
     ranks = pa.array(scores).to_pandas().rank()
     positives = sum(labels)
@@ -138,3 +158,36 @@ def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 def log_loss(labels: Sequence[int], scores: Sequence[float]) -> float:
     return -sum(math.log(score if label else 1 - score) for label, score in zip(labels, scores)) / len(labels)
+
+
+def assert_close_in_rank(values: Sequence, estimates: dict[float, float]) -> None:
+    """Each quantile's estimate occurs among the values, within half a percent of its rank."""
+    for quantile, estimate in estimates.items():
+        assert estimate in values
+        assert sum(value <= estimate for value in values) >= (quantile - 0.005) * len(values)
+        assert sum(value < estimate for value in values) <= (quantile + 0.005) * len(values)
+
+
+def chances_of_reaching(target, moves: dict[tuple, int]) -> dict:
+    """For each state that has moves, the chance that a walk from it enters ``target``, by one dense solve."""
+    places = {state: place for place, state in enumerate(dict.fromkeys(origin for origin, _ in moves))}
+    system, arrivals = np.zeros((len(places), len(places))), np.zeros(len(places))
+    for (origin, destination), count in moves.items():
+        system[places[origin], places[origin]] += count
+        if destination == target:
+            arrivals[places[origin]] += count
+        elif destination in places:
+            system[places[origin], places[destination]] -= count
+    return dict(zip(places, np.linalg.solve(system, arrivals).tolist()))
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
