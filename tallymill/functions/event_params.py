@@ -21,7 +21,8 @@ def param(params: Column, key: str) -> Column:
 def repeats_key(params: Column, key: str) -> Column:
     """Whether the key stands in the list more than once; null if there is no list."""
     keys = params["key"]
-    return F.array_size(keys) - F.array_size(F.array_remove(keys, key)) > 1
+    from_both_ends = F.array_position(keys, key) + F.array_position(F.reverse(keys), key)
+    return from_both_ends.between(1, F.array_size(keys))
 
 
 def number(value: Column) -> Column:

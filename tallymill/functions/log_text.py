@@ -20,21 +20,17 @@ def header_cells(line: Column) -> Column:
     r"""A header's cleaned cells: ``\\S.1\Obj X(C.1)\Rate/min`` becomes ``S_1/Obj_X(C_1)/Rate_min``."""
     for old, new in _HEADER_REPLACEMENTS:
         line = F.replace(line, F.lit(old), F.lit(new))
-    return F.split(line, ",")
-
-
-def _segment_from_end(cell: Column, place: int) -> Column:
-    return F.try_element_at(F.split(cell, "/+"), F.lit(-place))
+    return F.split(F.regexp_replace(line, "//+", "/"), ",")
 
 
 def metric_name(cell: Column) -> Column:
     """The last two segments of a cleaned header cell, normally ``object(instance)/counter``."""
-    return F.concat(F.coalesce(_segment_from_end(cell, 2), F.lit("")), F.lit("/"), _segment_from_end(cell, 1))
+    return F.substring_index(F.concat(F.lit("/"), cell), "/", -2)
 
 
 def server_name(cell: Column) -> Column:
     """The third-last segment of a cleaned header cell, or ``unknown``."""
-    return F.coalesce(_segment_from_end(cell, 3), F.lit(UNKNOWN))
+    return F.coalesce(F.try_element_at(F.split(cell, "/"), F.lit(-3)), F.lit(UNKNOWN))
 
 
 def record_cells(line: Column) -> Column:

@@ -1,6 +1,18 @@
-"""Column names that come from data."""
+"""Names and small constants that come from data, made safe for use in a plan."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def quoted(name: str) -> str:
     """The name as a Spark identifier, whatever dots, spaces or backticks it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested list or dictionary as one literal, which keeps its type even when empty."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

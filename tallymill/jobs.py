@@ -58,9 +58,12 @@ def refresh_landing(spark: SparkSession, events: str, output: str, first_shard:
     refresh_landing_report(read_shards(spark, events, ShardRange(first_shard, last_shard)), output)
 
 
-def repair_counters(spark: SparkSession, logs: str, mapping: str, output: str, lookback: int = LOOKBACK_MINUTES) -> None:
+def repair_counters(
+    spark: SparkSession, logs: str, mapping: str, output: str, lookback: int = LOOKBACK_MINUTES
+) -> None:
     """Load late logs, correct the stored metrics that they touch, and list those in <output>/metric_repairs."""
-    publish(load_and_repair(read_logs(spark, logs), open_star(spark, mapping, output, lookback)), output, "metric_repairs")
+    star = open_star(spark, mapping, output, lookback)
+    publish(load_and_repair(read_logs(spark, logs), star), output, "metric_repairs")
 
 
 def backfill_counter(
@@ -76,12 +79,16 @@ def stream_revenue(spark: SparkSession, payments: str, output: str, every: str |
     keep_monthly_revenue(PAYMENTS.stream(spark, payments), output, every).awaitTermination()
 
 
-def stream_session_facts(spark: SparkSession, events: str, output: str, every: str | None = None, grain: str = "day") -> None:
+def stream_session_facts(
+    spark: SparkSession, events: str, output: str, every: str | None = None, grain: str = "day"
+) -> None:
     """Keep the session facts current from the event files that land in a folder."""
     keep_session_facts(WEB_EVENTS.stream(spark, events), output, every, grain).awaitTermination()
 
 
-def stream_purchases(spark: SparkSession, events: str, output: str, every: str | None = None, grain: str = "day") -> None:
+def stream_purchases(
+    spark: SparkSession, events: str, output: str, every: str | None = None, grain: str = "day"
+) -> None:
     """Link purchases to their landing pages from the event files that land in a folder."""
     keep_purchase_landings(WEB_EVENTS.stream(spark, events), output, every, grain).awaitTermination()
 
@@ -91,7 +98,9 @@ def stream_funnel(spark: SparkSession, events: str, output: str, every: str | No
     keep_hourly_funnel(WEB_EVENTS.stream(spark, events), output, every, grain).awaitTermination()
 
 
-def stream_counters(spark: SparkSession, lines: str, files: str, mapping: str, output: str, every: str | None = None) -> None:
+def stream_counters(
+    spark: SparkSession, lines: str, files: str, mapping: str, output: str, every: str | None = None
+) -> None:
     """Keep the counter star loaded from the files of log lines that land in a folder."""
     keep_star_loaded(LOG_LINES.stream(spark, lines), files, open_star(spark, mapping, output), every).awaitTermination()
 

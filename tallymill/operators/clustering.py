@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 _RESTARTS = 8
 _SETTLED_SHARE = 0.005
+# Centres are rounded so that the order in which Spark adds up numbers cannot move a point to another cluster.
 _CENTRE_DECIMALS = 9
+_SMALLEST_DISTANCE = 1e-8
 
 
 def with_cluster(points: DataFrame, coordinates: Sequence[str], cell: Column, k: int, name: str) -> DataFrame:
@@ -35,9 +37,9 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str], cell: Column, k:
         if candidate and sum(row.moved for row in clusters) <= _SETTLED_SHARE * sum(row.size for row in clusters):
             return points.withColumn(name, _nearest(coordinates, candidate)["cluster"])
         means = [row.mean for row in clusters]
-        outliers = [row.outlier for row in clusters if row.is_mixed]
-        if len(clusters) < k and outliers:
-            candidate, centres = None, [*means, max(outliers).point]
+        outlier = max(row.outlier for row in clusters)
+        if len(clusters) < k and outlier.distance > _SMALLEST_DISTANCE**2:
+            candidate, centres = None, [*means, outlier.point]
         else:
             candidate, centres = centres, means
 
@@ -64,7 +66,6 @@ def _cluster_summaries(
         F.expr("count_if(cluster != earlier)").alias("moved"),
         F.array(*[F.avg(F.col("point")[i]) for i in range(len(coordinates))]).alias("mean"),
         F.max(F.struct("distance", "point")).alias("outlier"),
-        (F.min("point") != F.max("point")).alias("is_mixed"),
     )
     return sorted(summaries.collect())
 

@@ -16,35 +16,33 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.sources.scratch import Scratch
+
 _CERTAINTY_MARGIN = 1e-6
-_MOST_FEATURES_SOLVED_DIRECTLY = 512
+_CLASSIFIER_SLOTS = 4096
+_REGRESSOR_SLOTS = 512
 
 
-def fit_classifier(
-    examples: DataFrame, label: str, features: Sequence[str], penalty: float, slots: int = 1 << 12
-) -> PipelineModel:
-    """Logistic regression of a 0/1 ``label``; ``penalty`` is the precision of a normal prior on each coefficient.
+def fit_classifier(examples: DataFrame, label: str, features: Sequence[str], penalty: float = 0.01) -> PipelineModel:
+    """Logistic regression of a 0/1 ``label`` with a ridge ``penalty``, which also keeps the number of passes low.
 
     Equal examples are counted instead of repeated. One featureless example of each class is added (Laplace's rule),
     so the fit is defined even if one class, or both, are missing.
     """
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    counted = examples.groupBy(*features, F.col(label).cast("double").alias("label")).count()
-    weighted = counted.unionByName(prior, allowMissingColumns=True).persist()
-    try:
-        (total,) = weighted.agg(F.sum("count")).first()
-        regression = LogisticRegression(weightCol="count", regParam=penalty / total, standardization=False, tol=1e-7)
-        return _fit(weighted, features, slots, regression)
-    finally:
-        weighted.unpersist()
-
-
-def fit_regressor(examples: DataFrame, label: str, features: Sequence[str], penalty: float) -> PipelineModel:
+    spark = examples.sparkSession
+    prior = spark.range(0, 2, numPartitions=1).selectExpr("double(id) AS label")
+    labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
+    with Scratch(spark) as scratch:
+        weighted = scratch.keep(labelled.unionByName(prior, allowMissingColumns=True).groupBy(labelled.columns).count())
+        return _fit(weighted, features, _CLASSIFIER_SLOTS, LogisticRegression(weightCol="count", regParam=penalty))
+
+
+def fit_regressor(examples: DataFrame, label: str, features: Sequence[str], penalty: float = 0.01) -> PipelineModel:
     """Ridge regression, solved in one pass over the examples. Without any examples it predicts 0."""
     prior = examples.sparkSession.range(0, 1, numPartitions=1).selectExpr("0d AS label")
     labelled = examples.select(*features, F.col(label).alias("label")).unionByName(prior, allowMissingColumns=True)
     regression = LinearRegression(regParam=penalty, solver="normal")
-    return _fit(labelled, features, _MOST_FEATURES_SOLVED_DIRECTLY, regression)
+    return _fit(labelled, features, _REGRESSOR_SLOTS, regression)
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

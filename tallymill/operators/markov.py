@@ -58,7 +58,7 @@ def _solve_by_joins(moves: DataFrame, is_target: str) -> DataFrame:
     while True:
         for _ in range(_SWEEPS_PER_TABLE):
             chances = (
-                join_in_lanes(steps, chances, ["state"], hot)
+                join_in_lanes(steps, chances, ["state"], ["origin"], hot)
                 .where("NOT target <=> origin")
                 .groupBy("target", F.col("origin").alias("state"))
                 .agg(F.expr("sum(share * chance) AS chance"))

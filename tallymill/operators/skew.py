@@ -30,10 +30,10 @@ class HotKeys:
     is_hot: Column
     lanes: int
 
-    def lane(self, spread_by: Sequence[str] = ()) -> Column:
-        """A row's lane. By default its input partition decides, which also separates identical rows and gives a
-        retried task the same answer."""
-        spread = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    def lane(self, spread_by: Sequence[Column | str]) -> Column:
+        """A row's lane, from its ``spread_by`` values and its input partition. The latter separates identical rows,
+        and unlike a random salt it gives a retried task the same answer."""
+        spread = F.pmod(F.xxhash64(*spread_by), F.lit(self.lanes)) + F.spark_partition_id()
         return F.when(self.is_hot, F.pmod(spread, F.lit(self.lanes)).cast("int")).otherwise(0)
 
     def every_lane(self) -> Column:
@@ -58,18 +58,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], fan_out: int = 1, spread_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], fan_out: int = 1
 ) -> DataFrame:
     """An inner equi-join in which one key may hold a large part of ``rows``.
 
-    ``fan_out`` is about how many results one row gives, and ``spread_by`` names columns that tell the rows of a key
-    apart. The keys of ``rows`` are read twice, so ``rows`` should be a stored table.
+    ``spread_by`` names columns that vary among the rows of a key, and ``fan_out`` is about how many results one row
+    gives. The keys of ``rows`` are read twice, so ``rows`` should be a stored table.
     """
-    return join_in_lanes(rows, lookup, keys, find_hot_keys(rows, keys, fan_out), spread_by)
+    return join_in_lanes(rows, lookup, keys, spread_by, find_hot_keys(rows, keys, fan_out))
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None, spread_by: Sequence[str] = ()
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: HotKeys | None
 ) -> DataFrame:
     """:func:`skew_join` with the hot keys known. Their ``lookup`` rows are repeated for each lane."""
     if hot is None:
@@ -81,7 +81,8 @@ def join_in_lanes(
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add each row's share of its key's total ``amount``. ``rows`` should be a stored table with non-null keys."""
     totals = rows.groupBy(*keys).agg(F.sum(amount).alias("_total"))
-    return skew_join(rows, totals, keys).select(*rows.columns, F.try_divide(amount, "_total").alias(name))
+    with_totals = skew_join(rows, totals, keys, spread_by=rows.columns)
+    return with_totals.select(*rows.columns, F.try_divide(amount, "_total").alias(name))
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -93,7 +94,7 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.withColumn(name, leads(*keys))
-    heats = rows.withColumn("_lane", hot.lane()).withColumn(name, leads(*keys, "_lane")).drop("_lane")
-    heats = materialize(heats)
+    heats = rows.withColumn("_lane", hot.lane(order)).withColumn(name, leads(*keys, "_lane"))
+    heats = materialize(heats.drop("_lane"))
     in_final = hot.is_hot & F.col(name)
     return heats.where(~in_final).unionByName(heats.where(in_final).withColumn(name, leads(*keys)))

@@ -34,22 +34,31 @@ def _sum(near: dict[str, str], far: dict[str, str]) -> str:
 
 
 def _sample_variance(near: dict[str, str], far: dict[str, str]) -> str:
-    """Pools the two parts around their own means (Chan, Golub and LeVeque), which avoids cancellation."""
+    """Pools the two parts around their own means (Chan, Golub and LeVeque), which avoids cancellation.
+
+    A constant part's mean is taken from a value rather than from a rounded sum, so equal values give exactly 0.
+    """
     within = " + ".join(f"coalesce({part['count']} * {part['var_pop']}, 0)" for part in (near, far))
-    gap = f"pow({near['avg']} - {far['avg']}, 2) * {near['count']} * {far['count']}"
+    means = [f"if({part['var_pop']} > 0, {part['sum']} / {part['count']}, {part['min']})" for part in (near, far)]
+    gap = f"pow({' - '.join(means)}, 2) * {near['count']} * {far['count']}"
     size = _count(near, far)
     return f"if({size} > 1, ({within} + coalesce(try_divide({gap}, {size}), 0)) / ({size} - 1), null)"
 
 
+def _list(near: dict[str, str], far: dict[str, str]) -> str:
+    return f"reverse({far['collect_list']}) || {near['collect_list']}"
+
+
+_SPREAD = ("count", "sum", "min", "var_pop")
 _KINDS = {
     "count": _Kind(("count",), _count),
     "sum": _Kind(("sum",), _sum),
     "avg": _Kind(("sum", "count"), lambda near, far: f"try_divide({_sum(near, far)}, {_count(near, far)})"),
     "min": _Kind(("min",), lambda near, far: f"least({near['min']}, {far['min']})"),
     "max": _Kind(("max",), lambda near, far: f"greatest({near['max']}, {far['max']})"),
-    "variance": _Kind(("count", "avg", "var_pop"), _sample_variance),
-    "stddev": _Kind(("count", "avg", "var_pop"), lambda near, far: f"sqrt({_sample_variance(near, far)})"),
-    "collect_list": _Kind(("collect_list",), lambda near, far: f"reverse({far['collect_list']}) || {near['collect_list']}"),
+    "variance": _Kind(_SPREAD, _sample_variance),
+    "stddev": _Kind(_SPREAD, lambda near, far: f"sqrt({_sample_variance(near, far)})"),
+    "collect_list": _Kind(("collect_list",), _list),
 }
 TRAILING_AGGREGATES = frozenset(_KINDS)
 
@@ -84,7 +93,9 @@ def with_trailing(
         )
     )
 
-    block = Window.partitionBy(*key_columns, "_block")
+    # Spark sorts fastest by a leading number, and a fingerprint settles most comparisons without reading the keys.
+    in_blocks = in_blocks.withColumn("_fingerprint", F.xxhash64(*key_columns, "_block"))
+    block = Window.partitionBy("_fingerprint", *key_columns, "_block")
     near = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
     far = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
     running, merged = {}, []

@@ -77,6 +77,9 @@ def _evaluate_slice(rows: pa.Table, lookback: int) -> pa.Table:
     value = combine.reduce(trailing(operand), axis=1, where=seen, initial=neutral)
     if function == "avg":
         value /= np.maximum(samples, 1)
-    result = rows.select(["table_name", *FACT_KEY, "agg_name"])
-    result = result.append_column("value", pa.array(value, mask=samples == 0)).append_column("samples", pa.array(samples))
-    return result.filter(rows["is_wanted"])
+    return (
+        rows.select(["table_name", *FACT_KEY, "agg_name"])
+        .append_column("value", pa.array(value, mask=samples == 0))
+        .append_column("samples", pa.array(samples))
+        .filter(rows["is_wanted"])
+    )

@@ -13,7 +13,7 @@ from tallymill.sources.logs import Logs
 
 
 def file_headers(logs: Logs) -> DataFrame:
-    """One row per listed file with a first line: its server, its host, and the ``metrics`` of the cells after the first.
+    """One row per listed file with a first line: its server, its host, and the ``metrics`` of its counter cells.
 
     ``host`` is the address as reported, possibly null; ``host_name`` is what facts are keyed by.
     """
@@ -61,7 +61,11 @@ def mapping_coverage(logs: Logs, etl_fields: DataFrame) -> DataFrame:
         .join(record_counts, "file_id")
         .withColumn("metric", F.explode(F.array_distinct("metrics")))
         .groupBy("metric")
-        .agg(F.count("*").alias("files"), F.count_distinct("server_name").alias("servers"), F.expr("sum(records) records"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_distinct("server_name").alias("servers"),
+            F.sum("records").alias("records"),
+        )
     )
     targets = etl_fields.selectExpr("replace(field_description, ' ', '_') AS metric", "table_name", "field_name")
     return logged.join(targets.dropna().distinct(), "metric", "full").selectExpr(

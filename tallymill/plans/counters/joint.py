@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallymill.functions.calendar import MINUTES_PER_DAY, minute_number, period_number
+from tallymill.functions.names import constant
 from tallymill.operators.moments import Moments
-from tallymill.plans.counters.mapping import FACT_KEY, HOST, Mapping
+from tallymill.plans.counters.mapping import FACT_KEY, FACT_KEY_SCHEMA, HOST, HOST_SCHEMA, Mapping
 from tallymill.plans.counters.monitoring import CUMULATIVE_SUFFIX
 from tallymill.plans.counters.shapes import snapshots
 from tallymill.session import ship_with_tasks
@@ -21,7 +22,6 @@ from tallymill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BLOCK_MINUTES = 14 * MINUTES_PER_DAY
-_HOST_SCHEMA = "server_name string, host_name string"
 _PAIR = Moments(("a", "b"))
 
 _FEWEST_TRAINING_MINUTES = 30
@@ -29,6 +29,7 @@ _REFITS = 8
 _TRAINING_SEVERITY = 3.0
 _NOISE_FLOOR = 0.02
 _SINGLE_THRESHOLD_Z = 3.0
+_SHARE_OF_WORST_MISFIT = 0.7
 
 
 def _blocks(facts: DataFrame, mapping: Mapping, counters: list[tuple[str, str]], history: int = 0) -> GroupedData:
@@ -54,15 +55,18 @@ def correlations(facts: DataFrame, mapping: Mapping, fewest_minutes: int = 30) -
     """The Pearson correlation of every two counters of a host over the minutes that they share; null if one is
     constant there."""
     counters = mapping.counters
-    names = F.lit([list(counter) for counter in counters]).cast("array<array<string>>")
-    schema = f"{_HOST_SCHEMA}, a bigint, b bigint, size bigint, " + ", ".join(f"{name} double" for name in _PAIR.columns)
+    names = constant(counters, "array<array<string>>")
+    schema = ", ".join([HOST_SCHEMA, "a bigint, b bigint, size bigint", *[f"{name} double" for name in _PAIR.columns]])
     summaries = _blocks(facts, mapping, counters).applyInArrow(_pair_summaries, schema)
     return (
         _PAIR.pool(summaries, [*HOST, "a", "b"])
         .where(F.col("size") >= fewest_minutes)
         .select(
             *HOST,
-            *[names[F.col(side)][i].alias(f"{part}_{side}") for side in "ab" for i, part in enumerate(("table", "field"))],
+            names[F.col("a")][0].alias("table_a"),
+            names[F.col("a")][1].alias("field_a"),
+            names[F.col("b")][0].alias("table_b"),
+            names[F.col("b")][1].alias("field_b"),
             F.col("size").alias("minutes"),
             F.nanvl(F.round(Moments.correlation("a", "b"), 6), F.lit(None)).alias("correlation"),
         )
@@ -100,12 +104,11 @@ def incidents(
     of standard deviations, so ordinary CPU load on an idle server stands out although no single counter does; such
     incidents are ``hidden_from_thresholds``. ``counters`` names those that the others explain worst, the worst first.
     """
-    sources = {field.metrics: (table.name, field.name) for table in mapping.tables[::-1] for field in table.fields[::-1]}
-    counters = sorted(sources.values())
+    counters = _independent_counters(mapping)
     cumulative = [place for place, (_, field) in enumerate(counters) if field.endswith(CUMULATIVE_SUFFIX)]
     odd_minutes = _blocks(facts, mapping, counters, history=1).applyInArrow(
         lambda rows: _odd_minutes(rows, cumulative, severity),
-        f"date_time_key timestamp_ntz, {_HOST_SCHEMA}, severity double, single_z double, misfits array<double>",
+        f"{FACT_KEY_SCHEMA}, severity double, single_z double, misfits array<double>",
     )
     blame = [
         F.struct(F.avg(F.col("misfits")[place]).alias("misfit"), F.lit(".".join(counter)).alias("name"))
@@ -123,11 +126,21 @@ def incidents(
         )
         .where(F.col("samples") >= fewest_samples)
         .withColumn("hidden_from_thresholds", F.col("peak_single_z") < _SINGLE_THRESHOLD_Z)
-        .withColumn("counters", F.expr("array_join(filter(blame, c -> c.misfit >= 0.7 * get(blame, 0).misfit).name, ', ')"))
+        .withColumn("blame", F.expr(f"filter(blame, c -> c.misfit >= {_SHARE_OF_WORST_MISFIT} * get(blame, 0).misfit)"))
+        .withColumn("counters", F.array_join("blame.name", ", "))
         .drop("session_window", "blame")
     )
 
 
+def _independent_counters(mapping: Mapping) -> list[tuple[str, str]]:
+    """The mapping's counters, taking a logged metric that feeds several fields only once."""
+    by_source = {}
+    for table in mapping.tables:
+        for field in table.fields:
+            by_source.setdefault(field.metrics, (table.name, field.name))
+    return list(by_source.values())
+
+
 def _odd_minutes(rows: pa.Table, cumulative: list[int], threshold: float) -> pa.Table:
     """Fit one host's model and return the minutes of the group's own block whose severity exceeds the threshold."""
     rows = rows.sort_by("minute")

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Row
 HOST = ("server_name", "host_name")
 FACT_KEY = ("date_time_key", *HOST)
 RECORD = ("file_id", "line_no")
+HOST_SCHEMA = "server_name string, host_name string"
+FACT_KEY_SCHEMA = f"date_time_key timestamp_ntz, {HOST_SCHEMA}"
+RECORD_SCHEMA = "file_id bigint, line_no bigint"
 TIME_KEY_COLUMNS = {
     "date_time_hour_key": "timestamp_ntz",
     "date_time_day_key": "timestamp_ntz",

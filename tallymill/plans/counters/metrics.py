@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import re
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from functools import reduce
@@ -24,18 +25,27 @@ from tallymill.functions.calendar import minute_number
 from tallymill.functions.names import quoted
 from tallymill.operators.trailing import TRAILING_AGGREGATES, with_trailing
 from tallymill.plans.counters.formulas import Call, Metric, UnusableFormula, free_form_metric, standard_metric
-from tallymill.plans.counters.mapping import COMMON_FACT_COLUMNS, FACT_KEY, HOST, FactTable, Formula, Mapping
-from tallymill.plans.counters.shapes import wide_rows
+from tallymill.plans.counters.mapping import (
+    COMMON_FACT_COLUMNS,
+    FACT_KEY,
+    FACT_KEY_SCHEMA,
+    HOST,
+    FactTable,
+    Formula,
+    Mapping,
+)
+from tallymill.plans.counters.shapes import by_table, wide_rows
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 LOOKBACK_MINUTES = 10 * 60 + 10
-METRIC_KEY_SCHEMA = "table_name string, date_time_key timestamp_ntz, server_name string, host_name string, agg_name string"
+METRIC_KEY_SCHEMA = f"table_name string, {FACT_KEY_SCHEMA}, agg_name string"
 
 # How the per-minute results of an aggregate merge over a lookback. A mean is a sum divided by a count.
 _MERGED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+_ANSI_SETTING, _ANSI_LOCK = "spark.sql.ansi.enabled", threading.Lock()
 
 
 def wide_schema(table: FactTable, metrics: Sequence[Metric] = ()) -> str:
@@ -52,14 +62,17 @@ def define_metrics(spark: SparkSession, table: FactTable, free_form: bool = True
     metrics: dict[str, Metric] = {}
     for formula in table.formulas:
         try:
-            metrics.setdefault(formula.name, standard_metric(formula, table) or _checked(spark, formula, table, free_form))
+            metrics.setdefault(formula.name, _metric(spark, formula, table, free_form))
         except (UnusableFormula, AnalysisException) as problem:
             reason = str(problem).strip().splitlines()[0]
             log.warning("%s.%s is not computed from %r: %s", table.name, formula.name, formula.text, reason)
     return list(metrics.values())
 
 
-def _checked(spark: SparkSession, formula: Formula, table: FactTable, free_form: bool) -> Metric:
+def _metric(spark: SparkSession, formula: Formula, table: FactTable, free_form: bool) -> Metric:
+    """A free-form formula is tried on an empty table, so that Spark objects to it now rather than during a load."""
+    if metric := standard_metric(formula, table):
+        return metric
     if not free_form:
         raise UnusableFormula("it has none of the standard forms")
     metric = free_form_metric(formula)
@@ -101,13 +114,13 @@ def with_metrics(rows: DataFrame, metrics: Sequence[Metric], lookback: int = LOO
 @contextmanager
 def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
     """Expressions built meanwhile give null for a zero divisor or a failed cast, so one row cannot stop a load."""
-    setting = "spark.sql.ansi.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _ANSI_LOCK:
+        before = spark.conf.get(_ANSI_SETTING)
+        spark.conf.set(_ANSI_SETTING, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_ANSI_SETTING, before)
 
 
 def _is_plain(call: Call) -> bool:
@@ -132,7 +145,9 @@ def _answers(rows: DataFrame, calls: Sequence[Call], lookback: int) -> Iterator[
 
     if ordered := [call for call in calls if call.ordering]:
         copies = max(call.rows_needed or lookback + 1 for call in ordered)
-        windows = {call.column: F.expr(f"{call.sql} OVER (PARTITION BY _group, _until {call.ordering})") for call in ordered}
+        windows = {
+            call.column: F.expr(f"{call.sql} OVER (PARTITION BY _group, _until {call.ordering})") for call in ordered
+        }
         evaluated = _in_every_lookback(rows, lookback, copies).withColumns(windows)
         yield evaluated.where("_minute = _until").select(*FACT_KEY, *windows), list(FACT_KEY)
 
@@ -140,14 +155,16 @@ def _answers(rows: DataFrame, calls: Sequence[Call], lookback: int) -> Iterator[
 def _merged_by_minute(rows: DataFrame, calls: Sequence[Call], lookback: int) -> DataFrame:
     per_minute, merges, results = [], {}, []
     for call in calls:
-        parts = {part: f"_{part}{call.column}" for part in (("sum", "count") if call.function == "avg" else [call.function])}
+        needed = ["sum", "count"] if call.function == "avg" else [call.function]
+        parts = {part: f"_{part}{call.column}" for part in needed}
         for part, name in parts.items():
             per_minute.append(F.expr(f"{part}({_value(call)}) AS {name}_of_minute"))
             merges[name] = (_MERGED_BY[part], f"{name}_of_minute")
         result = f"try_divide({parts['sum']}, {parts['count']})" if call.function == "avg" else parts[call.function]
         results.append(f"{result} AS {call.column}")
     minutes = rows.groupBy("_group", "_minute").agg(*per_minute)
-    return with_trailing(minutes, ["_group"], F.col("_minute"), lookback, merges).selectExpr("_group", "_minute", *results)
+    merged = with_trailing(minutes, ["_group"], F.col("_minute"), lookback, merges)
+    return merged.selectExpr("_group", "_minute", *results)
 
 
 def _in_every_lookback(rows: DataFrame, lookback: int, copies: int | None = None) -> DataFrame:
@@ -170,10 +187,12 @@ def by_metric(rows: DataFrame, table: FactTable, values: dict[Metric, dict[str,
     return rows.select(F.lit(table.name).alias("table_name"), *FACT_KEY, entries).where("agg_name IS NOT NULL")
 
 
-def metric_values(facts: DataFrame, mapping: Mapping, free_form: bool = True, lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+def metric_values(
+    facts: DataFrame, mapping: Mapping, free_form: bool = True, lookback: int = LOOKBACK_MINUTES
+) -> DataFrame:
     """The ``value`` of every metric for every fact that holds the metric's field."""
     spark = facts.sparkSession
-    facts = materialize(facts)
+    facts = materialize(by_table(facts))
     parts = [no_rows(spark, f"{METRIC_KEY_SCHEMA}, value double")]
     for table in mapping.tables:
         if metrics := define_metrics(spark, table, free_form):

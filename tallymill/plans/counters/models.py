@@ -6,6 +6,8 @@ the equations are then solved in column expressions.
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,35 +29,46 @@ def cpu_model(facts: DataFrame, mapping: Mapping, penalty: float = 1.0, fewest_s
 
     The penalty on the squared slopes makes the answer unique even if the inputs move together or not at all.
     """
-    names = list(CPU_MODEL_COUNTERS)
-    inputs = names[:-1]
-    pairs = [(a, b) for place, a in enumerate(names) for b in names[place:]]
-    scatter = [f"covar_pop({a}, {b}) * count(*) + {penalty if a == b != 'cpu' else 0} AS {a}_{b}" for a, b in pairs]
-    system = (
+    *inputs, target = names = list(CPU_MODEL_COUNTERS)
+    means = [F.avg(name).alias(f"mean_{name}") for name in names]
+    scatter = [
+        (F.covar_pop(a, b) * F.count("*") + (penalty if a == b != target else 0)).alias(f"{a}_{b}")
+        for a, b in combinations_with_replacement(names, 2)
+    ]
+    equations = (
         snapshots(facts, mapping, CPU_MODEL_COUNTERS)
         .dropna()
         .groupBy(*HOST)
-        .agg(F.count("*").alias("samples"), *[F.avg(name).alias(f"mean_{name}") for name in names], *map(F.expr, scatter))
+        .agg(F.count("*").alias("samples"), *means, *scatter)
         .where(F.col("samples") >= fewest_samples)
     )
-    # Gaussian elimination on the symmetric scatter matrix. What remains of cpu_cpu is the minimised objective.
-    for place, pivot in enumerate(inputs):
-        remaining = [(a, b) for a, b in pairs if a in names[place + 1 :]]
-        system = system.withColumns(
-            {f"{a}_{b}": F.expr(f"{a}_{b} - {pivot}_{a} / {pivot}_{pivot} * {pivot}_{b}") for a, b in remaining}
-        )
-    for place, name in reversed(list(enumerate(inputs))):
-        solved = "".join(f" - {name}_{other} * per_{other}" for other in inputs[place + 1 :])
-        system = system.withColumn(f"per_{name}", F.expr(f"({name}_cpu{solved}) / {name}_{name}"))
-    return system.selectExpr(
+    explained_mean = " + ".join(f"per_{name} * mean_{name}" for name in inputs)
+    squared_slopes = " + ".join(f"pow(per_{name}, 2)" for name in inputs)
+    return _solved(equations, inputs, target).selectExpr(
         *HOST,
         "samples",
-        "mean_cpu" + "".join(f" - per_{name} * mean_{name}" for name in inputs) + " AS intercept",
+        f"mean_{target} - ({explained_mean}) AS intercept",
         *[f"per_{name}" for name in inputs],
-        f"sqrt(greatest(cpu_cpu - {penalty} * ({' + '.join(f'pow(per_{n}, 2)' for n in inputs)}), 0) / samples) AS rmse",
+        f"sqrt(greatest({target}_{target} - {penalty} * ({squared_slopes}), 0) / samples) AS rmse",
     )
 
 
+def _solved(equations: DataFrame, inputs: list[str], target: str) -> DataFrame:
+    """Add the slopes ``per_<input>`` by Gaussian elimination on the symmetric matrix in the columns ``<a>_<b>``.
+
+    What then remains of ``<target>_<target>`` is the minimised objective.
+    """
+    for place, pivot in enumerate(inputs):
+        remaining = combinations_with_replacement([*inputs[place + 1 :], target], 2)
+        equations = equations.withColumns(
+            {f"{a}_{b}": F.expr(f"{a}_{b} - {pivot}_{a} / {pivot}_{pivot} * {pivot}_{b}") for a, b in remaining}
+        )
+    for place, name in reversed(list(enumerate(inputs))):
+        known = "".join(f" - {name}_{other} * per_{other}" for other in inputs[place + 1 :])
+        equations = equations.withColumn(f"per_{name}", F.expr(f"({name}_{target}{known}) / {name}_{name}"))
+    return equations
+
+
 def disk_forecast(values: DataFrame, fewest_samples: int = 30) -> DataFrame:
     """The straight-line trend of each host's free disk space, and the hours until that line reaches zero."""
     return (

@@ -22,6 +22,7 @@ from tallymill.sources.scratch import materialize
 SERIES = (*COUNTER, *HOST)
 CUMULATIVE_SUFFIX = "_total"
 OVERLOAD_COUNTERS = {"cpu": ("fact_machine", "cpu_pct"), "waiting": ("fact_jobs", "waiting_jobs")}
+_ROLLUP_GRAINS = ("hour", "day", "month")
 
 
 def time_rollup(values: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def time_rollup(values: DataFrame) -> DataFrame:
     Values are reduced to host hours first; only those are spread to the six combinations of grain and scope.
     """
     hour = F.col("hour")
-    periods = [
-        F.struct(F.lit(grain), period_start(hour, grain), period_label(hour, grain)) for grain in ("hour", "day", "month")
-    ]
+    periods = [F.struct(F.lit(grain), period_start(hour, grain), period_label(hour, grain)) for grain in _ROLLUP_GRAINS]
     return (
         values.groupBy(*SERIES, period_start(F.col("date_time_key"), "hour").alias("hour"))
         .agg(*map(F.expr, ["count(*) samples", "min(value) min_value", "max(value) max_value", "sum(value) total"]))
@@ -75,8 +74,9 @@ def hourly_increments(values: DataFrame) -> DataFrame:
 def outages(facts: DataFrame, tolerance: int = 3) -> DataFrame:
     """The gaps between a host's facts that exceed ``tolerance`` times its own most frequent step."""
     minute, minute_before = F.col("date_time_key"), F.col("previous.date_time_key")
+    minutes = facts.select(*FACT_KEY).distinct()
     gaps = materialize(
-        with_previous(facts.select(*FACT_KEY).distinct(), HOST, ["date_time_key"], minute.cast("date"), ["date_time_key"])
+        with_previous(minutes, HOST, ["date_time_key"], minute.cast("date"), ["date_time_key"])
         .where("previous IS NOT NULL")
         .select(
             *HOST,
@@ -87,21 +87,22 @@ def outages(facts: DataFrame, tolerance: int = 3) -> DataFrame:
     )
     steps = gaps.groupBy(*HOST).agg(F.mode("gap_minutes", deterministic=True).alias("usual_minutes"))
     gap = F.col("gap_minutes")
-    return skew_join(gaps.where(gap > tolerance), steps, HOST).where(gap > tolerance * F.col("usual_minutes"))
+    candidates = skew_join(gaps.where(gap > tolerance), steps, HOST, spread_by=["last_seen"])
+    return candidates.where(gap > tolerance * F.col("usual_minutes"))
 
 
 def overload_episodes(
     facts: DataFrame, mapping: Mapping, cpu_pct: float = 80, longest_gap: int = 15, fewest_samples: int = 3
 ) -> DataFrame:
     """Runs of high CPU samples at most ``longest_gap`` minutes apart, and the longest job queue during each."""
-    minutes = snapshots(facts, mapping, OVERLOAD_COUNTERS)
+    minutes, minute = snapshots(facts, mapping, OVERLOAD_COUNTERS), F.col("date_time_key")
     just_before = {
         "sample_before": ("max", "if(cpu IS NULL, null, struct(date_time_key, cpu))"),
         "queues": ("collect_list", "if(cpu IS NULL, struct(date_time_key, waiting), null)"),
     }
     queues_between = "transform(queues, q -> if(q.date_time_key > sample_before.date_time_key, q.waiting, null))"
     high_samples = materialize(
-        with_trailing(minutes, HOST, minute_number(F.col("date_time_key")), longest_gap, just_before, include_current=False)
+        with_trailing(minutes, HOST, minute_number(minute), longest_gap, just_before, include_current=False)
         .where(F.col("cpu") >= cpu_pct)
         .withColumn("continues", F.col("sample_before.cpu") >= cpu_pct)
         .selectExpr(
@@ -113,7 +114,7 @@ def overload_episodes(
     )
     latest_start = {"started_at": (F.max, F.col("started_at"))}
     return (
-        with_running(high_samples, HOST, ["date_time_key"], F.col("date_time_key").cast("date"), latest_start)
+        with_running(high_samples, HOST, ["date_time_key"], minute.cast("date"), latest_start)
         .groupBy(*HOST, "started_at")
         .agg(
             F.max("date_time_key").alias("ended_at"),
@@ -134,14 +135,12 @@ def anomalies(
         "baseline_samples": ("count", "value"),
         "baseline_mean": ("avg", "value"),
         "deviation": ("stddev", "value"),
-        "lowest": ("min", "value"),
-        "highest": ("max", "value"),
     }
     series = values.select(*SERIES, "date_time_key", "value")
     return (
         with_trailing(series, SERIES, minute_number(F.col("date_time_key")), lookback, baseline, include_current=False)
         .withColumn("z_score", F.expr("try_divide(value - baseline_mean, deviation)"))
-        .where((F.col("baseline_samples") >= fewest_samples) & (F.col("lowest") < F.col("highest")))
+        .where(F.col("baseline_samples") >= fewest_samples)
         .where((F.abs("z_score") > z_limit) & (F.abs(F.round("z_score", 6)) > z_limit))
-        .drop("deviation", "lowest", "highest")
+        .drop("deviation")
     )

@@ -10,8 +10,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans.counters import as_loaded, headers, joint, loader, metrics, models, monitoring, records
+from tallymill.plans.counters import as_loaded, headers, joint, loader, metrics, models, monitoring
 from tallymill.plans.counters.mapping import Mapping, read_mapping
+from tallymill.plans.counters.records import Records, all_records
 from tallymill.plans.counters.shapes import long_values
 from tallymill.plans.counters.star import Star
 from tallymill.sources.inputs import FIELD_MAPPING
@@ -22,17 +23,15 @@ JOB_FIELDS = ("submit_rate", "running_jobs", "waiting_jobs", "finished_total", "
 JOB_METRICS = ("submit_rate_avg", "waiting_jobs_max", "failed_share")
 
 
-def _attempts(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> tuple[DataFrame, Mapping]:
-    """The attempts for all or only some fact tables, and the mapping of those."""
+def _records(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> Records:
+    """The records, parsed for all or only some fact tables."""
     mapping = read_mapping(FIELD_MAPPING.read_in(spark, folder))
-    if tables is not None:
-        mapping = mapping.only(*tables)
-    return records.attempts(read_log_tables(spark, folder), mapping), mapping
+    return all_records(read_log_tables(spark, folder), mapping if tables is None else mapping.only(*tables))
 
 
 def _facts(spark: SparkSession, folder: str, tables: Iterable[str] | None = None) -> tuple[DataFrame, Mapping]:
-    attempts, mapping = _attempts(spark, folder, tables)
-    return records.first_loaded(attempts), mapping
+    records = _records(spark, folder, tables)
+    return records.facts(), records.mapping
 
 
 def counter_latest_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -42,19 +41,18 @@ def counter_latest_load(spark: SparkSession, folder: str, output: str | None = N
 
 def counter_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the error table: every rejected record with its host, reason and raw text."""
-    attempts, mapping = _attempts(spark, folder)
-    star = Star(spark, output_or_scratch(spark, output), mapping)
-    with Scratch(spark) as scratch:
-        loader.Load(attempts.where("error_code IS NOT NULL"), star, scratch).write_errors()
+    records = _records(spark, folder)
+    star = Star(spark, output_or_scratch(spark, output), records.mapping)
+    star.add_errors(records.errors())
     return star.errors.read().drop("date_event", "logged_on")
 
 
 def counter_fact_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the wide table of job counters and return the columns that the jobs dashboard reads."""
-    attempts, mapping = _attempts(spark, folder, ["fact_jobs"])
-    star = Star(spark, output_or_scratch(spark, output), mapping, free_form=False)
+    records = _records(spark, folder, ["fact_jobs"])
+    star = Star(spark, output_or_scratch(spark, output), records.mapping, free_form=False)
     with Scratch(spark) as scratch:
-        loader.Load(attempts, star, scratch).write_facts()
+        loader.Load(records, star, scratch).write_facts()
     return star.dashboard_view("fact_jobs", JOB_FIELDS, JOB_METRICS)
 
 
@@ -75,14 +73,13 @@ def counter_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each record is loaded, refused as a duplicate or rejected, and for how many tables."""
-    attempts, _ = _attempts(spark, folder)
-    return records.load_status(attempts)
+    records = _records(spark, folder).kept(Scratch(spark))
+    return records.status(records.facts())
 
 
 def counter_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Records refused for a duplicate key, with the record that won."""
-    attempts, _ = _attempts(spark, folder)
-    return records.duplicates(attempts)
+    return _records(spark, folder).kept(Scratch(spark)).duplicates()
 
 
 def counter_rolling_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,8 +116,7 @@ def counter_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a server delivered nothing, judged by its own sampling step."""
-    attempts, _ = _attempts(spark, folder)
-    return monitoring.outages(attempts.where(records.IS_SOUND))
+    return monitoring.outages(_records(spark, folder).facts())
 
 
 def counter_overload_episodes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,157 +1,193 @@
 """From raw log lines to facts.
 
-The unit of work is the *attempt*: one record offered to one fact table. Its ``readings`` are an array with one place
-per field of that table, null where the log lacks the counter. An attempt either fails with an ``error_code`` or
-competes for its minute, server and host, and the first one loaded becomes the *fact*.
+The mapping is matched against each header once, not against each cell of each record. A record then carries its
+mapped cells as arrays of numbers, and stays a single row through the shuffle that finds duplicates.
 
-The mapping is matched against each header once, not against each cell of each record.
+Each table judges a record on its own. The record *fails* the table if a cell mapped there is no finite number, or two
+cells map to one field. Otherwise it competes for its minute, server and host, and the first one loaded is the *fact*.
 """
 
 from __future__ import annotations
 
-import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.log_text import decimal_number, record_cells, record_minute
+from tallymill.functions.names import constant
 from tallymill.operators.skew import skew_join
 from tallymill.plans.counters.headers import file_headers
 from tallymill.plans.counters.mapping import FACT_KEY, HOST, RECORD, Mapping
 from tallymill.sources.logs import Logs
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import Scratch
 
 LOAD_ORDER = ("landed_at", *RECORD)
-IS_SOUND = "table_name IS NOT NULL AND error_code IS NULL"
 COUNT_MISMATCH_STATUS = "incorrect counts of headers and values"
+_SEVERAL_PLACES = -1
 
+# A record's readings for one table, and whether they are sound: false if it fails the table, null if none is mapped.
+_READINGS = "get(numbers, {table_no})"
+_IS_SOUND = f"(array_max({_READINGS}) < double('Infinity') AND array_min({_READINGS}) > double('-Infinity'))"
 
-def attempts(logs: Logs, mapping: Mapping) -> DataFrame:
-    """The attempts of all records. A record that is unreadable or maps to no table has one row with a null table."""
-    return _judge(skew_join(logs.lines.where("line_no > 1"), _routed_headers(logs, mapping), ["file_id"]))
 
+@dataclass(frozen=True)
+class Records:
+    """Parsed records and their mapping. ``numbers`` holds an array for each table, with a number for each field.
 
-def last_line_attempts(logs: Logs, mapping: Mapping) -> DataFrame:
-    """The attempts of each file's last line, whatever it holds; in a file of one line that is the header."""
-    last_lines = logs.lines.groupBy("file_id").agg(F.max(F.struct("line_no", "line_text")).alias("last"))
-    return _judge(last_lines.select("file_id", "last.*").join(_routed_headers(logs, mapping), "file_id"))
-
-
-def _routed_headers(logs: Logs, mapping: Mapping) -> DataFrame:
-    """Headers with a route to each table that they feed: for every field, the ``places`` of its cell in a record."""
-    tables = [{"name": table.name, "fields": [field.metrics for field in table.fields]} for table in mapping.tables]
-    routes = """
-        filter(transform(tables, t -> struct(
-            t.name AS table_name,
-            transform(t.fields, names -> int(array_max(transform(names, n -> nullif(array_position(metrics, n), 0)))))
-                AS places,
-            size(filter(t.fields, names -> arrays_overlap(names, metrics))) AS fed_fields,
-            aggregate(flatten(t.fields), 0, (cells, n) -> cells + size(metrics) - size(array_remove(metrics, n)))
-                AS mapped_cells
-        )), route -> route.fed_fields > 0)"""
-    return (
-        file_headers(logs)
-        .withColumn("tables", F.from_json(F.lit(json.dumps(tables)), "array<struct<name string, fields array<array<string>>>>"))
-        .withColumns({"routes": F.expr(routes), "cell_count": F.size("metrics") + 1})
-        .drop("tables", "metrics")
-    )
+    A number is null where the log lacks the counter, and not finite where its cell is unusable. A record that cannot
+    be read at all has a ``defect``, and neither numbers nor a ``date_time_key``.
+    """
 
+    rows: DataFrame
+    mapping: Mapping
 
-def _judge(records: DataFrame) -> DataFrame:
-    cells = F.col("cells")
+    def kept(self, scratch: Scratch) -> Records:
+        """The same records, parsed once for several uses. Raw text is kept only where it explains an error."""
+        has_error = F.expr(f"defect IS NOT NULL OR {self._tables_where('IS FALSE')} > 0")
+        explanations = {name: F.when(has_error, F.col(name)) for name in ("places", "header", "line_text")}
+        return Records(scratch.keep(self.rows.withColumns(explanations)), self.mapping)
 
-    def with_readings(route: Column) -> Column:
-        return route.withField("readings", F.transform(route["places"], lambda place: decimal_number(cells[place])))
+    def facts(self) -> DataFrame:
+        """One row per table and key, with the winning record, its ``readings`` and the number of its ``rivals``.
 
-    return (
-        records.withColumn("cells", record_cells(F.col("line_text")))
-        .withColumns({"logged_at": record_minute(cells[0]), "is_complete": F.size(cells) == F.col("cell_count")})
-        .withColumn("date_time_key", F.expr("if(is_complete, logged_at, null)"))
-        .select("*", F.inline_outer(F.when(F.isnotnull("date_time_key"), F.transform("routes", with_readings))))
-        .selectExpr(
-            "table_name",
-            *FACT_KEY,
-            *LOAD_ORDER,
-            "readings",
-            """CASE WHEN NOT is_complete THEN 'count mismatch'
-                    WHEN date_time_key IS NULL THEN 'bad time'
-                    WHEN mapped_cells > fed_fields THEN 'repeated field'
-                    WHEN array_size(filter(readings, r -> abs(r) < double('Infinity'))) < fed_fields THEN 'bad value'
-               END AS error_code""",
-            "date(logged_at) AS logged_on",
-            "host",
-            "header",
-            "line_text",
+        Rivals are thinned out before the shuffle, so a stuck clock or an endlessly repeated line makes no hot spot.
+        """
+        contests = self._per_table(
+            f"struct(min(if({_IS_SOUND}, struct({', '.join(LOAD_ORDER)}, {_READINGS} AS readings), null)) AS first, "
+            f"count_if({_IS_SOUND}) - 1 AS rivals)"
+        )
+        return (
+            self.rows.groupBy(*FACT_KEY)
+            .agg(F.expr(f"array({contests})").alias("contests"))
+            .selectExpr(*FACT_KEY, "posexplode_outer(contests) AS (table_no, contest)")
+            .where("contest.first IS NOT NULL")
+            .select(self._table_name(), *FACT_KEY, "contest.first.*", "contest.rivals")
         )
-    )
 
+    def mapped_keys(self) -> DataFrame:
+        """Minute, server and host of the readable records that map to a table, even if they fail or lose there."""
+        return self.rows.where("is_mapped AND date_time_key IS NOT NULL").select(*FACT_KEY)
+
+    def errors(self) -> DataFrame:
+        """One row per unreadable record, with a null table, and one per readable record and table that it fails."""
+        reason = f"if(array_contains(get(places, {{table_no}}), {_SEVERAL_PLACES}), 'repeated field', 'bad value')"
+        failures = self._per_table(f"if({_IS_SOUND} IS FALSE, {reason}, null)")
+        return (
+            self.rows.selectExpr("*", f"posexplode(array({failures}, defect)) AS (table_no, error_code)")
+            .where("error_code IS NOT NULL")
+            .withColumn("error_message", F.expr("error_code || ' | header: ' || header || ' | record: ' || line_text"))
+            .select(*RECORD, self._table_name(), "host", "error_code", "error_message", "logged_on")
+        )
 
-def first_loaded(attempts: DataFrame) -> DataFrame:
-    """The facts: of the sound attempts for one table, minute, server and host, the first in load order.
+    def status(self, stored: DataFrame, *carried: str) -> DataFrame:
+        """One row per record with its ``status``, and the number of tables that stored, refused and failed it.
+
+        ``stored`` names the record of each fact. Counting those per record avoids a join on the possibly hot fact key.
+        """
+        wins = stored.groupBy(*RECORD).agg(F.count("*").alias("wins"))
+        tallies = [f"{self._tables_where('IS TRUE')} AS sound", f"{self._tables_where('IS FALSE')} AS failed"]
+        return (
+            self.rows.selectExpr(*RECORD, *carried, "defect", *tallies)
+            .join(wins, list(RECORD), "left")
+            .fillna({"wins": 0})
+            .selectExpr(
+                *RECORD,
+                *carried,
+                f"""CASE WHEN defect = 'count mismatch' THEN '{COUNT_MISMATCH_STATUS}'
+                         WHEN defect IS NOT NULL THEN defect
+                         WHEN sound > wins THEN 'duplicate key'
+                         WHEN failed > 0 THEN 'bad value'
+                         ELSE 'ok' END AS status""",
+                "wins AS tables_stored",
+                "sound - wins AS tables_duplicate",
+                "failed AS tables_failed",
+            )
+        )
 
-    ``rivals`` counts the others. Attempts are thinned out before the shuffle, so a stuck clock makes no hot spot.
-    """
-    payload = [name for name in (*LOAD_ORDER, "readings") if name in attempts.columns]
-    return (
-        attempts.where(IS_SOUND)
-        .groupBy(*FACT_KEY, "table_name")
-        .agg(F.min(F.struct(*payload)).alias("first"), (F.count("*") - 1).alias("rivals"))
-        .select("table_name", *FACT_KEY, "first.*", "rivals")
-    )
+    def duplicates(self) -> DataFrame:
+        """Each record and table in which it loses its key, with the winner and whether both hold the same values."""
+        readings = self._per_table(f"if({_IS_SOUND}, {_READINGS}, null)")
+        offers = (
+            self.rows.selectExpr(*FACT_KEY, *RECORD, f"posexplode(array({readings})) AS (table_no, readings)")
+            .where("readings IS NOT NULL")
+            .select("*", self._table_name())
+        )
+        key = ["table_name", *FACT_KEY]
+        kept = [F.col(name).alias(f"kept_{name}") for name in (*RECORD, "readings")]
+        return (
+            skew_join(offers, self.facts().where("rivals > 0").select(*key, *kept), key, spread_by=RECORD)
+            .where("file_id != kept_file_id OR line_no != kept_line_no")
+            .withColumn("same_values", F.col("readings") == F.col("kept_readings"))
+            .select("table_name", *RECORD, "date_time_key", *HOST, "kept_file_id", "kept_line_no", "same_values")
+        )
 
+    def _per_table(self, sql: str, separator: str = ", ") -> str:
+        """An expression once for each ``{table_no}``. An empty mapping counts as one table that nothing maps to."""
+        return separator.join(sql.format(table_no=number) for number in range(max(len(self.mapping.tables), 1)))
 
-def with_error_message(attempts: DataFrame) -> DataFrame:
-    """Keep the raw text only where it explains an error."""
-    message = F.expr("error_code || ' | header: ' || header || ' | record: ' || line_text")
-    return attempts.withColumn("error_message", F.when(F.isnotnull("error_code"), message)).drop("header", "line_text")
+    def _tables_where(self, soundness: str) -> str:
+        return self._per_table(f"bigint({_IS_SOUND} {soundness})", " + ")
 
+    def _table_name(self) -> Column:
+        names = constant([table.name for table in self.mapping.tables], "array<string>")
+        return F.get(names, F.col("table_no")).alias("table_name")
 
-def record_status(attempts: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
-    """One row per record with its ``status``, and the number of tables that stored, refused and failed it.
 
-    ``stored`` names the record of each fact. Counting those per record avoids a join on the possibly hot fact key.
-    """
-    wins = stored.groupBy(*RECORD).agg(F.count("*").alias("wins"))
+def all_records(logs: Logs, mapping: Mapping) -> Records:
+    """Every line after the header, of every listed file that has one."""
+    # Both sides grow with the logs, so neither is broadcast.
+    headers = _mapped_headers(logs, mapping).hint("merge")
+    lines = skew_join(logs.lines.where("line_no > 1"), headers, ["file_id"], spread_by=["line_no"])
+    return Records(_parse(lines), mapping)
+
+
+def last_records(logs: Logs, mapping: Mapping) -> Records:
+    """Each file's last line, whatever it holds; in a file of one line that is the header."""
+    last_lines = logs.lines.groupBy("file_id").agg(F.max(F.struct("line_no", "line_text")).alias("last"))
+    lines = last_lines.select("file_id", "last.*").join(_mapped_headers(logs, mapping), "file_id")
+    return Records(_parse(lines), mapping)
+
+
+def _mapped_headers(logs: Logs, mapping: Mapping) -> DataFrame:
+    """Headers with the ``places`` of the mapping's counters among a record's cells."""
+    sources = [[field.metrics for field in table.fields] for table in mapping.tables]
+    places = f"""
+        transform(sources, fields -> transform(fields, names ->
+            CASE aggregate(names, 0, (cells, name) -> cells + size(metrics) - size(array_remove(metrics, name)))
+                WHEN 1 THEN aggregate(names, 0, (place, name) -> place + int(array_position(metrics, name)))
+                WHEN 0 THEN null
+                ELSE {_SEVERAL_PLACES} END))"""
     return (
-        attempts.groupBy(*RECORD, *carried)
-        .agg(
-            F.expr("bool_or(error_code = 'count mismatch') AS is_incomplete"),
-            F.expr("bool_or(error_code = 'bad time') AS has_bad_time"),
-            F.expr(f"count_if({IS_SOUND}) AS sound"),
-            F.count("table_name").alias("tables"),
-        )
-        .join(wins, list(RECORD), "left")
-        .fillna({"wins": 0})
-        .selectExpr(
-            *RECORD,
-            *carried,
-            f"""CASE WHEN is_incomplete THEN '{COUNT_MISMATCH_STATUS}'
-                     WHEN has_bad_time THEN 'bad time'
-                     WHEN sound > wins THEN 'duplicate key'
-                     WHEN tables > sound THEN 'bad value'
-                     ELSE 'ok' END AS status""",
-            "wins AS tables_stored",
-            "sound - wins AS tables_duplicate",
-            "tables - sound AS tables_failed",
-        )
+        file_headers(logs)
+        .withColumn("sources", constant(sources, "array<array<array<string>>>"))
+        .selectExpr("*", f"{places} AS places", "size(metrics) + 1 AS cell_count")
+        .drop("sources", "metrics")
     )
 
 
-def load_status(attempts: DataFrame) -> DataFrame:
-    """The :func:`record_status` that a load into empty tables would give."""
-    verdicts = materialize(attempts.select("table_name", *FACT_KEY, *LOAD_ORDER, "error_code"))
-    return record_status(verdicts, first_loaded(verdicts))
+def _parse(lines: DataFrame) -> DataFrame:
+    cells = F.col("cells")
 
+    def number_at(place: Column) -> Column:
+        return F.when(place.isNotNull(), F.coalesce(decimal_number(F.get(cells, place)), F.lit(float("nan"))))
 
-def duplicates(attempts: DataFrame) -> DataFrame:
-    """The attempts that lose their key, each with the record that won and whether the two hold the same values."""
-    sound = materialize(attempts.where(IS_SOUND).select("table_name", *FACT_KEY, *LOAD_ORDER, "readings", "error_code"))
-    key = ["table_name", *FACT_KEY]
-    contested = first_loaded(sound).where("rivals > 0")
-    winners = contested.select(*key, *[F.col(name).alias(f"kept_{name}") for name in (*RECORD, "readings")])
+    numbers = F.transform("places", lambda places: F.transform(places, number_at))
     return (
-        skew_join(sound, winners, key)
-        .where("file_id != kept_file_id OR line_no != kept_line_no")
-        .withColumn("same_values", F.col("readings") == F.col("kept_readings"))
-        .select("table_name", *RECORD, "date_time_key", *HOST, "kept_file_id", "kept_line_no", "same_values")
+        lines.withColumn("cells", record_cells(F.col("line_text")))
+        .withColumns({"logged_at": record_minute(cells[0]), "is_complete": F.size(cells) == F.col("cell_count")})
+        .withColumn("numbers", F.when(F.expr("is_complete AND logged_at IS NOT NULL"), numbers))
+        .selectExpr(
+            "if(is_complete, logged_at, null) AS date_time_key",
+            *HOST,
+            *LOAD_ORDER,
+            "numbers",
+            "CASE WHEN NOT is_complete THEN 'count mismatch' WHEN logged_at IS NULL THEN 'bad time' END AS defect",
+            "array_max(flatten(places)) IS NOT NULL AS is_mapped",
+            "date(logged_at) AS logged_on",
+            "host",
+            "places",
+            "header",
+            "line_text",
+        )
     )

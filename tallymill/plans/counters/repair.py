@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import quoted
-from tallymill.plans.counters import records
 from tallymill.plans.counters.formulas import Call, Metric
 from tallymill.plans.counters.loader import Load
 from tallymill.plans.counters.mapping import FACT_KEY, RECORD, FactTable
 from tallymill.plans.counters.metrics import METRIC_KEY_SCHEMA, by_metric, with_metrics
+from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.shapes import wide_rows
 from tallymill.plans.counters.star import Star
 from tallymill.session import run_together
@@ -39,7 +39,7 @@ def load_and_repair(logs: Logs, star: Star, run: int | None = None) -> DataFrame
     corrected before the new facts are appended, so a restarted job still knows which facts are new.
     """
     with Scratch(star.spark) as scratch:
-        load = Load(records.attempts(logs, star.mapping), star, scratch, run)
+        load = Load(all_records(logs, star.mapping), star, scratch, run)
         rolling = {table: [metric for metric in metrics if metric.calls] for table, metrics in star.metrics.items()}
         repairs = [
             partial(_store_repairs, load, table, metrics, _recomputed(load, table, metrics))
@@ -58,9 +58,12 @@ def _recomputed(load: Load, table: FactTable, metrics: list[Metric]) -> DataFram
         return replace(metric, formula=metric.formula._replace(column=column))
 
     def late_values(metric: Metric) -> Metric:
-        gained = "if(_is_new, {}, null)".format
-        counts = [Call("count", gained(call.argument if metric.is_standard else 1), call.partition) for call in metric.calls]
-        return replace(metric, expression=f"greatest(0, {', '.join(call.column for call in counts)})", calls=tuple(counts))
+        """A standard metric depends on the values of one field; any new fact may change a free-form one."""
+        counts = tuple(
+            Call("count", f"if(_is_new, {call.argument if metric.is_standard else 1}, null)", call.partition)
+            for call in metric.calls
+        )
+        return replace(metric, expression=f"greatest(0, {', '.join(call.column for call in counts)})", calls=counts)
 
     lookback = load.star.lookback
     stored = load.star.fact_tables[table].read(load.days(before=lookback, after=lookback))
@@ -99,22 +102,21 @@ def backfill_field(logs: Logs, star: Star, field_name: str) -> DataFrame:
 
     The records of the offered files are judged anew: one with a bad cell for the field now fails, and its key passes
     to a later record or is lost. Facts of files that are no longer offered stay, without the field. Tables without the
-    field are not touched. Returns what changed, per table and day.
+    field are not touched, nor is the status that records got when first offered. Returns the changes per table and day.
     """
     mapping = star.mapping.only(*[table for table, field in star.mapping.counters if field == field_name])
     counts = ", ".join(f"{name} bigint" for name in _BACKFILL_COUNTS)
     reports = [no_rows(star.spark, f"table_name string, fact_date date, {counts}")]
     with Scratch(star.spark) as scratch:
-        load = Load(records.attempts(logs, mapping), star, scratch)
+        load = Load(all_records(logs, mapping), star, scratch)
         run_together(star.spark, [load.write_dimensions, load.write_errors])
         for table in mapping.tables:
             stored = star.fact_tables[table]
             old = stored.read()
-            reloaded = wide_rows(records.first_loaded(load.attempts), table)
-            kept = old.join(load.attempts.select("file_id").distinct(), "file_id", "left_anti")
-            new = scratch.keep(
-                reloaded.join(kept, list(FACT_KEY), "left_anti").unionByName(kept.select(*map(quoted, reloaded.columns)))
-            )
+            reloaded = wide_rows(load.records.facts(), table)
+            kept = old.join(load.records.rows.select("file_id").distinct(), "file_id", "left_anti")
+            kept = kept.select(*map(quoted, reloaded.columns))
+            new = scratch.keep(reloaded.join(kept, list(FACT_KEY), "left_anti").unionByName(kept))
             reports.append(materialize(_backfill_report(table, field_name, old, new)))
             stored.rewrite(with_metrics(new, star.metrics[table], star.lookback), whole=True)
     return reduce(DataFrame.unionByName, reports)

@@ -5,13 +5,11 @@ Between the steps of a job, facts of all tables travel together with their value
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.calendar import time_keys
-from tallymill.functions.names import quoted
+from tallymill.functions.names import constant, quoted
 from tallymill.plans.counters.mapping import COMMON_FACT_COLUMNS, FACT_KEY, RECORD, FactTable, Mapping
 
 COUNTER = ("table_name", "field_name")
@@ -22,7 +20,7 @@ VALUE_SUM = "aggregate(readings, 0d, (total, reading) -> total + coalesce(readin
 def long_values(facts: DataFrame, mapping: Mapping) -> DataFrame:
     """One row per fact and field that it holds."""
     names = {table.name: [field.name for field in table.fields] for table in mapping.tables}
-    field_names = F.from_json(F.lit(json.dumps(names)), "map<string, array<string>>")[F.col("table_name")]
+    field_names = constant(names, "map<string, array<string>>")[F.col("table_name")]
     return (
         facts.select("*", F.posexplode(field_names).alias("place", "field_name"))
         .selectExpr("table_name", *FACT_KEY, "field_name", "readings[place] AS value", *RECORD)
@@ -30,15 +28,19 @@ def long_values(facts: DataFrame, mapping: Mapping) -> DataFrame:
     )
 
 
+def by_table(facts: DataFrame) -> DataFrame:
+    """Facts arranged for writing, so that Parquet lets the reader of one table skip the others."""
+    return facts.sortWithinPartitions("table_name")
+
+
 def wide_rows(facts: DataFrame, table: FactTable) -> DataFrame:
     """One table's facts with their time keys and labels and a column per field."""
     minute = F.col("date_time_key")
+    fields = [f"get(readings, {place}) AS {quoted(field.column)}" for place, field in enumerate(table.fields)]
     return (
         facts.where(F.col("table_name") == table.name)
         .withColumns({**time_keys(minute), "fact_date": minute.cast("date")})
-        .selectExpr(
-            *COMMON_FACT_COLUMNS, *[f"get(readings, {i}) AS {quoted(field.column)}" for i, field in enumerate(table.fields)]
-        )
+        .selectExpr(*COMMON_FACT_COLUMNS, *fields)
     )
 
 
@@ -58,4 +60,5 @@ def snapshots(facts: DataFrame, mapping: Mapping, counters: dict[str, tuple[str,
         F.max(F.when(F.col("table_name") == table, F.get("readings", places.get((table, field), -1)))).alias(column)
         for column, (table, field) in counters.items()
     ]
-    return facts.groupBy(*FACT_KEY, *extra_keys).agg(F.count("*").alias("tables"), *columns).drop("tables")
+    keys = [*FACT_KEY, *extra_keys]
+    return facts.groupBy(*keys).agg(*columns) if columns else facts.select(*keys).distinct()

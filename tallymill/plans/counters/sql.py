@@ -83,7 +83,8 @@ SELECT metric, table_name, field_name,
 FROM logged FULL JOIN targets USING (metric) GROUP BY ALL"""
 
 STORED_VALUES = f"""
-WITH {_LOAD} SELECT table_name, date_time_key, server_name, host_name, field_name, value, file_id, line_no FROM stored"""
+WITH {_LOAD}
+SELECT table_name, date_time_key, server_name, host_name, field_name, value, file_id, line_no FROM stored"""
 
 FACT_CHECKSUMS = f"""
 WITH {_LOAD}
@@ -147,8 +148,8 @@ definitions AS (
     WHERE agg_name <> 'NULL' AND operation <> '' AND x IN fields AND (rolling.f <> '' OR y IN fields)
     QUALIFY row_number() OVER (PARTITION BY table_name, agg_name ORDER BY field_name, formula) = 1),
 operands AS (
-    SELECT table_name, date_time_key, server_name, host_name, agg_name, operation, is_fleet, landed_at, file_id, line_no,
-           bool_or(s.field_name = d.field_name) AS is_wanted,
+    SELECT table_name, date_time_key, server_name, host_name, agg_name, operation, is_fleet,
+           landed_at, file_id, line_no, bool_or(s.field_name = d.field_name) AS is_wanted,
            max(value) FILTER (s.field_name = x) AS x_value, max(value) FILTER (s.field_name = y) AS y_value
     FROM stored s JOIN definitions d USING (table_name) GROUP BY ALL)"""
 
@@ -203,7 +204,8 @@ periods AS (
 SELECT table_name, field_name, grain, period_start, if(grouping(server_name) = 0, 'host', 'fleet') AS scope,
        server_name, host_name, label,
        count(*) AS samples, min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
-FROM periods GROUP BY table_name, field_name, grain, period_start, label, GROUPING SETS ((server_name, host_name), ())"""
+FROM periods
+GROUP BY table_name, field_name, grain, period_start, label, GROUPING SETS ((server_name, host_name), ())"""
 
 HOURLY_INCREMENTS = f"""
 WITH {_LOAD},
@@ -233,8 +235,8 @@ samples AS (
     FROM stored WHERE table_name = 'fact_machine' AND field_name = 'cpu_pct'
     WINDOW w AS (PARTITION BY server_name, host_name ORDER BY date_time_key)),
 episodes AS (
-    SELECT server_name, host_name, min(date_time_key) AS started_at, max(date_time_key) AS ended_at, count(*) AS samples,
-           max(value) AS peak_cpu, avg(value) AS avg_cpu
+    SELECT server_name, host_name, min(date_time_key) AS started_at, max(date_time_key) AS ended_at,
+           count(*) AS samples, max(value) AS peak_cpu, avg(value) AS avg_cpu
     FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE)
                         OVER (PARTITION BY server_name, host_name ORDER BY date_time_key) AS episode FROM samples)
     WHERE value >= 80 GROUP BY server_name, host_name, episode HAVING count(*) >= 3)
@@ -256,14 +258,16 @@ CORRELATIONS = f"""
 WITH {_LOAD}
 SELECT server_name, host_name, a.table_name AS table_a, a.field_name AS field_a,
        b.table_name AS table_b, b.field_name AS field_b, count(*) AS minutes,
-       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), round(corr(a.value, b.value), 6), NULL) correlation
+       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value),
+          round(corr(a.value, b.value), 6), NULL) AS correlation
 FROM stored a JOIN stored b USING (server_name, host_name, date_time_key)
 WHERE (a.table_name, a.field_name) < (b.table_name, b.field_name) GROUP BY ALL HAVING count(*) >= 30"""
 
 DISK_FORECAST = f"""
 WITH {_LOAD},
 points AS (
-    SELECT *, date_diff('minute', max(date_time_key) OVER (PARTITION BY server_name, host_name), date_time_key) / 60 AS h
+    SELECT *,
+           date_diff('minute', max(date_time_key) OVER (PARTITION BY server_name, host_name), date_time_key) / 60 AS h
     FROM stored WHERE table_name = 'fact_machine' AND field_name = 'disk_free_mb')
 SELECT server_name, host_name, count(*) AS samples, max(date_time_key) AS last_seen,
        if(min(value) = max(value), 0, regr_slope(value, h)) AS mb_per_hour, regr_intercept(value, h) AS fitted_mb,

@@ -39,8 +39,10 @@ def revenue_bridge(payments: DataFrame) -> DataFrame:
             "map_from_entries(collect_list(struct(period_month, totals))) AS totals_by_month",
         )
     )
-    return calendar.selectExpr("explode(months) AS period_month", "totals_by_month").selectExpr(
-        "period_month", *[f"coalesce(try_element_at(totals_by_month, period_month).{name}, 0) {name}" for name in amounts]
+    return (
+        calendar.withColumn("period_month", F.explode("months"))
+        .withColumn("totals", F.try_element_at("totals_by_month", "period_month"))
+        .selectExpr("period_month", *[f"coalesce(totals.{name}, 0) AS {name}" for name in amounts])
     )
 
 
@@ -119,7 +121,8 @@ def lifetime_value(payments: DataFrame) -> DataFrame:
         "int(1 + 10 * (users_so_far - tied) div overall.users) AS decile",
         "try_divide(double(revenue_so_far), double(overall.revenue)) AS cumulative_share",
     )
-    return skew_join(payers, standings, ["revenue"]).select(*payers.columns, *standings.columns[1:])
+    ranked = skew_join(payers, standings, ["revenue"], spread_by=["user_id"])
+    return ranked.select(*payers.columns, "revenue_rank", "decile", "cumulative_share")
 
 
 def trailing_payers(payments: DataFrame, users: DataFrame, days: int = 30) -> DataFrame:

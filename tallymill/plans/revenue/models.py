@@ -63,7 +63,7 @@ def churn_model(payments: DataFrame, users: DataFrame, output: str) -> DataFrame
     )
     examples = materialize(_with_profile(months.withColumns(features), users))
 
-    model = fit_classifier(examples.where(age > HELD_OUT_MONTHS), "churned", [*features, *_PROFILE_FEATURES], 10.0)
+    model = fit_classifier(examples.where(age > HELD_OUT_MONTHS), "churned", [*features, *_PROFILE_FEATURES])
     model.write().overwrite().save(f"{output}/churn_model")
     scored = with_probability(examples, model, "churn_probability")
     publish(scored.where(age == 0).select("user_id", "period_month", "churn_probability"), output, "churn_scores")
@@ -112,7 +112,7 @@ def future_value_model(payments: DataFrame, users: DataFrame, output: str) -> Da
 
     is_scored = F.col("cutoff") == HELD_OUT_MONTHS
     training = examples.where(~is_scored).withColumn("log_actual", _log_amount("actual_revenue"))
-    model = fit_regressor(training, "log_actual", [*features, "game"], 0.01)
+    model = fit_regressor(training, "log_actual", [*features, "game"])
     model.write().overwrite().save(f"{output}/future_value_model")
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("predicted_revenue")
     return model.transform(examples.where(is_scored)).select("user_id", "recent_revenue", "actual_revenue", predicted)

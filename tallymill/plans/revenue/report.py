@@ -57,8 +57,9 @@ def movements(timeline: DataFrame, *carried: str) -> DataFrame:
 def report_of_months(months: DataFrame, users: DataFrame, wrap_years: bool = True) -> DataFrame:
     """The report from already summed months. Users are joined before months expand, on fewer and narrower rows."""
     listed = users.where("user_id IS NOT NULL")
-    timeline = skew_join(listed, user_timeline(months, wrap_years), ["user_id"], fan_out=_TYPICAL_MOVEMENTS_PER_USER)
-    return movements(timeline, *USER_ATTRIBUTES)
+    timeline = user_timeline(months, wrap_years)
+    joined = skew_join(listed, timeline, ["user_id"], spread_by=USER_ATTRIBUTES, fan_out=_TYPICAL_MOVEMENTS_PER_USER)
+    return movements(joined, *USER_ATTRIBUTES)
 
 
 def revenue_report(payments: DataFrame, users: DataFrame, wrap_years: bool = True) -> DataFrame:

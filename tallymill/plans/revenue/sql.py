@@ -21,8 +21,8 @@ grid AS (
     SELECT g.*, cur.m IS NOT NULL AS paid, prior.m IS NOT NULL AS paid_before, cur.r, prior.r AS r_before,
            coalesce(cur.r, 0) AS amount, coalesce(prior.r, 0) AS amount_before
     FROM (SELECT user_id, first_m, n, span,
-                 unnest(generate_series(first_m, (SELECT max(m) FROM months) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE m
-          FROM payers) g
+                 unnest(generate_series(first_m, latest + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS m
+          FROM (SELECT *, max(last_m) OVER () AS latest FROM payers)) g
     LEFT JOIN months cur ON cur.user_id = g.user_id AND cur.m = g.m
     LEFT JOIN months prior ON prior.user_id = g.user_id AND prior.m + INTERVAL 1 MONTH = g.m)"""
 
@@ -71,7 +71,8 @@ SELECT period_month, sum(usd)::DECIMAL(28,2) AS paid,
        sum(if(user_id IS NULL, usd, 0))::DECIMAL(28,2) AS no_user,
        sum(if(user_id IS NOT NULL AND k = 0, usd, 0))::DECIMAL(28,2) AS unlisted,
        sum(greatest(k - 1, 0) * usd)::DECIMAL(28,2) AS overcounted, sum(k * usd)::DECIMAL(28,2) AS reported,
-       count(DISTINCT user_id) FILTER (k = 0) AS unlisted_users, count(DISTINCT user_id) FILTER (k > 1) AS repeated_users
+       count(DISTINCT user_id) FILTER (k = 0) AS unlisted_users,
+       count(DISTINCT user_id) FILTER (k > 1) AS repeated_users
 FROM listed GROUP BY ALL"""
 
 PAYMENT_OUTCOMES = """

@@ -89,7 +89,8 @@ def param_audit(events: DataFrame) -> DataFrame:
         )
     )
     named_events = counts.groupBy("event_name").agg(F.sum("lists_begun").alias("named_events"))
-    return skew_join(counts.where("param_key IS NOT NULL"), named_events, ["event_name"]).selectExpr(
+    keyed = counts.where("param_key IS NOT NULL")
+    return skew_join(keyed, named_events, ["event_name"], spread_by=["param_key"]).selectExpr(
         "event_name",
         "param_key",
         "events",

@@ -81,7 +81,8 @@ def _landings(parts: DataFrame) -> DataFrame:
         .repartition("label")
     )
     session = Window.partitionBy("label", *SESSION)
-    of_facts = {name: F.max(F.when(~is_start, F.col(name))).over(session) for name in ("size", "purchases", *_MOMENTS.columns)}
+    summary = ["size", "purchases", *_MOMENTS.columns]
+    of_facts = {name: F.expr(f"max(if(is_start, null, {name}))").over(session) for name in summary}
     first_with_label = F.row_number().over(Window.partitionBy("label", "page").orderBy("session_id")) == 1
     return (
         sides.withColumns({**of_facts, "all_starts": F.sum(F.when(is_start, F.col("starts"))).over(session)})
@@ -97,7 +98,9 @@ def _landings(parts: DataFrame) -> DataFrame:
     )
 
 
-def page_summaries(parts: DataFrame, groups: dict[str, Column] | None = None, exact_sessions: bool = False) -> DataFrame:
+def page_summaries(
+    parts: DataFrame, groups: dict[str, Column] | None = None, exact_sessions: bool = False
+) -> DataFrame:
     """Counts and moments of the pairs per page and further ``groups``, which must not divide a session label."""
     groups = groups or {}
     landings = _landings(parts).withColumns(groups)
@@ -143,7 +146,8 @@ def publish_landing_report(
     used; with ``strict`` the job fails instead and leaves the earlier report in place.
     """
     in_range = read_shards(spark, events, ShardRange(first_shard, last_shard))
-    (ambiguous,) = publish(repeated_key_counts(in_range), output, "repeated_keys").agg(F.sum("ambiguous_events")).first()
+    repeats = publish(repeated_key_counts(in_range), output, "repeated_keys")
+    (ambiguous,) = repeats.agg(F.sum("ambiguous_events")).first()
     if ambiguous:
         finding = f"{ambiguous} events repeat a looked-up parameter; see {output}/repeated_keys"
         if strict:
@@ -174,24 +178,22 @@ def channel_conversion(events: DataFrame) -> DataFrame:
 
     A fact is joined once to each distinct start page of its session, as each such match is a result row of its own.
     """
-    parts = materialize(session_parts(events).select(*SESSION, *FACT_DIMENSIONS, "is_start", "page", "events", "purchase"))
+    parts = materialize(session_parts(events))
     facts = parts.where("NOT is_start").select(*SESSION, *FACT_DIMENSIONS, "purchase")
     start_pages = parts.where("is_start").select(*SESSION, "page", F.col("events").alias("starts"))
-    detail = ("page", *FACT_DIMENSIONS)
-    return (
-        skew_join(facts, start_pages, SESSION, fan_out=_PAGES_OF_A_HOT_SESSION, spread_by=FACT_DIMENSIONS)
-        .groupingSets([["page"], detail], *detail)
+    by_page = _landings(parts).groupBy("page").agg(*[F.sum(name).alias(name) for name in _COUNTS])
+    in_detail = (
+        skew_join(facts, start_pages, SESSION, spread_by=FACT_DIMENSIONS, fan_out=_PAGES_OF_A_HOT_SESSION)
+        .groupBy("page", *FACT_DIMENSIONS)
         .agg(
-            F.expr("if(grouping_id() = 0, 'detail', 'page')").alias("grain"),
             F.count_distinct(session_label()).alias("count_of_session"),
             F.expr("sum(purchase * starts)").alias("purchase_count"),
         )
-        .selectExpr(
-            "grain",
-            *detail,
-            *_COUNTS,
-            "cast(100BD * purchase_count / count_of_session AS decimal(18,2)) AS purchase_convers",
-        )
+    )
+    return (
+        in_detail.selectExpr("'detail' AS grain", "*")
+        .unionByName(by_page.selectExpr("'page' AS grain", "*"), allowMissingColumns=True)
+        .withColumn("purchase_convers", F.expr("100BD * purchase_count / count_of_session").cast("decimal(18,2)"))
     )
 
 
@@ -219,7 +221,7 @@ def top_pages(sessions: DataFrame, places: int = 10) -> DataFrame:
     earlier_standings = top.selectExpr("earlier_chart AS chart", "page").join(pages, ["chart", "page"])
     rivals = pages.selectExpr("chart", "standing AS rival")
     earlier_places = (
-        skew_join(rivals, earlier_standings, ["chart"], fan_out=places)
+        skew_join(rivals, earlier_standings, ["chart"], spread_by=["rival"], fan_out=places)
         .groupBy(F.col("chart").alias("earlier_chart"), "page")
         .agg(F.expr("int(count_if(rival <= standing))").alias("previous_place"))
     )

@@ -18,15 +18,13 @@ SCORED_FROM = date(2021, 11, 1)
 def purchase_model(sessions: DataFrame, output: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """Train on the sessions that started before the UTC day ``scored_from`` and score the others.
 
-    A page is described by each level of its path, so a rare or new page inherits from its section of the shop. The
+    A page is described by the first level and the depth of its path, so a rare or new page is scored too. The
     model goes to ``output/purchase_model``.
     """
     path = F.lower(F.substring_index(F.coalesce("landing_page", F.lit("")), "#", 1))
     features = {
         "section": F.substring_index(path, "/", 1),
-        "subsection": F.substring_index(path, "/", 2),
         "page_type": F.concat_ws("/", F.substring_index(path, "/", 1), F.array_size(F.split(path, "/"))),
-        "page": path,
         "source": F.lower(F.trim("source")),
         "medium": F.lower(F.trim("medium")),
         "device": F.col("device_category"),
@@ -39,7 +37,7 @@ def purchase_model(sessions: DataFrame, output: str, scored_from: date = SCORED_
             *[feature.alias(name) for name, feature in features.items()],
         )
     )
-    model = fit_classifier(examples.where("NOT is_scored"), "purchased", list(features), 8.0, slots=1 << 15)
+    model = fit_classifier(examples.where("NOT is_scored"), "purchased", list(features))
     model.write().overwrite().save(f"{output}/purchase_model")
     scored = with_probability(examples.where("is_scored"), model, "purchase_probability")
     return scored.select(*SESSION, "purchased", "purchase_probability")

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import constant
 from tallymill.plans.web import landing
 from tallymill.sources.scratch import Scratch, materialize
 from tallymill.sources.tables import Table, distinct_values
@@ -55,7 +56,7 @@ def refresh_landing_report(delivered: DataFrame, output: str) -> DataFrame:
         # Parts go after the summaries, as a restart needs the replaced ones to tell which groups they touched. A blank
         # row per shard makes a delivery without any session replace the earlier one too.
         blanks = spark.range(0, 1, numPartitions=1).select(
-            F.explode(F.lit(shards).cast("array<string>")).alias("table_suffix")
+            F.explode(constant(shards, "array<string>")).alias("table_suffix")
         )
         parts.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
 

@@ -71,7 +71,8 @@ facts AS (SELECT *, count(*) OVER (PARTITION BY user_pseudo_id, session_id) AS a
 starts AS (
     SELECT user_pseudo_id, session_id, page, count(*) OVER (PARTITION BY user_pseudo_id, session_id) AS all_starts
     FROM flat WHERE event_name = 'session_start'),
-pairs AS (SELECT *, concat(session_id, user_pseudo_id) AS label FROM facts JOIN starts USING (user_pseudo_id, session_id))"""
+pairs AS (
+    SELECT *, concat(session_id, user_pseudo_id) AS label FROM facts JOIN starts USING (user_pseudo_id, session_id))"""
 
 SESSION_FACTS = f"WITH {_PAIRS} SELECT * EXCLUDE (events, all_facts) FROM facts"
 
@@ -91,7 +92,8 @@ GROUP BY ALL"""
 FANOUT_AUDIT = f"""
 WITH {_PAIRS}
 SELECT page, count(DISTINCT label) AS reported_sessions, count(*) FILTER (purchase = 1) AS reported_purchases,
-       count(*) AS pairs, count(DISTINCT s) AS true_sessions, count(DISTINCT s) FILTER (purchase = 1) AS buying_sessions,
+       count(*) AS pairs, count(DISTINCT s) AS true_sessions,
+       count(DISTINCT s) FILTER (purchase = 1) AS buying_sessions,
        count(DISTINCT s) FILTER (all_starts > 1) AS multi_start_sessions,
        count(DISTINCT s) FILTER (all_facts > 1) AS split_sessions
 FROM (SELECT *, (user_pseudo_id, session_id) AS s FROM pairs) GROUP BY ALL"""
@@ -177,7 +179,8 @@ FROM (SELECT page AS from_page, {_NEXT_PAGE} AS to_page FROM views) GROUP BY fro
 MOVES_UNTIL_PURCHASE = f"""
 WITH {_VIEWS},
 purchases AS (
-    SELECT user_pseudo_id, session_id, min(event_timestamp) AS bought FROM flat WHERE event_name = 'purchase' GROUP BY ALL)
+    SELECT user_pseudo_id, session_id, min(event_timestamp) AS bought
+    FROM flat WHERE event_name = 'purchase' GROUP BY ALL)
 SELECT page, {_NEXT_PAGE} AS next_page, bought IS NOT NULL AS buys
 FROM views LEFT JOIN purchases USING (user_pseudo_id, session_id) WHERE bought IS NULL OR event_timestamp <= bought"""
 

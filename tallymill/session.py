@@ -22,6 +22,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches and small sets are kept for many groups at once; Spark would fall back to sorting after 128.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
+    # A load has more than the default 100 generated classes, which a stream would compile anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,7 +3,7 @@
 A log location is a folder in one of three layouts:
 
 * the tables ``counter_files.parquet`` and ``counter_lines.parquet``;
-* text files ``<host>/<any name>.csv``, for which the modification time counts as the time of landing;
+* text files ``<host>/<any name>.csv``, known by host and name, with the modification time as the time of landing;
 * text files ``<file_id>.csv`` beside a ``counter_files.parquet`` that describes them. A growing log may be shipped in
   segments ``<file_id>.<number of the first line>.csv``.
 """
@@ -47,9 +47,8 @@ def read_logs(spark: SparkSession, folder: str) -> Logs:
     if paths.exists(spark, LOG_FILES.path_in(folder)):
         file_id, first_line = [F.regexp_extract("path", _SEGMENT_NAME, group).try_cast("bigint") for group in (1, 2)]
         line_no = F.col("line_no") + F.coalesce(first_line, F.lit(1)) - 1
-        return Logs(
-            LOG_FILES.read_in(spark, folder), lines.select(file_id.alias("file_id"), line_no.alias("line_no"), "line_text")
-        )
+        identified = lines.select(file_id.alias("file_id"), line_no.alias("line_no"), "line_text")
+        return Logs(LOG_FILES.read_in(spark, folder), identified)
 
     lines = lines.withColumn("name", F.expr("url_decode(replace(substring_index(path, '/', -2), '+', '%2B'))"))
     files = lines.where("line_no = 1").selectExpr(

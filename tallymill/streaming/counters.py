@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.calendar import minute_number
-from tallymill.plans.counters import records
 from tallymill.plans.counters.loader import Load
-from tallymill.plans.counters.mapping import FACT_KEY, Mapping
+from tallymill.plans.counters.mapping import FACT_KEY, FACT_KEY_SCHEMA, HOST_SCHEMA, Mapping
 from tallymill.plans.counters.metrics import LOOKBACK_MINUTES
 from tallymill.plans.counters.monitoring import SERIES
+from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.shapes import long_values
 from tallymill.plans.counters.star import Star
 from tallymill.sources.inputs import LOG_FILES, LOG_LINES
@@ -24,8 +24,6 @@ from tallymill.sources.scratch import Scratch
 from tallymill.sources.tables import Table, distinct_values
 from tallymill.streaming.batches import for_each_batch
 
-_FACT_KEY_SCHEMA = "server_name string, host_name string, date_time_key timestamp_ntz"
-
 
 def keep_star_loaded(lines: DataFrame, files: str, star: Star, every: str | None = None) -> StreamingQuery:
     """Load each batch of lines into the star. Headers are stored, so a batch may begin in the middle of a file."""
@@ -37,13 +35,14 @@ def keep_star_loaded(lines: DataFrame, files: str, star: Star, every: str | None
         days = distinct_values(active, "landed_on")
         headers.insert_absent(active.join(batch.where("line_no = 1"), "file_id"), ["file_id"], days)
         logs = Logs(active, headers.read(days).drop("landed_on").unionByName(batch.where("line_no > 1")))
-        Load(records.attempts(logs, star.mapping), star, scratch, run=number + 1).finish()
+        Load(all_records(logs, star.mapping), star, scratch, run=number + 1).finish()
 
     return for_each_batch(lines, absorb, star.output, "star", every)
 
 
 def _current_values_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, output, "current_values", f"table_name string, field_name string, {_FACT_KEY_SCHEMA}, value double")
+    schema = f"table_name string, field_name string, {HOST_SCHEMA}, date_time_key timestamp_ntz, value double"
+    return Table(spark, output, "current_values", schema)
 
 
 def keep_current_values(
@@ -56,10 +55,10 @@ def keep_current_values(
     """
     spark = lines.sparkSession
     current = _current_values_table(spark, output)
-    taken = Table(spark, output, "fact_keys", f"table_name string, {_FACT_KEY_SCHEMA}, fact_date date", "fact_date")
+    taken = Table(spark, output, "fact_keys", f"table_name string, {FACT_KEY_SCHEMA}, fact_date date", "fact_date")
 
     def absorb(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        offered = records.first_loaded(records.attempts(Logs(LOG_FILES.read(spark, files), batch), mapping))
+        offered = all_records(Logs(LOG_FILES.read(spark, files), batch), mapping).facts()
         offered = scratch.keep(offered.withColumn("fact_date", F.col("date_time_key").cast("date")))
         facts = offered.join(taken.read(distinct_values(offered, "fact_date")), [*FACT_KEY, "table_name"], "left_anti")
 

@@ -59,7 +59,9 @@ def _purchase_landings_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, output, "purchase_landings", schema, "period")
 
 
-def keep_purchase_landings(events: DataFrame, output: str, every: str | None = None, grain: str = "day") -> StreamingQuery:
+def keep_purchase_landings(
+    events: DataFrame, output: str, every: str | None = None, grain: str = "day"
+) -> StreamingQuery:
     """Link each purchase to its session's starts of the hour before it, whichever of the two arrives first.
 
     Starts and purchases are remembered for partners that come later. Read the links with

@@ -48,8 +48,10 @@ _COUNTERS = {
     r"Gehäuse\Wärme °C": lambda random, step: 0.1,
     r"Timer\Threads": lambda random, step: "n/a",
 }
-_ODD_CELLS = ["", " ", " 7 ", "+5", "-0", "5.", ".5", "1e2", "1E-2", "1e999", "NaN", "Infinity", "0x1F", "7d", "1,5", "٣"]
-_ODD_TIMES = ["02/30/2021 10:00:00", "03/01/2021 24:00:00", "3/1/2021 10:00:00", "03/01/2021 10:00", "03/14/2021 02:30:xx"]
+_ODD_CELLS = ["", " ", " 7 ", "+5", "-0", "5.", ".5", "1e2", "1E-2"]
+_ODD_CELLS += ["1e999", "NaN", "Infinity", "0x1F", "7d", "1,5", "٣"]
+_ODD_TIMES = ["02/30/2021 10:00:00", "03/01/2021 24:00:00", "3/1/2021 10:00:00", "03/01/2021 10:00"]
+_ODD_TIMES += ["03/14/2021 02:30:xx"]
 
 
 def tables(seed: int) -> dict[str, list[tuple]]:
@@ -106,7 +108,7 @@ def _event(random: Random) -> tuple:
         parameter("campaign", random.choice([None, None, None, None, "", "sale", "Sale", f"c{random.randrange(9)}"])),
         parameter("session_engaged", random.choice([None, 0, 1, 1.0, "1", -1])),
         parameter("engagement_time_msec", random.choice([None, None, 0, 5, 700, 3.0, 10**9 + random.randrange(3)])),
-        random.choice([None, parameter(None, 1), parameter("Campaign", "x"), parameter("campaign", "late")] + [None] * 4),
+        random.choice([parameter(None, 1), parameter("Campaign", "x"), parameter("campaign", "late")] + [None] * 5),
         {"key": "value", "value": random.choice([{}, {"string_value": "", "int_value": 1}, {"float_value": 0.5}])},
     ]
     params = [element for element in params if random.random() < 0.93]
@@ -126,7 +128,8 @@ def _event(random: Random) -> tuple:
 
 def _logs(random: Random) -> tuple[list[tuple], list[tuple]]:
     # A record that fails only for its CPU cell, followed by a sound one of the same minute.
-    rivals = [("banner", r"Machine\% CPU", r"Machine\Disk Free"), ("02/28/2021 09:00:01", " ", 5), ("02/28/2021 09:00:31", 9, 5)]
+    rivals = [("banner", r"Machine\% CPU", r"Machine\Disk Free")]
+    rivals += [("02/28/2021 09:00:01", " ", 5), ("02/28/2021 09:00:31", 9, 5)]
     files = [(60, "counters.csv", "h2", at("2021-02-28 10:00"))]
     lines = [(60, number, log_line(*cells)) for number, cells in enumerate(rivals, 1)]
     for file_id in random.sample(range(-3, 60), 44):

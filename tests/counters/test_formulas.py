@@ -36,16 +36,18 @@ FORMULAS = {
     "percent_rank() over (partition by date_time_key order by x)": None,
     "case when x > avg(x) over (partition by server_name) then sum(y) over (order by x) end": None,
 }
-UNUSABLE = [None, "NULL", "max(x", "x +", "avg(nothing)", "no_such(x)", "avg(max(x))", "rank()", "array(x)", "x; select 1"]
-UNUSABLE += ["avg(x) over w", "(select 1)", "rand()", "reflect('java.lang.System', 'nanoTime')", "x), (y", "explode(array(x))"]
+UNUSABLE = [None, "NULL", "max(x", "x +", "avg(nothing)", "no_such(x)", "avg(max(x))", "rank()", "array(x)"]
+UNUSABLE += ["x; select 1", "avg(x) over w", "(select 1)", "rand()"]
+UNUSABLE += ["reflect('java.lang.System', 'nanoTime')", "x), (y", "explode(array(x))"]
 
 
 @pytest.fixture(scope="module")
 def samples() -> list[tuple]:
     """Minute, server, host, x and y, spaced so that both ends of the lookback are hit."""
     random, minutes = Random(5), [0, 1, 2, 300, 609, 610, 611, 612, 910, 911, 1220, 1221, 1222, 2500]
+    begin = at("2021-03-01")
     return [
-        (at("2021-03-01") + timedelta(minutes=minute), server, host, random.randint(-3, 9), random.choice([None, 0, 1, 4]))
+        (begin + timedelta(minutes=minute), server, host, random.randint(-3, 9), random.choice([None, 0, 1, 4]))
         for server, host in [("A", "h1"), ("A", "h2"), ("a", "h1")]
         for minute in random.sample(minutes, 11)
     ]
@@ -59,19 +61,22 @@ def inputs_with(folder, samples: list[tuple], formulas: list[str | None]) -> str
         lines.append((file_id, 1, log_line("banner", *[rf"\\{server}\Box\{name}" for name in cells])))
         lines.append((file_id, 2, log_line(f"{minute:%m/%d/%Y %H:%M:%S}", *cells.values())))
     mapping = [("Box/x", "x", "box", f"f{number}", formula) for number, formula in enumerate(formulas)]
-    return write_inputs(folder, counter_files=files, counter_lines=lines, etl_fields=[*mapping, ("Box/y", "y", "box", None, None)])
+    mapping.append(("Box/y", "y", "box", None, None))
+    return write_inputs(folder, counter_files=files, counter_lines=lines, etl_fields=mapping)
 
 
 def by_definition(samples: list[tuple], formulas: list[str]) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.execute("CREATE TABLE box (date_time_key TIMESTAMP, server_name TEXT, host_name TEXT, x DOUBLE, y DOUBLE)")
+        columns = "date_time_key TIMESTAMP, server_name TEXT, host_name TEXT, x DOUBLE, y DOUBLE"
+        connection.execute(f"CREATE TABLE box ({columns})")
         connection.executemany("INSERT INTO box VALUES (?, ?, ?, ?, ?)", samples)
         return [
             row
             for minute in {sample[0] for sample in samples}
             for number, formula in enumerate(formulas)
             for row in connection.sql(f"""
-                SELECT 'box', date_time_key, server_name, host_name, 'f{number}', ({FORMULAS[formula] or formula})::DOUBLE
+                SELECT 'box', date_time_key, server_name, host_name, 'f{number}',
+                       ({FORMULAS[formula] or formula})::DOUBLE
                 FROM (SELECT *, date_trunc('hour', date_time_key) AS date_time_hour_key FROM box)
                 WHERE date_diff('minute', date_time_key, TIMESTAMP '{minute}') BETWEEN 0 AND 610
                 QUALIFY date_time_key = max(date_time_key) OVER ()""").fetchall()

@@ -12,7 +12,16 @@ from tallymill.plans.counters.star import Star
 from tallymill.sources.inputs import FIELD_MAPPING
 from tallymill.sources.logs import read_log_tables, read_logs
 from tests.counters.stars import assert_holds_whole_load, standard_star, stored_metrics
-from tests.support import assert_matches_sql, assert_same_rows, at, data_files, failing_write, log_line, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_files,
+    failing_write,
+    log_line,
+    rows_of,
+    write_inputs,
+)
 
 HEADER = log_line("(CSV 1.0)", r"\\SRV\Obj X(C.1)\Rate/min", r"\\SRV\Obj X(C.1)\Total Jobs")
 MAPPING = [

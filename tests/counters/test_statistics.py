@@ -7,7 +7,16 @@ import numpy as np
 import pytest
 
 from tallymill.plans.counters import queries, sql
-from tests.support import assert_close_in_rank, assert_matches_sql, assert_same_rows, at, log_line, rows_of, run_sql, write_inputs
+from tests.support import (
+    assert_close_in_rank,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    log_line,
+    rows_of,
+    run_sql,
+    write_inputs,
+)
 
 BEGIN, STEP = at("2021-03-01"), timedelta(minutes=10)
 BUSY_CPU_ON_IDLE_SERVER, MEMORY_SPIKE = slice(1544, 1552), slice(2600, 2606)
@@ -50,7 +59,10 @@ def test_planted_incidents_are_found_and_nothing_else(spark, three_weeks):
     found = queries.counter_incident_detection(spark, three_weeks)
     assert_same_rows(
         found.select("server_name", "started_at", "ended_at", "counters", "hidden_from_thresholds"),
-        [("troubled", *period(BUSY_CPU_ON_IDLE_SERVER), "box.cpu", True), ("troubled", *period(MEMORY_SPIKE), "box.memory", False)],
+        [
+            ("troubled", *period(BUSY_CPU_ON_IDLE_SERVER), "box.cpu", True),
+            ("troubled", *period(MEMORY_SPIKE), "box.memory", False),
+        ],
     )
 
 

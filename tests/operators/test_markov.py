@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, chances_of_reaching
 
 
 def assert_solved(spark, moves: dict[tuple[str, str], int], targets: tuple[str, ...], in_memory_bytes: int):
-    rows = spark.createDataFrame([(*move, n) for move, n in moves.items()], "origin string, destination string, moves long")
+    rows = spark.createDataFrame([(*move, n) for move, n in moves.items()], ["origin", "destination", "moves"])
     expected = [
         (target, state, chance)
         for target in targets

@@ -27,7 +27,8 @@ def series(spark):
 @pytest.mark.parametrize(("operator", "plain"), [(with_next, F.lead), (with_previous, F.lag)])
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_neighbours_across_slices(series, operator, plain, width):
-    expected = series.withColumn("other", plain(F.struct("tick", "value")).over(Window.partitionBy("key").orderBy("tick")))
+    window = Window.partitionBy("key").orderBy("tick")
+    expected = series.withColumn("other", plain(F.struct("tick", "value")).over(window))
     assert_same_rows(operator(series, ["key"], ["tick"], F.floor(F.col("tick") / width), ["tick", "value"]), expected)
 
 
@@ -36,7 +37,7 @@ def test_neighbours_across_slices(series, operator, plain, width):
 def test_running_aggregates_across_slices(series, keys, descending):
     window = Window.partitionBy(*keys).orderBy(F.desc("tick") if descending else "tick")
     measures = {aggregate.__name__: (aggregate, F.col("value")) for aggregate in (F.sum, F.min, F.max)}
-    expected = series.withColumns({name: aggregate(value).over(window) for name, (aggregate, value) in measures.items()})
+    expected = series.withColumns({name: how(value).over(window) for name, (how, value) in measures.items()})
     assert_same_rows(with_running(series, keys, ["tick"], F.floor(F.col("tick") / 7), measures, descending), expected)
 
 
@@ -52,7 +53,7 @@ def test_trailing_aggregates_equal_sliding_frames(series, lookback, include_curr
 def test_join_with_hot_keys_of_another_type(spark, many_hot_keys):
     rows = spark.range(0, 60, numPartitions=5).selectExpr("if(id % 3 = 0, 1, nullif(id, 7)) AS key", "id % 2 AS copy")
     lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (99, "e")], "key int, name string")
-    assert_same_rows(skew_join(rows, lookup, ["key"]), rows.join(lookup, "key"))
+    assert_same_rows(skew_join(rows, lookup, ["key"], ["copy"]), rows.join(lookup, "key"))
 
 
 def test_exactly_one_of_many_identical_rows_is_first(spark, many_hot_keys):
@@ -65,5 +66,5 @@ def test_exactly_one_of_many_identical_rows_is_first(spark, many_hot_keys):
 def test_a_key_with_a_third_of_the_rows_is_dealt_out_evenly(spark):
     rows = spark.range(0, 1_500_000, numPartitions=32).selectExpr("if(id % 3 = 0, -1, id) AS key")
     assert find_hot_keys(rows.where("key >= 0"), ["key"]) is None
-    lanes = rows.where("key < 0").groupBy(find_hot_keys(rows, ["key"]).lane()).count()
+    lanes = rows.where("key < 0").groupBy(find_hot_keys(rows, ["key"]).lane(["key"])).count()
     assert max(size for _, size in rows_of(lanes)) < 50_000

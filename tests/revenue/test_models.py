@@ -15,7 +15,8 @@ SELECT *, date_diff('month', period_month, max(period_month) OVER ()) AS age,
 FROM ({sql.USER_TIMELINE})"""
 HELD_OUT_EXAMPLES = f"SELECT user_id, period_month, churned FROM ({AGED_MONTHS}) WHERE age BETWEEN 1 AND 3"
 LAST_TWO_QUARTERS = f"""
-SELECT user_id, ifnull(sum(month_revenue) FILTER (age BETWEEN 3 AND 5), 0), ifnull(sum(month_revenue) FILTER (age < 3), 0)
+SELECT user_id, ifnull(sum(month_revenue) FILTER (age BETWEEN 3 AND 5), 0),
+       ifnull(sum(month_revenue) FILTER (age < 3), 0)
 FROM ({AGED_MONTHS}) GROUP BY user_id HAVING max(age) >= 3"""
 
 
@@ -68,7 +69,8 @@ def test_later_payments_do_not_change_a_score(spark, awkward, tmp_path, model, f
 @pytest.mark.parametrize("days", [[], ["2021-01-01", "2021-04-01"], ["2020-01-01", "2021-01-01", "2021-04-01"]])
 def test_models_score_without_enough_training_examples(spark, tmp_path, days):
     folder = write_inputs(tmp_path, game_payments=[payment(1, day, None) for day in days])
-    churn, value = rows_of(queries.mrr_churn_model(spark, folder)), rows_of(queries.mrr_future_value_model(spark, folder))
+    churn = rows_of(queries.mrr_churn_model(spark, folder))
+    value = rows_of(queries.mrr_future_value_model(spark, folder))
     assert len(churn) == len(value) == bool(days)
     assert all(0 < row[-1] < 1 for row in churn)
     assert all(row[-1] == 0 for row in value)

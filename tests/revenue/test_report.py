@@ -94,7 +94,8 @@ def test_ingesting_twice_stores_every_payment_once(spark, awkward, tmp_path):
         queries.payments_ingest(spark, awkward, str(tmp_path))
     delivered = PAYMENTS.read_in(spark, awkward)
     accepted, quarantined = [
-        spark.read.parquet(f"{tmp_path}/payments_{name}").select(delivered.columns) for name in ("accepted", "quarantine")
+        spark.read.parquet(f"{tmp_path}/payments_{name}").select(delivered.columns)
+        for name in ("accepted", "quarantine")
     ]
     assert_same_rows(accepted.union(quarantined), delivered)
     assert accepted.count() == accepted.select("payment_id").distinct().count()

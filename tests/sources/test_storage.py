@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.sources.inputs import WEB_EVENTS
 from tallymill.sources.logs import read_logs
@@ -68,7 +69,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_shards_hold_the_events_unchanged(spark, awkward, tmp_path):
     events = WEB_EVENTS.read_in(spark, awkward)
     stored = read_shards(spark, write_shards(events, str(tmp_path)), ShardRange("0", "z"))
-    assert_same_rows(stored.select(events.columns).selectExpr("to_json(struct(*))"), events.selectExpr("to_json(struct(*))"))
+    assert_same_rows(*[rows.select(F.to_json(F.struct(events.columns))) for rows in (stored, events)])
 
 
 def test_shards_are_replaced_singly_and_those_outside_the_range_are_not_opened(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Each stream ends up with the batch result, although it is stopped after every batch and dies within one."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from tallymill.plans.counters import sql as counter_sql
 from tallymill.plans.revenue import sql as revenue_sql
 from tallymill.plans.web import sql as web_sql
 from tallymill.sources.inputs import LOG_FILES, LOG_LINES, PAYMENTS, WEB_EVENTS
-from tallymill.streaming import counters, events, payments
+from tallymill.streaming import events, payments
+from tallymill.streaming.counters import keep_current_values, keep_star_loaded, stored_current_values
 from tests.counters.stars import assert_holds_whole_load, standard_star, stored_metrics
 from tests.support import assert_matches_sql, at, failing_write, log_line, rows_of, write_inputs
 
@@ -30,7 +33,7 @@ def scattered(rows):
 
 def in_load_order(spark, folder: str, *ends: tuple[str, int, int]):
     lines = LOG_LINES.read_in(spark, folder).join(LOG_FILES.read_in(spark, folder), "file_id")
-    passed = [f"int((landed_at, file_id, line_no) > (timestamp_ntz'{time}', {file}L, {line}L))" for time, file, line in ends]
+    passed = ["int((landed_at, file_id, line_no) > (timestamp_ntz'{}', {}L, {}L))".format(*end) for end in ends]
     return [lines.where(f"{' + '.join(passed)} = {part}") for part in range(len(ends) + 1)]
 
 
@@ -68,10 +71,10 @@ def test_event_streams(spark, awkward, tmp_path, last_table, grain):
 
 def test_star_from_batches_that_end_inside_files(spark, awkward, tmp_path):
     star, files = standard_star(spark, awkward, tmp_path / "out"), LOG_FILES.path_in(awkward)
-    long_files = LOG_FILES.read_in(spark, awkward).join(LOG_LINES.read_in(spark, awkward).where("line_no = 15"), "file_id")
+    long_files = LOG_LINES.read_in(spark, awkward).where("line_no = 15").join(LOG_FILES.read(spark, files), "file_id")
     ordered = sorted(rows_of(long_files.select("landed_at", "file_id")))
     deliveries = in_load_order(spark, awkward, (*ordered[8], 1), (*ordered[20], 9))
-    replay(LOG_LINES, deliveries, lambda stream: counters.keep_star_loaded(stream, files, star), tmp_path / "in", "fact_users")
+    replay(LOG_LINES, deliveries, partial(keep_star_loaded, files=files, star=star), tmp_path / "in", "fact_users")
     assert_holds_whole_load(star, awkward)
 
 
@@ -86,7 +89,7 @@ def test_streamed_facts_take_their_metrics_from_stored_history_and_never_change(
     )
     star, files = standard_star(spark, folder, tmp_path / "out"), LOG_FILES.path_in(folder)
     deliveries = in_load_order(spark, folder, ("2021-03-01", 1, 2), ("2021-03-01", 1, 3))
-    replay(LOG_LINES, deliveries, lambda stream: counters.keep_star_loaded(stream, files, star), tmp_path / "in", "host")
+    replay(LOG_LINES, deliveries, partial(keep_star_loaded, files=files, star=star), tmp_path / "in", "host")
     assert [value for *_, value in sorted(rows_of(stored_metrics(star)))] == [10, 50, 15]
 
 
@@ -95,8 +98,8 @@ def test_current_values(spark, awkward, tmp_path, dying_at):
     output, mapping = str(tmp_path / "out"), standard_star(spark, awkward, tmp_path).mapping
 
     def start(stream):
-        return counters.keep_current_values(stream, LOG_FILES.path_in(awkward), mapping, output)
+        return keep_current_values(stream, LOG_FILES.path_in(awkward), mapping, output)
 
     deliveries = in_load_order(spark, awkward, ("2021-02-28 22:00", 0, 0), ("2021-03-01 00:00", 30, 9999))
     replay(LOG_LINES, deliveries, start, tmp_path / "in", dying_at)
-    assert_matches_sql(counters.stored_current_values(spark, output), awkward, counter_sql.CURRENT_VALUES)
+    assert_matches_sql(stored_current_values(spark, output), awkward, counter_sql.CURRENT_VALUES)

@@ -121,7 +121,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_matches_sql(result: DataFrame, folder: str, sql: str, tolerance: float = 1e-9) -> None:
     """The result has the statement's column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(rows_of(actual), rows_of(expected), tolerance)
 
 

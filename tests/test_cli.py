@@ -23,8 +23,9 @@ def test_revenue_report(spark, awkward, tmp_path):
 
 
 def test_strict_landing_report(spark, awkward, tmp_path):
+    events = f"{awkward}/web_events.parquet"
     with pytest.raises(RepeatedKeyError):
-        main(["landing-report", "--events", f"{awkward}/web_events.parquet", "--output", str(tmp_path), "--strict"], spark)
+        main(["landing-report", "--events", events, "--output", str(tmp_path), "--strict"], spark)
 
 
 def test_report_by_name(spark, awkward, tmp_path):

@@ -30,7 +30,12 @@ def test_report_equals_its_statement(spark, folder, query):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.web_param_audit, queries.web_page_transitions, queries.landing_channel_conversion, queries.landing_top_pages],
+    [
+        queries.web_param_audit,
+        queries.web_page_transitions,
+        queries.landing_channel_conversion,
+        queries.landing_top_pages,
+    ],
 )
 def test_splitting_hot_keys_changes_nothing(spark, awkward, many_hot_keys, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])

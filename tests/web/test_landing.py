@@ -36,7 +36,9 @@ def test_constant_values_correlate_as_nan(events_of):
 
 
 def test_correlation_survives_huge_times_that_barely_differ(events_of):
-    rows = [event("u", n, "session_start", session_engaged=n % 2, engagement_time_msec=10**12 + n % 2) for n in range(8)]
+    rows = [
+        event("u", n, "session_start", session_engaged=n % 2, engagement_time_msec=10**12 + n % 2) for n in range(8)
+    ]
     assert_same_rows(landing_report(events_of(rows)).select("corr_engage"), [(1.0,)], tolerance=1e-4)
 
 
