@@ -44,24 +44,25 @@ def utc_hour(micros: Column) -> Column:
     return F.expr(_EPOCH) + F.expr("interval 1 hour") * period_number(micros, MICROS_PER_HOUR)
 
 
-def minute_number(time: Column) -> Column:
-    """Minutes since 1970 of a zone-less timestamp."""
-    return period_number((time - F.expr(_EPOCH)).cast("bigint"), 60)
+def minute_number(time: str) -> Column:
+    """Minutes since 1970 of the named zone-less timestamp."""
+    return F.expr(f"unix_date(date({time})) * {MINUTES_PER_DAY}L + hour({time}) * 60 + minute({time})")
 
 
-def period_start(time: Column, grain: str) -> Column:
-    """The start of the ``hour``, ``day`` or ``month`` of a zone-less timestamp."""
-    midnight = (month_of(time) if grain == "month" else time.cast("date")).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(time)) if grain == "hour" else midnight
+def period_start(time: str, grain: str) -> Column:
+    """The start of the ``hour``, ``day`` or ``month`` of the named zone-less timestamp."""
+    day = f"trunc({time}, 'month')" if grain == "month" else f"date({time})"
+    midnight = f"cast({day} AS timestamp_ntz)"
+    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))" if grain == "hour" else midnight)
 
 
-def period_label(time: Column, grain: str) -> Column:
-    """A zone-less timestamp written down to its ``minute``, ``hour``, ``day`` or ``month``."""
-    return F.substring(time.cast("string"), 1, len(_LABEL_FORMATS[grain]))
+def period_label(time: str, grain: str) -> Column:
+    """The named zone-less timestamp written down to its ``minute``, ``hour``, ``day`` or ``month``."""
+    return F.expr(f"left(string({time}), {len(_LABEL_FORMATS[grain])})")
 
 
-def time_keys(minute: Column) -> dict[str, Column]:
-    """The coarser keys and the labels by which dashboards group a minute."""
+def time_keys(minute: str) -> dict[str, Column]:
+    """The coarser keys and the labels by which dashboards group the named minute."""
     return {
         "date_time_hour_key": period_start(minute, "hour"),
         "date_time_day_key": period_start(minute, "day"),

@@ -15,4 +15,4 @@ def quoted(name: str) -> str:
 
 def constant(value: list | dict, data_type: str) -> Column:
     """A nested list or dictionary as one literal, which keeps its type even when empty."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -74,6 +75,11 @@ def backfill_counter(
     publish(backfill_field(read_logs(spark, logs), star, field), output, "backfill_changes")
 
 
+def compact_counters(spark: SparkSession, mapping: str, output: str, day: str) -> None:
+    """Merge the small files that polls and streams have left in one day (yyyy-mm-dd) of the counter star."""
+    open_star(spark, mapping, output).compact([date.fromisoformat(day)])
+
+
 def stream_revenue(spark: SparkSession, payments: str, output: str, every: str | None = None) -> None:
     """Keep each user's monthly revenue current from the payment files that land in a folder."""
     keep_monthly_revenue(PAYMENTS.stream(spark, payments), output, every).awaitTermination()
@@ -128,6 +134,7 @@ JOBS = {
     "poll-counters": poll_counters,
     "repair-counters": repair_counters,
     "backfill-counter": backfill_counter,
+    "compact-counters": compact_counters,
     "stream-counters": stream_counters,
     "stream-current-values": stream_current_values,
     "report": run_report,

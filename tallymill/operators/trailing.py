@@ -11,10 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from tallymill.functions.calendar import period_number
 from tallymill.functions.names import quoted
 
 
@@ -76,37 +74,48 @@ def with_trailing(
     ``measures`` maps each new column to one of ``TRAILING_AGGREGATES`` and the SQL expression to aggregate. A key
     should have few rows per tick; pre-aggregate by tick otherwise.
     """
-    width = lookback + 1
-    key_columns = [quoted(key) for key in keys]
     inputs = {sql: f"_input{place}" for place, sql in enumerate(dict.fromkeys(sql for _, sql in measures.values()))}
-    other_columns = ", ".join(quoted(name) for name in rows.columns if name not in keys)
-    in_blocks = (
-        rows.withColumns({"_block": period_number(tick, width), "_offset": F.pmod(tick, F.lit(width))})
-        .selectExpr("*", "explode(array(false, true)) AS _is_far")
-        .selectExpr(
-            *key_columns,
-            "_block + int(_is_far) AS _block",
-            "_offset",
-            "_is_far",
-            f"if(_is_far, null, struct({other_columns})) AS _row",
-            *[f"{sql} AS {name}" for sql, name in inputs.items()],
-        )
-    )
 
     # Spark sorts fastest by a leading number, and a fingerprint settles most comparisons without reading the keys.
-    in_blocks = in_blocks.withColumn("_fingerprint", F.xxhash64(*key_columns, "_block"))
-    block = Window.partitionBy("_fingerprint", *key_columns, "_block")
-    near = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    far = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    block = ", ".join(["_fingerprint", *map(quoted, keys), "_block"])
+    running_until = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    near_end = "CURRENT ROW" if include_current else "1 PRECEDING"
+    near = f"OVER (PARTITION BY {block} ORDER BY _offset {running_until} {near_end})"
+    far = f"OVER (PARTITION BY {block} ORDER BY _offset DESC {running_until} 1 PRECEDING)"
+
     running, merged = {}, []
     for name, (aggregate, sql) in measures.items():
         kind, value = _KINDS[aggregate], inputs[sql]
         near_parts = {part: f"_near_{part}{value}" for part in kind.parts}
         far_parts = {part: f"_far_{part}{value}" for part in kind.parts}
         for part in kind.parts:
-            running[near_parts[part]] = F.expr(f"{part}(if(_is_far, null, {value}))").over(near)
-            running[far_parts[part]] = F.expr(f"{part}(if(_is_far, {value}, null))").over(far)
+            running[near_parts[part]] = f"{part}(if(_is_far, null, {value})) {near}"
+            running[far_parts[part]] = f"{part}(if(_is_far, {value}, null)) {far}"
         merged.append(f"{kind.merge(near_parts, far_parts)} AS {quoted(name)}")
 
-    original = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns]
-    return in_blocks.withColumns(running).where("NOT _is_far").selectExpr(*original, *merged)
+    return (
+        _in_two_blocks(rows, keys, tick, lookback + 1, inputs)
+        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in running.items()])
+        .where("NOT _is_far")
+        .selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns], *merged)
+    )
+
+
+def _in_two_blocks(rows: DataFrame, keys: Sequence[str], tick: Column, width: int, inputs: dict[str, str]) -> DataFrame:
+    """Each row in its own block and, reduced to the values to aggregate, in the next."""
+    key_columns = [quoted(key) for key in keys]
+    other_columns = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    block = f"(_tick - _offset) div {width} + int(_is_far)"
+    return (
+        rows.withColumn("_tick", tick)
+        .selectExpr("*", f"pmod(_tick, {width}) AS _offset", "explode(array(false, true)) AS _is_far")
+        .selectExpr(
+            *key_columns,
+            f"{block} AS _block",
+            f"xxhash64({', '.join([*key_columns, block])}) AS _fingerprint",
+            "_offset",
+            "_is_far",
+            f"if(_is_far, null, struct({other_columns})) AS _row",
+            *[f"{sql} AS {name}" for sql, name in inputs.items()],
+        )
+    )

@@ -46,7 +46,7 @@ def metrics_as_loaded(facts: DataFrame, mapping: Mapping, lookback: int = LOOKBA
             "table_name",
             *FACT_KEY,
             *LOAD_ORDER,
-            minute_number(F.col("date_time_key")).alias("minute"),
+            minute_number("date_time_key").alias("minute"),
             F.inline(F.array(*entries)).alias("agg_name", "function", "operand", "is_wanted"),
         )
         .where("is_wanted OR operand IS NOT NULL")

@@ -43,7 +43,7 @@ def header_catalogue(logs: Logs) -> DataFrame:
 def header_drift(logs: Logs) -> DataFrame:
     """The counters that a server's log has gained or lost since the file that landed before it."""
     files = file_headers(logs).where("size(metrics) > 0").select("file_id", "landed_at", *HOST, "metrics")
-    landing_hour = period_start(F.col("landed_at"), "hour")
+    landing_hour = period_start("landed_at", "hour")
     changes = """stack(2, 'added', array_except(metrics, previous.metrics),
                           'removed', array_except(previous.metrics, metrics)) AS (change, changed)"""
     return (

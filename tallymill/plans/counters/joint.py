@@ -35,7 +35,7 @@ _SHARE_OF_WORST_MISFIT = 0.7
 def _blocks(facts: DataFrame, mapping: Mapping, counters: list[tuple[str, str]], history: int = 0) -> GroupedData:
     """Snapshots with their values in the array ``readings``, grouped by host and block. A group also holds the rows of
     ``history`` earlier blocks."""
-    minute = minute_number(F.col("date_time_key"))
+    minute = minute_number("date_time_key")
     block = period_number(minute, _BLOCK_MINUTES)
     placed = facts.withColumn("block", F.explode(F.sequence(block, block + history))).repartition(*HOST, "block")
     columns = {f"counter_{place}": counter for place, counter in enumerate(counters)}

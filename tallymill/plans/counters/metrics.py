@@ -87,7 +87,7 @@ def with_metrics(rows: DataFrame, metrics: Sequence[Metric], lookback: int = LOO
     """
     calls = list(dict.fromkeys(call for metric in metrics for call in metric.calls))
     own_host = [call for call in calls if call.is_per_host and _is_plain(call) and call.function in TRAILING_AGGREGATES]
-    minute = minute_number(F.col("date_time_key"))
+    minute = minute_number("date_time_key")
 
     with nullcontext() if all(metric.is_standard for metric in metrics) else _nulls_for_errors(rows.sparkSession):
         result = rows

@@ -73,7 +73,7 @@ def disk_forecast(values: DataFrame, fewest_samples: int = 30) -> DataFrame:
     """The straight-line trend of each host's free disk space, and the hours until that line reaches zero."""
     return (
         values.where((F.col("table_name") == DISK_TABLE) & (F.col("field_name") == DISK_FIELD))
-        .withColumn("minute", minute_number(F.col("date_time_key")))
+        .withColumn("minute", minute_number("date_time_key"))
         .groupBy(*HOST)
         .agg(
             F.count("*").alias("samples"),

@@ -22,7 +22,7 @@ from tallymill.sources.scratch import materialize
 SERIES = (*COUNTER, *HOST)
 CUMULATIVE_SUFFIX = "_total"
 OVERLOAD_COUNTERS = {"cpu": ("fact_machine", "cpu_pct"), "waiting": ("fact_jobs", "waiting_jobs")}
-_ROLLUP_GRAINS = ("hour", "day", "month")
+_GRAINS = ("hour", "day", "month")
 
 
 def time_rollup(values: DataFrame) -> DataFrame:
@@ -30,10 +30,9 @@ def time_rollup(values: DataFrame) -> DataFrame:
 
     Values are reduced to host hours first; only those are spread to the six combinations of grain and scope.
     """
-    hour = F.col("hour")
-    periods = [F.struct(F.lit(grain), period_start(hour, grain), period_label(hour, grain)) for grain in _ROLLUP_GRAINS]
+    periods = [F.struct(F.lit(grain), period_start("hour", grain), period_label("hour", grain)) for grain in _GRAINS]
     return (
-        values.groupBy(*SERIES, period_start(F.col("date_time_key"), "hour").alias("hour"))
+        values.groupBy(*SERIES, period_start("date_time_key", "hour").alias("hour"))
         .agg(*map(F.expr, ["count(*) samples", "min(value) min_value", "max(value) max_value", "sum(value) total"]))
         .select("*", F.inline(F.array(*periods)).alias("grain", "period_start", "label"))
         .withColumn("scope", F.explode(F.lit(["host", "fleet"])))
@@ -55,6 +54,26 @@ def daily_percentiles(values: DataFrame) -> DataFrame:
     )
 
 
+def delivery_lag(facts: DataFrame, lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Per host and day, how long its facts took from their minute to the loader.
+
+    ``overdue_facts`` came more than a lookback late, so all punctually loaded metrics that should cover them do not.
+    ``future_facts`` landed before their own minute, which points to a wrong clock.
+    """
+    lag = F.col("lag")
+    return (
+        facts.withColumn("lag", minute_number("landed_at") - minute_number("date_time_key"))
+        .groupBy(*HOST, F.col("date_time_key").cast("date").alias("fact_date"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.avg(lag).alias("avg_lag_minutes"),
+            F.max(lag).alias("max_lag_minutes"),
+            F.count_if(lag > lookback).alias("overdue_facts"),
+            F.count_if(lag < 0).alias("future_facts"),
+        )
+    )
+
+
 def hourly_increments(values: DataFrame) -> DataFrame:
     """Hourly increases of the cumulative counters. A drop is a restart, after which the counter began again at 0."""
     minute = F.col("date_time_key")
@@ -62,7 +81,7 @@ def hourly_increments(values: DataFrame) -> DataFrame:
     return (
         with_previous(totals, SERIES, ["date_time_key"], minute.cast("date"), ["value"])
         .where("previous IS NOT NULL")
-        .groupBy(*SERIES, period_start(minute, "hour").alias("hour_start"))
+        .groupBy(*SERIES, period_start("date_time_key", "hour").alias("hour_start"))
         .agg(
             F.count("*").alias("steps"),
             F.expr("count_if(value < previous.value)").alias("resets"),
@@ -82,7 +101,7 @@ def outages(facts: DataFrame, tolerance: int = 3) -> DataFrame:
             *HOST,
             minute_before.alias("last_seen"),
             minute.alias("next_seen"),
-            (minute_number(minute) - minute_number(minute_before)).alias("gap_minutes"),
+            (minute_number("date_time_key") - minute_number("previous.date_time_key")).alias("gap_minutes"),
         )
     )
     steps = gaps.groupBy(*HOST).agg(F.mode("gap_minutes", deterministic=True).alias("usual_minutes"))
@@ -95,14 +114,14 @@ def overload_episodes(
     facts: DataFrame, mapping: Mapping, cpu_pct: float = 80, longest_gap: int = 15, fewest_samples: int = 3
 ) -> DataFrame:
     """Runs of high CPU samples at most ``longest_gap`` minutes apart, and the longest job queue during each."""
-    minutes, minute = snapshots(facts, mapping, OVERLOAD_COUNTERS), F.col("date_time_key")
+    minutes, minute = snapshots(facts, mapping, OVERLOAD_COUNTERS), minute_number("date_time_key")
     just_before = {
         "sample_before": ("max", "if(cpu IS NULL, null, struct(date_time_key, cpu))"),
         "queues": ("collect_list", "if(cpu IS NULL, struct(date_time_key, waiting), null)"),
     }
     queues_between = "transform(queues, q -> if(q.date_time_key > sample_before.date_time_key, q.waiting, null))"
     high_samples = materialize(
-        with_trailing(minutes, HOST, minute_number(minute), longest_gap, just_before, include_current=False)
+        with_trailing(minutes, HOST, minute, longest_gap, just_before, include_current=False)
         .where(F.col("cpu") >= cpu_pct)
         .withColumn("continues", F.col("sample_before.cpu") >= cpu_pct)
         .selectExpr(
@@ -114,7 +133,7 @@ def overload_episodes(
     )
     latest_start = {"started_at": (F.max, F.col("started_at"))}
     return (
-        with_running(high_samples, HOST, ["date_time_key"], minute.cast("date"), latest_start)
+        with_running(high_samples, HOST, ["date_time_key"], F.col("date_time_key").cast("date"), latest_start)
         .groupBy(*HOST, "started_at")
         .agg(
             F.max("date_time_key").alias("ended_at"),
@@ -138,7 +157,7 @@ def anomalies(
     }
     series = values.select(*SERIES, "date_time_key", "value")
     return (
-        with_trailing(series, SERIES, minute_number(F.col("date_time_key")), lookback, baseline, include_current=False)
+        with_trailing(series, SERIES, minute_number("date_time_key"), lookback, baseline, include_current=False)
         .withColumn("z_score", F.expr("try_divide(value - baseline_mean, deviation)"))
         .where(F.col("baseline_samples") >= fewest_samples)
         .where((F.abs("z_score") > z_limit) & (F.abs(F.round("z_score", 6)) > z_limit))

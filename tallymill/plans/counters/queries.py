@@ -107,6 +107,11 @@ def counter_daily_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.daily_percentiles(long_values(*_facts(spark, folder)))
 
 
+def counter_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each host's facts reach the loader, and so whether stored metrics need a repair."""
+    return monitoring.delivery_lag(_records(spark, folder).facts())
+
+
 def counter_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly increases of the cumulative counters, allowing for restarts."""
     counters = read_mapping(FIELD_MAPPING.read_in(spark, folder)).counters

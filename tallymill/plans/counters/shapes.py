@@ -35,19 +35,18 @@ def by_table(facts: DataFrame) -> DataFrame:
 
 def wide_rows(facts: DataFrame, table: FactTable) -> DataFrame:
     """One table's facts with their time keys and labels and a column per field."""
-    minute = F.col("date_time_key")
     fields = [f"get(readings, {place}) AS {quoted(field.column)}" for place, field in enumerate(table.fields)]
     return (
         facts.where(F.col("table_name") == table.name)
-        .withColumns({**time_keys(minute), "fact_date": minute.cast("date")})
+        .withColumns({**time_keys("date_time_key"), "fact_date": F.expr("date(date_time_key)")})
         .selectExpr(*COMMON_FACT_COLUMNS, *fields)
     )
 
 
 def facts_of_wide_rows(rows: DataFrame, table: FactTable) -> DataFrame:
     """The inverse of :func:`wide_rows`."""
-    readings = F.array(*[quoted(field.column) for field in table.fields]).cast("array<double>")
-    return rows.select(F.lit(table.name).alias("table_name"), *FACT_KEY, *RECORD, readings.alias("readings"))
+    readings = f"cast(array({', '.join(quoted(field.column) for field in table.fields)}) AS array<double>) AS readings"
+    return rows.withColumn("_table", F.lit(table.name)).selectExpr("_table AS table_name", *FACT_KEY, *RECORD, readings)
 
 
 def snapshots(facts: DataFrame, mapping: Mapping, counters: dict[str, tuple[str, str]], *extra_keys: str) -> DataFrame:

@@ -207,6 +207,13 @@ SELECT table_name, field_name, grain, period_start, if(grouping(server_name) = 0
 FROM periods
 GROUP BY table_name, field_name, grain, period_start, label, GROUPING SETS ((server_name, host_name), ())"""
 
+DELIVERY_LAG = f"""
+WITH {_LOAD}
+SELECT server_name, host_name, date_time_key::DATE AS fact_date, count(*) AS facts, avg(lag) AS avg_lag_minutes,
+       max(lag) AS max_lag_minutes, count(*) FILTER (lag > 610) AS overdue_facts,
+       count(*) FILTER (lag < 0) AS future_facts
+FROM (SELECT *, date_diff('minute', date_time_key, landed_at) AS lag FROM facts) GROUP BY ALL"""
+
 HOURLY_INCREMENTS = f"""
 WITH {_LOAD},
 steps AS (

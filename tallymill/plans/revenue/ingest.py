@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.aggregates import money_total
-from tallymill.functions.calendar import month_of
+from tallymill.functions.aggregates import MONEY, money_total
+from tallymill.functions.calendar import month_of, months_from
 from tallymill.operators.skew import mark_first
 from tallymill.sources.inputs import PAYMENTS
 from tallymill.sources.scratch import Scratch
@@ -52,3 +52,25 @@ def ingest_payments(spark: SparkSession, payments: str, output: str) -> DataFram
             F.count_if(month_of("loaded_at") > F.col("period_month")).alias("late_rows"),
         )
     )
+
+
+def restatements(payments: DataFrame) -> DataFrame:
+    """How each month's revenue changed as late payments were loaded, which shows when a month can be closed.
+
+    One row per payment month and number of ``months_late`` at which something was loaded for it. ``known_revenue`` is
+    the month's total as it then stood, and ``known_share`` its part of the present total.
+    """
+    month = Window.partitionBy("period_month")
+    return (
+        payments.groupBy(
+            month_of("payment_date").alias("period_month"),
+            F.greatest(months_from("payment_date", "loaded_at"), F.lit(0)).alias("months_late"),
+        )
+        .agg(
+            F.count("*").alias("payments"),
+            F.count_distinct("user_id").alias("payers"),
+            money_total("revenue_amount_usd").alias("amount"),
+        )
+        .withColumn("known_revenue", F.sum("amount").over(month.orderBy("months_late")).cast(MONEY))
+        .withColumn("known_share", F.try_divide(F.col("known_revenue").cast("double"), F.sum("amount").over(month)))
+    )

@@ -28,6 +28,11 @@ def payments_ingest(spark: SparkSession, folder: str, output: str | None = None)
     return ingest.ingest_payments(spark, PAYMENTS.path_in(folder), output_or_scratch(spark, output))
 
 
+def mrr_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late loads have restated each month's revenue."""
+    return ingest.restatements(PAYMENTS.read_in(spark, folder))
+
+
 def mrr_user_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each payer's months with their neighbours and how regularly the user pays."""
     return timeline.user_timeline(timeline.paid_months(PAYMENTS.read_in(spark, folder)))

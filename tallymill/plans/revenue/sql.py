@@ -89,6 +89,18 @@ SELECT date_trunc('month', payment_date)::DATE AS period_month, outcome, count(*
        count(*) FILTER (date_diff('month', payment_date, loaded_at) > 0) AS late_rows
 FROM judged GROUP BY ALL"""
 
+RESTATEMENTS = """
+WITH dated AS (
+    SELECT date_trunc('month', payment_date)::DATE AS period_month, user_id, coalesce(revenue_amount_usd, 0) AS usd,
+           greatest(date_diff('month', payment_date, loaded_at), 0)::INT AS months_late
+    FROM game_payments)
+SELECT period_month, months_late, count(*) AS payments, count(DISTINCT user_id) AS payers,
+       sum(usd)::DECIMAL(28,2) AS amount, max(known)::DECIMAL(28,2) AS known_revenue,
+       max(known)::DOUBLE / nullif(max(total), 0) AS known_share
+FROM (SELECT *, sum(usd) OVER (PARTITION BY period_month ORDER BY months_late) AS known,
+             sum(usd) OVER (PARTITION BY period_month) AS total FROM dated)
+GROUP BY ALL"""
+
 REVENUE_BRIDGE = f"""
 WITH {_GRID}
 SELECT m AS period_month, sum(amount_before)::DECIMAL(28,2) AS opening,

@@ -68,6 +68,27 @@ def shard_inventory(events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(events: DataFrame) -> DataFrame:
+    """How many days after its UTC date an event first appears in a shard, and how often it is delivered again.
+
+    That tells how long a day's figures keep changing. An event is known by its visitor, time and name. ``days_late``
+    is -1 where a shard's day begins after midnight UTC, and null if no shard of the event is named after a day.
+    """
+    digits = F.regexp_extract("table_suffix", r"\d{8}\z", 0)
+    shard_day = F.regexp_replace(digits, r"(\d{4})(\d\d)", "$1-$2-").try_cast("date")
+    event_date = utc_date(F.col("event_timestamp"))
+    return (
+        events.groupBy("user_pseudo_id", "event_timestamp", "event_name")
+        .agg(F.min(shard_day).alias("first_day"), F.max(shard_day).alias("last_day"), F.count("*").alias("deliveries"))
+        .groupBy(event_date.alias("event_date"), F.datediff("first_day", event_date).alias("days_late"))
+        .agg(
+            F.count("*").alias("events"),
+            F.expr("sum(deliveries - 1)").alias("extra_copies"),
+            F.expr("count_if(last_day > first_day)").alias("redelivered_later"),
+        )
+    )
+
+
 def param_audit(events: DataFrame) -> DataFrame:
     """Per event name and parameter key: coverage, repeats within an event, and which value fields are in use.
 

@@ -51,6 +51,11 @@ def web_shard_ingest(spark: SparkSession, folder: str, output: str | None = None
     return events.shard_inventory(read_shards(spark, path))
 
 
+def web_delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how late its events reach the shards and how many come twice."""
+    return events.delivery_delays(WEB_EVENTS.read_in(spark, folder))
+
+
 def web_event_params(spark: SparkSession, folder: str) -> DataFrame:
     """Every event with its nested parameters as typed columns."""
     return events.flatten(WEB_EVENTS.read_in(spark, folder))

@@ -41,10 +41,10 @@ def refresh_landing_report(delivered: DataFrame, output: str) -> DataFrame:
     """
     spark = delivered.sparkSession
     with Scratch(spark) as scratch:
-        shards = distinct_values(delivered, "table_suffix")
+        shards = constant(distinct_values(delivered, "table_suffix"), "array<string>")
         fresh = scratch.keep(landing.session_parts(delivered, "table_suffix").withColumns(_session_group()))
         parts = Table(spark, output, "session_parts", fresh.schema, "table_suffix")
-        stored, is_replaced = parts.read(), F.col("table_suffix").isin(shards)
+        stored, is_replaced = parts.read(), F.array_contains(shards, F.col("table_suffix"))
 
         is_touched = _in_groups_of(fresh.unionByName(stored.where(is_replaced)))
         touched_parts = landing.combine_parts(fresh.unionByName(stored.where(~is_replaced & is_touched)))
@@ -55,9 +55,7 @@ def refresh_landing_report(delivered: DataFrame, output: str) -> DataFrame:
 
         # Parts go after the summaries, as a restart needs the replaced ones to tell which groups they touched. A blank
         # row per shard makes a delivery without any session replace the earlier one too.
-        blanks = spark.range(0, 1, numPartitions=1).select(
-            F.explode(constant(shards, "array<string>")).alias("table_suffix")
-        )
+        blanks = spark.range(0, 1, numPartitions=1).select(F.explode(shards).alias("table_suffix"))
         parts.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
 
     refreshed = landing.report_of_summaries(landing.combine_summaries(summaries.read()))

@@ -42,6 +42,15 @@ SELECT table_suffix, count(*) AS events, count(DISTINCT user_pseudo_id) AS visit
        count(*) FILTER (strftime(make_timestamp(event_timestamp), '%Y%m%d') <> table_suffix) AS other_day_events
 FROM web_events WHERE {_IN_RANGE} GROUP BY ALL"""
 
+DELIVERY_DELAYS = """
+WITH deliveries AS (
+    SELECT make_timestamp(event_timestamp)::DATE AS event_date,
+           list(try_strptime(right(table_suffix, 8), '%Y%m%d')::DATE) AS days
+    FROM web_events GROUP BY user_pseudo_id, event_timestamp, event_name)
+SELECT event_date, (list_min(days) - event_date)::INT AS days_late, count(*) AS events,
+       sum(len(days) - 1)::BIGINT AS extra_copies, count(*) FILTER (list_unique(days) > 1) AS redelivered_later
+FROM deliveries GROUP BY ALL"""
+
 PARAM_AUDIT = """
 WITH numbered AS (
     SELECT *, row_number() OVER () AS id, count(*) OVER (PARTITION BY event_name) AS named FROM web_events),

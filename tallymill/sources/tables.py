@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.names import quoted
+from tallymill.functions.names import constant, quoted
 from tallymill.sources import paths
 
 
@@ -43,9 +43,12 @@ class Table:
         return f"{self.folder}/{self.name}"
 
     @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+
+    @property
     def _columns(self) -> list[str]:
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return [quoted(name) for name in schema.names]
+        return [quoted(name) for name in self._fields.names]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows stored now, in all or only the named partitions. A table never written is empty."""
@@ -54,8 +57,8 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._columns)
         if partitions is None:
             return rows
-        partition = F.col(self.partition_by)
-        wanted = partition.isin([value for value in partitions if value is not None])
+        partition, data_type = F.col(self.partition_by), self._fields[self.partition_by].dataType.simpleString()
+        wanted = F.array_contains(constant(list(partitions), f"array<{data_type}>"), partition)
         return rows.where(wanted | partition.isNull() if None in partitions else wanted)
 
     def replace(self, rows: DataFrame) -> None:

@@ -17,6 +17,7 @@ STATEMENTS = {
     queries.counter_rolling_metrics: sql.ROLLING_METRICS,
     queries.counter_rolling_as_loaded: sql.METRICS_AS_LOADED,
     queries.counter_time_rollup: sql.TIME_ROLLUP,
+    queries.counter_delivery_lag: sql.DELIVERY_LAG,
     queries.counter_increments: sql.HOURLY_INCREMENTS,
     queries.counter_outages: sql.OUTAGES,
     queries.counter_overload_episodes: sql.OVERLOAD_EPISODES,

@@ -99,6 +99,17 @@ def test_polling_a_growing_log(server):
     assert sorted(rows_of(server.table("facts/fact_a").select("rate", "rate_avg"))) == [(1, 1), (2, 1.5), (4, 3)]
 
 
+def test_compacting_a_day_merges_files_and_changes_no_row(server):
+    for time in ("01/02/2024 06:10:00", "01/02/2024 06:11:00"):
+        server.write((time, 1, 10))
+        server.poll()
+    before = [rows_of(table.read()) for table in server.star.daily_tables]
+    server.star.compact([date(2024, 1, 2)])
+    assert len(server.table("facts/fact_a").inputFiles()) == 1
+    for table, rows in zip(server.star.daily_tables, before):
+        assert_same_rows(table.read(), rows)
+
+
 def test_absent_logs_are_no_error(server):
     assert server.load().isEmpty()
 

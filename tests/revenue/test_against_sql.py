@@ -8,6 +8,7 @@ from tests.support import assert_matches_sql, rows_of, run_sql
 STATEMENTS = {
     queries.mrr_report: sql.REVENUE_REPORT,
     queries.payments_ingest: sql.PAYMENT_OUTCOMES,
+    queries.mrr_restatements: sql.RESTATEMENTS,
     queries.mrr_user_timeline: sql.USER_TIMELINE,
     queries.mrr_movements: sql.MOVEMENTS,
     queries.mrr_movement_cube: sql.MOVEMENT_CUBE,

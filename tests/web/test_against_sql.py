@@ -10,6 +10,7 @@ STATEMENTS = {
     queries.web_param_audit: sql.PARAM_AUDIT,
     queries.web_repeated_keys: sql.REPEATED_KEY_COUNTS,
     queries.web_shard_ingest: sql.SHARD_INVENTORY,
+    queries.web_delivery_delays: sql.DELIVERY_DELAYS,
     queries.web_session_facts: sql.SESSION_FACTS,
     queries.web_sessions: sql.SESSIONS,
     queries.web_gap_sessions: sql.GAP_VISITS,
