@@ -47,7 +47,7 @@ def hitting_chances(moves: DataFrame, is_target: str, in_memory_bytes: int = IN_
 
 def _solve_by_joins(moves: DataFrame, is_target: str) -> DataFrame:
     """Each sweep lengthens all walks by one move. The chance that a walk is still going bounds the error; it is
-    tracked in the same table, under the null target."""
+    tracked in the same table, under the null target. The number of sweeps grows with the length of walks."""
     steps = materialize(with_share(moves, ["origin"], "moves", "share").withColumnRenamed("destination", "state"))
     hot = find_hot_keys(steps, ["state"])
     arrived = materialize(

@@ -5,7 +5,8 @@ Each call in a formula takes the cheapest exact way:
 * sums, counts, means, extremes and a host's variance merge from parts, at constant cost per fact. Groups wider than
   one host are first reduced to one row per minute, so a fleet-wide metric never brings the fleet into one task;
 * other aggregates, and functions that depend on an order, see a copy of each fact in every lookback that holds it.
-  For ``lag`` and ``ROWS`` frames along a host's time that is only the few lookbacks that can reach it.
+  For ``lag`` and ``ROWS`` frames along a host's time that is only the few lookbacks that can reach it. An ordered
+  window is sorted by one task per lookback, so on a large fleet it needs a ``PARTITION BY``.
 """
 
 from __future__ import annotations

@@ -74,7 +74,7 @@ def counter_mapping_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def counter_load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each record is loaded, refused as a duplicate or rejected, and for how many tables."""
     records = _records(spark, folder).kept(Scratch(spark))
-    return records.status(records.facts())
+    return records.status(records.facts(with_readings=False))
 
 
 def counter_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,19 +109,20 @@ def counter_daily_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How late each host's facts reach the loader, and so whether stored metrics need a repair."""
-    return monitoring.delivery_lag(_records(spark, folder).facts())
+    return monitoring.delivery_lag(_records(spark, folder).facts(with_readings=False))
 
 
 def counter_increments(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly increases of the cumulative counters, allowing for restarts."""
-    counters = read_mapping(FIELD_MAPPING.read_in(spark, folder)).counters
-    tables = [table for table, field in counters if field.endswith(monitoring.CUMULATIVE_SUFFIX)]
-    return monitoring.hourly_increments(long_values(*_facts(spark, folder, tables)))
+    whole = read_mapping(FIELD_MAPPING.read_in(spark, folder))
+    mapping = whole.only(*[table for table, field in whole.counters if field.endswith(monitoring.CUMULATIVE_SUFFIX)])
+    facts = all_records(read_log_tables(spark, folder), mapping).facts()
+    return monitoring.hourly_increments(long_values(facts, mapping))
 
 
 def counter_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a server delivered nothing, judged by its own sampling step."""
-    return monitoring.outages(_records(spark, folder).facts())
+    return monitoring.outages(_records(spark, folder).facts(with_readings=False))
 
 
 def counter_overload_episodes(spark: SparkSession, folder: str) -> DataFrame:

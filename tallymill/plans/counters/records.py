@@ -48,21 +48,19 @@ class Records:
         explanations = {name: F.when(has_error, F.col(name)) for name in ("places", "header", "line_text")}
         return Records(scratch.keep(self.rows.withColumns(explanations)), self.mapping)
 
-    def facts(self) -> DataFrame:
-        """One row per table and key, with the winning record, its ``readings`` and the number of its ``rivals``.
+    def facts(self, with_readings: bool = True) -> DataFrame:
+        """One row per table and key with the winning record, its ``readings``, and whether the key ``is_contested``.
 
         Rivals are thinned out before the shuffle, so a stuck clock or an endlessly repeated line makes no hot spot.
         """
-        contests = self._per_table(
-            f"struct(min(if({_IS_SOUND}, struct({', '.join(LOAD_ORDER)}, {_READINGS} AS readings), null)) AS first, "
-            f"count_if({_IS_SOUND}) - 1 AS rivals)"
-        )
+        offer = ", ".join([*LOAD_ORDER, f"{_READINGS} AS readings"] if with_readings else LOAD_ORDER)
+        winners = self._per_table(f"min(if({_IS_SOUND}, struct({offer}), null))")
         return (
             self.rows.groupBy(*FACT_KEY)
-            .agg(F.expr(f"array({contests})").alias("contests"))
-            .selectExpr(*FACT_KEY, "posexplode_outer(contests) AS (table_no, contest)")
-            .where("contest.first IS NOT NULL")
-            .select(self._table_name(), *FACT_KEY, "contest.first.*", "contest.rivals")
+            .agg(F.expr(f"array({winners}) AS winners"), F.expr("count(*) > 1 AS is_contested"))
+            .selectExpr("*", "posexplode_outer(winners) AS (table_no, winner)")
+            .where("winner IS NOT NULL")
+            .select(self._table_name(), *FACT_KEY, "winner.*", "is_contested")
         )
 
     def mapped_keys(self) -> DataFrame:
@@ -116,7 +114,7 @@ class Records:
         key = ["table_name", *FACT_KEY]
         kept = [F.col(name).alias(f"kept_{name}") for name in (*RECORD, "readings")]
         return (
-            skew_join(offers, self.facts().where("rivals > 0").select(*key, *kept), key, spread_by=RECORD)
+            skew_join(offers, self.facts().where("is_contested").select(*key, *kept), key, spread_by=RECORD)
             .where("file_id != kept_file_id OR line_no != kept_line_no")
             .withColumn("same_values", F.col("readings") == F.col("kept_readings"))
             .select("table_name", *RECORD, "date_time_key", *HOST, "kept_file_id", "kept_line_no", "same_values")

@@ -48,7 +48,8 @@ def refresh_revenue_report(payments: DataFrame, users: DataFrame, output: str) -
     """Merge the payments loaded since the last refresh into ``output/mrr_report`` and return the changed records.
 
     The first refresh builds the report. Loads must appear whole and in the order of ``loaded_at``. The latest changes
-    are also kept in ``output/mrr_changes``. A user's attributes are taken from ``users`` whenever that user pays.
+    are also kept in ``output/mrr_changes``. Only payments are followed: after ``users`` has changed for existing
+    payers, publish the whole report again.
     """
     spark = payments.sparkSession
     report = report_table(spark, output)

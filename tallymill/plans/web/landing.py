@@ -26,6 +26,7 @@ from tallymill.plans.web.sessions import (
     single_event_facts,
     with_default_engagement,
 )
+from tallymill.session import run_together
 from tallymill.sources.scratch import materialize
 from tallymill.sources.shards import REPORT_SHARDS, ShardRange, read_shards
 from tallymill.sources.tables import publish
@@ -146,14 +147,23 @@ def publish_landing_report(
     used; with ``strict`` the job fails instead and leaves the earlier report in place.
     """
     in_range = read_shards(spark, events, ShardRange(first_shard, last_shard))
-    repeats = publish(repeated_key_counts(in_range), output, "repeated_keys")
-    (ambiguous,) = repeats.agg(F.sum("ambiguous_events")).first()
-    if ambiguous:
-        finding = f"{ambiguous} events repeat a looked-up parameter; see {output}/repeated_keys"
-        if strict:
+
+    def check_keys() -> None:
+        repeats = publish(repeated_key_counts(in_range), output, "repeated_keys")
+        (ambiguous,) = repeats.agg(F.sum("ambiguous_events")).first()
+        finding = f"{ambiguous or 0} events repeat a looked-up parameter; see {output}/repeated_keys"
+        if ambiguous and strict:
             raise RepeatedKeyError(finding)
-        log.warning(finding)
-    return publish(landing_report(in_range), output, "landing_page_report")
+        log.log(logging.WARNING if ambiguous else logging.INFO, finding)
+
+    def write_report() -> DataFrame:
+        return publish(landing_report(in_range), output, "landing_page_report")
+
+    if strict:
+        check_keys()
+        return write_report()
+    _, report = run_together(spark, [check_keys, write_report])
+    return report
 
 
 def fanout_audit(events: DataFrame) -> DataFrame:

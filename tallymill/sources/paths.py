@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a glob pattern such as ``table/day={1,2}`` names."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a small folder; none if the folder is absent."""
     file_system, location = _resolve(spark, folder)

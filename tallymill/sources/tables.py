@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from uuid import uuid4
 
@@ -14,13 +15,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.names import constant, quoted
+from tallymill.functions.names import quoted
 from tallymill.sources import paths
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).where("false")
+    fields = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT blank.* FROM (SELECT cast(null AS struct<{fields}>) AS blank) WHERE false")
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
@@ -43,23 +47,21 @@ class Table:
         return f"{self.folder}/{self.name}"
 
     @cached_property
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-
-    @property
     def _columns(self) -> list[str]:
-        return [quoted(name) for name in self._fields.names]
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows stored now, in all or only the named partitions. A table never written is empty."""
-        if not paths.exists(self.spark, self.path):
+        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return [quoted(name) for name in schema.names]
+
+    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+        """The rows stored now; a table never written is empty. Naming ``partitions`` spares listing the others."""
+        pattern = self.path
+        if self.partition_by and partitions is not None:
+            names = [_NULL_PARTITION if value is None else str(value) for value in partitions]
+            pattern += f"/{self.partition_by}={{{','.join(names)}}}"
+        folders = paths.matching(self.spark, pattern)
+        if not folders:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).selectExpr(*self._columns)
-        if partitions is None:
-            return rows
-        partition, data_type = F.col(self.partition_by), self._fields[self.partition_by].dataType.simpleString()
-        wanted = F.array_contains(constant(list(partitions), f"array<{data_type}>"), partition)
-        return rows.where(wanted | partition.isNull() if None in partitions else wanted)
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.selectExpr(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)

@@ -103,10 +103,10 @@ def test_compacting_a_day_merges_files_and_changes_no_row(server):
     for time in ("01/02/2024 06:10:00", "01/02/2024 06:11:00"):
         server.write((time, 1, 10))
         server.poll()
-    before = [rows_of(table.read()) for table in server.star.daily_tables]
+    before = [rows_of(table.read()) for table in server.star.tables]
     server.star.compact([date(2024, 1, 2)])
-    assert len(server.table("facts/fact_a").inputFiles()) == 1
-    for table, rows in zip(server.star.daily_tables, before):
+    assert len(server.table("facts/fact_a").inputFiles()) == len(server.table("date_time").inputFiles()) == 1
+    for table, rows in zip(server.star.tables, before):
         assert_same_rows(table.read(), rows)
 
 
