@@ -58,24 +58,34 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], fan_out: int = 1) -> Hot
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], fan_out: int = 1
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    fan_out: int = 1,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner equi-join in which one key may hold a large part of ``rows``.
+    """An inner, left, semi or anti equi-join in which one key may hold a large part of ``rows``.
 
     ``spread_by`` names columns that vary among the rows of a key, and ``fan_out`` is about how many results one row
     gives. The keys of ``rows`` are read twice, so ``rows`` should be a stored table.
     """
-    return join_in_lanes(rows, lookup, keys, spread_by, find_hot_keys(rows, keys, fan_out))
+    return join_in_lanes(rows, lookup, keys, spread_by, find_hot_keys(rows, keys, fan_out), how)
 
 
 def join_in_lanes(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], hot: HotKeys | None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[Column | str],
+    hot: HotKeys | None,
+    how: str = "inner",
 ) -> DataFrame:
     """:func:`skew_join` with the hot keys known. Their ``lookup`` rows are repeated for each lane."""
     if hot is None:
-        return rows.join(lookup, list(keys))
+        return rows.join(lookup, list(keys), how)
     dealt = rows.withColumn("_lane", hot.lane(spread_by))
-    return dealt.join(lookup.withColumn("_lane", hot.every_lane()), [*keys, "_lane"]).drop("_lane")
+    return dealt.join(lookup.withColumn("_lane", hot.every_lane()), [*keys, "_lane"], how).drop("_lane")
 
 
 def with_share(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:

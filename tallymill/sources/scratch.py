@@ -6,6 +6,7 @@ a second read of some files.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
     return context.getCheckpointDir()
@@ -55,6 +56,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks of shuffles that nothing will read again.
+
+    Spark only notices those when it collects garbage, which a quiet application may not do for half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or a scratch folder for callers who only want the returned rows."""
     return output or Scratch(spark).path
