@@ -5,11 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from tallymill import jobs
+from tallymill.jobs import JOBS
 from tallymill.session import build_session
 
 
@@ -20,20 +20,22 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable) ->
     parser.set_defaults(job=job)
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         flag = "--" + parameter.name.replace("_", "-")
+        value_type = {"int": int, "float": float}.get(parameter.annotation.split()[0], str)
         if parameter.annotation == "bool":
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, required=True)
+            parser.add_argument(flag, type=value_type, required=True)
         else:
-            value_type = int if parameter.annotation.startswith("int") else str
             parser.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="tallymill", description="Revenue, web and counter jobs for Apache Spark.")
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Callable] = JOBS
+) -> None:
+    parser = argparse.ArgumentParser(prog="tallymill", description="Data jobs for Apache Spark.")
     parser.add_argument("--cores", type=int, help="run on this many cores of this machine instead of a cluster")
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
-    for name, job in jobs.JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
 
     options = vars(parser.parse_args(arguments))

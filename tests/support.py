@@ -87,8 +87,8 @@ def log_line(*cells) -> str:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in ``folder``."""
     with duckdb.connect() as connection:
-        for name in _INPUTS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in filter(Path.is_file, Path(folder).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 
