@@ -7,16 +7,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tallymill.plans.counters import queries as counter_queries
+from tallymill.plans.counters import reports as counter_reports
 from tallymill.plans.counters.loader import load_counters, open_star, poll_counters
 from tallymill.plans.counters.mapping import read_mapping
 from tallymill.plans.counters.metrics import LOOKBACK_MINUTES
 from tallymill.plans.counters.repair import backfill_field, load_and_repair
-from tallymill.plans.revenue import queries as revenue_queries
+from tallymill.plans.revenue import reports as revenue_reports
 from tallymill.plans.revenue.ingest import ingest_payments
 from tallymill.plans.revenue.refresh import refresh_revenue_report
 from tallymill.plans.revenue.report import publish_revenue_report
-from tallymill.plans.web import queries as web_queries
+from tallymill.plans.web import reports as web_reports
 from tallymill.plans.web.landing import publish_landing_report
 from tallymill.plans.web.refresh import refresh_landing_report
 from tallymill.sources.inputs import FIELD_MAPPING, LOG_LINES, PAID_USERS, PAYMENTS, WEB_EVENTS
@@ -29,7 +29,7 @@ from tallymill.streaming.payments import keep_monthly_revenue
 
 REPORTS = {
     name: query
-    for module in (revenue_queries, web_queries, counter_queries)
+    for module in (revenue_reports, web_reports, counter_reports)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

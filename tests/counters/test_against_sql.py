@@ -2,29 +2,29 @@
 
 import pytest
 
-from tallymill.plans.counters import queries, sql
+from tallymill.plans.counters import reports, sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    queries.counter_headers: sql.HEADER_CATALOGUE,
-    queries.counter_header_drift: sql.HEADER_DRIFT,
-    queries.counter_mapping_coverage: sql.MAPPING_COVERAGE,
-    queries.counter_load_status: sql.LOAD_STATUS,
-    queries.counter_latest_load: sql.LAST_LINE_STATUS,
-    queries.counter_errors: sql.ERRORS,
-    queries.counter_duplicates: sql.DUPLICATES,
-    queries.counter_fact_jobs: sql.JOB_FACTS,
-    queries.counter_rolling_metrics: sql.ROLLING_METRICS,
-    queries.counter_rolling_as_loaded: sql.METRICS_AS_LOADED,
-    queries.counter_time_rollup: sql.TIME_ROLLUP,
-    queries.counter_delivery_lag: sql.DELIVERY_LAG,
-    queries.counter_increments: sql.HOURLY_INCREMENTS,
-    queries.counter_outages: sql.OUTAGES,
-    queries.counter_overload_episodes: sql.OVERLOAD_EPISODES,
-    queries.counter_anomalies: sql.ANOMALIES,
-    queries.counter_correlations: sql.CORRELATIONS,
-    queries.counter_disk_forecast: sql.DISK_FORECAST,
-    queries.counter_cpu_model: sql.CPU_MODEL,
+    reports.counter_headers: sql.HEADER_CATALOGUE,
+    reports.counter_header_drift: sql.HEADER_DRIFT,
+    reports.counter_mapping_coverage: sql.MAPPING_COVERAGE,
+    reports.counter_load_status: sql.LOAD_STATUS,
+    reports.counter_latest_load: sql.LAST_LINE_STATUS,
+    reports.counter_errors: sql.ERRORS,
+    reports.counter_duplicates: sql.DUPLICATES,
+    reports.counter_fact_jobs: sql.JOB_FACTS,
+    reports.counter_rolling_metrics: sql.ROLLING_METRICS,
+    reports.counter_rolling_as_loaded: sql.METRICS_AS_LOADED,
+    reports.counter_time_rollup: sql.TIME_ROLLUP,
+    reports.counter_delivery_lag: sql.DELIVERY_LAG,
+    reports.counter_increments: sql.HOURLY_INCREMENTS,
+    reports.counter_outages: sql.OUTAGES,
+    reports.counter_overload_episodes: sql.OVERLOAD_EPISODES,
+    reports.counter_anomalies: sql.ANOMALIES,
+    reports.counter_correlations: sql.CORRELATIONS,
+    reports.counter_disk_forecast: sql.DISK_FORECAST,
+    reports.counter_cpu_model: sql.CPU_MODEL,
 }
 
 
@@ -33,6 +33,6 @@ def test_report_equals_its_statement(spark, folder, query):
     assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("query", [queries.counter_duplicates, queries.counter_outages, queries.counter_increments])
+@pytest.mark.parametrize("query", [reports.counter_duplicates, reports.counter_outages, reports.counter_increments])
 def test_splitting_hot_keys_changes_nothing(spark, awkward, many_hot_keys, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])

@@ -6,7 +6,7 @@ from random import Random
 import duckdb
 import pytest
 
-from tallymill.plans.counters import queries, sql
+from tallymill.plans.counters import reports, sql
 from tests.support import assert_matches_sql, assert_same_rows, at, log_line, write_inputs
 
 PER_HOST = "partition by server_name, host_name"
@@ -86,16 +86,16 @@ def by_definition(samples: list[tuple], formulas: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("containing", ["", "lag(x)", "lag(y", "rows between"])
 def test_formulas_equal_their_definition(spark, tmp_path, samples, containing):
     formulas = [formula for formula in FORMULAS if containing in formula]
-    result = queries.counter_custom_formulas(spark, inputs_with(tmp_path, samples, formulas))
+    result = reports.counter_custom_formulas(spark, inputs_with(tmp_path, samples, formulas))
     assert_same_rows(result, by_definition(samples, formulas))
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
 def test_unusable_formulas_are_reported_and_do_not_stop_the_others(spark, tmp_path, samples, caplog):
-    result = queries.counter_custom_formulas(spark, inputs_with(tmp_path, samples, ["COUNT(*)", *UNUSABLE]))
+    result = reports.counter_custom_formulas(spark, inputs_with(tmp_path, samples, ["COUNT(*)", *UNUSABLE]))
     assert_same_rows(result, by_definition(samples, ["COUNT(*)"]))
     assert all(f"box.f{number} is not computed" in caplog.text for number in range(1, len(UNUSABLE) + 1))
 
 
 def test_standard_formulas_mean_the_same_among_free_form_ones(spark, typical):
-    assert_matches_sql(queries.counter_custom_formulas(spark, typical), typical, sql.ROLLING_METRICS)
+    assert_matches_sql(reports.counter_custom_formulas(spark, typical), typical, sql.ROLLING_METRICS)

@@ -6,7 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tallymill.plans.counters import queries, sql
+from tallymill.plans.counters import reports, sql
 from tests.support import (
     assert_close_in_rank,
     assert_matches_sql,
@@ -56,7 +56,7 @@ def test_planted_incidents_are_found_and_nothing_else(spark, three_weeks):
     def period(steps: slice) -> tuple:
         return BEGIN + steps.start * STEP, BEGIN + (steps.stop - 1) * STEP
 
-    found = queries.counter_incident_detection(spark, three_weeks)
+    found = reports.counter_incident_detection(spark, three_weeks)
     assert_same_rows(
         found.select("server_name", "started_at", "ended_at", "counters", "hidden_from_thresholds"),
         [
@@ -67,7 +67,7 @@ def test_planted_incidents_are_found_and_nothing_else(spark, three_weeks):
 
 
 def test_incidents_are_rare_and_explained(spark, folder):
-    incidents = rows_of(queries.counter_incident_detection(spark, folder).select("samples", "counters"))
+    incidents = rows_of(reports.counter_incident_detection(spark, folder).select("samples", "counters"))
     minutes = run_sql(folder, f"SELECT DISTINCT date_time_key, server_name, host_name FROM ({sql.STORED_VALUES})")
     assert sum(samples for samples, _ in incidents) <= 0.05 * len(minutes)
     assert all(counters for _, counters in incidents)
@@ -75,7 +75,7 @@ def test_incidents_are_rare_and_explained(spark, folder):
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.counter_correlations, sql.CORRELATIONS), (queries.counter_rolling_as_loaded, sql.METRICS_AS_LOADED)],
+    [(reports.counter_correlations, sql.CORRELATIONS), (reports.counter_rolling_as_loaded, sql.METRICS_AS_LOADED)],
     ids=["correlations", "as_loaded"],
 )
 def test_series_that_span_several_blocks(spark, three_weeks, query, statement):
@@ -86,7 +86,7 @@ def test_daily_percentiles_are_close_in_rank(spark, folder):
     groups = defaultdict(list)
     for table, minute, _, _, field, value, _, _ in rows_of(run_sql(folder, sql.STORED_VALUES)):
         groups[table, field, minute.date()].append(value)
-    result = rows_of(queries.counter_daily_percentiles(spark, folder))
+    result = rows_of(reports.counter_daily_percentiles(spark, folder))
     assert_same_rows([row[:5] for row in result], [(*key, len(values), max(values)) for key, values in groups.items()])
     for row in result:
         assert_close_in_rank(groups[row[:3]], dict(zip([0.5, 0.95, 0.99], row[5:])))

@@ -2,25 +2,25 @@
 
 import pytest
 
-from tallymill.plans.revenue import queries, sql
+from tallymill.plans.revenue import reports, sql
 from tests.support import assert_matches_sql, rows_of, run_sql
 
 STATEMENTS = {
-    queries.mrr_report: sql.REVENUE_REPORT,
-    queries.payments_ingest: sql.PAYMENT_OUTCOMES,
-    queries.mrr_restatements: sql.RESTATEMENTS,
-    queries.mrr_user_timeline: sql.USER_TIMELINE,
-    queries.mrr_movements: sql.MOVEMENTS,
-    queries.mrr_movement_cube: sql.MOVEMENT_CUBE,
-    queries.mrr_join_reconciliation: sql.JOIN_RECONCILIATION,
-    queries.mrr_bridge: sql.REVENUE_BRIDGE,
-    queries.mrr_game_kpis: sql.GAME_KPIS,
-    queries.mrr_top_movers: sql.TOP_MOVERS,
-    queries.mrr_lifetime_value: sql.LIFETIME_VALUE,
-    queries.mrr_cohort_retention: sql.COHORT_RETENTION,
-    queries.mrr_paying_streaks: sql.PAYING_STREAKS,
-    queries.mrr_survival_curve: sql.SURVIVAL_CURVE,
-    queries.mrr_payer_projection: sql.PAYER_PROJECTION,
+    reports.mrr_report: sql.REVENUE_REPORT,
+    reports.payments_ingest: sql.PAYMENT_OUTCOMES,
+    reports.mrr_restatements: sql.RESTATEMENTS,
+    reports.mrr_user_timeline: sql.USER_TIMELINE,
+    reports.mrr_movements: sql.MOVEMENTS,
+    reports.mrr_movement_cube: sql.MOVEMENT_CUBE,
+    reports.mrr_join_reconciliation: sql.JOIN_RECONCILIATION,
+    reports.mrr_bridge: sql.REVENUE_BRIDGE,
+    reports.mrr_game_kpis: sql.GAME_KPIS,
+    reports.mrr_top_movers: sql.TOP_MOVERS,
+    reports.mrr_lifetime_value: sql.LIFETIME_VALUE,
+    reports.mrr_cohort_retention: sql.COHORT_RETENTION,
+    reports.mrr_paying_streaks: sql.PAYING_STREAKS,
+    reports.mrr_survival_curve: sql.SURVIVAL_CURVE,
+    reports.mrr_payer_projection: sql.PAYER_PROJECTION,
 }
 
 
@@ -29,13 +29,13 @@ def test_report_equals_its_statement(spark, folder, query):
     assert_matches_sql(query(spark, folder), folder, STATEMENTS[query])
 
 
-@pytest.mark.parametrize("query", [queries.mrr_report, queries.payments_ingest, queries.mrr_lifetime_value])
+@pytest.mark.parametrize("query", [reports.mrr_report, reports.payments_ingest, reports.mrr_lifetime_value])
 def test_splitting_hot_keys_changes_nothing(spark, awkward, many_hot_keys, query):
     assert_matches_sql(query(spark, awkward), awkward, STATEMENTS[query])
 
 
 def test_trailing_payers_are_close_to_the_exact_counts(spark, folder):
     exact = {row[:3]: row[3] for row in rows_of(run_sql(folder, sql.EXACT_TRAILING_PAYERS))}
-    estimated = {row[:3]: row[3] for row in rows_of(queries.mrr_trailing_payers_approx(spark, folder))}
+    estimated = {row[:3]: row[3] for row in rows_of(reports.mrr_trailing_payers_approx(spark, folder))}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - payers) <= 0.03 * payers for key, payers in exact.items())

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallymill.plans.revenue import models, queries, sql
+from tallymill.plans.revenue import models, reports, sql
 from tallymill.sources.inputs import PAID_USERS, PAYMENTS
 from tests.support import area_under_roc, assert_same_rows, log_loss, payment, rows_of, run_sql, write_inputs
 
@@ -26,7 +26,7 @@ def realistic(request, data_dir) -> str:
 
 
 def test_churn_scores_beat_the_base_rate(spark, realistic, tmp_path):
-    scored = rows_of(queries.mrr_churn_model(spark, realistic, str(tmp_path)))
+    scored = rows_of(reports.mrr_churn_model(spark, realistic, str(tmp_path)))
     assert_same_rows([row[:3] for row in scored], rows_of(run_sql(realistic, HELD_OUT_EXAMPLES)))
 
     _, _, labels, scores = zip(*scored)
@@ -39,7 +39,7 @@ def test_churn_scores_beat_the_base_rate(spark, realistic, tmp_path):
 
 
 def test_future_value_beats_repeating_the_last_quarter(spark, realistic, tmp_path):
-    scored = rows_of(queries.mrr_future_value_model(spark, realistic, str(tmp_path)))
+    scored = rows_of(reports.mrr_future_value_model(spark, realistic, str(tmp_path)))
     assert_same_rows([row[:3] for row in scored], rows_of(run_sql(realistic, LAST_TWO_QUARTERS)))
     assert min(row[3] for row in scored) >= 0
 
@@ -69,15 +69,15 @@ def test_later_payments_do_not_change_a_score(spark, awkward, tmp_path, model, f
 @pytest.mark.parametrize("days", [[], ["2021-01-01", "2021-04-01"], ["2020-01-01", "2021-01-01", "2021-04-01"]])
 def test_models_score_without_enough_training_examples(spark, tmp_path, days):
     folder = write_inputs(tmp_path, game_payments=[payment(1, day, None) for day in days])
-    churn = rows_of(queries.mrr_churn_model(spark, folder))
-    value = rows_of(queries.mrr_future_value_model(spark, folder))
+    churn = rows_of(reports.mrr_churn_model(spark, folder))
+    value = rows_of(reports.mrr_future_value_model(spark, folder))
     assert len(churn) == len(value) == bool(days)
     assert all(0 < row[-1] < 1 for row in churn)
     assert all(row[-1] == 0 for row in value)
 
 
 def test_segments_are_compact_settled_and_repeatable(spark, realistic):
-    result = queries.mrr_payer_segments(spark, realistic)
+    result = reports.mrr_payer_segments(spark, realistic)
     _, idle, paid, revenue, segment = np.array(rows_of(result), float).T
     points = np.column_stack([idle, paid, np.log1p(revenue.clip(0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -92,7 +92,7 @@ def test_segments_are_compact_settled_and_repeatable(spark, realistic):
 @pytest.mark.parametrize("distinct_points", [0, 1, 3, 5, 6])
 def test_nearly_equal_payers_still_fill_as_many_segments_as_possible(spark, tmp_path, distinct_points):
     payments = [payment(user, "2021-01-01", f"100.0{user // 2}") for user in range(2 * distinct_points)]
-    segments = queries.mrr_payer_segments(spark, write_inputs(tmp_path, game_payments=payments))
+    segments = reports.mrr_payer_segments(spark, write_inputs(tmp_path, game_payments=payments))
     assignments = set(rows_of(segments.select("revenue", "segment")))
     assert len(assignments) == distinct_points
     assert {segment for _, segment in assignments} == set(range(min(distinct_points, 5)))

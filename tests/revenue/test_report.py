@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tallymill.plans.revenue import queries, sql
+from tallymill.plans.revenue import reports, sql
 from tallymill.plans.revenue.refresh import refresh_revenue_report
 from tallymill.plans.revenue.report import report_table, revenue_report
 from tallymill.sources.inputs import PAID_USERS, PAYMENTS
@@ -70,7 +70,7 @@ def test_coefficient_over_fourteen_months(five_payers, wrap_years, expected):
 
 
 def test_every_spell_begins_once_and_churns_once(spark, typical):
-    records = dict(rows_of(queries.mrr_movements(spark, typical).groupBy("type_r").count()))
+    records = dict(rows_of(reports.mrr_movements(spark, typical).groupBy("type_r").count()))
     assert records["new_mrr"] + records["back_churned_revenue"] == records["churned_revenue"]
 
 
@@ -81,17 +81,17 @@ def test_report_scans_payments_once_and_windows_once(five_payers):
 
 
 def test_top_movers_are_cut_before_the_shuffle(spark, typical):
-    assert "row_number(), 10, Partial" in plan_of(queries.mrr_top_movers(spark, typical))
+    assert "row_number(), 10, Partial" in plan_of(reports.mrr_top_movers(spark, typical))
 
 
 def test_publishing_again_replaces_the_report(spark, typical, awkward, tmp_path):
-    queries.mrr_report(spark, typical, str(tmp_path))
-    assert_matches_sql(queries.mrr_report(spark, awkward, str(tmp_path)), awkward, sql.REVENUE_REPORT)
+    reports.mrr_report(spark, typical, str(tmp_path))
+    assert_matches_sql(reports.mrr_report(spark, awkward, str(tmp_path)), awkward, sql.REVENUE_REPORT)
 
 
 def test_ingesting_twice_stores_every_payment_once(spark, awkward, tmp_path):
     for _ in range(2):
-        queries.payments_ingest(spark, awkward, str(tmp_path))
+        reports.payments_ingest(spark, awkward, str(tmp_path))
     delivered = PAYMENTS.read_in(spark, awkward)
     accepted, quarantined = [
         spark.read.parquet(f"{tmp_path}/payments_{name}").select(delivered.columns)

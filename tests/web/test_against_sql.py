@@ -2,25 +2,25 @@
 
 import pytest
 
-from tallymill.plans.web import queries, sql
+from tallymill.plans.web import reports, sql
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
-    queries.web_event_params: sql.EVENT_PARAMS,
-    queries.web_param_audit: sql.PARAM_AUDIT,
-    queries.web_repeated_keys: sql.REPEATED_KEY_COUNTS,
-    queries.web_shard_ingest: sql.SHARD_INVENTORY,
-    queries.web_delivery_delays: sql.DELIVERY_DELAYS,
-    queries.web_session_facts: sql.SESSION_FACTS,
-    queries.web_sessions: sql.SESSIONS,
-    queries.web_gap_sessions: sql.GAP_VISITS,
-    queries.web_ordered_funnel: sql.ORDERED_FUNNEL,
-    queries.web_page_transitions: sql.PAGE_TRANSITIONS,
-    queries.web_campaign_attribution: sql.CAMPAIGN_ATTRIBUTION,
-    queries.landing_page_report: sql.LANDING_REPORT,
-    queries.landing_channel_conversion: sql.CHANNEL_CONVERSION,
-    queries.landing_fanout_audit: sql.FANOUT_AUDIT,
-    queries.landing_top_pages: sql.TOP_PAGES,
+    reports.web_event_params: sql.EVENT_PARAMS,
+    reports.web_param_audit: sql.PARAM_AUDIT,
+    reports.web_repeated_keys: sql.REPEATED_KEY_COUNTS,
+    reports.web_shard_ingest: sql.SHARD_INVENTORY,
+    reports.web_delivery_delays: sql.DELIVERY_DELAYS,
+    reports.web_session_facts: sql.SESSION_FACTS,
+    reports.web_sessions: sql.SESSIONS,
+    reports.web_gap_sessions: sql.GAP_VISITS,
+    reports.web_ordered_funnel: sql.ORDERED_FUNNEL,
+    reports.web_page_transitions: sql.PAGE_TRANSITIONS,
+    reports.web_campaign_attribution: sql.CAMPAIGN_ATTRIBUTION,
+    reports.landing_page_report: sql.LANDING_REPORT,
+    reports.landing_channel_conversion: sql.CHANNEL_CONVERSION,
+    reports.landing_fanout_audit: sql.FANOUT_AUDIT,
+    reports.landing_top_pages: sql.TOP_PAGES,
 }
 
 
@@ -32,10 +32,10 @@ def test_report_equals_its_statement(spark, folder, query):
 @pytest.mark.parametrize(
     "query",
     [
-        queries.web_param_audit,
-        queries.web_page_transitions,
-        queries.landing_channel_conversion,
-        queries.landing_top_pages,
+        reports.web_param_audit,
+        reports.web_page_transitions,
+        reports.landing_channel_conversion,
+        reports.landing_top_pages,
     ],
 )
 def test_splitting_hot_keys_changes_nothing(spark, awkward, many_hot_keys, query):

@@ -3,7 +3,7 @@
 from collections import Counter
 from itertools import groupby
 
-from tallymill.plans.web import queries, sql
+from tallymill.plans.web import reports, sql
 from tests.support import assert_same_rows, chances_of_reaching, event, rows_of, run_sql, write_inputs
 
 START, BUY, LEAVE = ("start",), ("buy",), ("leave",)
@@ -16,7 +16,7 @@ def test_purchase_chance_solves_the_chain_of_pages(spark, folder):
     ]
     chances = chances_of_reaching(BUY, Counter(moves))
     expected = [(page, views, chances[page]) for page, views in Counter(page for page, _ in moves).items()]
-    actual = rows_of(queries.web_page_purchase_chance(spark, folder))
+    actual = rows_of(reports.web_page_purchase_chance(spark, folder))
     assert_same_rows(actual, expected)
     assert all(chance == 0 for page, _, chance in actual if abs(chances[page]) < 1e-14)
 
@@ -39,15 +39,15 @@ def test_removal_effect_equals_solving_the_chain_without_each_medium(spark, fold
     effects = {medium: 1 - chance_without(medium) / chance_without(LEAVE) for medium in media}
     purchases = sum(purchased for _, _, purchased in sessions)
     expected = [(m, media[m], effect, purchases * effect / sum(effects.values())) for m, effect in effects.items()]
-    assert_same_rows(queries.web_channel_removal_effect(spark, folder), expected)
+    assert_same_rows(reports.web_channel_removal_effect(spark, folder), expected)
 
 
 def test_medium_that_never_leads_to_a_purchase_gets_exactly_nothing(spark, tmp_path):
     browsing = [event("u", 1, "page_view", medium="email"), event("u", 2, "page_view", medium="email")]
     without_purchases = write_inputs(tmp_path / "a", web_events=browsing)
     with_a_purchase = write_inputs(tmp_path / "b", web_events=[*browsing, event("v", 1, "purchase", medium=None)])
-    assert rows_of(queries.web_channel_removal_effect(spark, without_purchases)) == [("email", 2, 0.0, 0.0)]
-    assert set(rows_of(queries.web_channel_removal_effect(spark, with_a_purchase))) == {
+    assert rows_of(reports.web_channel_removal_effect(spark, without_purchases)) == [("email", 2, 0.0, 0.0)]
+    assert set(rows_of(reports.web_channel_removal_effect(spark, with_a_purchase))) == {
         ("email", 2, 0.0, 0.0),
         (None, 1, 1.0, 1.0),
     }

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tallymill.plans.web import estimates, queries, sql
+from tallymill.plans.web import estimates, reports, sql
 from tallymill.sources.inputs import WEB_EVENTS
 from tests.support import (
     area_under_roc,
@@ -31,7 +31,7 @@ def crowd(spark, tmp_path):
 
 def test_landing_reach_is_close_to_the_exact_counts(spark, folder):
     exact = {row[:3]: row[3:] for row in rows_of(run_sql(folder, sql.EXACT_LANDING_REACH))}
-    estimated = {row[:3]: row[3:] for row in rows_of(queries.landing_sessions_approx(spark, folder))}
+    estimated = {row[:3]: row[3:] for row in rows_of(reports.landing_sessions_approx(spark, folder))}
     assert estimated.keys() == exact.keys()
     assert all(estimated[key] == pytest.approx(counts, rel=0.03) for key, counts in exact.items())
 
@@ -49,7 +49,7 @@ def test_engagement_quantiles_are_close_in_rank(spark, folder):
     started = f"SELECT landing_page, purchased, engagement_time_msec FROM ({sql.SESSIONS}) WHERE has_start"
     for page, purchased, time in rows_of(run_sql(folder, started)):
         times[page, purchased].append(time)
-    result = rows_of(queries.web_engagement_quantiles(spark, folder))
+    result = rows_of(reports.web_engagement_quantiles(spark, folder))
     assert_same_rows([row[:3] for row in result], [(*group, len(values)) for group, values in times.items()])
     for page, purchased, _, *estimated in result:
         assert_close_in_rank(times[page, purchased], dict(zip([0.5, 0.9, 0.99], estimated)))
@@ -65,7 +65,7 @@ def assert_heavy_hitters(reported: list[tuple], kind: str, items: list) -> None:
 
 
 def test_heavy_hitters_are_found(spark, folder):
-    flat, reported = run_sql(folder, sql.EVENT_PARAMS), rows_of(queries.web_heavy_hitters(spark, folder))
+    flat, reported = run_sql(folder, sql.EVENT_PARAMS), rows_of(reports.web_heavy_hitters(spark, folder))
     assert_heavy_hitters(reported, "visitor", flat["user_pseudo_id"].to_pylist())
     assert_heavy_hitters(reported, "page", flat["page"].to_pylist())
 
@@ -80,7 +80,7 @@ def test_heavy_hitters_are_found_in_a_crowd(crowd):
 def test_purchase_model_ranks_later_sessions(spark, data_dir, tmp_path, size, least_area):
     folder = f"{data_dir}/{size}"
     examples = f"SELECT *, start_timestamp >= {micros('2021-11-01')} AS is_later FROM ({sql.SESSIONS}) WHERE has_start"
-    scored = rows_of(queries.web_purchase_model(spark, folder, str(tmp_path)))
+    scored = rows_of(reports.web_purchase_model(spark, folder, str(tmp_path)))
     later = run_sql(folder, f"SELECT user_pseudo_id, session_id, purchased FROM ({examples}) WHERE is_later")
     assert_same_rows([row[:3] for row in scored], rows_of(later))
 
@@ -93,4 +93,4 @@ def test_purchase_model_ranks_later_sessions(spark, data_dir, tmp_path, size, le
 
 def test_purchase_model_scores_without_training_examples(spark, tmp_path):
     folder = write_inputs(tmp_path, web_events=[event("u", 1, "session_start", "2021-11-01 00:00", medium=None)])
-    assert_same_rows(queries.web_purchase_model(spark, folder), [("u", 1, False, 0.5)])
+    assert_same_rows(reports.web_purchase_model(spark, folder), [("u", 1, False, 0.5)])

@@ -4,7 +4,7 @@ from math import nan
 
 import pytest
 
-from tallymill.plans.web import queries, sql
+from tallymill.plans.web import reports, sql
 from tallymill.plans.web.landing import RepeatedKeyError, landing_report, publish_landing_report
 from tallymill.plans.web.refresh import refresh_landing_report
 from tallymill.sources.inputs import WEB_EVENTS
@@ -59,7 +59,7 @@ def test_report_scans_the_events_once_and_joins_nothing(events_of):
 
 
 def test_flattening_needs_no_shuffle_and_no_lambda(spark, typical):
-    plan = plan_of(queries.web_event_params(spark, typical))
+    plan = plan_of(reports.web_event_params(spark, typical))
     assert not any(step in plan for step in ("Exchange", "Generate", "Join", "lambda"))
 
 
