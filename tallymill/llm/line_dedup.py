@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.batches import in_batches
 from tallymill.llm.edits import anchors, deletion_variants, within_edits
-from tallymill.llm.rows import document_key, in_batches, let, look_up, utf8
+from tallymill.llm.rows import document_key, let, look_up, utf8
 from tallymill.operators.skew import skew_join
 from tallymill.sources.scratch import Scratch, materialize, release_shuffles
 

@@ -48,6 +48,7 @@ _LANDMARKS = sum(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -78,7 +79,8 @@ def blocks_of(html: str) -> list[Block]:
     reader = _BlockReader()
     # A numeric reference with thousands of digits would be refused by ``int``.
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks
 

@@ -23,9 +23,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.batches import in_batches
 from tallymill.functions.names import constant
 from tallymill.llm import sketches
-from tallymill.llm.rows import document_key, in_batches, look_up, utf8
+from tallymill.llm.rows import document_key, look_up, utf8
 from tallymill.sources.scratch import materialize
 
 

@@ -50,7 +50,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the greatest inner product in steps of 1/1024."""
     vector = search.quantized(F.col("embedding"), 1024)
     vectors = read_table(spark, folder, "embeddings").select("vec_id", vector.alias("vector"))
-    return search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+    return search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10).drop("share_read")
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from tallymill.operators.skew import skew_join
 
@@ -38,17 +35,6 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def in_batches(function: Callable, returns: str) -> Callable[..., Column]:
-    """A function of plain Python values as a column function that is fed whole Arrow batches."""
-    result_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
-
-    def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(value.as_py() for value in row)) for row in zip(*columns)], arrow_type)
-
-    return F.arrow_udf(apply, result_type)
-
-
 def look_up(rows: DataFrame, key: Column, table: DataFrame, spread_by: Column | None = None) -> DataFrame:
     """Each of ``rows`` as the struct ``row``, beside the columns that ``table`` holds under its ``key``, else nulls.
 

@@ -22,9 +22,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.batches import in_batches
 from tallymill.llm.components import connected_components
 from tallymill.llm.golay import GREATEST_DISTANCE, fuzzy_keys
-from tallymill.llm.rows import document_key, in_batches, look_up, utf8
+from tallymill.llm.rows import document_key, look_up, utf8
 from tallymill.operators.skew import skew_join
 from tallymill.sources.scratch import materialize
 
@@ -54,9 +55,10 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, for each group that :func:`group_near_duplicates` finds."""
-    firsts = group_near_duplicates(docs, **options).where("is_first").selectExpr("document AS key", "is_first")
+    groups = group_near_duplicates(docs, shingle_words, max_distance)
+    firsts = groups.where("is_first").selectExpr("document AS key", "is_first")
     kept = look_up(docs, document_key(), materialize(firsts.distinct())).where("is_first")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
