@@ -11,7 +11,9 @@ rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,15 +21,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.rows import utf8
+from tallymill.llm.rows import text_or_empty
 from tallymill.llm.tokens import ID_BYTES, encoder, packed
 
 _PIECE = pa.schema(dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()})
-_DOCUMENTS_PER_BATCH = 256
+_TEXT_BYTES_AT_ONCE, _ID_BYTES_AT_ONCE = 32 << 20, 2 << 20
 _SLOT_BITS, _RANK_BITS = 24, 24
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, seed: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 2048, seed: int = 0
+) -> DataFrame:
     """One row per piece of a document's tokens, which are followed by ``end_id``.
 
     A piece has the ``length`` tokens from ``start`` on, out of ``doc_tokens``, as ``ids`` (little-endian, 32 bits
@@ -40,16 +44,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, max_length
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(definition), packed([end_id])
-        for batch in batches:
-            for first in range(0, len(batch), _DOCUMENTS_PER_BATCH):
-                some = batch.slice(first, _DOCUMENTS_PER_BATCH).to_pylist()
-                pieces = [piece for doc in some for piece in _pieces(doc["doc_id"], encode(doc["text"]) + end, max_length)]
-                yield pa.record_batch(list(zip(*pieces)), schema=_PIECE)
+        for texts in _slices(batches, _TEXT_BYTES_AT_ONCE):
+            for some in _slices([texts.set_column(1, "ids", encode(texts["text"]))], _ID_BYTES_AT_ONCE):
+                pieces = [_pieces(doc["doc_id"], doc["ids"] + end, max_length) for doc in some.to_pylist()]
+                yield pa.record_batch(list(zip(*chain.from_iterable(pieces))), schema=_PIECE)
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), utf8().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty())).toDF("doc_id", "text")
     return _in_buckets(texts.mapInArrow(cut, from_arrow_schema(_PIECE)).withColumn("ids_crc32", F.crc32("ids")), seed)
 
 
+def _slices(batches: Iterable[pa.RecordBatch], mean_bytes: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        rows = math.ceil(len(batch) / math.ceil(batch.nbytes / mean_bytes))
+        yield from (batch.slice(first, rows) for first in range(0, len(batch), rows))
+
+
 def _pieces(doc_id: int | None, ids: bytes, max_length: int) -> Iterator[tuple]:
     total, start = len(ids) // ID_BYTES, 0
     while start < total:
@@ -61,7 +70,8 @@ def _pieces(doc_id: int | None, ids: bytes, max_length: int) -> Iterator[tuple]:
 def _in_buckets(pieces: DataFrame, seed: int) -> DataFrame:
     """Number sequences by bucket, a random slot in it and a rank in that slot, so no task sorts a whole bucket."""
     bucket = F.bit_count(F.col("length") - 1).cast("bigint")
-    slot = F.shiftleft(bucket, _SLOT_BITS) + F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids_crc32"), 1 << _SLOT_BITS)
+    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "ids_crc32")
+    slot = F.shiftleft(bucket, _SLOT_BITS) + F.pmod(draw, 1 << _SLOT_BITS)
     rank = F.row_number().over(Window.partitionBy("slot").orderBy("doc_id", "start", "ids_crc32", "doc_tokens")) - 1
     placed = {"sequence_id": F.shiftleft("slot", _RANK_BITS) + rank, "offset": F.lit(0).cast("bigint")}
     return pieces.withColumn("slot", slot).withColumns(placed).drop("slot")

@@ -5,59 +5,83 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable
 from functools import partial
+from unicodedata import is_normalized
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_MOST_CACHED_WORDS, _LONGEST_CACHED_WORD = 750_000, 64
-_PROBE = "The cat's THRICE-told tale,\tas  zyxt told.\nÉtude no. 12, again.,".encode()
+# From an array of texts to an array with the ids of each, as little-endian 32-bit numbers.
+Encoder = Callable[[pa.Array], pa.Array]
 
+_PROBES = ["The cat's THRICE-told tale,\tas  zyxt told.\nÉtude no. 12, again.,", " Two  words "]
 
-def encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids as little-endian 32-bit numbers, with no special token added.
 
-    ``definition`` is the content of a tokenizer's JSON file. A vocabulary that marks word ends encodes each word by
-    itself, so a word's ids are then looked up rather than worked out again, which is several times faster.
+def encoder(definition: str) -> Encoder:
+    """The encoder of a tokenizer, given as the content of its JSON file. It adds no special token.
+
+    A vocabulary that marks word ends encodes each word by itself. Every distinct word of an array is then encoded only
+    once, which is several times faster.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words = _WordCache(tokenizer)
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and words.encode(_PROBE) == _encode(tokenizer, _PROBE):
-        return words.encode
-    return partial(_encode, tokenizer)
+
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        return pa.array([_encode(tokenizer, text.as_py()) for text in texts], pa.binary())
+
+    marks_word_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if marks_word_ends and None not in (tokenizer.normalizer, tokenizer.pre_tokenizer):
+        by_word = partial(_by_word, encode_words=_WordEncoder(tokenizer))
+        if by_word(pa.array(_PROBES)) == encode_whole(pa.array(_PROBES)):
+            return by_word
+    return encode_whole
 
 
 def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
-    return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _by_word(texts: pa.Array, encode_words: Encoder) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode_words(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+class _Spellings(dict):
+    """How the tokenizer's model spells each letter, or a space for a character that may split a word."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalize, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, code_point: int) -> str:
+        (piece, _), *others = self._split(self._normalize(f"a{chr(code_point)}a"))
+        return self.setdefault(code_point, " " if others or not chr(code_point).isalpha() else piece[1:-1])
 
 
-class _WordCache(dict):
-    """The ids of the words met so far, for a tokenizer that folds case and splits punctuation from letters."""
+class _WordEncoder:
+    """Words are reduced once more, to their parts without case. Those of only letters go straight to the model."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._split_letters = tokenizer, tokenizer.model.tokenize
-
-    def encode(self, text: bytes) -> bytes:
-        if len(self) > _MOST_CACHED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            ids = _encode(self._tokenizer, word)
-        elif word.islower():
-            ids = packed([token.id for token in self._split_letters(word.decode())])
-        else:
-            ids = self[word.lower()]
-        if len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+        self._tokenizer, self._tokenize, self._spellings = tokenizer, tokenizer.model.tokenize, _Spellings(tokenizer)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.ascii_is_alpha(pc.ascii_rtrim(words, ".,"))
+        folded = pc.if_else(is_plain, pc.ascii_lower(words), words)
+        parted = pc.replace_substring_regex(folded, "([a-z])([.,])", r"\1 \2")
+        return _by_word(parted, lambda parts: pa.array(map(self._encode_part, parts.to_pylist()), pa.binary()))
+
+    def _encode_part(self, part: str) -> bytes:
+        spelled = part
+        if not (part.isascii() and part.isalpha() and part.islower()):
+            spelled = part.translate(self._spellings)
+            if " " in spelled or not is_normalized("NFC", part):
+                return _encode(self._tokenizer, part)
+        return packed([token.id for token in self._tokenize(spelled)])

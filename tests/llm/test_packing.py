@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +29,8 @@ def test_looked_up_words_give_the_ids_of_the_whole_text(vocabulary):
     @settings(max_examples=1000, deadline=None, database=None)
     @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join))
     def check(text):
-        assert encode(text.encode()) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        ids = packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert encode(pa.array(["other", text, "", text])[1:]).to_pylist() == [ids, b"", ids]
 
     check()
 
