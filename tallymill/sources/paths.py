@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that a glob pattern such as ``table/day={1,2}`` names."""
     file_system, location = _resolve(spark, pattern)
@@ -41,11 +47,25 @@ class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
         self.name = f"{prefix}.{uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def move_data_to(self, table: str, partition: str = "") -> None:
+        """Hand the data files written here over to a table, keeping their partition folders."""
+        target = _resolve(self._spark, f"{table}/{partition}")[1]
+        self._file_system.mkdirs(target)
+        for status in self._file_system.listStatus(self._location.suffix(f"/{partition}")):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isDirectory() and self._file_system.exists(target.suffix(f"/{name}")):
+                self.move_data_to(table, name)
+            elif not self._file_system.rename(status.getPath(), target.suffix(f"/{name}")):
+                raise OSError(f"could not move {name} from {self.path} to {table}")
+
     def remove(self) -> None:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)

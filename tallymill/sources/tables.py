@@ -1,13 +1,13 @@
 """Stored Parquet tables, and ways to change them that are safe to repeat after a failure.
 
-A table is a plain Parquet folder that any tool can read. One job at a time may write to it.
+A table is a plain Parquet folder that any tool can read. One job at a time may write to it. New rows are first written
+to a fresh folder in the journal beside the table, so what a killed job leaves behind is never published by the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 from uuid import uuid4
 
@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.functions.names import quoted
+from tallymill.functions.names import constant, quoted
 from tallymill.sources import paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Compaction aims at files of the first size, where the files but one average less than the second.
+_WANTED_FILE_BYTES, _SMALL_FILE_BYTES = 128 << 20, 32 << 20
+# A working column that says which file of its partition a row goes to.
+_FILE = "_file"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -28,13 +32,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
-    """The values of a calendar column (days, months, shards): a list whose size the time span bounds."""
+    """The values of a column that tables are split by (days, months, buckets), so no more than a table has folders."""
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Table:
-    """The table ``folder/name``, optionally split into one sub-folder per value of a calendar column."""
+    """The table ``folder/name``, optionally split into one sub-folder per value of a calendar or bucket column."""
 
     spark: SparkSession
     folder: str
@@ -51,27 +55,42 @@ class Table:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         return [quoted(name) for name in schema.names]
 
-    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows stored now; a table never written is empty. Naming ``partitions`` spares listing the others."""
-        pattern = self.path
-        if self.partition_by and partitions is not None:
-            names = [_NULL_PARTITION if value is None else str(value) for value in partitions]
-            pattern += f"/{self.partition_by}={{{','.join(names)}}}"
-        folders = paths.matching(self.spark, pattern)
+        folders = self._folders(partitions)
         if not folders:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.selectExpr(*self._columns)
 
+    def file_sizes(self, partitions: Collection | None = None) -> DataFrame:
+        """The number of data ``files`` and their ``bytes`` in each ``partition``, which is given as text."""
+        folders = self._folders(partitions)
+        if not folders:
+            return no_rows(self.spark, "partition string, files bigint, bytes bigint")
+        files = self.spark.read.load(folders, "binaryFile", pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        partition = F.regexp_extract("path", "=([^/=]*)/[^/]*$", 1) if self.partition_by else F.lit("")
+        sizes = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return files.groupBy(partition.alias("partition")).agg(*sizes)
+
     def replace(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        """Make ``rows`` the whole table. An earlier version stays in place until the new one is complete."""
+        self.recover()
+        if paths.exists(self.spark, self.path):
+            self.rewrite(rows, whole=True)
+        else:
+            self._overwrite(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others alone."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows. A job that is killed meanwhile has added none, some or all of them, and never adds more later."""
+        stage = paths.OwnFolder(self.spark, f"{self._journal}/appending", "rows")
+        self._writer(rows).mode("append").parquet(stage.path)
+        stage.move_data_to(self.path)
+        stage.remove()
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str], partitions: Collection | None = None) -> None:
         """Append the rows whose key is not stored yet; nulls in a key are equal.
@@ -96,6 +115,17 @@ class Table:
         if touched:
             self.rewrite(combine(self.read(touched), changes), change_id=change_id)
 
+    def compact(self, partitions: Collection | None = None) -> None:
+        """Merge the files of all or some partitions, where they are small. Other partitions are not rewritten."""
+        self.recover()
+        is_crowded = f"files > 1 + bytes / {_SMALL_FILE_BYTES}"
+        # Merged files take less room than their parts, sometimes so much less that they are small again.
+        while crowded := self.file_sizes(partitions).where(is_crowded).collect():
+            wanted = {row.partition: 1 + row.bytes // _WANTED_FILE_BYTES for row in crowded}
+            partition = f"nvl(string({self.partition_by}), '{_NULL_PARTITION}')" if self.partition_by else "''"
+            file = F.pmod(F.xxhash64(*self._columns), constant(wanted, "map<string, int>")[F.expr(partition)])
+            self.rewrite(self.read(wanted).withColumn(_FILE, file))
+
     def rewrite(self, rows: DataFrame, whole: bool = False, change_id: str | None = None) -> None:
         """Replace the partitions that occur in ``rows``, or the ``whole`` table, by rows derived from the table itself.
 
@@ -104,7 +134,7 @@ class Table:
         """
         scope = "table" if whole or not self.partition_by else "partitions"
         stage = paths.OwnFolder(self.spark, f"{self._journal}/staged", f"{scope}.{change_id or uuid4().hex}")
-        rows.selectExpr(*self._columns).write.parquet(f"{stage.path}/rows")
+        rows.selectExpr(*self._columns, *{_FILE} & set(rows.columns)).write.parquet(f"{stage.path}/rows")
         paths.touch(self.spark, f"{stage.path}/ready")
         self._apply_once(stage.name)
         stage.remove()
@@ -119,6 +149,12 @@ class Table:
     def _journal(self) -> str:
         return f"{self.folder}/_journal/{self.name}"
 
+    def _folders(self, partitions: Collection | None) -> list[str]:
+        if not self.partition_by or partitions is None:
+            return paths.matching(self.spark, self.path)
+        names = [_NULL_PARTITION if value is None else str(value) for value in partitions]
+        return paths.matching(self.spark, f"{self.path}/{self.partition_by}={{{','.join(names)}}}")
+
     def _is_applied(self, change_id: str) -> bool:
         return paths.exists(self.spark, f"{self._journal}/applied/{change_id}")
 
@@ -126,16 +162,21 @@ class Table:
         scope, change_id = stage.rpartition(".")[0].split(".", 1)
         if self._is_applied(change_id):
             return
-        write = self.replace if scope == "table" else self.replace_partitions
-        write(self.spark.read.schema(self.schema).parquet(f"{self._journal}/staged/{stage}/rows"))
+        write = self._overwrite if scope == "table" else self.replace_partitions
+        write(self.spark.read.parquet(f"{self._journal}/staged/{stage}/rows"))
         paths.touch(self.spark, f"{self._journal}/applied/{change_id}")
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.selectExpr(*self._columns)
-        if not self.partition_by:
-            return rows.write
-        # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        partition = [self.partition_by] if self.partition_by else []
+        if _FILE in rows.columns:
+            rows = rows.repartition(*partition, _FILE)
+        elif partition:
+            # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
+            rows = rows.selectExpr(*self._columns).hint("rebalance", *partition)
+        return rows.selectExpr(*self._columns).write.partitionBy(partition)
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

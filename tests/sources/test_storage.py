@@ -47,6 +47,12 @@ def test_a_swap_that_died_halfway_is_finished(spark, table, tmp_path):
     assert_same_rows(table.read(), [(1, 12), (2, 22), (None, 30)])
 
 
+def test_a_replacement_that_fails_leaves_the_earlier_table(spark, table):
+    with pytest.raises(Exception, match="no such amount"):
+        table.replace(spark.range(1).selectExpr("1 AS day", "bigint(raise_error('no such amount')) AS amount"))
+    assert_same_rows(table.read(), [(1, 10), (2, 20), (None, 30)])
+
+
 def test_only_absent_keys_are_inserted(spark, table):
     table.insert_absent(spark.createDataFrame([(2, 0), (None, 0), (4, 40)], SCHEMA), ["day"], [2, None, 4])
     assert_same_rows(table.read(), [(1, 10), (2, 20), (4, 40), (None, 30)])

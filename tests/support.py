@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.sources.paths import OwnFolder
 from tallymill.sources.tables import Table
 
 _TIME, _TEXT, _ID, _REAL = pa.timestamp("us"), pa.string(), pa.int64(), pa.float64()
@@ -44,11 +46,12 @@ _INPUTS = {
     "etl_fields": dict.fromkeys(
         ["field_description", "field_name", "table_name", "field_agg_name", "field_agg_formula"], _TEXT
     ),
+    "etl_formulas": dict.fromkeys(["table_name", "field_name", "field_agg_name", "field_agg_formula"], _TEXT),
 }
 
 
 def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
-    """Write all six input tables to ``folder``; those not given are empty."""
+    """Write all input tables to ``folder``; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, columns in _INPUTS.items():
         rows = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
@@ -149,6 +152,24 @@ def failing_write(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def killed_while_appending(*table_names: str) -> Iterator[None]:
+    """Expect the job inside the block to be killed when the tasks that append to the named tables have finished.
+
+    Their output stays, and a copy is left inside the table as Spark leaves that of a job it never committed.
+    """
+    original = OwnFolder.move_data_to
+
+    def move(stage: OwnFolder, table: str, *partition: str) -> None:
+        if Path(table).name not in table_names:
+            return original(stage, table, *partition)
+        shutil.copytree(stage.path, f"{table}/_temporary/0/task_202101010000_0001_m_000000", dirs_exist_ok=True)
+        raise OSError("the job was killed")
+
+    with patch.object(OwnFolder, "move_data_to", move), pytest.raises(Exception, match="the job was killed"):
+        yield
+
+
 def area_under_roc(labels: Sequence[int], scores: Sequence[float]) -> float:
     ranks = pa.array(scores).to_pandas().rank()
     positives = sum(labels)
