@@ -1,114 +1,121 @@
 """The chance that a random walk along observed moves ever reaches a target, however long it takes.
 
-Counting the moves is the heavy part and is the caller's. The counted chain is a model whose size depends on the number
-of states, not of events. If a check shows it to be small it is solved in memory; otherwise by repeated joins.
+Following walks move by move would take as many joins as the longest walk has moves, and a bot that shuttles between two
+pages makes that millions. Two things keep the number of joins independent of it:
+
+* States with a single way on are bypassed, which folds up corridors and rings in a logarithmic number of passes.
+* The rest is a linear system, solved by GMRES (Saad and Schultz, 1986). A step costs one join. Twenty or so suffice for
+  ordinary traffic, and a loop adds about one for each of its states, however often it is circled.
+
+The chain and all vectors stay on the cluster; only dot products are fetched.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import find_hot_keys, join_in_lanes, with_share
-from tallymill.sources.scratch import Scratch, materialize
+from tallymill.functions.names import constant
+from tallymill.operators.skew import find_hot_keys, join_in_lanes, skew_join, with_share
+from tallymill.sources.scratch import Relay, materialize
 
-IN_MEMORY_BYTES = 128 << 20
-_BYTES_PER_MOVE = 32
 _TOLERANCE = 1e-12
-_RESIDUAL_TOLERANCE = 1e-18
-_SWEEPS_PER_CYCLE = 24
-_SWEEPS_PER_TABLE = 8
-_RESULT = pa.schema({"target": pa.string(), "state": pa.string(), "chance": pa.float64()})
 
 
-def hitting_chances(moves: DataFrame, is_target: str, in_memory_bytes: int = IN_MEMORY_BYTES) -> DataFrame:
+def hitting_chances(moves: DataFrame, is_target: str) -> DataFrame:
     """Rows of ``target``, ``state`` and the ``chance`` that a walk from the state visits the target.
 
     ``moves`` counts the ``moves`` from each ``origin`` to each ``destination`` (non-null text); a walk takes each with
-    the same probability. It ends in a state without moves, and every state must lead to such an end. ``is_target`` is
-    an SQL condition on ``destination``. Pairs whose chance is exactly 0 are left out.
+    the same probability. It ends in a state without moves, of which there are few, and every state must lead to such
+    an end. ``is_target`` is an SQL condition on ``destination``. Pairs whose chance is exactly 0 are left out.
     """
-    # Staying in a state delays a walk but does not change where it goes.
-    onward = materialize(moves.where("origin != destination"))
-    size, target_count = onward.selectExpr(
-        f"coalesce(sum(octet_length(origin) + octet_length(destination) + {_BYTES_PER_MOVE}), 0)",
-        f"count(DISTINCT if({is_target}, destination, null))",
-    ).first()
-    if size * max(target_count, 1) <= in_memory_bytes:
-        chain = onward.withColumn("is_target", F.expr(is_target)).toArrow().to_pandas()
-        return moves.sparkSession.createDataFrame(_solve_in_memory(chain))
-    return _solve_by_joins(onward, is_target)
-
-
-def _solve_by_joins(moves: DataFrame, is_target: str) -> DataFrame:
-    """Each sweep lengthens all walks by one move. The chance that a walk is still going bounds the error; it is
-    tracked in the same table, under the null target. The number of sweeps grows with the length of walks."""
-    steps = materialize(with_share(moves, ["origin"], "moves", "share").withColumnRenamed("destination", "state"))
-    hot = find_hot_keys(steps, ["state"])
-    arrived = materialize(
-        moves.where(is_target).selectExpr("destination AS target", "destination AS state", "1d AS chance").distinct()
-    )
-    chances = arrived.union(steps.selectExpr("string(null)", "origin", "1d").distinct())
-    previous = Scratch(moves.sparkSession)
-    while True:
-        for _ in range(_SWEEPS_PER_TABLE):
-            chances = (
-                join_in_lanes(steps, chances, ["state"], ["origin"], hot)
-                .where("NOT target <=> origin")
-                .groupBy("target", F.col("origin").alias("state"))
-                .agg(F.expr("sum(share * chance) AS chance"))
-                .union(arrived)
+    arrived = moves.where(is_target).selectExpr("destination AS target", "destination AS state", "1d AS chance")
+    steps = materialize(with_share(_without_passages(moves, is_target), ["origin"], "moves", "share"))
+    direct = steps.where(is_target).selectExpr("destination AS target", "origin AS state", "array(share) AS basis")
+    return _solve(steps.withColumnRenamed("destination", "state"), direct).union(arrived.distinct())
+
+
+def _without_passages(moves: DataFrame, is_target: str) -> DataFrame:
+    """An equivalent chain in which no move leads into a *passage*: a state with one successor that is no end."""
+
+    def merged(parts: DataFrame) -> DataFrame:
+        # Staying in a state delays a walk but does not change where it goes.
+        onward = parts.where("origin != destination").groupBy("origin", "destination", "goes_on")
+        return relay.keep(onward.agg(F.expr("sum(double(moves)) AS moves"), F.expr("any(met_passage) AS met_passage")))
+
+    relay = Relay(moves.sparkSession)
+    origins = moves.selectExpr("origin AS destination", "true AS goes_on").distinct()
+    flagged = skew_join(moves, origins, ["destination"], ["origin"], how="left")
+    chain = merged(flagged.selectExpr("*", "false AS met_passage"))
+    hot = find_hot_keys(chain, ["destination"])
+    for turn in count():
+        move = "struct(destination, goes_on, moves)"
+        exits = f"array_append(collect_list(if(goes_on, null, {move})), max(if(goes_on, {move}, null))) AS exits"
+        passages = (
+            chain.groupBy("origin")
+            .agg(*map(F.expr, ["count(goes_on) AS ways_on", "sum(moves) AS total", exits]))
+            .withColumnRenamed("origin", "destination")
+            .where(f"ways_on = 1 AND NOT ({is_target})")
+        )
+        # Bypassing all passages of a ring at once may only turn it, so every other pass takes a random half.
+        is_bypassed = f"total IS NOT NULL AND pmod(xxhash64(destination, {turn}), {1 + turn % 2}) = 0"
+        rerouted = "transform(exits, way -> struct(way.destination, way.goes_on, moves * way.moves / total AS moves))"
+        chain = merged(
+            join_in_lanes(chain, passages, ["destination"], ["origin"], hot, "left").selectExpr(
+                "origin", f"inline(if({is_bypassed}, {rerouted}, array({move})))", "total IS NOT NULL AS met_passage"
             )
-        with previous:
-            current = Scratch(moves.sparkSession)
-            chances = current.keep(chances)
-        previous = current
-        if chances.where(f"target IS NULL AND chance > {_TOLERANCE}").isEmpty():
-            return chances.where("target IS NOT NULL")
-
-
-def _solve_in_memory(chain: pd.DataFrame) -> pa.Table:
-    chain = chain.sort_values(["origin", "destination"])
-    codes, states = pd.factorize(pd.concat([chain.origin, chain.destination]))
-    origin, destination = np.split(codes, 2)
-    share = (chain.moves / chain.groupby("origin").moves.transform("sum")).to_numpy()
-
-    def chances_of(target: int) -> pa.Table:
-        onward_share = np.where(origin == target, 0, share)
-        arrival = (np.arange(len(states)) == target).astype(float)
-        chance = _fixed_point(lambda x: np.bincount(origin, onward_share * x[destination], len(states)), arrival)
-        reaches = chance > 0
-        columns = [[states[target]] * reaches.sum(), list(states[reaches]), np.minimum(chance[reaches], 1)]
-        return pa.table(columns, schema=_RESULT)
-
-    targets = np.unique(destination[chain.is_target.to_numpy(bool)])
-    return pa.concat_tables([_RESULT.empty_table(), *map(chances_of, targets)]).combine_chunks()
-
-
-def _fixed_point(sweep: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
-    """Solve ``x = start + sweep(x)`` for a linear ``sweep`` that dies out.
-
-    Sweeping alone crawls when, say, a bot shuttles between two pages a million times. So after each cycle of sweeps
-    their best linear combination is tried too (reduced-rank extrapolation), which removes such slow parts at once.
-    A cycle that gains little makes the next one longer, to span longer loops.
+        )
+        if chain.where("met_passage").isEmpty():
+            return chain
+
+
+def _solve(steps: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Solve ``chance = direct + sweep(chance)``, where ``direct`` is the one entry in each ``basis`` of ``vectors``.
+
+    Every step sweeps the newest basis vector and takes out what the others already span. ``sweeps`` records each sweep
+    as a combination of the basis, so the combination with the least residual follows from a tiny dense problem.
     """
-    solution, residual, sweeps = np.zeros_like(start), start, _SWEEPS_PER_CYCLE
-    while (size := np.abs(residual).max()) > _RESIDUAL_TOLERANCE:
-        terms = [residual]
-        for _ in range(sweeps):
-            terms.append(sweep(terms[-1]))
-        added = np.column_stack(terms[:-1])
-        options = [(added.sum(axis=1), terms[-1])]
-        if np.abs(terms[-1]).max() > size / 2:
-            leap = added @ np.linalg.lstsq(added - np.column_stack(terms[1:]), residual, rcond=None)[0]
-            options.append((leap, residual - leap + sweep(leap)))
-        gain, residual = min(options, key=lambda option: np.abs(option[1]).max())
-        solution += gain
-        if np.abs(residual).max() > size / 2 and 2 * added.nbytes <= IN_MEMORY_BYTES:
-            sweeps *= 2
-    return solution
+    if vectors.isEmpty():
+        return vectors.selectExpr("target", "state", "0d AS chance")
+    hot, relay = find_hot_keys(steps, ["state"]), Relay(steps.sparkSession)
+    sweeps, products = np.zeros((1, 0)), np.zeros((0, 0))
+    for size in count(1):
+        newest = vectors.selectExpr("target", "state", "element_at(basis, -1) AS value")
+        swept = join_in_lanes(steps, newest, ["state"], ["origin"], hot).where("origin != target")
+        both = vectors.unionByName(swept.selectExpr("target", "origin AS state", "share * value AS swept"), True)
+        vectors = relay.keep(
+            both.groupBy("target", "state").agg(
+                F.expr(f"nvl(max(basis), array_repeat(0d, {size})) AS basis"), F.expr("nvl(sum(swept), 0) AS swept")
+            )
+        )
+        with_newest, with_swept = _dot_products(vectors)
+        products = np.block([[products, with_newest[:-1, None]], [with_newest]])
+        lengths = np.sqrt(np.diag(products))
+        # The residual of a combination, on a basis scaled to unit length.
+        system, wanted = (np.eye(size, size - 1) - sweeps) * lengths[:, None] / lengths[:-1], np.eye(size)[0]
+        best = np.linalg.lstsq(system, wanted, rcond=None)[0]
+        if np.linalg.norm(wanted - system @ best) <= _TOLERANCE * np.linalg.norm(best):
+            chance = F.least(_combination([*best * lengths[0] / lengths[:-1], 0]), F.lit(1.0))
+            return vectors.select("target", "state", chance.alias("chance")).where("chance > 0")
+
+        # Solving with all products, rather than assuming a perfectly orthogonal basis, keeps rounding from piling up.
+        spanned = np.linalg.solve(products / np.outer(lengths, lengths), with_swept / lengths) / lengths
+        sweeps = np.block([[sweeps, spanned[:, None]], [np.zeros(size - 1), lengths[-1]]])
+        fresh = (F.col("swept") - _combination(spanned)) / float(lengths[-1])
+        vectors = vectors.select("target", "state", F.array_append("basis", fresh).alias("basis"))
+
+
+def _dot_products(vectors: DataFrame) -> np.ndarray:
+    """Each basis vector's product with the newest, and with the swept vector."""
+    entries = vectors.selectExpr("element_at(basis, -1) AS newest", "swept", "posexplode(basis) AS (number, entry)")
+    products = entries.groupBy("number").agg(F.expr("sum(entry * newest)"), F.expr("sum(entry * swept)"))
+    return np.array(sorted(products.collect())).T[1:]
+
+
+def _combination(weights: Sequence[float]) -> Column:
+    terms = F.zip_with("basis", constant(list(map(float, weights)), "array<double>"), lambda entry, by: entry * by)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

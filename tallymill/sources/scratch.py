@@ -51,6 +51,18 @@ class Scratch:
         self._folder.remove()
 
 
+class Relay:
+    """Scratch space for a loop, in which each table is removed once its successor is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._latest = Scratch(spark)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        with self._latest:
+            self._latest = Scratch(rows.sparkSession)
+            return self._latest.keep(rows)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now; the result stays readable for as long as Spark runs."""
     return Scratch(rows.sparkSession).keep(rows)

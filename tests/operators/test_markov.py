@@ -1,12 +1,12 @@
-"""Both ways of solving a chain against a dense solve."""
+"""The distributed solver against a dense solve."""
 
 import pytest
 
-from tallymill.operators.markov import IN_MEMORY_BYTES, hitting_chances
+from tallymill.operators.markov import hitting_chances
 from tests.support import assert_same_rows, chances_of_reaching
 
 
-def assert_solved(spark, moves: dict[tuple[str, str], int], targets: tuple[str, ...], in_memory_bytes: int):
+def assert_solved(spark, moves: dict[tuple[str, str], int], targets: tuple[str, ...]):
     rows = spark.createDataFrame([(*move, n) for move, n in moves.items()], ["origin", "destination", "moves"])
     expected = [
         (target, state, chance)
@@ -15,22 +15,27 @@ def assert_solved(spark, moves: dict[tuple[str, str], int], targets: tuple[str,
         if chance > 1e-14
     ]
     is_target = f"destination IN ({', '.join(map(repr, targets))})"
-    assert_same_rows(hitting_chances(rows, is_target, in_memory_bytes), expected, tolerance=1e-8)
+    assert_same_rows(hitting_chances(rows, is_target), expected, tolerance=1e-8)
 
 
-@pytest.mark.parametrize("in_memory_bytes", [IN_MEMORY_BYTES, 0])
-def test_chain_with_loops_and_a_dead_end(spark, many_hot_keys, in_memory_bytes):
+def test_chain_with_loops_and_a_dead_end(spark, many_hot_keys):
     moves = {("a", "a"): 1000, ("a", "b"): 1, ("a", "c"): 2, ("a", "leave"): 7, ("b", "a"): 1, ("b", "buy"): 5}
     moves |= {("b", "leave"): 4, ("c", "leave"): 1, ("d", "b"): 3}
-    assert_solved(spark, moves, ("buy", "a"), in_memory_bytes)
+    assert_solved(spark, moves, ("buy", "a"))
 
 
 @pytest.mark.parametrize("pages", [2, 7, 60])
 def test_bot_that_circles_a_million_times(spark, pages):
     moves = {(f"p{page}", f"p{(page + 1) % pages}"): 1_000_000 for page in range(pages)}
-    assert_solved(spark, moves | {("p0", "buy"): 1, ("p1", "leave"): 2}, ("buy",), IN_MEMORY_BYTES)
+    assert_solved(spark, moves | {("p0", "buy"): 1, ("p1", "leave"): 2}, ("buy",))
 
 
 def test_long_corridor(spark):
     moves = {(f"p{page}", f"p{page + 1}"): 1 for page in range(500)}
-    assert_solved(spark, moves | {("p500", "buy"): 1, ("p500", "leave"): 3}, ("buy",), IN_MEMORY_BYTES)
+    assert_solved(spark, moves | {("p500", "buy"): 1, ("p500", "leave"): 3}, ("buy",))
+
+
+def test_bot_among_pages_that_cannot_be_bypassed(spark):
+    moves = {(f"p{origin}", f"p{destination}"): 1 + origin for origin in range(5) for destination in range(5)}
+    moves |= dict.fromkeys([("p0", "p1"), ("p1", "p2"), ("p2", "p0")], 1_000_000)
+    assert_solved(spark, moves | {("p3", "buy"): 1, ("p1", "leave"): 2, ("lost", "leave"): 1}, ("buy",))
