@@ -14,7 +14,6 @@ from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import publish
 
 HELD_OUT_MONTHS = 3
-_TRAINING_CUTOFFS = (6, 9, 12, 15)
 _LOG_REVENUE_CELL = 0.1
 _PROFILE_FEATURES = ("game", "language", "older_device")
 
@@ -74,19 +73,22 @@ def churn_model(payments: DataFrame, users: DataFrame, output: str) -> DataFrame
 def future_value_model(payments: DataFrame, users: DataFrame, output: str) -> DataFrame:
     """Predict each known payer's revenue of the last three months from what was known before them.
 
-    A snapshot describes a user at a cutoff month and is labelled with the three months that follow. Snapshots at four
-    earlier quarters train the model, which goes to ``output/future_value_model``. It works on a logarithmic scale, so
-    it predicts a typical amount rather than a mean that the few largest accounts would dominate.
+    A snapshot describes a user at a cutoff month and is labelled with the three months that follow. Snapshots at every
+    earlier quarter of each user's history train the model, which goes to ``output/future_value_model``. It works on a
+    logarithmic scale, so it predicts a typical amount rather than a mean that the few largest accounts would dominate.
     """
     months_back, revenue = F.col("age") - F.col("cutoff"), F.col("month_revenue")
     is_known = months_back >= 0
+    quarter = F.lit(HELD_OUT_MONTHS)
+    first_paid = F.greatest(F.max("age").over(Window.partitionBy("user_id")), quarter)
 
     def revenue_of(nearest: int, farthest: int) -> Column:
         return money_total(F.when(months_back.between(nearest, farthest), revenue))
 
     snapshots = (
         _aged_months(payments)
-        .withColumn("cutoff", F.explode(F.lit([HELD_OUT_MONTHS, *_TRAINING_CUTOFFS])))
+        .withColumn("cutoffs", F.sequence(quarter, first_paid, quarter))
+        .withColumn("cutoff", F.explode("cutoffs"))
         .groupBy("user_id", "cutoff")
         .agg(
             revenue_of(-HELD_OUT_MONTHS, -1).alias("actual_revenue"),

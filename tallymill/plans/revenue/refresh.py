@@ -1,17 +1,18 @@
 """Bring the stored revenue report up to date with newly loaded payments, however old their payment dates are.
 
-Beside the report the output folder holds ``mrr_user_months``, the sums of all payments merged so far. Only payments
-loaded since then are read, and only their users' records are worked out again.
+Beside the report the output folder holds ``mrr_user_months``, the sums of all payments merged so far, and
+``mrr_loads``, the number of payments in each load at that time. Only the users who have a payment in a load that is new
+or has grown are worked out again, so loads may arrive in any order and in any number of parts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallymill.functions.aggregates import MONEY
+from tallymill.operators.skew import skew_join
 from tallymill.plans.revenue.report import movements, report_of_months, report_table
-from tallymill.plans.revenue.timeline import MONTHLY_REVENUE_SCHEMA, add_monthly_revenue, paid_months, user_timeline
+from tallymill.plans.revenue.timeline import MONTHLY_REVENUE_SCHEMA, paid_months, user_timeline
 from tallymill.sources.scratch import Scratch
 from tallymill.sources.tables import Table, no_rows
 
@@ -45,38 +46,46 @@ def movement_changes(old_months: DataFrame, new_months: DataFrame) -> DataFrame:
 
 
 def refresh_revenue_report(payments: DataFrame, users: DataFrame, output: str) -> DataFrame:
-    """Merge the payments loaded since the last refresh into ``output/mrr_report`` and return the changed records.
+    """Merge what is new among all ``payments`` into ``output/mrr_report`` and return the changed records.
 
-    The first refresh builds the report. Loads must appear whole and in the order of ``loaded_at``. The latest changes
-    are also kept in ``output/mrr_changes``. Only payments are followed: after ``users`` has changed for existing
-    payers, publish the whole report again.
+    The first refresh builds the report. The latest changes are also kept in ``output/mrr_changes``. Only added payments
+    are followed, and a load that has shrunk is refused. After that, or after ``users`` has changed for existing payers,
+    build the report anew in another folder.
     """
     spark = payments.sparkSession
-    report = report_table(spark, output)
+    merged_loads = Table(spark, output, "mrr_loads", "loaded_at timestamp_ntz, count bigint")
+    merged_loads.recover()
+    with Scratch(spark) as scratch:
+        merged = merged_loads.read().withColumnRenamed("count", "merged")
+        loads = scratch.keep(payments.groupBy("loaded_at").count().join(merged, "loaded_at", "full").fillna(0))
+        grown, shrunk = loads.selectExpr("count_if(count > merged)", "count_if(count < merged)").first()
+        if shrunk:
+            raise ValueError(f"{shrunk} loads hold fewer payments than were merged from them")
+        if not grown:
+            return no_rows(spark, _CHANGES_SCHEMA)
+
+        arrivals = skew_join(payments, loads.where("count > merged"), ["loaded_at"], ["payment_id"], how="left_semi")
+        payers = scratch.keep(arrivals.select("user_id").distinct())
+        months = paid_months(skew_join(payments, payers, ["user_id"], ["payment_id"], how="left_semi"))
+        changes = _restate(payers, scratch.keep(months), users, output, scratch)
+        # The counts go last: until they are stored, a restarted refresh sees the same loads as new.
+        merged_loads.replace(loads)
+    return changes
+
+
+def _restate(payers: DataFrame, months: DataFrame, users: DataFrame, output: str, scratch: Scratch) -> DataFrame:
+    """Replace the payers' stored months and records by those of their new ``months``, and return what changed."""
+    spark = payers.sparkSession
     user_months = Table(spark, output, "mrr_user_months", MONTHLY_REVENUE_SCHEMA, "period_month")
     changes = Table(spark, output, "mrr_changes", _CHANGES_SCHEMA)
 
-    user_months.recover()
-    stored_months = user_months.read()
-    (merged_until,) = stored_months.agg(F.max("last_loaded_at").cast("string")).first()
-    if merged_until:
-        payments = payments.where(F.col("loaded_at") > F.lit(merged_until).cast("timestamp_ntz"))
+    def restated(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stored.join(payers, "user_id", "left_anti").unionByName(fresh)
 
-    with Scratch(spark) as scratch:
-        arrivals = scratch.keep(paid_months(payments))
-        if arrivals.isEmpty():
-            return no_rows(spark, _CHANGES_SCHEMA)
-        payers = arrivals.select("user_id")
-        old_months = stored_months.join(payers, "user_id", "left_semi")
-        new_months = scratch.keep(add_monthly_revenue(old_months, arrivals))
-        listed = users.select("user_id").distinct()
-        changes.replace(movement_changes(old_months, new_months).join(listed, "user_id", "left_semi"))
-
-        # More payments never take a month out of a user's records, so the new records reach every stale partition.
-        report.merge(
-            scratch.keep(report_of_months(new_months, users)),
-            lambda stored, fresh: stored.join(payers, "user_id", "left_anti").unionByName(fresh),
-        )
-        # The sums go last: until they are stored, a restarted refresh sees the same payments as new.
-        user_months.merge(arrivals, add_monthly_revenue)
+    user_months.recover()
+    old_months = user_months.read().join(payers, "user_id", "left_semi")
+    changes.replace(movement_changes(old_months, months).join(users.select("user_id").distinct(), "user_id", "semi"))
+    # More payments never take a month out of a user's records, so the new rows reach every stale partition.
+    report_table(spark, output).merge(scratch.keep(report_of_months(months, users)), restated)
+    user_months.merge(months, restated)
     return changes.read()

@@ -112,3 +112,21 @@ def test_stopped_and_repeated_refresh_equals_a_full_report(spark, awkward, tmp_p
     assert {change for (change,) in rows_of(changes.select("change"))} == {"insert", "update", "delete"}
     assert refresh_revenue_report(payments, users, output).isEmpty()
     assert_matches_sql(report_table(spark, output).read(), awkward, sql.REVENUE_REPORT)
+
+
+def test_a_load_delivered_in_two_parts_reaches_the_report(spark, tmp_path):
+    def refresh(*payments):
+        folder = write_inputs(tmp_path / str(len(payments)), game_payments=payments, paid_users=[(1, "g", "en", True)])
+        inputs = PAYMENTS.read_in(spark, folder), PAID_USERS.read_in(spark, folder)
+        return refresh_revenue_report(*inputs, f"{tmp_path}/out")
+
+    first, straggler = [payment(1, "2021-01-05", amount, loaded="2021-01-05 10:00") for amount in (10, 99)]
+    refresh(first)
+    assert_same_rows(
+        refresh(first, straggler).selectExpr("type_r", "change", "int(old_revenue)", "int(new_revenue)"),
+        [("revenue", "update", 10, 109), ("new_mrr", "update", 10, 109), ("churned_revenue", "update", -10, -109)],
+    )
+    stored = report_table(spark, f"{tmp_path}/out").read()
+    assert sorted(rows_of(stored.selectExpr("int(month_revenue)"))) == [(-109,), (109,), (109,)]
+    with pytest.raises(ValueError, match="fewer payments"):
+        refresh()
