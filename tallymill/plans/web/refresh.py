@@ -2,64 +2,37 @@
 
 Raw events are read once, when their shard is delivered. Beside the report the output folder holds
 
-* ``session_parts``: each shard's share of the session facts and start counts, replaced when the shard is;
-* ``page_summaries``: mergeable counts and moments per page and *session group*.
+* ``session_parts``: each shard's share of the session facts and start counts;
+* ``page_summaries``: mergeable counts and moments per page;
+* ``shard_buckets``: the buckets to which each shard has ever given a part.
 
-A session's group is the leading digits of its label. Session ids are start times in seconds, so a group spans about a
-day and a delivery touches only a few. Just those are summarised again. Other kinds of id cost time, not accuracy.
+The first two are split into buckets of sessions, and a refresh reads and rewrites only those that its shards touch. A
+session's bucket follows from the leading digits of its label. Session ids are start times in seconds, so five digits
+span about a day and a delivery touches only a few buckets. Other kinds of id cost time, not accuracy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import constant
 from tallymill.plans.web import landing
 from tallymill.sources.scratch import Scratch, materialize
 from tallymill.sources.tables import Table, distinct_values
 
-_GROUP_DIGITS = 5
-_MOST_GROUPS_BY_NAME = 2000
+_BUCKETS = 4096
 
 
-def _session_group() -> dict[str, Column]:
-    return {"session_group": F.substring(landing.session_label(), 1, _GROUP_DIGITS)}
-
-
-def _in_groups_of(parts: DataFrame) -> Column:
-    """A filter for the session groups of ``parts`` that Parquet can push down; for all groups if there are many."""
-    group = F.col("session_group")
-    groups = parts.select(group).where(group.isNotNull()).distinct().take(_MOST_GROUPS_BY_NAME + 1)
-    return group.isin([name for (name,) in groups]) if len(groups) <= _MOST_GROUPS_BY_NAME else group.isNotNull()
-
-
-def refresh_landing_report(delivered: DataFrame, output: str) -> DataFrame:
+def refresh_landing_report(delivered: DataFrame, output: str, bucket_digits: int = 5) -> DataFrame:
     """Take in the events of whole shards and return the refreshed report beside each page's earlier counts.
 
-    The first refresh builds the report. One that failed is completed by running it again with the same shards.
+    The first refresh builds the report. One that failed is completed by running it again with the same shards. Fewer
+    ``bucket_digits`` avoid tiny files where a day holds little; an output folder must keep the number it began with.
     """
-    spark = delivered.sparkSession
-    with Scratch(spark) as scratch:
-        shards = constant(distinct_values(delivered, "table_suffix"), "array<string>")
-        fresh = scratch.keep(landing.session_parts(delivered, "table_suffix").withColumns(_session_group()))
-        parts = Table(spark, output, "session_parts", fresh.schema, "table_suffix")
-        stored, is_replaced = parts.read(), F.array_contains(shards, F.col("table_suffix"))
-
-        is_touched = _in_groups_of(fresh.unionByName(stored.where(is_replaced)))
-        touched_parts = landing.combine_parts(fresh.unionByName(stored.where(~is_replaced & is_touched)))
-        renewed = landing.page_summaries(touched_parts, _session_group())
-        summaries = Table(spark, output, "page_summaries", renewed.schema)
-        summaries.recover()
-        summaries.rewrite(summaries.read().where(~is_touched).unionByName(renewed))
-
-        # Parts go after the summaries, as a restart needs the replaced ones to tell which groups they touched. A blank
-        # row per shard makes a delivery without any session replace the earlier one too.
-        blanks = spark.range(0, 1, numPartitions=1).select(F.explode(shards).alias("table_suffix"))
-        parts.replace_partitions(fresh.unionByName(blanks, allowMissingColumns=True))
-
-    refreshed = landing.report_of_summaries(landing.combine_summaries(summaries.read()))
-    report = Table(spark, output, "landing_page_report", refreshed.schema)
+    with Scratch(delivered.sparkSession) as scratch:
+        summaries = _renew_summaries(delivered, output, bucket_digits, scratch)
+    refreshed = landing.report_of_summaries(landing.combine_summaries(summaries))
+    report = Table(delivered.sparkSession, output, "landing_page_report", refreshed.schema)
     before = materialize(report.read()).alias("before")
     report.replace(refreshed)
     return (
@@ -73,3 +46,28 @@ def refresh_landing_report(delivered: DataFrame, output: str) -> DataFrame:
             *[f"after.{name}" for name in refreshed.columns[1:]],
         )
     )
+
+
+def _renew_summaries(delivered: DataFrame, output: str, bucket_digits: int, scratch: Scratch) -> DataFrame:
+    """Bring the touched buckets up to date, and return the summaries of all."""
+    spark = delivered.sparkSession
+    bucket = {"bucket": F.pmod(F.hash(F.substring(landing.session_label(), 1, bucket_digits)), _BUCKETS)}
+    fresh = scratch.keep(landing.session_parts(delivered, "table_suffix").withColumns(bucket))
+    shards = scratch.keep(delivered.select("table_suffix").distinct())
+
+    # This list only grows and is written first, so a restart touches at least the buckets that the failed run did.
+    index = Table(spark, output, "shard_buckets", "table_suffix string, bucket int")
+    index.insert_absent(fresh.select("table_suffix", "bucket").distinct(), ["table_suffix", "bucket"])
+    # A blank row for each touched bucket makes one that has lost all its sessions replace its earlier self too.
+    blanks = index.read().join(shards, "table_suffix", "left_semi").select("bucket").distinct()
+    touched = distinct_values(blanks, "bucket")
+
+    parts = Table(spark, output, "session_parts", fresh.schema, "bucket")
+    parts.recover()
+    lasting = parts.read(touched).where("events IS NOT NULL").join(shards, "table_suffix", "left_anti")
+    parts.rewrite(fresh.unionByName(lasting).unionByName(blanks, allowMissingColumns=True))
+
+    renewed = landing.page_summaries(landing.combine_parts(parts.read(touched).where("events IS NOT NULL")), bucket)
+    summaries = Table(spark, output, "page_summaries", renewed.schema, "bucket")
+    summaries.replace_partitions(renewed.unionByName(blanks, allowMissingColumns=True))
+    return summaries.read().where("size IS NOT NULL")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.calendar import minute_number
 from tallymill.plans.counters.loader import Load
-from tallymill.plans.counters.mapping import FACT_KEY, FACT_KEY_SCHEMA, HOST_SCHEMA, Mapping
+from tallymill.plans.counters.mapping import FACT_KEY, FACT_KEY_SCHEMA, HOST, HOST_SCHEMA, Mapping
 from tallymill.plans.counters.metrics import LOOKBACK_MINUTES
 from tallymill.plans.counters.monitoring import SERIES
 from tallymill.plans.counters.records import all_records
@@ -42,14 +42,17 @@ def keep_star_loaded(lines: DataFrame, files: str, star: Star, every: str | None
 
 def _current_values_table(spark: SparkSession, output: str) -> Table:
     schema = f"table_name string, field_name string, {HOST_SCHEMA}, date_time_key timestamp_ntz, value double"
-    return Table(spark, output, "current_values", schema)
+    return Table(spark, output, "current_values", f"{schema}, bucket int", "bucket")
 
 
 def keep_current_values(
-    lines: DataFrame, files: str, mapping: Mapping, output: str, every: str | None = None
+    lines: DataFrame, files: str, mapping: Mapping, output: str, every: str | None = None, buckets: int = 16
 ) -> StreamingQuery:
     """Keep the newest reading of every counter and host from batches of whole files; see :func:`stored_current_values`.
 
+    Hosts are stored in ``buckets``, and a batch rewrites only those of its hosts. An output folder must keep the number
+    it began with.
+
     The keys of all facts are stored too. Otherwise a record that loses its minute to one of an earlier batch could
     supply a field that the winner lacks.
     """
@@ -57,16 +60,17 @@ def keep_current_values(
     current = _current_values_table(spark, output)
     taken = Table(spark, output, "fact_keys", f"table_name string, {FACT_KEY_SCHEMA}, fact_date date", "fact_date")
 
+    def newest(stored: DataFrame, readings: DataFrame) -> DataFrame:
+        latest = [F.max("date_time_key").alias("date_time_key"), F.max_by("value", "date_time_key").alias("value")]
+        return stored.unionByName(readings.select(stored.columns)).groupBy(*SERIES, "bucket").agg(*latest)
+
     def absorb(batch: DataFrame, _: int, scratch: Scratch) -> None:
         offered = all_records(Logs(LOG_FILES.read(spark, files), batch), mapping).facts()
         offered = scratch.keep(offered.withColumn("fact_date", F.col("date_time_key").cast("date")))
         facts = offered.join(taken.read(distinct_values(offered, "fact_date")), [*FACT_KEY, "table_name"], "left_anti")
 
         # Readings go first: once their keys are taken, a repeated batch would no longer see the facts as new.
-        current.recover()
-        readings = current.read().unionByName(long_values(facts, mapping).select(*SERIES, "date_time_key", "value"))
-        newest = [F.max("date_time_key").alias("date_time_key"), F.max_by("value", "date_time_key").alias("value")]
-        current.rewrite(readings.groupBy(*SERIES).agg(*newest))
+        current.merge(long_values(facts, mapping).withColumn("bucket", F.pmod(F.hash(*HOST), buckets)), newest)
         taken.append(facts)
 
     return for_each_batch(lines, absorb, output, current.name, every)

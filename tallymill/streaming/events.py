@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.calendar import MICROS_PER_HOUR, month_of, period_number, utc_date, utc_hour
+from tallymill.operators.skew import skew_join
 from tallymill.plans.web.events import FUNNEL_STEPS, IN_A_SESSION, PURCHASE, SESSION, START, flatten
 from tallymill.plans.web.sessions import combine_facts, single_event_facts, with_default_engagement
 from tallymill.sources.scratch import Scratch
@@ -18,6 +19,7 @@ from tallymill.sources.tables import Table, distinct_values
 from tallymill.streaming.batches import for_each_batch
 
 _SESSION_SCHEMA = "user_pseudo_id string, session_id bigint"
+_STARTS_OF_A_HOT_HOUR = 100
 _FUNNEL_COUNTS = dict(zip(("starts", "carts", "checkouts", "purchases"), FUNNEL_STEPS))
 
 
@@ -83,7 +85,8 @@ def keep_purchase_landings(
         )
         nearby = F.array(*[_period(utc_date(time + shift), grain) for shift in (-MICROS_PER_HOUR, MICROS_PER_HOUR)])
         periods = distinct_values(new.select(F.explode(nearby).alias("period")), "period")
-        found = _links(remembered.read(periods).union(new)).distinct()
+        old = remembered.read(periods)
+        found = _links(new, old.union(new)).union(_links(old, new)).distinct()
         dated = found.withColumn("period", _period(utc_date(F.col("purchase_timestamp")), grain))
         links.insert_absent(dated, found.columns, periods)
         remembered.insert_absent(new, identity, periods)
@@ -91,15 +94,18 @@ def keep_purchase_landings(
     return for_each_batch(events, absorb, output, links.name, every)
 
 
-def _links(events: DataFrame) -> DataFrame:
-    """Joining on the clock hour as well keeps a long session's purchases from meeting all of its starts."""
+def _links(buying: DataFrame, starting: DataFrame) -> DataFrame:
+    """The links from the purchases among some events to the starts among others.
+
+    Joining on the clock hour as well keeps a long session's purchases from meeting all of its starts.
+    """
     time, name = F.col("event_timestamp"), F.col("event_name")
     hour = period_number(time, MICROS_PER_HOUR)
-    purchases = events.where(name == PURCHASE).select(*SESSION, time.alias("purchase_timestamp"), hour.alias("hour"))
-    starts = events.where(name == START).select(
+    purchases = buying.where(name == PURCHASE).select(*SESSION, time.alias("purchase_timestamp"), hour.alias("hour"))
+    starts = starting.where(name == START).select(
         *SESSION, time.alias("start_timestamp"), "page", F.explode(F.array(hour, hour + 1)).alias("hour")
     )
-    pairs = purchases.join(starts, [*SESSION, "hour"]).drop("hour")
+    pairs = skew_join(purchases, starts, [*SESSION, "hour"], ["purchase_timestamp"], _STARTS_OF_A_HOT_HOUR).drop("hour")
     return pairs.where(f"purchase_timestamp - start_timestamp BETWEEN 0 AND {MICROS_PER_HOUR}")
 
 

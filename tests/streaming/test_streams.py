@@ -12,7 +12,16 @@ from tallymill.sources.inputs import LOG_FILES, LOG_LINES, PAYMENTS, WEB_EVENTS
 from tallymill.streaming import events, payments
 from tallymill.streaming.counters import keep_current_values, keep_star_loaded, stored_current_values
 from tests.counters.stars import assert_holds_whole_load, standard_star, stored_metrics
-from tests.support import assert_matches_sql, at, failing_write, log_line, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_files,
+    failing_write,
+    killed_while_appending,
+    log_line,
+    rows_of,
+    write_inputs,
+)
 
 
 def replay(source, deliveries, start, landing, dying_at: str) -> None:
@@ -103,3 +112,34 @@ def test_current_values(spark, awkward, tmp_path, dying_at):
     deliveries = in_load_order(spark, awkward, ("2021-02-28 22:00", 0, 0), ("2021-03-01 00:00", 30, 9999))
     replay(LOG_LINES, deliveries, start, tmp_path / "in", dying_at)
     assert_matches_sql(stored_current_values(spark, output), awkward, counter_sql.CURRENT_VALUES)
+
+
+def test_purchase_links_survive_a_kill_and_the_splitting_of_hot_sessions(spark, awkward, tmp_path, many_hot_keys):
+    def run() -> None:
+        stream = WEB_EVENTS.stream(spark, f"{tmp_path}/in")
+        events.keep_purchase_landings(stream, output, grain="month").awaitTermination()
+
+    output = str(tmp_path / "out")
+    WEB_EVENTS.read_in(spark, awkward).write.parquet(f"{tmp_path}/in")
+    with killed_while_appending("purchase_landings"):
+        run()
+    run()
+    assert_matches_sql(events.stored_purchase_landings(spark, output), awkward, web_sql.PURCHASE_LANDINGS)
+
+
+def test_a_batch_of_one_host_leaves_the_current_values_of_others_alone(spark, tmp_path):
+    texts = [log_line("banner", r"\\S\Box\x"), log_line("03/01/2021 09:00:00", 1)]
+    folder = write_inputs(
+        tmp_path,
+        counter_files=[(file_id, "log.csv", f"h{file_id}", at("2021-03-01")) for file_id in (1, 2)],
+        counter_lines=[(file_id, number, text) for file_id in (1, 2) for number, text in enumerate(texts, 1)],
+        etl_fields=[("Box/x", "x", "box", None, None)],
+    )
+    mapping, files = standard_star(spark, folder, tmp_path).mapping, LOG_FILES.path_in(folder)
+
+    def deliver(file_id: int) -> dict:
+        LOG_LINES.read_in(spark, folder).where(f"file_id = {file_id}").write.mode("append").parquet(f"{tmp_path}/in")
+        keep_current_values(LOG_LINES.stream(spark, f"{tmp_path}/in"), files, mapping, str(tmp_path)).awaitTermination()
+        return data_files(tmp_path / "current_values")
+
+    assert deliver(1).items() < deliver(2).items()

@@ -9,7 +9,16 @@ from tallymill.plans.web.landing import RepeatedKeyError, landing_report, publis
 from tallymill.plans.web.refresh import refresh_landing_report
 from tallymill.sources.inputs import WEB_EVENTS
 from tallymill.sources.shards import read_shards
-from tests.support import assert_matches_sql, assert_same_rows, event, failing_write, plan_of, rows_of, write_inputs
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    event,
+    failing_write,
+    plan_of,
+    rows_of,
+    write_inputs,
+)
 
 VISITS = [
     event("u1", 1, "session_start", page_location="https://h/a?x=1"),
@@ -97,3 +106,12 @@ def test_redelivered_shard_withdraws_what_it_no_longer_holds(events_of, tmp_path
     assert_same_rows(deliver(start, other, purchase), [("a", 0, 0, 1, 1), ("b", 0, 0, 1, 0)])
     assert deliver(event(None, None, "scroll", "2021-06-02 09:00")) == [("a", 1, 1, 1, 0)]
     assert deliver(start) == [("a", 1, 0, 1, 0)]
+
+
+def test_a_small_delivery_leaves_the_files_of_other_sessions_alone(events_of, tmp_path):
+    def deliver(session: int, day: str) -> dict:
+        start = event("u", session, "session_start", day, page_location="https://h/a")
+        refresh_landing_report(events_of([start]), str(tmp_path))
+        return data_files(tmp_path / "session_parts") | data_files(tmp_path / "page_summaries")
+
+    assert deliver(1622505600, "2021-06-01").items() < deliver(1625097600, "2021-07-01").items()
