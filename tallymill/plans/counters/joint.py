@@ -1,43 +1,47 @@
 """How a server's counters behave together: their correlations, and incidents in which they stop fitting.
 
 Both work on matrices of minutes by counters, one per host and fortnight. Spark forms and spreads these blocks, whose
-size the calendar and the mapping bound, and NumPy does the matrix arithmetic inside each.
+size the calendar and the mapping bound. NumPy reduces each to sums, which Spark pools over a host's whole history, so
+no result depends on where the blocks begin.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tallymill.functions.batches import in_batches
 from tallymill.functions.calendar import MINUTES_PER_DAY, minute_number, period_number
 from tallymill.functions.names import constant
 from tallymill.operators.moments import Moments
-from tallymill.plans.counters.mapping import FACT_KEY, FACT_KEY_SCHEMA, HOST, HOST_SCHEMA, Mapping
+from tallymill.plans.counters.mapping import FACT_KEY, HOST, HOST_SCHEMA, Mapping
 from tallymill.plans.counters.monitoring import CUMULATIVE_SUFFIX
 from tallymill.plans.counters.shapes import snapshots
 from tallymill.session import ship_with_tasks
+from tallymill.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 _BLOCK_MINUTES = 14 * MINUTES_PER_DAY
 _PAIR = Moments(("a", "b"))
 
-_FEWEST_TRAINING_MINUTES = 30
-_REFITS = 8
+_REFITS = 7
 _TRAINING_SEVERITY = 3.0
 _NOISE_FLOOR = 0.02
 _SINGLE_THRESHOLD_Z = 3.0
 _SHARE_OF_WORST_MISFIT = 0.7
 
 
-def _blocks(facts: DataFrame, mapping: Mapping, counters: list[tuple[str, str]], history: int = 0) -> GroupedData:
+def _blocks(facts: DataFrame, mapping: Mapping, counters: list[tuple[str, str]], overlap: int = 0) -> GroupedData:
     """Snapshots with their values in the array ``readings``, grouped by host and block. A group also holds the rows of
-    ``history`` earlier blocks."""
+    the ``overlap`` minutes before it."""
     minute = minute_number("date_time_key")
-    block = period_number(minute, _BLOCK_MINUTES)
-    placed = facts.withColumn("block", F.explode(F.sequence(block, block + history))).repartition(*HOST, "block")
+    blocks = F.sequence(period_number(minute, _BLOCK_MINUTES), period_number(minute + overlap, _BLOCK_MINUTES))
+    placed = facts.withColumn("block", F.explode(blocks)).repartition(*HOST, "block")
     columns = {f"counter_{place}": counter for place, counter in enumerate(counters)}
     return (
         snapshots(placed, mapping, columns, "block")
@@ -99,17 +103,22 @@ def incidents(
 ) -> DataFrame:
     """Periods in which a host's counters, taken together, are far from that host's normal behaviour.
 
-    Normal behaviour is a multivariate normal distribution, learned from the current and the previous fortnight with
-    outliers left out. Cumulative counters enter as rates. A minute's severity is its Mahalanobis distance on the scale
-    of standard deviations, so ordinary CPU load on an idle server stands out although no single counter does; such
-    incidents are ``hidden_from_thresholds``. ``counters`` names those that the others explain worst, the worst first.
+    Normal behaviour is a multivariate normal distribution, learned from the host's whole history with outliers left
+    out. Cumulative counters enter as rates between readings up to a day apart. A minute's severity is its Mahalanobis
+    distance on the scale of standard deviations, so ordinary CPU load on an idle server stands out although no single
+    counter does; such incidents are ``hidden_from_thresholds``. ``counters`` names those that the others explain worst.
     """
     counters = _independent_counters(mapping)
     cumulative = [place for place, (_, field) in enumerate(counters) if field.endswith(CUMULATIVE_SUFFIX)]
-    odd_minutes = _blocks(facts, mapping, counters, history=1).applyInArrow(
-        lambda rows: _odd_minutes(rows, cumulative, severity),
-        f"{FACT_KEY_SCHEMA}, severity double, single_z double, misfits array<double>",
+    blocks = _blocks(facts, mapping, counters, MINUTES_PER_DAY).applyInArrow(
+        lambda rows: _packed(rows, cumulative),
+        f"{HOST_SCHEMA}, times array<timestamp_ntz>, matrix binary, sums array<double>",
+    )
+    score = in_batches(
+        partial(_odd_minutes, threshold=severity),
+        "array<struct<date_time_key: timestamp_ntz, severity: double, single_z: double, misfits: array<double>>>",
     )
+    odd_minutes = _with_models(materialize(blocks)).select(*HOST, F.inline(score("times", "matrix", "scales", "model")))
     blame = [
         F.struct(F.avg(F.col("misfits")[place]).alias("misfit"), F.lit(".".join(counter)).alias("name"))
         for place, counter in enumerate(counters)
@@ -141,64 +150,86 @@ def _independent_counters(mapping: Mapping) -> list[tuple[str, str]]:
     return list(by_source.values())
 
 
-def _odd_minutes(rows: pa.Table, cumulative: list[int], threshold: float) -> pa.Table:
-    """Fit one host's model and return the minutes of the group's own block whose severity exceeds the threshold."""
+def _packed(rows: pa.Table, cumulative: list[int]) -> pa.Table:
+    """A block as one row: its ``times``, its ``matrix`` of values, and the ``sums`` that give each column's scale."""
     rows = rows.sort_by("minute")
     minute, values = rows["minute"].to_numpy(), _matrix(rows)
     for counter in cumulative:
         seen = np.flatnonzero(~np.isnan(values[:, counter]))
-        rates = np.diff(values[seen, counter], prepend=np.nan) / np.diff(minute[seen], prepend=np.nan)
-        values[seen, counter] = np.where(rates >= 0, rates, np.nan)
+        gaps = np.diff(minute[seen], prepend=np.nan)
+        rates = np.diff(values[seen, counter], prepend=np.nan) / gaps
+        values[seen, counter] = np.where((rates >= 0) & (gaps <= MINUTES_PER_DAY), rates, np.nan)
 
-    # Counts scatter more as they grow; their square roots scatter evenly.
-    severity, misfits = _fit_and_score(_standardised(np.sign(values) * np.sqrt(np.abs(values))))
-    single_z = np.nan_to_num(np.abs(_standardised(values))).max(axis=1)
-    odd = (severity > threshold) & (minute // _BLOCK_MINUTES == rows["block"].to_numpy())
-    return (
-        rows.select(FACT_KEY)
-        .filter(odd)
-        .append_column("severity", pa.array(severity[odd]))
-        .append_column("single_z", pa.array(single_z[odd]))
-        .append_column("misfits", pa.array(misfits[odd].tolist(), pa.list_(pa.float64())))
-    )
+    is_own = minute // _BLOCK_MINUTES == rows["block"].to_numpy()
+    # Counts scatter more as they grow; their square roots, which the model is fitted on, scatter evenly.
+    both = np.hstack([values, np.sign(values) * np.sqrt(np.abs(values))])[is_own]
+    sums = np.concatenate([(~np.isnan(both)).sum(axis=0), np.nansum(both, axis=0), np.nansum(both**2, axis=0)])
+    times = pa.ListArray.from_arrays([0, is_own.sum()], rows["date_time_key"].combine_chunks().filter(is_own))
+    host = {name: rows[name][:1] for name in HOST}
+    return pa.table(host | {"times": times, "matrix": [both.tobytes()], "sums": [sums]})
 
 
-def _standardised(values: np.ndarray) -> np.ndarray:
-    """Each counter with mean 0 and variance 1. One that is constant or seldom logged becomes all missing."""
-    known = np.ma.masked_invalid(values)
-    is_usable = (known.count(axis=0) >= _FEWEST_TRAINING_MINUTES) & (known.ptp(axis=0).filled(0) > 0)
-    return np.where(is_usable, ((known - known.mean(axis=0)) / known.std(axis=0)).filled(np.nan), np.nan)
+def _pooled(blocks: DataFrame, sums: Column, name: str) -> DataFrame:
+    """Each host's total of an array over its blocks."""
+    add = "(so_far, next) -> zip_with(so_far, next, (a, b) -> nvl(a, 0) + b)"
+    total = f"aggregate(collect_list(part), array_repeat(0d, 0), {add})"
+    return blocks.withColumn("part", sums).groupBy(*HOST).agg(F.expr(total).alias(name))
 
 
-def _fit_and_score(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each minute's severity, and each value's distance from what the minute's other values predict for it.
+def _with_models(blocks: DataFrame) -> DataFrame:
+    """Give every block its host's ``scales`` and ``model``, both as pooled sums.
 
     Mean and covariance are found by expectation-maximisation, which copes with logs that lack some counters. Each refit
     leaves out the minutes that the one before found severe.
     """
-    size = points.shape[1]
-    patterns, pattern_of = np.unique(~np.isnan(points), axis=0, return_inverse=True)
-    groups = [(has, np.flatnonzero(pattern_of == number)) for number, has in enumerate(patterns) if has.any()]
-    mean, covariance = np.zeros(size), np.eye(size)
-    severity, misfits = np.zeros(len(points)), np.zeros(points.shape)
+    scaled = materialize(blocks.join(_pooled(blocks, F.col("sums"), "scales"), list(HOST)))
+    refit = in_batches(lambda *block: _evaluate(*block)[-1], "array<double>")("matrix", "scales", "model")
+    fitted = scaled.withColumn("model", F.lit(None).cast("array<double>"))
     for _ in range(_REFITS):
-        count, total, products = 1, np.zeros(size), np.eye(size)
-        for has, members in groups:
-            precision = np.linalg.inv(covariance[np.ix_(has, has)] + _NOISE_FLOOR * np.eye(has.sum()))
-            offsets = points[np.ix_(members, has)] - mean[has]
-            pulls = offsets @ precision
-            severity[members] = _as_standard_deviations((pulls * offsets).sum(axis=1), has.sum())
-            misfits[np.ix_(members, has)] = np.abs(pulls) / np.sqrt(np.diag(precision))
-
-            completed = np.where(has, points[members], mean + pulls @ covariance[has])
-            normal = completed[severity[members] < _TRAINING_SEVERITY]
-            unexplained = (covariance - covariance[:, has] @ precision @ covariance[has]) * np.outer(~has, ~has)
-            count += len(normal)
-            total += normal.sum(axis=0)
-            products += normal.T @ normal + len(normal) * unexplained
+        fitted = scaled.join(_pooled(fitted, refit, "model"), list(HOST))
+    return fitted
+
+
+def _odd_minutes(times: list, matrix: bytes, scales: list[float], model: list[float], threshold: float) -> list[tuple]:
+    severity, single_z, misfits, _ = _evaluate(matrix, scales, model)
+    return [(times[row], severity[row], single_z[row], misfits[row]) for row in np.flatnonzero(severity > threshold)]
+
+
+def _standardised(matrix: bytes, scales: list[float]) -> np.ndarray:
+    """Each column with mean 0 and variance 1 over the host's history. A constant one becomes all missing."""
+    count, total, squares = np.reshape(scales, (3, -1))
+    with np.errstate(all="ignore"):
         mean = total / count
-        covariance = products / count - np.outer(mean, mean)
-    return severity, misfits
+        variance = squares / count - mean**2
+        deviation = np.where((variance > 1e-12 * mean**2) & np.isfinite(variance), np.sqrt(variance), np.nan)
+        return (np.frombuffer(matrix).reshape(-1, len(mean)) - mean) / deviation
+
+
+def _evaluate(matrix: bytes, scales: list[float], model: list[float] | None) -> tuple[np.ndarray, ...]:
+    """Under a model: each minute's severity and greatest single deviation, each value's distance from what the
+    minute's other values predict for it, and the block's share of the sums for the next model."""
+    plain, points = np.hsplit(_standardised(matrix, scales), 2)
+    size = points.shape[1]
+    # The model is the sum of the outer products of (1, point). One imagined minute keeps it positive definite.
+    moments = np.eye(size + 1) + (np.reshape(model, (size + 1, -1)) if model else 0)
+    mean = moments[0, 1:] / moments[0, 0]
+    covariance = moments[1:, 1:] / moments[0, 0] - np.outer(mean, mean)
+
+    severity, misfits, sums = np.zeros(len(points)), np.zeros(points.shape), np.zeros(moments.shape)
+    patterns, pattern_of = np.unique(~np.isnan(points), axis=0, return_inverse=True)
+    for number in np.flatnonzero(patterns.any(axis=1)):
+        has, members = patterns[number], np.flatnonzero(pattern_of == number)
+        precision = np.linalg.inv(covariance[np.ix_(has, has)] + _NOISE_FLOOR * np.eye(has.sum()))
+        offsets = points[np.ix_(members, has)] - mean[has]
+        pulls = offsets @ precision
+        severity[members] = _as_standard_deviations((pulls * offsets).sum(axis=1), has.sum())
+        misfits[np.ix_(members, has)] = np.abs(pulls) / np.sqrt(np.diag(precision))
+
+        completed = np.where(has, points[members], mean + pulls @ covariance[has])
+        normal = np.insert(completed[severity[members] < _TRAINING_SEVERITY], 0, 1, axis=1)
+        unexplained = (covariance - covariance[:, has] @ precision @ covariance[has]) * np.outer(~has, ~has)
+        sums += normal.T @ normal + len(normal) * np.pad(unexplained, (1, 0))
+    return severity, np.nan_to_num(np.abs(plain)).max(axis=1), misfits, sums.ravel()
 
 
 def _as_standard_deviations(squared_distance: np.ndarray, dimensions: int) -> np.ndarray:

@@ -5,8 +5,13 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallymill.plans.counters import reports, sql
+from tallymill.plans.counters import joint, reports, sql
+from tallymill.plans.counters.mapping import read_mapping
+from tallymill.plans.counters.records import all_records
+from tallymill.sources.inputs import FIELD_MAPPING
+from tallymill.sources.logs import read_log_tables
 from tests.support import (
     assert_close_in_rank,
     assert_matches_sql,
@@ -66,6 +71,20 @@ def test_planted_incidents_are_found_and_nothing_else(spark, three_weeks):
     )
 
 
+def test_moving_all_times_moves_the_incidents_and_changes_nothing_else(spark, typical):
+    mapping = read_mapping(FIELD_MAPPING.read_in(spark, typical))
+    facts = all_records(read_log_tables(spark, typical), mapping).facts()
+
+    def found_after(days: int) -> list[tuple]:
+        found = joint.incidents(facts.withColumn("date_time_key", F.col("date_time_key") + timedelta(days)), mapping)
+        return rows_of(found.withColumns({time: F.col(time) - timedelta(days) for time in ("started_at", "ended_at")}))
+
+    # Eleven days later, the boundary between two blocks runs through the middle of these logs.
+    unmoved = found_after(0)
+    assert unmoved
+    assert_same_rows(found_after(11), unmoved, tolerance=1e-6)
+
+
 def test_incidents_are_rare_and_explained(spark, folder):
     incidents = rows_of(reports.counter_incident_detection(spark, folder).select("samples", "counters"))
     minutes = run_sql(folder, f"SELECT DISTINCT date_time_key, server_name, host_name FROM ({sql.STORED_VALUES})")
