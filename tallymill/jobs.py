@@ -60,24 +60,38 @@ def refresh_landing(spark: SparkSession, events: str, output: str, first_shard:
 
 
 def repair_counters(
-    spark: SparkSession, logs: str, mapping: str, output: str, lookback: int = LOOKBACK_MINUTES
+    spark: SparkSession,
+    logs: str,
+    mapping: str,
+    output: str,
+    lookback: int = LOOKBACK_MINUTES,
+    formulas: str | None = None,
 ) -> None:
     """Load late logs, correct the stored metrics that they touch, and list those in <output>/metric_repairs."""
-    star = open_star(spark, mapping, output, lookback)
+    star = open_star(spark, mapping, output, lookback, formulas)
     publish(load_and_repair(read_logs(spark, logs), star), output, "metric_repairs")
 
 
 def backfill_counter(
-    spark: SparkSession, logs: str, mapping: str, output: str, field: str, lookback: int = LOOKBACK_MINUTES
+    spark: SparkSession,
+    logs: str,
+    mapping: str,
+    output: str,
+    field: str,
+    lookback: int = LOOKBACK_MINUTES,
+    formulas: str | None = None,
 ) -> None:
     """Backfill a newly mapped field from the raw logs, and count the changes in <output>/backfill_changes."""
-    star = open_star(spark, mapping, output, lookback)
+    star = open_star(spark, mapping, output, lookback, formulas)
     publish(backfill_field(read_logs(spark, logs), star, field), output, "backfill_changes")
 
 
-def compact_counters(spark: SparkSession, mapping: str, output: str, day: str) -> None:
-    """Merge the small files that polls and streams have left in one day (yyyy-mm-dd) of the counter star."""
-    open_star(spark, mapping, output).compact([date.fromisoformat(day)])
+def compact_counters(
+    spark: SparkSession, mapping: str, output: str, day: str | None = None, formulas: str | None = None
+) -> None:
+    """Merge the counter star's small files, or one day's (yyyy-mm-dd), and account for it in <output>/compaction."""
+    star = open_star(spark, mapping, output, formulas=formulas)
+    publish(star.compact([date.fromisoformat(day)] if day else None), output, "compaction")
 
 
 def stream_revenue(spark: SparkSession, payments: str, output: str, every: str | None = None) -> None:

@@ -58,7 +58,7 @@ _KINDS = {
     "stddev": _Kind(_SPREAD, lambda near, far: f"sqrt({_sample_variance(near, far)})"),
     "collect_list": _Kind(("collect_list",), _list),
 }
-TRAILING_AGGREGATES = frozenset(_KINDS)
+_RUNNING_UNTIL = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
 
 
 def with_trailing(
@@ -71,17 +71,11 @@ def with_trailing(
 ) -> DataFrame:
     """Add aggregates over the key's rows from ``tick - lookback`` up to the row's own ``tick``, both included.
 
-    ``measures`` maps each new column to one of ``TRAILING_AGGREGATES`` and the SQL expression to aggregate. A key
-    should have few rows per tick; pre-aggregate by tick otherwise.
+    ``measures`` maps each new column to an aggregate (count, sum, avg, min, max, variance, stddev or collect_list) and
+    the SQL expression to aggregate. A key should have few rows per tick; pre-aggregate by tick otherwise.
     """
     inputs = {sql: f"_input{place}" for place, sql in enumerate(dict.fromkeys(sql for _, sql in measures.values()))}
-
-    # Spark sorts fastest by a leading number, and a fingerprint settles most comparisons without reading the keys.
-    block = ", ".join(["_fingerprint", *map(quoted, keys), "_block"])
-    running_until = "RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    near_end = "CURRENT ROW" if include_current else "1 PRECEDING"
-    near = f"OVER (PARTITION BY {block} ORDER BY _offset {running_until} {near_end})"
-    far = f"OVER (PARTITION BY {block} ORDER BY _offset DESC {running_until} 1 PRECEDING)"
+    near, far = _near_and_far(keys, include_current)
 
     running, merged = {}, []
     for name, (aggregate, sql) in measures.items():
@@ -93,12 +87,77 @@ def with_trailing(
             running[far_parts[part]] = f"{part}(if(_is_far, {value}, null)) {far}"
         merged.append(f"{kind.merge(near_parts, far_parts)} AS {quoted(name)}")
 
-    return (
-        _in_two_blocks(rows, keys, tick, lookback + 1, inputs)
-        .selectExpr("*", *[f"{sql} AS {name}" for name, sql in running.items()])
-        .where("NOT _is_far")
-        .selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns], *merged)
-    )
+    blocks = _in_two_blocks(rows, keys, tick, lookback + 1, inputs)
+    return _own_rows(blocks.selectExpr("*", *[f"{sql} AS {name}" for name, sql in running.items()]), rows, keys, merged)
+
+
+def with_trailing_covariance(
+    rows: DataFrame, keys: Sequence[str], tick: Column, lookback: int, summaries: dict[str, str]
+) -> DataFrame:
+    """Add population covariances over the same range as :func:`with_trailing`, where each row stands for many.
+
+    ``summaries`` maps each new column to an array of the row's number of pairs, their two means and their covariance.
+    Sums are taken around the first row of each part, which always lies in the range, so that they do not cancel.
+    """
+    inputs = {sql: f"_input{place}" for place, sql in enumerate(summaries.values())}
+    pivots, running, merged = [], [], []
+    for name, sql in summaries.items():
+        row, pivot = inputs[sql], f"_pivot{inputs[sql]}"
+        distance = f"if({row}[0] > 0, if(_is_far, -_offset, _offset), null)"
+        pivots.append(f"min_by({row}, {distance}) OVER (PARTITION BY {_block(keys)}, _is_far) AS {pivot}")
+        x, y = [f"({row}[{side}] - {pivot}[{side}])" for side in (1, 2)]
+        for part, belongs, window in zip(("near", "far"), ("NOT _is_far", "_is_far"), _near_and_far(keys)):
+            size = f"sum(if({belongs}, {row}[0], 0)) {window}"
+            shift_x, shift_y, product = [
+                f"try_divide(sum(if({belongs}, {row}[0] * {term}, null)) {window}, {size})"
+                for term in (x, y, f"({row}[3] + {x} * {y})")
+            ]
+            centre = f"(max(if({belongs}, {pivot}, null)) {window})"
+            moments = f"{centre}[1] + {shift_x}, {centre}[2] + {shift_y}, {product} - {shift_x} * {shift_y}"
+            running.append(f"array(nvl({size}, 0), {moments}) AS _{part}{row}")
+        near, far = f"_near{row}", f"_far{row}"
+        weight = f"try_divide({near}[0] * {far}[0], {near}[0] + {far}[0])"
+        gap = f"({near}[1] - {far}[1]) * ({near}[2] - {far}[2]) * {weight}"
+        total = f"nvl({near}[0] * {near}[3], 0) + nvl({far}[0] * {far}[3], 0) + nvl({gap}, 0)"
+        merged.append(f"try_divide({total}, {near}[0] + {far}[0]) AS {quoted(name)}")
+
+    blocks = _in_two_blocks(rows, keys, tick, lookback + 1, inputs)
+    return _own_rows(blocks.selectExpr("*", *pivots).selectExpr("*", *running), rows, keys, merged)
+
+
+def with_latest(
+    rows: DataFrame, keys: Sequence[str], tick: Column, lookback: int, lists: dict[str, tuple[int, str]]
+) -> DataFrame:
+    """Add lists of a value in the key's latest rows, as far as those lie in the range of :func:`with_trailing`.
+
+    ``lists`` maps each new column to a number of rows, the row itself included, and an SQL expression.
+    """
+    windows, in_range = [], []
+    for place, (name, (count, _)) in enumerate(lists.items()):
+        frame = f"PARTITION BY {_block(keys)} ORDER BY _since ROWS {count - 1} PRECEDING"
+        windows.append(f"collect_list(struct(_since, _values.col{place + 1} AS value)) OVER ({frame}) AS _list{place}")
+        in_range.append(f"filter(_list{place}, entry -> entry._since >= _since - {lookback}).value AS {quoted(name)}")
+    values = f"struct({', '.join(f'{sql} AS col{place}' for place, (_, sql) in enumerate(lists.values(), 1))})"
+    blocks = _in_two_blocks(rows, keys, tick, lookback + 1, {values: "_values"})
+    timed = blocks.selectExpr("*", f"_offset - if(_is_far, {lookback + 1}, 0) AS _since")
+    return _own_rows(timed.selectExpr("*", *windows), rows, keys, in_range)
+
+
+def _block(keys: Sequence[str]) -> str:
+    """Spark sorts fastest by a leading number, and a fingerprint settles most comparisons without reading the keys."""
+    return ", ".join(["_fingerprint", *map(quoted, keys), "_block"])
+
+
+def _near_and_far(keys: Sequence[str], include_current: bool = True) -> tuple[str, str]:
+    in_block = f"OVER (PARTITION BY {_block(keys)} ORDER BY _offset"
+    near_end = "CURRENT ROW" if include_current else "1 PRECEDING"
+    return f"{in_block} {_RUNNING_UNTIL} {near_end})", f"{in_block} DESC {_RUNNING_UNTIL} 1 PRECEDING)"
+
+
+def _own_rows(blocks: DataFrame, rows: DataFrame, keys: Sequence[str], added: Sequence[str]) -> DataFrame:
+    """Back from :func:`_in_two_blocks` to the original ``rows``, with ``added`` columns."""
+    original = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns]
+    return blocks.where("NOT _is_far").selectExpr(*original, *added)
 
 
 def _in_two_blocks(rows: DataFrame, keys: Sequence[str], tick: Column, width: int, inputs: dict[str, str]) -> DataFrame:

@@ -31,10 +31,11 @@ def metrics_as_loaded(facts: DataFrame, mapping: Mapping, lookback: int = LOOKBA
     entries = []
     for table in mapping.tables:
         readings = {quoted(field.column): F.get("readings", place) for place, field in enumerate(table.fields)}
-        for metric in define_metrics(facts.sparkSession, table, free_form=False):
+        for metric in define_metrics(facts.sparkSession, table, free_form=False)[0]:
             for call in [call for call in metric.calls if call.is_per_host]:
                 is_wanted = readings[quoted(metric.formula.field.column)].isNotNull()
-                entry = F.struct(F.lit(metric.formula.name), F.lit(call.function), readings[call.argument], is_wanted)
+                operand = readings[call.arguments[0]]
+                entry = F.struct(F.lit(metric.formula.name), F.lit(call.function), operand, is_wanted)
                 entries.append(F.when(F.col("table_name") == table.name, entry))
     if not entries:
         return no_rows(facts.sparkSession, _RESULT_SCHEMA)

@@ -4,85 +4,54 @@ Three *standard* forms cover most needs: ``avg(x)`` over the same host's lookbac
 fleet's, and ``x / y`` within the row. Beyond those, a formula may be any Spark SQL expression over its table's columns.
 It means what it would in a query that sees only the lookback ending at the fact's minute.
 
-Spark parses and checks the expressions. This module only lifts out the aggregate and window calls, because each must
-be evaluated over the lookback.
+Spark parses and checks the expressions, and says which functions are aggregates. This module only lifts out the
+aggregate and window calls, because each must be evaluated over the lookback.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
+from tallymill.functions.attempts import or_null
 from tallymill.functions.names import quoted
-from tallymill.plans.counters.mapping import HOST, FactTable, Formula
+from tallymill.plans.counters.calls import Call, reduced
+from tallymill.plans.counters.mapping import COMMON_FACT_COLUMNS, FactTable, Formula
 
 _STANDARD_AGGREGATE = re.compile(r"(avg|sum|min|max)\((\w+)\)( over \(\))?", re.ASCII)
 _STANDARD_ARITHMETIC = re.compile(r"(\w+) ([-+*/]) (\w+)", re.ASCII)
 
-# Aggregates that ignore the order of their rows. Without an OVER clause they cover the fact's own server and host.
-_AGGREGATES = frozenset(
-    "approx_count_distinct approx_percentile avg bool_and bool_or corr count count_if covar_pop covar_samp kurtosis "
-    "max max_by mean median min min_by percentile percentile_approx regr_intercept regr_r2 regr_slope skewness std "
-    "stddev stddev_pop stddev_samp sum var_pop var_samp variance".split()
-)
 _QUOTED_TEXT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""")
 _FORBIDDEN = re.compile(
-    r"\(\s*(select|with|from|table|values)\b"
+    r"\(\s*(select|with|from|table|values)\b|\?\s*\(|--|/\*|;"
     r"|\b(assert_true|identifier|java_method|raise_error|rand|randn|random|reflect|try_reflect|uniform|uuid)\s*\("
 )
-_FUNCTION = re.compile(r"\b([a-z_]\w*)\s*\(")
-_MODIFIER = re.compile(r"\s*(?:(?:ignore|respect)\s+nulls|(?:filter|within\s+group)\s*\()")
-_OVER = re.compile(r"\s*over\s*\(")
-_WINDOW = re.compile(r"\s*(?:partition\s+by\b(?P<partition>.*?))?(?P<ordering>\border\s+by\b.*)?", re.DOTALL)
-_IN_TIME = "order by date_time_key"
+_FUNCTION = re.compile(r"\b([a-z_]\w*)\s*\((\s*distinct\b)?")
+_CLAUSE = re.compile(r"\s*(?:(?:ignore|respect)\s+nulls|(filter|within|over)\s*(?:\(\s*where\b|(?:group\s*)?\())")
+_WINDOW = re.compile(
+    r"\s*(?:partition\s+by\b(?P<partition>.*?))?(?:\border\s+by\b(?P<order>.*?)(?P<frame>\b(?:rows|range)\s.*)?)?",
+    re.DOTALL,
+)
+_DIRECTION = re.compile(r"(.*?)((?:\s+(?:asc|desc))?(?:\s+nulls\s+(?:first|last))?)", re.DOTALL | re.IGNORECASE)
 
 
 class UnusableFormula(ValueError):
     pass
 
 
-@dataclass(frozen=True)
-class Call:
-    """``function(argument) modifiers OVER (PARTITION BY partition ordering)``; the last three may be empty."""
-
-    function: str
-    argument: str
-    partition: str = ", ".join(HOST)
-    ordering: str = ""
-    modifiers: str = ""
-
-    @property
-    def sql(self) -> str:
-        return f"{self.function}({self.argument}){self.modifiers}"
-
-    @property
-    def column(self) -> str:
-        """The working column for the call's result. Equal calls share it."""
-        return f"_call_{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
-
-    @property
-    def is_per_host(self) -> bool:
-        return {part.strip().lower() for part in self.partition.split(",")} == set(HOST)
-
-    @property
-    def rows_needed(self) -> int | None:
-        """How many of a host's latest facts decide the result, if that is less than the whole lookback."""
-        frame = re.fullmatch(rf"{_IN_TIME}(?: rows (?:between )?(\d+) preceding.*)?", _plain(self.ordering))
-        if not (frame and self.is_per_host) or self.modifiers:
-            return None
-        if lag := self.function == "lag" and re.fullmatch(r"[^,]*(?:,\s*(\d+)\s*(?:,.*)?)?", self.argument):
-            return int(lag[1] or 1) + 1 if "(" not in self.argument else None
-        return int(frame[1]) + 1 if frame[1] else None
-
-
 @dataclass(frozen=True)
 class Metric:
-    """A usable formula: an SQL ``expression`` over a fact's columns and the result columns of its ``calls``."""
+    """A usable formula: an SQL ``expression`` over a fact's columns and the result columns of its ``calls``.
+
+    ``risks`` are the expressions in it that may fail for a single fact.
+    """
 
     formula: Formula
     expression: str
     calls: tuple[Call, ...] = ()
+    risks: tuple[str, ...] = ()
     is_standard: bool = True
 
 
@@ -90,62 +59,111 @@ def standard_metric(formula: Formula, table: FactTable) -> Metric | None:
     """The metric of a formula that is spelled exactly in a standard form, with fields of its table as operands."""
     columns = {field.name: quoted(field.column) for field in table.fields}
     if (match := _STANDARD_AGGREGATE.fullmatch(formula.text or "")) and match[2] in columns:
-        call = Call(match[1], columns[match[2]], partition="") if match[3] else Call(match[1], columns[match[2]])
+        arguments = (columns[match[2]],)
+        call = Call(match[1], arguments, partition="") if match[3] else Call(match[1], arguments)
         return Metric(formula, call.column, (call,))
     if (match := _STANDARD_ARITHMETIC.fullmatch(formula.text or "")) and {match[1], match[3]} <= columns.keys():
-        x, operator, y = columns[match[1]], match[2], columns[match[3]]
-        return Metric(formula, f"try_divide({x}, {y})" if operator == "/" else f"{x} {operator} {y}")
+        expression = f"{columns[match[1]]} {match[2]} {columns[match[3]]}"
+        return Metric(formula, expression, risks=(expression,) if match[2] == "/" else ())
     return None
 
 
-def free_form_metric(formula: Formula) -> Metric:
-    """The metric of any SQL expression, which may end in ``AS`` and its own name."""
-    text = re.sub(rf"(?i)\s+as\s+{re.escape(formula.name)}\s*$", "", formula.text or "")
+def free_form_metric(spark: SparkSession, formula: Formula, table: FactTable) -> Metric:
+    """The metric of any SQL expression, which may end in ``AS`` and a name."""
+    text = re.sub(r"(?i)\s+as\s+\w+\s*$", "", formula.text or "")
     if text.strip().upper() in ("", "NULL"):
         raise UnusableFormula("it is empty")
-    # Searching happens in a copy of equal length whose keywords are in lower case and whose quoted text is blanked.
-    code = re.sub("[A-Z]+", lambda match: match[0].lower(), _QUOTED_TEXT.sub(lambda match: "?" * len(match[0]), text))
-    if _FORBIDDEN.search(code) or re.search(r"\?\s*\(|--|/\*", code):
-        raise UnusableFormula("it holds a subquery, a comment, or a function that is random or reaches outside the row")
-
-    expression, calls, done = "", [], 0
-    for function in _FUNCTION.finditer(code):
-        if function.start() >= done and (found := _call_at(text, code, function)):
-            call, end = found
-            expression, done = expression + text[done : function.start()] + call.column, end
-            calls.append(call)
-    return Metric(formula, expression + text[done:], tuple(calls), is_standard=False)
-
-
-def _call_at(text: str, code: str, function: re.Match) -> tuple[Call, int] | None:
-    """The aggregate or window call that begins at a function name, and where it ends; none for other functions."""
-    name = function[1]
-    end = arguments_end = _past_closing_parenthesis(code, function.end())
-    while modifier := _MODIFIER.match(code, end):
-        end = _past_closing_parenthesis(code, modifier.end()) if modifier[0].endswith("(") else modifier.end()
-    argument, modifiers = text[function.end() : arguments_end - 1].strip(), text[arguments_end:end]
-
-    over = _OVER.match(code, end)
-    if not over:
-        return (Call(name, argument, modifiers=modifiers), end) if name in _AGGREGATES else None
-    end = _past_closing_parenthesis(code, over.end())
-    window = _WINDOW.fullmatch(code, over.end(), end - 1)
-    if not window:
-        raise UnusableFormula("a window must consist of PARTITION BY, ORDER BY and a frame")
-    partition, ordering = [text[slice(*window.span(part))].strip() for part in ("partition", "ordering")]
-    # The fact's own minute is the last of its lookback, so an aggregate running up to it covers all of the lookback.
-    is_whole = name in _AGGREGATES and _plain(ordering) == _IN_TIME
-    return Call(name, argument, partition, "" if is_whole else ordering, modifiers), end
-
-
-def _past_closing_parenthesis(code: str, start: int) -> int:
-    depth = 1
-    for place in range(start, len(code)):
-        depth += {"(": 1, ")": -1}.get(code[place], 0)
-        if depth == 0:
-            return place + 1
-    raise UnusableFormula("a parenthesis is never closed")
-
-
-def _plain(ordering: str) -> str:
-    return " ".join(word for word in ordering.lower().split() if word != "asc")
+    lifter = _Lifter(spark, text, table)
+    expression = f"double({lifter.expression()})"
+    return Metric(formula, expression, tuple(lifter.calls), (*lifter.operands, expression), is_standard=False)
+
+
+class _Lifter:
+    """Gathers a formula's ``calls``, and the ``operands`` within them that are computed from a fact."""
+
+    def __init__(self, spark: SparkSession, text: str, table: FactTable):
+        self.calls: list[Call] = []
+        self.operands: list[str] = []
+        self._catalog, self._text = spark.catalog, text
+        self._columns = {*COMMON_FACT_COLUMNS, *(field.column.lower() for field in table.fields), "`"}
+        # Searching happens in a copy of equal length whose keywords are in lower case and whose quoted text is blanked.
+        blanked = _QUOTED_TEXT.sub(lambda match: "?" * len(match[0]), text)
+        self._code = re.sub("[A-Z]+", lambda match: match[0].lower(), blanked)
+
+    def expression(self) -> str:
+        """The formula with each call replaced by SQL over result columns."""
+        if _FORBIDDEN.search(self._code):
+            raise UnusableFormula("it holds a subquery, a comment, or a function that is random or unsafe")
+        if len(self._items(0, len(self._code))) > 1:
+            raise UnusableFormula("it is more than one expression")
+        expression, done = "", 0
+        for function in _FUNCTION.finditer(self._code):
+            if function.start() >= done and (found := self._call_at(function)):
+                expression, done = expression + self._text[done : function.start()] + found[0], found[1]
+        return expression + self._text[done:]
+
+    def _call_at(self, function: re.Match) -> tuple[str, int] | None:
+        """SQL for the aggregate or window call that begins here, and where it ends; none for other functions."""
+        name, clauses = function[1], {}
+        end = arguments_end = self._past_parenthesis(function.end())
+        while clause := _CLAUSE.match(self._code, end):
+            end = self._past_parenthesis(clause.end()) if clause[1] else clause.end()
+            clauses[clause[1]] = (clause.end(), end - 1) if clause[1] else clause.span()
+        is_aggregate = self._is_aggregate(name)
+        if not is_aggregate and "over" not in clauses:
+            return None
+
+        parts = {"is_distinct": bool(function[2]), "modifiers": self._text[slice(*clauses.get(None, (0, 0)))].strip()}
+        if "within" in clauses:
+            parts["modifiers"] = f"WITHIN GROUP ({self._window(*clauses['within'])[1]})"
+        if "filter" in clauses:
+            parts["condition"] = ", ".join(self._operands(*clauses["filter"]))
+        if "over" in clauses:
+            parts["partition"], parts["ordering"] = self._window(*clauses["over"])
+        call = Call(name, self._operands(function.end(), arguments_end - 1), **parts)
+        return reduced(call, is_aggregate, self._use), end
+
+    def _is_aggregate(self, name: str) -> bool:
+        return self._catalog.functionExists(name) and ".aggregate." in self._catalog.getFunction(name).className
+
+    def _use(self, call: Call) -> str:
+        self.calls.append(call)
+        return call.column
+
+    def _window(self, start: int, end: int) -> tuple[str, str]:
+        window = _WINDOW.fullmatch(self._code, start, end)
+        if not window:
+            raise UnusableFormula("a window must consist of PARTITION BY, ORDER BY and a frame")
+        partition, order = [", ".join(self._operands(*window.span(part))) for part in ("partition", "order")]
+        return partition, order and f"order by {order} {self._text[slice(*window.span('frame'))]}".strip()
+
+    def _operands(self, start: int, end: int) -> tuple[str, ...]:
+        """The listed expressions, made to give null for a fact on which they fail so that others are not affected."""
+        safe = []
+        for item in self._items(start, end):
+            operand, direction = _DIRECTION.fullmatch(item).groups()
+            if not operand.isidentifier() and self._columns & set(re.findall(r"\w+|`", operand.lower())):
+                self.operands.append(operand)
+                operand = or_null(operand)
+            safe.append(operand + direction)
+        return tuple(safe)
+
+    def _items(self, start: int, end: int) -> list[str]:
+        """The text between two places, split at the commas outside parentheses."""
+        cuts, depth = [start - 1], 0
+        for place in range(start, end):
+            depth += {"(": 1, ")": -1}.get(self._code[place], 0)
+            if depth < 0:
+                raise UnusableFormula("a parenthesis is never opened")
+            if depth == 0 and self._code[place] == ",":
+                cuts.append(place)
+        items = [self._text[before + 1 : after].strip() for before, after in zip(cuts, [*cuts[1:], end])]
+        return [] if items == [""] else items
+
+    def _past_parenthesis(self, start: int) -> int:
+        depth = 1
+        for place in range(start, len(self._code)):
+            depth += {"(": 1, ")": -1}.get(self._code[place], 0)
+            if depth == 0:
+                return place + 1
+        raise UnusableFormula("a parenthesis is never closed")

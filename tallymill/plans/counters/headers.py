@@ -19,7 +19,7 @@ def file_headers(logs: Logs) -> DataFrame:
     """
     cells = F.col("cells")
     return (
-        logs.lines.where("line_no = 1")
+        logs.first_lines()
         .join(logs.files, "file_id")
         .withColumn("cells", header_cells(F.col("line_text")))
         .select(

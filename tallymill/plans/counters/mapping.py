@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, Row
 HOST = ("server_name", "host_name")
 FACT_KEY = ("date_time_key", *HOST)
 RECORD = ("file_id", "line_no")
+# A live log is rewritten and starts over, so only a hash of the text tells the records at one place apart.
+RECORD_ID = (*RECORD, "text_hash")
+FAILED_METRICS = "failed_metrics"
 HOST_SCHEMA = "server_name string, host_name string"
 FACT_KEY_SCHEMA = f"date_time_key timestamp_ntz, {HOST_SCHEMA}"
-RECORD_SCHEMA = "file_id bigint, line_no bigint"
+RECORD_ID_SCHEMA = "file_id bigint, line_no bigint, text_hash bigint"
 TIME_KEY_COLUMNS = {
     "date_time_hour_key": "timestamp_ntz",
     "date_time_day_key": "timestamp_ntz",
@@ -29,7 +32,7 @@ COMMON_FACT_COLUMNS = {
     **dict.fromkeys(HOST, "string"),
     **TIME_KEY_COLUMNS,
     "fact_date": "date",
-    **dict.fromkeys(RECORD, "bigint"),
+    **dict.fromkeys(RECORD_ID, "bigint"),
 }
 
 MOST_MAPPING_ROWS = 20_000
@@ -75,8 +78,14 @@ class Mapping:
         return [(table.name, field.name) for table in self.tables for field in table.fields]
 
 
-def read_mapping(etl_fields: DataFrame) -> Mapping:
-    """Fetch the mapping. It is configuration that defines table layouts, so its size is checked rather than scaled."""
+def read_mapping(etl_fields: DataFrame, etl_formulas: DataFrame | None = None) -> Mapping:
+    """Fetch the mapping, with any further formulas for its fields.
+
+    It is configuration that defines table layouts, so its size is checked rather than scaled.
+    """
+    if etl_formulas is not None:
+        further = etl_formulas.join(etl_fields, ["table_name", "field_name"], "left_semi")
+        etl_fields = etl_fields.unionByName(further, allowMissingColumns=True)
     rows = etl_fields.where("table_name IS NOT NULL").take(MOST_MAPPING_ROWS + 1)
     if len(rows) > MOST_MAPPING_ROWS:
         raise ValueError(f"a mapping of more than {MOST_MAPPING_ROWS} rows defines more columns than tables can hold")
@@ -86,7 +95,7 @@ def read_mapping(etl_fields: DataFrame) -> Mapping:
 
 def _fact_table(name: str, rows: Iterable[Row]) -> FactTable:
     rows = [row for row in rows if row.field_name is not None]
-    taken = set(COMMON_FACT_COLUMNS)
+    taken = {*COMMON_FACT_COLUMNS, FAILED_METRICS}
 
     def free_column(wanted: str) -> str:
         """Spark ignores case in column names, and names that begin with an underscore are for working columns."""

@@ -1,41 +1,31 @@
-"""Evaluate the mapping's derived metrics over each fact's lookback.
-
-Each call in a formula takes the cheapest exact way:
-
-* sums, counts, means, extremes and a host's variance merge from parts, at constant cost per fact. Groups wider than
-  one host are first reduced to one row per minute, so a fleet-wide metric never brings the fleet into one task;
-* other aggregates, and functions that depend on an order, see a copy of each fact in every lookback that holds it.
-  For ``lag`` and ``ROWS`` frames along a host's time that is only the few lookbacks that can reach it. An ordered
-  window is sorted by one task per lookback, so on a large fleet it needs a ``PARTITION BY``.
-"""
+"""The mapping's derived metrics for every fact. A formula that is broken, or fails for some facts, harms no other."""
 
 from __future__ import annotations
 
 import logging
-import re
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
+from pyspark import errors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.calendar import minute_number
+from tallymill.functions.attempts import fails
 from tallymill.functions.names import quoted
-from tallymill.operators.trailing import TRAILING_AGGREGATES, with_trailing
-from tallymill.plans.counters.formulas import Call, Metric, UnusableFormula, free_form_metric, standard_metric
+from tallymill.plans.counters.formulas import Metric, UnusableFormula, free_form_metric, standard_metric
+from tallymill.plans.counters.lookbacks import Store, with_calls
 from tallymill.plans.counters.mapping import (
     COMMON_FACT_COLUMNS,
     FACT_KEY,
     FACT_KEY_SCHEMA,
-    HOST,
+    FAILED_METRICS,
     FactTable,
     Formula,
     Mapping,
 )
 from tallymill.plans.counters.shapes import by_table, wide_rows
+from tallymill.session import run_together
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import no_rows
 
@@ -44,30 +34,34 @@ log = logging.getLogger(__name__)
 LOOKBACK_MINUTES = 10 * 60 + 10
 METRIC_KEY_SCHEMA = f"table_name string, {FACT_KEY_SCHEMA}, agg_name string"
 
-# How the per-minute results of an aggregate merge over a lookback. A mean is a sum divided by a count.
-_MERGED_BY = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
-_ANSI_SETTING, _ANSI_LOCK = "spark.sql.ansi.enabled", threading.Lock()
+_DATA_ERRORS = (
+    errors.ArithmeticException,
+    errors.DateTimeException,
+    errors.IllegalArgumentException,
+    errors.SparkRuntimeException,
+)
 
 
 def wide_schema(table: FactTable, metrics: Sequence[Metric] = ()) -> str:
     measures = [field.column for field in table.fields] + [metric.formula.column for metric in metrics]
-    columns = COMMON_FACT_COLUMNS | dict.fromkeys(measures, "double")
+    columns = COMMON_FACT_COLUMNS | dict.fromkeys(measures, "double") | {FAILED_METRICS: "array<string>"}
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
 
 
-def define_metrics(spark: SparkSession, table: FactTable, free_form: bool = True) -> list[Metric]:
-    """A table's metrics. Of several formulas with one name the first usable one counts.
+def define_metrics(spark: SparkSession, table: FactTable, free_form: bool = True) -> tuple[list[Metric], list[Formula]]:
+    """A table's metrics, and its unusable formulas, which are also logged.
 
-    An unusable formula is logged and skipped. Without ``free_form`` only the standard forms are usable.
+    Of several formulas with one name the first usable one counts. Without ``free_form`` only the standard forms are.
     """
-    metrics: dict[str, Metric] = {}
+    metrics, unusable = {}, []
     for formula in table.formulas:
         try:
             metrics.setdefault(formula.name, _metric(spark, formula, table, free_form))
-        except (UnusableFormula, AnalysisException) as problem:
+        except (UnusableFormula, errors.AnalysisException, *_DATA_ERRORS) as problem:
             reason = str(problem).strip().splitlines()[0]
             log.warning("%s.%s is not computed from %r: %s", table.name, formula.name, formula.text, reason)
-    return list(metrics.values())
+            unusable.append(formula)
+    return list(metrics.values()), unusable
 
 
 def _metric(spark: SparkSession, formula: Formula, table: FactTable, free_form: bool) -> Metric:
@@ -76,104 +70,43 @@ def _metric(spark: SparkSession, formula: Formula, table: FactTable, free_form:
         return metric
     if not free_form:
         raise UnusableFormula("it has none of the standard forms")
-    metric = free_form_metric(formula)
-    with_metrics(no_rows(spark, wide_schema(table)), [metric])
+    metric = free_form_metric(spark, formula, table)
+    with_metrics(no_rows(spark, wide_schema(table)), [metric], store=lambda rows: rows)
     return metric
 
 
-def with_metrics(rows: DataFrame, metrics: Sequence[Metric], lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+def with_metrics(
+    rows: DataFrame, metrics: Sequence[Metric], lookback: int = LOOKBACK_MINUTES, store: Store = materialize
+) -> DataFrame:
     """Add a column per metric to the wide rows of one table, filled where a row holds the metric's field.
 
-    ``rows`` is read once more for each grouping other than the host, so it should be a stored table.
+    A metric that fails for a fact is null there and named in ``failed_metrics``, unless the rows have that column
+    already. ``rows`` is read once more for each grouping other than the host, so it should be a stored table.
     """
-    calls = list(dict.fromkeys(call for metric in metrics for call in metric.calls))
-    own_host = [call for call in calls if call.is_per_host and _is_plain(call) and call.function in TRAILING_AGGREGATES]
-    minute = minute_number("date_time_key")
-
-    with nullcontext() if all(metric.is_standard for metric in metrics) else _nulls_for_errors(rows.sparkSession):
-        result = rows
-        if own_host:
-            measures = {call.column: (call.function, _value(call)) for call in own_host}
-            result = with_trailing(rows, HOST, minute, lookback, measures)
-
-        others = [call for call in calls if call not in own_host]
-        for partition in dict.fromkeys(call.partition for call in others):
-            place = {"_group": F.expr(f"struct({partition})" if partition else "0"), "_minute": minute}
-            grouped = [call for call in others if call.partition == partition]
-            result = result.withColumns(place)
-            for answers, key in _answers(rows.withColumns(place), grouped, lookback):
-                result = result.join(answers, key)
-
-        values = [
-            f"if({quoted(metric.formula.field.column)} IS NULL, null, double({metric.expression})) "
-            f"AS {quoted(metric.formula.column)}"
-            for metric in metrics
-        ]
-        return result.selectExpr(*map(quoted, rows.columns), *values)
-
-
-@contextmanager
-def _nulls_for_errors(spark: SparkSession) -> Iterator[None]:
-    """Expressions built meanwhile give null for a zero divisor or a failed cast, so one row cannot stop a load."""
-    with _ANSI_LOCK:
-        before = spark.conf.get(_ANSI_SETTING)
-        spark.conf.set(_ANSI_SETTING, "false")
+    values, failures = [], []
+    for metric in metrics:
+        applies = F.isnotnull(quoted(metric.formula.field.column))
+        failed = F.expr(fails(*metric.risks) if metric.risks else "false")
+        values.append(F.when(applies & ~failed, F.expr(metric.expression).cast("double")).alias(metric.formula.column))
+        failures.append(F.when(applies & failed, metric.formula.name))
+    if FAILED_METRICS not in rows.columns:
+        values.append(F.array_compact(F.array(*failures).cast("array<string>")).alias(FAILED_METRICS))
+    calls = [call for metric in metrics for call in metric.calls]
+    return with_calls(rows, calls, lookback, store).select(*map(quoted, rows.columns), *values)
+
+
+def isolate_failures(rows: DataFrame, metrics: Sequence[Metric], lookback: int) -> list[Metric]:
+    """The metrics, with each that fails inside an aggregate, where no single fact is to blame, made to fail for all."""
+
+    def tried(metric: Metric) -> Metric:
         try:
-            yield
-        finally:
-            spark.conf.set(_ANSI_SETTING, before)
-
-
-def _is_plain(call: Call) -> bool:
-    """Whether a call aggregates all values of one expression."""
-    return not (call.ordering or call.modifiers or re.match(r"(?i)distinct\b|[^(]*,", call.argument))
-
-
-def _value(call: Call) -> str:
-    return "1" if call.argument == "*" else call.argument
-
-
-def _answers(rows: DataFrame, calls: Sequence[Call], lookback: int) -> Iterator[tuple[DataFrame, list[str]]]:
-    """The results of calls that share the grouping ``_group``, and the keys on which they join the facts."""
-    group_minute = ["_group", "_minute"]
-    mergeable = [call for call in calls if _is_plain(call) and call.function in ("avg", *_MERGED_BY)]
-    if mergeable:
-        yield _merged_by_minute(rows, mergeable, lookback), group_minute
-
-    if unordered := [call for call in calls if not call.ordering and call not in mergeable]:
-        lookbacks = _in_every_lookback(rows, lookback).groupBy("_group", F.col("_until").alias("_minute"))
-        yield lookbacks.agg(*[F.expr(call.sql).alias(call.column) for call in unordered]), group_minute
-
-    if ordered := [call for call in calls if call.ordering]:
-        copies = max(call.rows_needed or lookback + 1 for call in ordered)
-        windows = {
-            call.column: F.expr(f"{call.sql} OVER (PARTITION BY _group, _until {call.ordering})") for call in ordered
-        }
-        evaluated = _in_every_lookback(rows, lookback, copies).withColumns(windows)
-        yield evaluated.where("_minute = _until").select(*FACT_KEY, *windows), list(FACT_KEY)
-
-
-def _merged_by_minute(rows: DataFrame, calls: Sequence[Call], lookback: int) -> DataFrame:
-    per_minute, merges, results = [], {}, []
-    for call in calls:
-        needed = ["sum", "count"] if call.function == "avg" else [call.function]
-        parts = {part: f"_{part}{call.column}" for part in needed}
-        for part, name in parts.items():
-            per_minute.append(F.expr(f"{part}({_value(call)}) AS {name}_of_minute"))
-            merges[name] = (_MERGED_BY[part], f"{name}_of_minute")
-        result = f"try_divide({parts['sum']}, {parts['count']})" if call.function == "avg" else parts[call.function]
-        results.append(f"{result} AS {call.column}")
-    minutes = rows.groupBy("_group", "_minute").agg(*per_minute)
-    merged = with_trailing(minutes, ["_group"], F.col("_minute"), lookback, merges)
-    return merged.selectExpr("_group", "_minute", *results)
-
+            with_metrics(rows, [metric], lookback).write.format("noop").mode("overwrite").save()
+        except _DATA_ERRORS as problem:
+            log.warning("%s fails on this load's facts: %s", metric.formula.name, str(problem).strip().splitlines()[0])
+            return replace(metric, expression="null", calls=(), risks=("raise_error('')",))
+        return metric
 
-def _in_every_lookback(rows: DataFrame, lookback: int, copies: int | None = None) -> DataFrame:
-    """Repeat each row for the minutes ``_until`` of its group whose lookback holds it, or for the first ``copies``."""
-    minutes = rows.select("_group", "_minute").distinct()
-    ahead = with_trailing(minutes, ["_group"], -F.col("_minute"), lookback, {"_ahead": ("collect_list", "_minute")})
-    nearest = ahead.withColumn("_ahead", F.slice(F.sort_array("_ahead"), 1, copies or lookback + 1))
-    return rows.join(nearest, ["_group", "_minute"]).withColumn("_until", F.explode("_ahead")).drop("_ahead")
+    return [metric if metric.is_standard else tried(metric) for metric in metrics]
 
 
 def by_metric(rows: DataFrame, table: FactTable, values: dict[Metric, dict[str, Column]]) -> DataFrame:
@@ -194,9 +127,11 @@ def metric_values(
     """The ``value`` of every metric for every fact that holds the metric's field."""
     spark = facts.sparkSession
     facts = materialize(by_table(facts))
-    parts = [no_rows(spark, f"{METRIC_KEY_SCHEMA}, value double")]
-    for table in mapping.tables:
-        if metrics := define_metrics(spark, table, free_form):
-            rows = with_metrics(wide_rows(facts, table), metrics, lookback)
-            parts.append(by_metric(rows, table, {m: {"value": F.col(quoted(m.formula.column))} for m in metrics}))
-    return reduce(DataFrame.unionByName, parts)
+
+    def of_table(table: FactTable, metrics: list[Metric]) -> DataFrame:
+        rows = with_metrics(wide_rows(facts, table), metrics, lookback)
+        return by_metric(rows, table, {metric: {"value": F.col(quoted(metric.formula.column))} for metric in metrics})
+
+    defined = {table: define_metrics(spark, table, free_form)[0] for table in mapping.tables}
+    parts = run_together(spark, [partial(of_table, table, metrics) for table, metrics in defined.items() if metrics])
+    return reduce(DataFrame.unionByName, parts, no_rows(spark, f"{METRIC_KEY_SCHEMA}, value double"))

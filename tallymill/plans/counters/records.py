@@ -9,6 +9,7 @@ cells map to one field. Otherwise it competes for its minute, server and host, a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +19,13 @@ from tallymill.functions.log_text import decimal_number, record_cells, record_mi
 from tallymill.functions.names import constant
 from tallymill.operators.skew import skew_join
 from tallymill.plans.counters.headers import file_headers
-from tallymill.plans.counters.mapping import FACT_KEY, HOST, RECORD, Mapping
+from tallymill.plans.counters.mapping import FACT_KEY, HOST, RECORD, RECORD_ID, Mapping
 from tallymill.sources.logs import Logs
 from tallymill.sources.scratch import Scratch
 
 LOAD_ORDER = ("landed_at", *RECORD)
 COUNT_MISMATCH_STATUS = "incorrect counts of headers and values"
+ERROR_MESSAGE = "error_code || ' | header: ' || header || ' | record: ' || line_text"
 _SEVERAL_PLACES = -1
 
 # A record's readings for one table, and whether they are sound: false if it fails the table, null if none is mapped.
@@ -42,9 +44,9 @@ class Records:
     rows: DataFrame
     mapping: Mapping
 
-    def kept(self, scratch: Scratch) -> Records:
-        """The same records, parsed once for several uses. Raw text is kept only where it explains an error."""
-        has_error = F.expr(f"defect IS NOT NULL OR {self._tables_where('IS FALSE')} > 0")
+    def kept(self, scratch: Scratch, all_text: bool = False) -> Records:
+        """The same records, parsed once for several uses, with ``all_text`` or only what explains a rejection."""
+        has_error = F.expr(f"{all_text} OR defect IS NOT NULL OR {self._tables_where('IS FALSE')} > 0")
         explanations = {name: F.when(has_error, F.col(name)) for name in ("places", "header", "line_text")}
         return Records(scratch.keep(self.rows.withColumns(explanations)), self.mapping)
 
@@ -53,7 +55,7 @@ class Records:
 
         Rivals are thinned out before the shuffle, so a stuck clock or an endlessly repeated line makes no hot spot.
         """
-        offer = ", ".join([*LOAD_ORDER, f"{_READINGS} AS readings"] if with_readings else LOAD_ORDER)
+        offer = ", ".join([*LOAD_ORDER, "text_hash", f"{_READINGS} AS readings"] if with_readings else LOAD_ORDER)
         winners = self._per_table(f"min(if({_IS_SOUND}, struct({offer}), null))")
         return (
             self.rows.groupBy(*FACT_KEY)
@@ -74,23 +76,23 @@ class Records:
         return (
             self.rows.selectExpr("*", f"posexplode(array({failures}, defect)) AS (table_no, error_code)")
             .where("error_code IS NOT NULL")
-            .withColumn("error_message", F.expr("error_code || ' | header: ' || header || ' | record: ' || line_text"))
-            .select(*RECORD, self._table_name(), "host", "error_code", "error_message", "logged_on")
+            .withColumn("error_message", F.expr(ERROR_MESSAGE))
+            .select(*RECORD_ID, self._table_name(), "host", "error_code", "error_message", "logged_on")
         )
 
-    def status(self, stored: DataFrame, *carried: str) -> DataFrame:
+    def status(self, stored: DataFrame, *carried: str, identity: Sequence[str] = RECORD) -> DataFrame:
         """One row per record with its ``status``, and the number of tables that stored, refused and failed it.
 
         ``stored`` names the record of each fact. Counting those per record avoids a join on the possibly hot fact key.
         """
-        wins = stored.groupBy(*RECORD).agg(F.count("*").alias("wins"))
+        wins = stored.groupBy(*identity).agg(F.count("*").alias("wins"))
         tallies = [f"{self._tables_where('IS TRUE')} AS sound", f"{self._tables_where('IS FALSE')} AS failed"]
         return (
-            self.rows.selectExpr(*RECORD, *carried, "defect", *tallies)
-            .join(wins, list(RECORD), "left")
+            self.rows.selectExpr(*identity, *carried, "defect", *tallies)
+            .join(wins, list(identity), "left")
             .fillna({"wins": 0})
             .selectExpr(
-                *RECORD,
+                *identity,
                 *carried,
                 f"""CASE WHEN defect = 'count mismatch' THEN '{COUNT_MISMATCH_STATUS}'
                          WHEN defect IS NOT NULL THEN defect
@@ -134,10 +136,7 @@ class Records:
 
 def all_records(logs: Logs, mapping: Mapping) -> Records:
     """Every line after the header, of every listed file that has one."""
-    # Both sides grow with the logs, so neither is broadcast.
-    headers = _mapped_headers(logs, mapping).hint("merge")
-    lines = skew_join(logs.lines.where("line_no > 1"), headers, ["file_id"], spread_by=["line_no"])
-    return Records(_parse(lines), mapping)
+    return Records(_parse(logs.records_with(_mapped_headers(logs, mapping))), mapping)
 
 
 def last_records(logs: Logs, mapping: Mapping) -> Records:
@@ -179,6 +178,7 @@ def _parse(lines: DataFrame) -> DataFrame:
             "if(is_complete, logged_at, null) AS date_time_key",
             *HOST,
             *LOAD_ORDER,
+            "xxhash64(header, line_text) AS text_hash",
             "numbers",
             "CASE WHEN NOT is_complete THEN 'count mismatch' WHEN logged_at IS NULL THEN 'bad time' END AS defect",
             "array_max(flatten(places)) IS NOT NULL AS is_mapped",

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import quoted
-from tallymill.plans.counters.formulas import Call, Metric
+from tallymill.plans.counters.calls import Call
+from tallymill.plans.counters.formulas import Metric
 from tallymill.plans.counters.loader import Load
 from tallymill.plans.counters.mapping import FACT_KEY, RECORD, FactTable
 from tallymill.plans.counters.metrics import METRIC_KEY_SCHEMA, by_metric, with_metrics
@@ -60,10 +61,10 @@ def _recomputed(load: Load, table: FactTable, metrics: list[Metric]) -> DataFram
     def late_values(metric: Metric) -> Metric:
         """A standard metric depends on the values of one field; any new fact may change a free-form one."""
         counts = tuple(
-            Call("count", f"if(_is_new, {call.argument if metric.is_standard else 1}, null)", call.partition)
+            Call("count", (f"if(_is_new, {call.arguments[0] if metric.is_standard else 1}, null)",), call.partition)
             for call in metric.calls
         )
-        return replace(metric, expression=f"greatest(0, {', '.join(call.column for call in counts)})", calls=counts)
+        return Metric(metric.formula, f"greatest(0, {', '.join(call.column for call in counts)})", counts)
 
     lookback = load.star.lookback
     stored = load.star.fact_tables[table].read(load.days(before=lookback, after=lookback))

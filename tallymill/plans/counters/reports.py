@@ -11,11 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.plans.counters import as_loaded, headers, joint, loader, metrics, models, monitoring
-from tallymill.plans.counters.mapping import Mapping, read_mapping
+from tallymill.plans.counters.mapping import RECORD, Mapping, read_mapping
 from tallymill.plans.counters.records import Records, all_records
 from tallymill.plans.counters.shapes import long_values
 from tallymill.plans.counters.star import Star
-from tallymill.sources.inputs import FIELD_MAPPING
+from tallymill.sources.inputs import EXTRA_FORMULAS, FIELD_MAPPING
 from tallymill.sources.logs import read_log_tables
 from tallymill.sources.scratch import Scratch, output_or_scratch
 
@@ -44,7 +44,16 @@ def counter_errors(spark: SparkSession, folder: str, output: str | None = None)
     records = _records(spark, folder)
     star = Star(spark, output_or_scratch(spark, output), records.mapping)
     star.add_errors(records.errors())
-    return star.errors.read().drop("date_event", "logged_on")
+    return star.errors.read().drop("text_hash", "date_event", "logged_on")
+
+
+def counter_formula_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load all records with the further formulas of ``etl_formulas``, and return every stored failure of a formula."""
+    mapping, formulas = FIELD_MAPPING.path_in(folder), EXTRA_FORMULAS.path_in(folder)
+    star = loader.open_star(spark, mapping, output_or_scratch(spark, output), formulas=formulas)
+    loader.load_logs(read_log_tables(spark, folder), star)
+    trace = ("agg_name", "formula", "host", "error_code", "error_message")
+    return star.formula_errors.read().select("table_name", *RECORD, *trace)
 
 
 def counter_fact_jobs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

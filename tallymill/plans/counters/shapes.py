@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.calendar import time_keys
 from tallymill.functions.names import constant, quoted
-from tallymill.plans.counters.mapping import COMMON_FACT_COLUMNS, FACT_KEY, RECORD, FactTable, Mapping
+from tallymill.plans.counters.mapping import COMMON_FACT_COLUMNS, FACT_KEY, RECORD, RECORD_ID, FactTable, Mapping
 
 COUNTER = ("table_name", "field_name")
 VALUE_COUNT = "bigint(size(array_compact(readings)))"
@@ -46,7 +46,7 @@ def wide_rows(facts: DataFrame, table: FactTable) -> DataFrame:
 def facts_of_wide_rows(rows: DataFrame, table: FactTable) -> DataFrame:
     """The inverse of :func:`wide_rows`."""
     readings = f"cast(array({', '.join(quoted(field.column) for field in table.fields)}) AS array<double>) AS readings"
-    return rows.withColumn("_table", F.lit(table.name)).selectExpr("_table AS table_name", *FACT_KEY, *RECORD, readings)
+    return rows.select(F.lit(table.name).alias("table_name"), *FACT_KEY, *RECORD_ID, F.expr(readings))
 
 
 def snapshots(facts: DataFrame, mapping: Mapping, counters: dict[str, tuple[str, str]], *extra_keys: str) -> DataFrame:

@@ -127,6 +127,12 @@ WITH {_load_of("SELECT * FROM counter_lines QUALIFY line_no = max(line_no) OVER
 SELECT file_id, line_no, server_name, host_name, date_time_key, status, tables_stored, values_stored, value_sum
 FROM statuses"""
 
+DAILY_CONTENTS = f"""
+WITH {_LOAD}
+SELECT table_name, date_time_key::DATE AS fact_date, count(*) AS facts, sum(value_count)::BIGINT AS value_count,
+       sum(value_sum) AS value_sum
+FROM facts GROUP BY ALL"""
+
 DUPLICATES = f"""
 WITH {_LOAD}
 SELECT table_name, a.file_id, a.line_no, date_time_key, server_name, host_name,

@@ -1,4 +1,4 @@
-"""The six input tables with their declared schemas. Nothing is inferred from the files."""
+"""The input tables with their declared schemas. Nothing is inferred from the files."""
 
 from __future__ import annotations
 
@@ -55,3 +55,6 @@ FIELD_MAPPING = Input(
     "etl_fields",
     "field_description string, field_name string, table_name string, field_agg_name string, field_agg_formula string",
 )
+EXTRA_FORMULAS = Input(
+    "etl_formulas", "table_name string, field_name string, field_agg_name string, field_agg_formula string"
+)

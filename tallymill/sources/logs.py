@@ -3,82 +3,129 @@
 A log location is a folder in one of three layouts:
 
 * the tables ``counter_files.parquet`` and ``counter_lines.parquet``;
-* text files ``<host>/<any name>.csv``, known by host and name, with the modification time as the time of landing;
-* text files ``<file_id>.csv`` beside a ``counter_files.parquet`` that describes them. A growing log may be shipped in
-  segments ``<file_id>.<number of the first line>.csv``.
+* text files ``.../<host>/<any name>.csv``, known by their whole path inside the folder, with the modification time as
+  the time of landing;
+* text files ``<file_id>/<any name>.csv`` or ``<file_id>.csv`` beside a ``counter_files.parquet`` that describes them. A
+  growing log may be shipped in segments ``<file_id>.<number of the first line>.csv``.
+
+Spark reads a large file in blocks, whose lines are already in order. A line's number is its place in its block plus the
+sizes of the blocks before, so no text is sorted or shuffled to number it.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import skew_join
 from tallymill.sources import paths
 from tallymill.sources.inputs import LOG_FILES, LOG_LINES
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import no_rows
 
-_SEGMENT_NAME = r"/(-?\d+)(?:\.(\d+))?\.csv$"
+_LISTED_NAME = r"^(-?\d+)(?:/|(?:\.(\d+))?\.csv$)"
 
 
-class Logs(NamedTuple):
+@dataclass(frozen=True)
+class Logs:
     files: DataFrame
     lines: DataFrame
 
     def of_files(self, condition: str) -> Logs:
         """The logs whose file meets an SQL condition. Lines of other files count as unlisted and are ignored."""
-        return Logs(self.files.where(condition), self.lines)
+        return replace(self, files=self.files.where(condition))
+
+    def first_lines(self) -> DataFrame:
+        return self.lines.where("line_no = 1")
+
+    def records_with(self, headers: DataFrame) -> DataFrame:
+        """Every line after the first, beside its file's row of ``headers``."""
+        # Without the hint Spark could broadcast the lines, whose size it knows, and parse them all in one task.
+        return skew_join(self.lines.where("line_no > 1"), headers.hint("merge"), ["file_id"], spread_by=["line_no"])
+
+
+@dataclass(frozen=True)
+class _TextLogs(Logs):
+    text: DataFrame
+    blocks: DataFrame
+
+    def first_lines(self) -> DataFrame:
+        return self.blocks.where("first.line_no = 1").select("file_id", "first.*")
+
+    def records_with(self, headers: DataFrame) -> DataFrame:
+        """One join gives a line both its number and its header. Its key is the block, which is never large."""
+        headed = materialize(self.blocks.select("block", "file_id", "shift").join(headers, "file_id"))
+        return _numbered(self.text, headed).where("line_no > 1")
 
 
 def read_log_tables(spark: SparkSession, folder: str) -> Logs:
     return Logs(LOG_FILES.read_in(spark, folder), LOG_LINES.read_in(spark, folder))
 
 
-def read_logs(spark: SparkSession, folder: str) -> Logs:
-    """The logs in a folder of any layout. An absent folder, or a file that vanishes meanwhile, holds no lines."""
+def read_logs(spark: SparkSession, folder: str, ends_only: bool = False) -> Logs:
+    """The logs in a folder of any layout. An absent folder, or a file that vanishes meanwhile, holds no lines.
+
+    With ``ends_only``, lines other than a log's first and last may be left out; text is then neither copied nor moved.
+    """
     if not paths.exists(spark, folder):
         return Logs(no_rows(spark, LOG_FILES.schema), no_rows(spark, LOG_LINES.schema))
     if paths.exists(spark, LOG_LINES.path_in(folder)):
         return read_log_tables(spark, folder)
 
-    lines = _numbered_lines(spark, folder)
-    if paths.exists(spark, LOG_FILES.path_in(folder)):
-        file_id, first_line = [F.regexp_extract("path", _SEGMENT_NAME, group).try_cast("bigint") for group in (1, 2)]
-        line_no = F.col("line_no") + F.coalesce(first_line, F.lit(1)) - 1
-        identified = lines.select(file_id.alias("file_id"), line_no.alias("line_no"), "line_text")
-        return Logs(LOG_FILES.read_in(spark, folder), identified)
+    is_listed = paths.exists(spark, LOG_FILES.path_in(folder))
+    # Live logs change, so they are read only once.
+    text = _read_text(spark, folder) if ends_only else materialize(_read_text(spark, folder))
+    blocks = materialize(_blocks(text, is_listed))
+    files = LOG_FILES.read_in(spark, folder) if is_listed else _files_by_path(blocks)
+    if ends_only:
+        return Logs(files, blocks.select("file_id", F.inline(F.array_distinct(F.array("first", "last")))))
+    return _TextLogs(files, _numbered(text, blocks.select("block", "file_id", "shift")), text, blocks)
 
-    lines = lines.withColumn("name", F.expr("url_decode(replace(substring_index(path, '/', -2), '+', '%2B'))"))
-    files = lines.where("line_no = 1").selectExpr(
-        "xxhash64(name) AS file_id",
-        "substring_index(name, '/', -1) AS file_name",
-        "substring_index(name, '/', 1) AS host_name",
-        "timestamp_ntz'1970-01-01' + interval 1 microsecond * modified_micros AS landed_at",
+
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with its file's ``name`` inside the folder, its ``block``, and a ``place`` that counts up within it."""
+    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    depth = len([part for part in paths.qualified(spark, folder).split("/") if part])
+    return spark.read.options(**options).text(folder, lineSep="\n").selectExpr(
+        f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '') AS name",
+        "_metadata.file_block_start AS block_start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
+        "unix_micros(_metadata.file_modification_time) AS modified_micros",
+        "monotonically_increasing_id() AS place",
+        r"trim(TRAILING '\r' FROM value) AS line_text",
     )
-    return Logs(files, lines.selectExpr("xxhash64(name) AS file_id", "line_no", "line_text"))
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of text files without ever holding a whole file in one task.
+def _blocks(text: DataFrame, is_listed: bool) -> DataFrame:
+    """Each block's file, its ``first`` and ``last`` line, and the ``shift`` from its places to line numbers."""
+    name = F.expr("url_decode(replace(name, '+', '%2B'))")
+    file_id, first_line = F.xxhash64(name), F.lit(1)
+    if is_listed:
+        file_id, first_line = [F.regexp_extract(name, _LISTED_NAME, group).try_cast("bigint") for group in (1, 2)]
+
+    line = F.struct("place", "line_text")
+    earlier_blocks = Window.partitionBy("name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_lines = F.coalesce(F.expr("sum(last.place - first.place + 1)").over(earlier_blocks), F.lit(0))
+    ends = {end: F.expr(f"struct({end}.place + shift AS line_no, {end}.line_text)") for end in ("first", "last")}
+    return (
+        text.groupBy("block", "name", "block_start", "modified_micros")
+        .agg(F.min(line).alias("first"), F.max(line).alias("last"))
+        .withColumn("shift", F.coalesce(first_line, F.lit(1)) + earlier_lines - F.col("first.place"))
+        .withColumns({"file_id": file_id, "name": name, **ends})
+    )
 
-    Spark reads a large file in blocks. Lines are numbered within their block and shifted by the sizes of the blocks
-    before it.
-    """
-    options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-    text = spark.read.options(**options).text(folder, lineSep="\n")
-    block = ["path", "block"]
-    lines = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "unix_micros(_metadata.file_modification_time) AS modified_micros",
-            "monotonically_increasing_id() AS place",
-            r"trim(TRAILING '\r' FROM value) AS line_text",
-        ).withColumn("place", F.row_number().over(Window.partitionBy(*block).orderBy("place")))
+
+def _files_by_path(blocks: DataFrame) -> DataFrame:
+    return blocks.where("first.line_no = 1").selectExpr(
+        "file_id",
+        "substring_index(name, '/', -1) AS file_name",
+        "try_element_at(split(name, '/'), -2) AS host_name",
+        "timestamp_ntz'1970-01-01' + interval 1 microsecond * modified_micros AS landed_at",
     )
-    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = lines.groupBy(*block).count().select(*block, F.sum("count").over(earlier_blocks).alias("shift"))
-    shifted = lines.join(materialize(shifts.where("shift > 0")), block, "left")
-    return shifted.withColumn("line_no", F.expr("place + coalesce(shift, 0)"))
+
+
+def _numbered(text: DataFrame, blocks: DataFrame) -> DataFrame:
+    lines = text.select("block", "place", "line_text").join(blocks, "block")
+    return lines.withColumn("line_no", F.col("place") + F.col("shift")).drop("block", "place", "shift")

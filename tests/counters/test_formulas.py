@@ -1,13 +1,18 @@
 """Free-form formulas against their definition: one query per minute that sees only that minute's lookback."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from random import Random
+from unittest.mock import patch
 
 import duckdb
 import pytest
 
 from tallymill.plans.counters import reports, sql
-from tests.support import assert_matches_sql, assert_same_rows, at, log_line, write_inputs
+from tallymill.plans.counters.loader import open_star
+from tallymill.sources.inputs import EXTRA_FORMULAS, FIELD_MAPPING
+from tests.counters.stars import stored_metrics
+from tests.support import assert_matches_sql, assert_same_rows, at, log_line, plan_of, rows_of, write_inputs
 
 PER_HOST = "partition by server_name, host_name"
 IN_TIME = f"{PER_HOST} order by date_time_key"
@@ -35,6 +40,17 @@ FORMULAS = {
     "rank() over (order by x desc)": None,
     "percent_rank() over (partition by date_time_key order by x)": None,
     "case when x > avg(x) over (partition by server_name) then sum(y) over (order by x) end": None,
+    "percentile_cont(0.9) within group (order by x)": f"quantile_cont(x, 0.9) over ({PER_HOST})",
+    "mode(length(host_name))": "2",
+    "regr_count(x, y)": f"regr_count(x, y) over ({PER_HOST})",
+    "count_if(x > y) over ()": "count(*) filter (where x > y) over ()",
+    "corr(x, y) over (partition by host_name)": "nullif(corr(x, y) over (partition by host_name), 'NaN')",
+    "var_samp(x + 1e6) over ()": "var_samp(x) over ()",
+    f"var_pop(y) over ({IN_TIME} rows between 2 preceding and 2 following)": None,
+    f"first_value(y) over ({IN_TIME})": None,
+    "max(x) over (order by date_time_key range between interval '5' hour preceding and current row)": None,
+    "rank() over (partition by host_name order by y desc nulls first, x % 3)": None,
+    "avg(x / y)": f"if(y = 0, null, avg(x / nullif(y, 0)) over ({PER_HOST}))",
 }
 UNUSABLE = [None, "NULL", "max(x", "x +", "avg(nothing)", "no_such(x)", "avg(max(x))", "rank()", "array(x)"]
 UNUSABLE += ["x; select 1", "avg(x) over w", "(select 1)", "rand()"]
@@ -53,7 +69,7 @@ def samples() -> list[tuple]:
     ]
 
 
-def inputs_with(folder, samples: list[tuple], formulas: list[str | None]) -> str:
+def inputs_with(folder, samples: list[tuple], formulas: list[str | None], further: Sequence[tuple] = ()) -> str:
     files, lines = [], []
     for file_id, (minute, server, host, x, y) in enumerate(samples):
         cells = {"x": x} if y is None else {"x": x, "y": y}
@@ -62,7 +78,7 @@ def inputs_with(folder, samples: list[tuple], formulas: list[str | None]) -> str
         lines.append((file_id, 2, log_line(f"{minute:%m/%d/%Y %H:%M:%S}", *cells.values())))
     mapping = [("Box/x", "x", "box", f"f{number}", formula) for number, formula in enumerate(formulas)]
     mapping.append(("Box/y", "y", "box", None, None))
-    return write_inputs(folder, counter_files=files, counter_lines=lines, etl_fields=mapping)
+    return write_inputs(folder, counter_files=files, counter_lines=lines, etl_fields=mapping, etl_formulas=further)
 
 
 def by_definition(samples: list[tuple], formulas: list[str]) -> list[tuple]:
@@ -86,7 +102,8 @@ def by_definition(samples: list[tuple], formulas: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("containing", ["", "lag(x)", "lag(y", "rows between"])
 def test_formulas_equal_their_definition(spark, tmp_path, samples, containing):
     formulas = [formula for formula in FORMULAS if containing in formula]
-    result = reports.counter_custom_formulas(spark, inputs_with(tmp_path, samples, formulas))
+    with patch.object(type(spark.conf), "set", side_effect=AssertionError("a session setting was changed")):
+        result = reports.counter_custom_formulas(spark, inputs_with(tmp_path, samples, formulas))
     assert_same_rows(result, by_definition(samples, formulas))
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
@@ -99,3 +116,37 @@ def test_unusable_formulas_are_reported_and_do_not_stop_the_others(spark, tmp_pa
 
 def test_standard_formulas_mean_the_same_among_free_form_ones(spark, typical):
     assert_matches_sql(reports.counter_custom_formulas(spark, typical), typical, sql.ROLLING_METRICS)
+
+
+def test_common_windows_do_not_copy_facts_into_every_lookback(spark, tmp_path, samples):
+    common = [text for text in FORMULAS if text.startswith(("var", "std", "corr", "lag", "rank", "max", "avg"))]
+    assert "_until" not in plan_of(reports.counter_custom_formulas(spark, inputs_with(tmp_path, samples, common)))
+
+
+def test_failing_formulas_leave_the_facts_stored_and_a_trace_once(spark, tmp_path, samples):
+    declared = {
+        "zero": ("x", "x / (y - 1) + 0 * corr(x, x)"),
+        "cast": ("x", "x / to_number(replace(host_name, 'h1', '2'), '999')"),
+        "inner": ("x", "median(host_name)"),
+        "broken": ("y", "avg(nothing)"),
+        "absent": ("y", None),
+        "unheld": ("z", "z +"),
+    }
+    further = [("box", field, name, formula) for name, (field, formula) in declared.items()] * 2
+    folder, output = inputs_with(tmp_path, samples, ["COUNT(*)", "x / y"], further), str(tmp_path / "star")
+    for _ in range(2):
+        failures = reports.counter_formula_errors(spark, folder, output)
+
+    expected = []
+    for file_id, (_, _, host, _, y) in enumerate(samples):
+        failed = {"f1": y == 0, "zero": y == 1, "cast": host == "h2", "inner": True}
+        expected += [(file_id, name, host, "bad operand") for name in failed if failed[name]]
+        expected += [(file_id, name, host, "bad formula") for name in ("broken", "absent") if y is not None]
+    assert_same_rows(failures.select("file_id", "agg_name", "host", "error_code"), expected)
+    assert all("banner" in message and "/2021 " in message for (message,) in rows_of(failures.select("error_message")))
+
+    star = open_star(spark, FIELD_MAPPING.path_in(folder), output, formulas=EXTRA_FORMULAS.path_in(folder))
+    stored = rows_of(stored_metrics(star))
+    assert_same_rows([row for row in stored if row[4] == "f0"], by_definition(samples, ["COUNT(*)"]))
+    halves = [("box", *sample[:3], "cast", sample[3] / 2 if sample[2] == "h1" else None) for sample in samples]
+    assert_same_rows([row for row in stored if row[4] == "cast"], halves)

@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tallymill.plans.counters import sql
-from tallymill.plans.counters.loader import load_counters, load_logs, open_star, poll_counters
+from tallymill.plans.counters.loader import extend_dimensions, load_counters, load_logs, open_star, poll_counters
 from tallymill.plans.counters.mapping import MOST_MAPPING_ROWS, read_mapping
+from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.repair import backfill_field, load_and_repair
-from tallymill.plans.counters.star import Star
+from tallymill.plans.counters.star import Star, growth
 from tallymill.sources.inputs import FIELD_MAPPING
 from tallymill.sources.logs import read_log_tables, read_logs
 from tests.counters.stars import assert_holds_whole_load, standard_star, stored_metrics
@@ -18,8 +19,11 @@ from tests.support import (
     at,
     data_files,
     failing_write,
+    killed_while_appending,
     log_line,
+    plan_of,
     rows_of,
+    with_settings,
     write_inputs,
 )
 
@@ -65,8 +69,9 @@ def test_one_record_becomes_a_wide_row_in_each_table(server):
     server.load()
     keys = (at("2024-01-02 03:04"), "SRV", "h1", at("2024-01-02 03:00"), at("2024-01-02"), at("2024-01-01"))
     keys += ("2024-01-02 03:04", "2024-01-02 03", "2024-01-02", "2024-01")
-    assert rows_of(server.table("facts/fact_a").drop("file_id")) == [(*keys, 2, 5.0, 5.0, date(2024, 1, 2))]
-    assert rows_of(server.table("facts/fact_b").drop("file_id")) == [(*keys, 2, 7.0, date(2024, 1, 2))]
+    day, source = date(2024, 1, 2), ("file_id", "text_hash")
+    assert rows_of(server.table("facts/fact_a").drop(*source)) == [(*keys, 2, 5.0, 5.0, [], day)]
+    assert rows_of(server.table("facts/fact_b").drop(*source)) == [(*keys, 2, 7.0, [], day)]
 
 
 def test_a_failed_record_leaves_its_key_free_and_still_enters_the_dimensions(server):
@@ -104,11 +109,81 @@ def test_compacting_a_day_merges_files_and_changes_no_row(server):
         server.write((time, 1, 10))
         server.poll()
     before = [rows_of(table.read()) for table in server.star.tables]
+    with failing_write("fact_b"):
+        server.star.compact([date(2024, 1, 2)])
     server.star.compact([date(2024, 1, 2)])
     assert len(server.table("facts/fact_a").inputFiles()) == len(server.table("date_time").inputFiles()) == 1
     for table, rows in zip(server.star.tables, before):
         assert_same_rows(table.read(), rows)
 
+    compacted = data_files(server.log.parents[2] / "star")
+    server.star.compact()
+    assert data_files(server.log.parents[2] / "star") == compacted
+    server.write(("01/02/2024 06:11:30", 9, 9), ("01/02/2024 06:12:00", 2, 20))
+    server.load()
+    accounts = [("fact_a", date(2024, 1, 2), 3, 3, 4.0, 2, 1), ("fact_b", date(2024, 1, 2), 3, 3, 40.0, 2, 1)]
+    assert_same_rows(server.star.compact().drop("bytes_after"), accounts)
+
+
+def test_a_last_line_that_is_finished_between_two_polls(server):
+    server.write()
+    whole = log_line("01/02/2024 06:10:00", 1, 10)
+    server.log.write_text(f"{HEADER}\n{whole[:22]}")
+    assert server.poll() == [("incorrect counts of headers and values", 0, 0)]
+    server.log.write_text(f"{HEADER}\n{whole}\n")
+    assert server.poll() == [("ok", 2, 11)]
+    assert ("ok", 2) in rows_of(server.table("load_status").select("status", "tables_stored"))
+
+
+def test_a_log_that_starts_over_keeps_every_status_and_error(server):
+    for hour in ("03", "04"):
+        records = [(f"01/02/2024 {hour}:00:00", 5, 7), (f"01/02/2024 {hour}:01:00", "n/a", 7)]
+        server.write()
+        server.log.write_text("\n".join([HEADER, *[log_line(*record) for record in records]]))
+        server.load()
+    assert_same_rows(server.table("load_status").select("status", "tables_stored"), [("ok", 2), ("bad value", 1)] * 2)
+    assert server.table("etl_errors").count() == 2
+
+
+def test_equally_named_logs_in_two_folders_keep_their_own_headers(server):
+    cells = HEADER.split(",")
+    texts = {"d1": (HEADER, "03:00:00", 1, 100), "d2": (",".join([cells[0], cells[2], cells[1]]), "03:01:00", 200, 2)}
+    for folder, (header, time, *values) in texts.items():
+        log = server.log.parents[1] / folder / "h1" / "counters.csv"
+        log.parent.mkdir(parents=True)
+        log.write_text(f"{header}\n{log_line(f'01/02/2024 {time}', *values)}\n")
+    expected = [("h1", "rate", 1.0), ("h1", "rate", 2.0), ("h1", "jobs", 100.0), ("h1", "jobs", 200.0)]
+    assert_same_rows(server.load().select("host_name", "field_name", "value"), expected)
+
+
+def test_a_load_moves_text_once_at_most_and_a_poll_keeps_two_lines(spark, server):
+    server.write(*[("01/02/2024 03:04:00", number, 7) for number in range(500)])
+    settings = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with with_settings(spark, settings):
+        plan = plan_of(all_records(read_logs(spark, server.locations[1]), server.star.mapping).rows)
+        numbers = [line_no for _, line_no, _ in rows_of(read_logs(spark, server.locations[1], ends_only=True).lines)]
+    assert (plan.count("Join"), plan.count("Exchange"), plan.count("Window")) == (1, 2, 0)
+    assert (min(numbers), max(numbers)) == (1, 501) and len(numbers) <= 2 * (1 + server.log.stat().st_size // 4000)
+
+
+def test_dimensions_note_the_run_that_added_a_row_and_tables_show_their_growth(spark, server):
+    server.write(("01/02/2024 03:04:00", 5, 7))
+    extend_dimensions(read_logs(spark, server.locations[1]), server.star, run=1)
+    first_counts = server.star.row_counts()
+    server.write(("01/02/2024 03:05:00", "n/a", 7))
+    load_logs(read_logs(spark, server.locations[1]), server.star, run=2)
+
+    assert_same_rows(server.table("date_time").selectExpr("minute(date_time_key)", "added_in_run"), [(4, 1), (5, 2)])
+    assert rows_of(server.table("host")) == [("SRV", "h1", 1)]
+    grown = [("fact_a", 0, 1), ("fact_b", 0, 2), ("date_time", 1, 2), ("host", 1, 1), ("etl_errors", 0, 1)]
+    assert_same_rows(growth(first_counts, server.star.row_counts()).drop("kind"), grown)
+    checksums = server.star.fact_checksums().select("table_name", "line_no", "value_count", "value_sum")
+    assert_same_rows(checksums, [("fact_a", 2, 1, 5.0), ("fact_b", 2, 1, 7.0), ("fact_b", 3, 1, 7.0)])
+
+    server.write(("01/02/2024 03:01:00", 1, 7), ("01/02/2024 03:02:00", 3, 7))
+    repairs = load_and_repair(read_logs(spark, server.locations[1]), server.star)
+    assert rows_of(repairs.select("agg_name", "late_values", "old_value", "new_value")) == [("rate_avg", 2, 5.0, 3.0)]
+
 
 def test_absent_logs_are_no_error(server):
     assert server.load().isEmpty()
@@ -133,6 +208,14 @@ def test_broken_off_and_restarted_load_equals_one_load(spark, awkward, tmp_path,
     assert data_files(tmp_path) == data_files(tmp_path / "star")
 
 
+def test_output_that_a_killed_load_left_behind_is_never_published(spark, awkward, tmp_path):
+    logs, star = read_log_tables(spark, awkward), standard_star(spark, awkward, tmp_path)
+    with killed_while_appending("fact_jobs", "date_time", "host", "etl_errors"):
+        load_logs(logs, star)
+    load_logs(logs, star)
+    assert_holds_whole_load(star, awkward)
+
+
 def test_repaired_metrics_equal_those_of_one_load(spark, awkward, tmp_path):
     logs, star = read_log_tables(spark, awkward), standard_star(spark, awkward, tmp_path)
     load_logs(logs.of_files(EARLY), star)
