@@ -25,7 +25,7 @@ from tallymill.llm.rows import text_or_empty
 from tallymill.llm.tokens import ID_BYTES, encoder, packed
 
 _PIECE = pa.schema(dict.fromkeys(["doc_id", "start", "length", "doc_tokens"], pa.int64()) | {"ids": pa.binary()})
-_TEXT_BYTES_AT_ONCE, _ID_BYTES_AT_ONCE = 32 << 20, 2 << 20
+_TEXT_BYTES_AT_ONCE, _ID_BYTES_AT_ONCE = 16 << 20, 2 << 20
 _SLOT_BITS, _RANK_BITS = 24, 24
 
 
@@ -45,6 +45,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(definition), packed([end_id])
         for texts in _slices(batches, _TEXT_BYTES_AT_ONCE):
+            pa.default_memory_pool().release_unused()
             for some in _slices([texts.set_column(1, "ids", encode(texts["text"]))], _ID_BYTES_AT_ONCE):
                 pieces = [_pieces(doc["doc_id"], doc["ids"] + end, max_length) for doc in some.to_pylist()]
                 yield pa.record_batch(list(zip(*chain.from_iterable(pieces))), schema=_PIECE)

@@ -50,9 +50,9 @@ def _encode(tokenizer: Tokenizer, text: str) -> bytes:
 
 def _by_word(texts: pa.Array, encode_words: Encoder) -> pa.Array:
     words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    ids = encode_words(coded.dictionary).take(coded.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+    offsets, words = words.offsets, words.flatten().dictionary_encode()
+    ids = encode_words(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")
 
 
 class _Spellings(dict):
