@@ -38,14 +38,14 @@ ROLE_WORDS = {
     "comments": "comment comments discussion replies reply responses".split(),
     "tools": "byline meta share sharing social tags".split(),
 }
-_PATH_TAGS = "article aside blockquote div figure footer form h1 h2 h3 h4 header li main nav p pre section table".split()
+_LANDMARK_TAGS = "article aside footer form header main nav".split()
+_PATH_TAGS = sorted([*_LANDMARK_TAGS, *"blockquote div figure h1 h2 h3 h4 li p pre section table".split()])
 # A path is the set of these tags and, written with a dot, roles, as one bit each.
 PATH_BITS = {token: 1 << bit for bit, token in enumerate([*_PATH_TAGS, *(f".{role}" for role in ROLE_WORDS)])}
 
 _ROLE_BITS = {word: PATH_BITS[f".{role}"] for role, words in ROLE_WORDS.items() for word in words}
-_LANDMARKS = sum(
-    bit for token, bit in PATH_BITS.items() if token[0] == "." or token in "article aside footer form header main nav".split()
-)
+_LANDMARKS = sum(bit for token, bit in PATH_BITS.items() if token[0] == "." or token in _LANDMARK_TAGS)
+_HEADER = PATH_BITS["header"] | PATH_BITS[".header"]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
@@ -62,6 +62,8 @@ class Block(NamedTuple):
     container: int  # the number of the element around the block's own
     closed: int  # how many elements ended since the block before
     opened: int  # and how many began
+    is_under_headline: bool  # whether it lies in the element that the latest h1 heads
+    path_since_headline: int  # the path bits that this h1 did not have
 
 
 class _Element(NamedTuple):
@@ -93,6 +95,8 @@ class _BlockReader(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._elements = self._control_chars = self._last_depth = self._least_depth = 0
+        self._headed_depth: int | None = None
+        self._headline_path = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -118,7 +122,8 @@ class _BlockReader(HTMLParser):
         self._depths[tag].append(depth)
         landmark, is_control = bits & _LANDMARKS or parent.landmark, parent.is_control or tag in _CONTROL_TAGS
         block_depth = depth if is_block else parent.block_depth
-        self._stack.append(_Element(tag, self._elements, parent.path | bits, landmark, is_unseen, is_control, block_depth))
+        element = _Element(tag, self._elements, parent.path | bits, landmark, is_unseen, is_control, block_depth)
+        self._stack.append(element)
 
     def handle_endtag(self, tag: str) -> None:
         depths = self._depths[tag]
@@ -141,7 +146,12 @@ class _BlockReader(HTMLParser):
             own, container = self._stack[depth], self._stack[max(depth - 1, 0)].number
             shared = min(self._least_depth, depth)
             closed, opened = self._last_depth - shared, depth - shared
-            self.blocks.append(Block(text, own.path, own.landmark, self._control_chars, container, closed, opened))
+            if own.tag == "h1" and not self._control_chars:
+                in_header = self._stack[depth - 1].landmark & _HEADER
+                self._headed_depth, self._headline_path = depth - (2 if in_header else 1), own.path & ~_HEADER
+            is_headed = self._headed_depth is not None
+            place = container, closed, opened, is_headed, own.path & ~(self._headline_path * is_headed)
+            self.blocks.append(Block(text, own.path, own.landmark, self._control_chars, *place))
             self._last_depth = self._least_depth = depth
         self._pieces, self._control_chars = [], 0
 
@@ -149,3 +159,5 @@ class _BlockReader(HTMLParser):
         while len(self._stack) > depth:
             self._depths[self._stack.pop().tag].pop()
         self._least_depth = min(self._least_depth, depth - 1)
+        if depth <= (self._headed_depth or 0):
+            self._headed_depth = None

@@ -26,9 +26,9 @@ from tallymill.llm.rows import text_or_empty, utf8
 
 Example = tuple[list[Block], list[bool]]
 
-_ARTICLE = PATH_BITS["article"] | PATH_BITS["main"]
-_CLUTTER_TOKENS = ["aside", "footer", "form", "nav", *(f".{role}" for role in ROLE_WORDS if role not in ("content", "header"))]
-_CLUTTER = sum(PATH_BITS[token] for token in _CLUTTER_TOKENS)
+_ARTICLE = PATH_BITS["article"]
+_CLUTTER_ROLES = [f".{role}" for role in ROLE_WORDS if role not in ("content", "header")]
+_CLUTTER = sum(PATH_BITS[token] for token in ("aside", "footer", "form", "nav", *_CLUTTER_ROLES))
 _STATE_SIZE, _EPOCHS, _PAGES_PER_STEP = 24, 5, 24
 _BLOCKS_AT_ONCE = 4096
 
@@ -43,8 +43,8 @@ def train_labeller(
 ) -> lstm.Labeller:
     """Fit the labeller on at most ``sample_pages`` of the pages, none with more ``html`` than ``sample_page_bytes``.
 
-    If ``main_text`` names a column with their known article, that gives the labels. Otherwise the pages that mark their
-    article by tags label themselves. ``layout_pages`` further pages set the sample's words in other layouts.
+    If ``main_text`` names a column with their known article, that gives the labels. Otherwise the pages that have an
+    ``article`` element label themselves. ``layout_pages`` more set the sample's words in other layouts.
     """
     share = min(4 * sample_pages / max(pages.count(), 1), 1.0)
     known = F.lit(None).cast("string") if main_text is None else text_or_empty(main_text)

@@ -11,14 +11,12 @@ import numpy as np
 from tallymill.llm.pages.blocks import PATH_BITS, Block
 
 _WORD_SLOTS = 64
-_SHAPE_MEASURES = 11
-WIDTH = 2 * len(PATH_BITS) + _WORD_SLOTS + _SHAPE_MEASURES
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """One row per block of all the pages, in order. There must be at least one block."""
     texts, *numbers = zip(*chain.from_iterable(pages))
-    path, landmark, control_chars, container, closed, opened = np.array(numbers)
+    path, landmark, control_chars, container, closed, opened, is_under_headline, recent_path = np.array(numbers)
     page = np.repeat(np.arange(len(pages)), [len(blocks) for blocks in pages])
     bits = np.array(list(PATH_BITS.values()))
 
@@ -26,7 +24,8 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     words = " ".join(texts).encode(errors="replace").lower().split(b" ")
     slots = np.fromiter(map(crc32, words), np.int64, len(words)) % _WORD_SLOTS
     slots += np.repeat(np.arange(len(texts)) * _WORD_SLOTS, word_counts)
-    word_shares = np.bincount(slots, minlength=len(texts) * _WORD_SLOTS).reshape(len(texts), -1) / (word_counts[:, None] + 4)
+    slot_counts = np.bincount(slots, minlength=len(texts) * _WORD_SLOTS).reshape(len(texts), -1)
+    word_shares = slot_counts / (word_counts[:, None] + 4)
 
     _, family = np.unique((page << 32) + container, return_inverse=True)
     family_chars = np.bincount(family, chars)[family]
@@ -42,6 +41,7 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
         np.diff(family, prepend=-1) == 0,
         np.minimum(closed, 4) / 2,
         np.minimum(opened, 4) / 2,
+        is_under_headline,
     ]
-    parts = [(path[:, None] & bits) > 0, (landmark[:, None] & bits) > 0, word_shares, np.transpose(shape)]
-    return np.hstack(parts, dtype=np.float32)
+    paths = [(tokens[:, None] & bits) > 0 for tokens in (path, landmark, recent_path)]
+    return np.hstack([*paths, word_shares, np.transpose(shape)], dtype=np.float32)

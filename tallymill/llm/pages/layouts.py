@@ -13,7 +13,7 @@ from random import Random
 from tallymill.llm.pages.blocks import ROLE_WORDS, Block, blocks_of
 
 # A private-use character that marks the article's blocks until they are labelled.
-_MAIN = ""
+_MAIN = "\ue000"
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 
 
@@ -30,14 +30,16 @@ class Layouts:
         self._marked, self._semantic = self._pick(0, 0.5, 1, 1, 1), self._pick(0, 0.7, 1)
         above = self._some(0.5, self._header, self._menu, self._notice, self._advert)
         below = self._some(0.3, self._comments, self._sidebar, self._form, self._advert)
-        middle = self._some(0.15, self._menu, self._sidebar, self._advert) + self._some(0.97, self._article) + below
-        middle = self._pick(middle, middle, self._part("content", middle, "main"), f"<div>{middle}</div>")
+        columns = self._some(0.15, self._menu, self._sidebar, self._advert), self._some(0.97, self._article), below
+        middle, table = "".join(columns), f"<table><tr><td>{'<td>'.join(columns)}</table>"
+        middle = self._pick(middle, middle, table, *[self._part("content", middle, "main"), f"<div>{middle}</div>"] * 2)
         body = above + middle + self._some(0.25, self._sidebar, self._comments) + self._some(0.9, self._footer)
         body += self._some(0.2, self._notice)
         if self._marked == 1 and self._random.random() < 0.06:
             body = self._pick(f"<form>{body}</form>", f'<div class="with-sidebar">{body}</div>')
-        blocks = blocks_of(self._pick(body, f"<div>{body}</div>"))
-        return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], [_MAIN in b.text for b in blocks]
+        blocks = blocks_of(self._pick(*[body, f"<div>{body}</div>"] * 6, f"<table><tr><td>{body}</table>"))
+        labels = [_MAIN in block.text for block in blocks]
+        return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], labels
 
     def _pick(self, *options):
         return self._random.choice(options)
@@ -69,7 +71,8 @@ class Layouts:
 
     def _links(self, most: int) -> str:
         items = self._several(2, 7, lambda: f"<li>{self._link(most)}</li>")
-        return self._pick(f"<ul>{items}</ul>", f"<ul>{items}</ul>", items.replace("li>", "div>"), self._link(12))
+        in_a_row = items.replace("<li>", "").replace("</li>", self._pick("", "| "))
+        return self._pick(f"<ul>{items}</ul>", f"<ul>{items}</ul>", items.replace("li>", "div>"), in_a_row)
 
     def _loose(self, text: str) -> str:
         return self._pick(text, f"<p>{text}</p>")
@@ -87,7 +90,8 @@ class Layouts:
 
     def _footer(self) -> str:
         rights = self._loose(self._pick("© ", "© ", "") + self._prose(25))
-        return self._part("footer", self._some(0.4, lambda: self._links(2), lambda: f"<p>{self._prose(40)}</p>") + rights)
+        lead = self._some(0.4, lambda: self._links(2), lambda: f"<p>{self._prose(40)}</p>")
+        return self._part("footer", lead + rights)
 
     def _notice(self, inside: bool = False) -> str:
         button = self._pick("", f" <button>{self._phrase(2)}</button>", " " + self._link())
@@ -127,10 +131,11 @@ class Layouts:
 
     def _article(self) -> str:
         tag, longest = self._pick("p", "p", "p", "div"), self._pick(12, 60, 100, 100)
+        wrapper = self._pick(*["{}"] * 6, "<div>{}</div>")
 
         def paragraph() -> str:
-            link = self._pick("", "", "", "", f"{self._phrase(10)} {self._link(5)}")
-            return f"<{tag}>{_MAIN}{link}{self._prose(self._pick(3, longest, longest, longest))}</{tag}>"
+            lead = self._pick(*[""] * 9, "© ", self._link(5) + self._phrase(9), f"{self._phrase(9)} {self._link(5)}")
+            return wrapper.format(f"<{tag}>{_MAIN}{lead}{self._prose(self._pick(3, *[longest] * 3))}</{tag}>")
 
         def insert() -> str:
             said = _MAIN + self._prose(10)
@@ -153,6 +158,11 @@ class Layouts:
         text = paragraph() + self._several(0, self._pick(2, 8, 20), lambda: self._pick(*makers)())
         text = self._pick(text, text, self._part("content", text))
         title = f"<h1>{_MAIN}{self._prose(10)}</h1>" + self._some(0.2, self._tools)
-        title = self._pick(title, title, title, title, "", f"<header>{title}</header>" if self._marked == 1 else title)
-        ending = self._some(0.12, lambda: self._comments(True), self._tools, lambda: f"<footer>{self._prose(20)}</footer>")
-        return self._part("content", title + text + ending, self._pick("article", "article", "main"))
+        title = self._pick(title, title, title, title, "", self._part("header", title) if self._marked == 1 else title)
+        endings = [lambda: self._comments(True), self._tools, lambda: f"<footer>{self._prose(20)}</footer>"]
+        endings += [lambda: f"<div>{self._link(9)}</div>", lambda: f"<div>© {self._prose(20)}</div>" * (tag == "p")]
+        ending = self._some(0.12, *endings)
+        whole, misnomer = title + text + ending, self._pick("comments-open", "no-sidebar", "with-ads", "tag-social")
+        usual = self._part("content", whole, self._pick("article", "article", "main"))
+        unusual = [whole, f'<article class="post {misnomer}">{whole}</article>'] if title else []
+        return self._pick(*[usual] * 12, *unusual)
