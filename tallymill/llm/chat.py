@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.reply_trees import best_paths
-from tallymill.llm.rows import text_or_empty
+from tallymill.llm.rows import let, text_or_empty
 
 _START = "<s>"
 # What opens and closes the turn of each usual role, and the three marks of any other turn.
@@ -29,6 +29,7 @@ _ROLE, _TEXT, _ROLE_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 _CLOSERS = [_ROLE_END, *(closer for _, closer in _MARKS.values())]
 _CONTROLS = [_START, _ROLE, _TEXT, *_CLOSERS, *(opener for opener, _ in _MARKS.values() if opener)]
 _CONTROL_HEAD = "(" + "|".join(rf"{re.escape(mark[0])}(?=\\*+{re.escape(mark[1:])})" for mark in _CONTROLS) + ")"
+_CHUNK = 1024
 
 
 def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -39,11 +40,13 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     role = text_or_empty("role")
     opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_ROLE_END)
     for name, marks in _MARKS.items():
-        opener, closer = F.when(role == name, marks[0]).otherwise(opener), F.when(role == name, marks[1]).otherwise(closer)
+        opener = F.when(role == name, marks[0]).otherwise(opener)
+        closer = F.when(role == name, marks[1]).otherwise(closer)
 
     path = ["conv_id", "leaf_id", "branch", "path_score"]
     turns = best_paths(messages, branches).withColumn("turn", F.concat(opener, escape(text_or_empty()), closer))
-    turns = turns.withColumn("end", len(_START) + F.sum(F.length("turn")).over(Window.partitionBy(*path[:2]).orderBy("depth")))
+    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("depth")
+    turns = turns.withColumn("end", len(_START) + F.sum(F.length("turn")).over(so_far))
     said = F.struct((F.col("end") - F.length("turn")).alias("start"), (F.col("end") - F.length(closer)).alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
     return turns.groupBy(*path).agg(
@@ -76,8 +79,15 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:
     """Everything under the loss mask, unescaped, with nothing between the spans."""
-    said = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(said, "")
+
+    def said(chunks: Column, span: Column) -> Column:
+        first, length = F.floor(span["start"] / _CHUNK), span["end"] - span["start"]
+        around = F.slice(chunks, first.cast("int") + 1, F.floor(length / _CHUNK).cast("int") + 2)
+        return unescape(F.substr(F.array_join(around, ""), span["start"] % _CHUNK + 1, length))
+
+    # Finding a position in a string means counting from its start, so a long conversation is first cut into chunks.
+    all_chunks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)
+    return let(all_chunks, lambda chunks: F.array_join(F.transform(loss_spans, lambda span: said(chunks, span)), ""))
 
 
 def _turn(role: Column, escaped_text: Column) -> Column:
