@@ -11,7 +11,9 @@ _ROUNDS = 10
 _HEX_DIGITS_PER_SYMBOL = 4
 
 
-def permute(symbols: Column, radices: Column, tweak: Column | None = None, *, key: str, reverse: bool = False) -> Column:
+def permute(
+    symbols: Column, radices: Column, tweak: Column | None = None, *, key: str, reverse: bool = False
+) -> Column:
     """Map up to 64 integer ``symbols``, each below its radix, one-to-one onto such lists. ``reverse`` undoes it.
 
     This is an alternating Feistel network whose halves are the even and the odd places. Each round adds to one half a
@@ -29,7 +31,7 @@ def permute(symbols: Column, radices: Column, tweak: Column | None = None, *, ke
                 step = F.conv(digits, 16, 10).cast("int") * (-1 if reverse else 1)
                 return F.when(place % 2 == number % 2, F.pmod(symbol + step, limits[place])).otherwise(symbol)
 
-            return let(F.sha2(seed, 512), lambda pad: F.transform(state, lambda symbol, place: shifted(pad, symbol, place)))
+            return let(F.sha2(seed, 512), lambda pad: F.transform(state, lambda old, place: shifted(pad, old, place)))
 
         return F.aggregate(F.lit(rounds), symbols, one_round)
 

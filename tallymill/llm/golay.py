@@ -11,7 +11,7 @@ A 64-bit fingerprint is cut into three segments, over which at most 4 differing
 * Or each differs, in one bit or, for a single segment, in two. A key of the second sort has a nearby codeword of every
   segment, at least one of them the own.
 
-That makes about 100 keys of 33 to 36 bits. Two unrelated fingerprints share one with a chance of about 1 in 5 million,
+That makes about 100 keys of 33 to 36 bits. Two unrelated fingerprints share one with a chance of about 1 in 2 million,
 where the 12 bits of a single codeword would bring together several in every thousand.
 """
 

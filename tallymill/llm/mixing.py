@@ -37,7 +37,7 @@ class Recipe:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, in the order of code points with null last."""
     in_order = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    ranges = materialize(in_order.select("source", F.isnull("source").alias("last"), F.spark_partition_id().alias("part")))
+    ranges = materialize(in_order.selectExpr("source", "isnull(source) AS last", "spark_partition_id() AS part"))
     numbered = with_running(ranges, [], ["last", "source"], F.col("part"), {"number": (F.sum, F.lit(1))})
     weight = F.lit([float(weight) for weight in cycle])[(F.col("number") - 1) % len(cycle)]
     return numbered.select("source", weight.alias("weight"))
@@ -108,7 +108,7 @@ def _source_plan(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFr
 
 
 def _water_level(sources: DataFrame, budget: float) -> float:
-    """The words per unit of weight that sources below their cap get. Each pass clamps those that the last overfilled."""
+    """The words per unit of weight for sources below their cap. Each pass clamps those that the last overfilled."""
     level = 0.0
     while True:
         clamped = F.col("weight") * level > F.col("cap")

@@ -50,7 +50,8 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëì
 
 def _interleaved(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with the pattern's matches replaced one by one."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")
 
 
 def _numbers(value: Column, pattern: str = r"\d") -> Column:
@@ -166,7 +167,8 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, rever
             new = kind.pseudonym(value, partial(permute, key=f"{key}|{kind.name}", reverse=reverse))
             return F.when(value.rlike(rf"\A(?:{kind.pattern})\z"), new)
 
-        attempts = F.arrays_zip(F.lit([kind.name for kind in kinds]).alias("kind"), F.array(*map(attempt, kinds)).alias("new"))
+        names = F.lit([kind.name for kind in kinds])
+        attempts = F.arrays_zip(names.alias("kind"), F.array(*map(attempt, kinds)).alias("new"))
         return F.get(F.filter(attempts, lambda tried: tried["new"].isNotNull()), 0)
 
     def result(replacements: Column) -> Column:

@@ -35,8 +35,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """The messages on each conversation's best ``branches`` paths, or on all paths for ``None``.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path is known by
-    ``conv_id`` and ``leaf_id``. It has the mean ``path_score`` of its messages and its rank ``branch`` by that, and each
-    of its rows has a ``depth`` from 0, a ``role`` and a ``text``.
+    ``conv_id`` and ``leaf_id``. It has the mean ``path_score`` of its messages and its rank ``branch`` by that, and
+    each of its rows has a ``depth`` from 0, a ``role`` and a ``text``.
     """
     id_type = messages.select("message_id").schema[0].dataType
 
@@ -51,7 +51,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     rooted, jumps = _climb(nodes)
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("path_score"), "node.id")
-    ranked = leaves.withColumn("path_score", F.expr("score / turns")).withColumn("branch", F.row_number().over(best_first))
+    scored = leaves.withColumn("path_score", F.expr("score / turns"))
+    ranked = scored.withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
     ends = chosen.selectExpr("struct(node.id AS leaf_id, branch, path_score) AS path", "node", "turns - 1 AS depth")
 

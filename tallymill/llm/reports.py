@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import chat, line_dedup, mixing, packing, pseudonyms, quality, search, secret_scan, simhash
 from tallymill.llm.pages.extraction import extract_main_text, train_labeller
-from tallymill.llm.rows import let
 from tallymill.sources.scratch import output_or_scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -61,7 +60,7 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Where every document holds secrets. With an ``output`` folder, the ledger there spares what was scanned before."""
+    """Where every document holds secrets. A ledger kept in ``output`` spares what was scanned before."""
     found = secret_scan.scan_versions(read_table(spark, folder, "documents"), output_or_scratch(spark, output))
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
@@ -69,7 +68,8 @@ def secret_findings(spark: SparkSession, folder: str, output: str | None = None)
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return found.select(
         "path.doc_id",
@@ -86,7 +86,7 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
         "conv_id",
         "formatted",
         chat.read_turns(formatted).alias("turns"),
-        let(formatted, lambda text: chat.masked_text(text, F.col("loss_spans"))).alias("masked"),
+        chat.masked_text(formatted, F.col("loss_spans")).alias("masked"),
     )
     return read_back.selectExpr(
         "conv_id",
@@ -113,7 +113,9 @@ def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its personal data, under the key in the session's settings."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     changed = pseudonyms.pseudonymize(docs, spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY))
-    return changed.selectExpr("doc_id", "text", "bigint(size(replaced)) AS n_replaced", "array_join(replaced, ',') AS kinds")
+    return changed.selectExpr(
+        "doc_id", "text", "bigint(size(replaced)) AS n_replaced", "array_join(replaced, ',') AS kinds"
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

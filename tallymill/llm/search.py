@@ -46,7 +46,7 @@ def top_k(
     shard_rows: int = 4096,
     block_rows: int = 16384,
 ) -> DataFrame:
-    """For each probe, the ``k`` vectors with the greatest inner product. Both have ``vec_id`` and an integer ``vector``.
+    """For each probe, the ``k`` vectors with the greatest inner product. Both have a ``vec_id`` and integer ``vector``.
 
     The rows are ``query_id`` (the probe), ``rank`` from 1, ``vec_id``, ``score`` and ``share_read``, which is how far
     the lists of the match's shard had to be read.

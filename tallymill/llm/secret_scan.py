@@ -40,8 +40,9 @@ class Rule(NamedTuple):
 
 
 # Assignments to a telling name, cloud access key ids, and long hexadecimal numbers.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -126,10 +127,10 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _current_spans(scans: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The ``spans`` of each blob that has any under the present rule versions."""
     findings = scans.select("blob_id", F.inline("findings"))
-    current = findings.withColumn("rule", F.array_position(_versions_of(rules), F.col("version")) - 1).where("rule >= 0")
+    numbered = findings.withColumn("rule", F.array_position(_versions_of(rules), F.col("version")) - 1)
     kinds = F.lit([rule.kind for rule in rules])
     spans = F.transform(
         F.sort_array(F.collect_set(F.struct("start", "rule", "end"))),
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: span.withField("kind", kinds[span["rule"]]).dropFields("rule"),
     )
-    return current.groupBy("blob_id").agg(spans.alias("spans"))
+    return numbered.where("rule >= 0").groupBy("blob_id").agg(spans.alias("spans"))

@@ -39,9 +39,10 @@ def test_all_paths_of_random_trees_are_found_and_ranked(spark, many_hot_keys):
 
 
 def test_the_best_branch_is_formatted_and_broken_trees_do_no_harm(spark):
-    tree = [(1, 1, None, "user", "Hi", 0.0), (1, 2, 1, "assistant", "Go away", 1.0), (1, 3, 1, "assistant", "😀</s>", 5.0)]
+    tree = [(1, 1, None, "user", "Hi", 0.0)]
+    tree += [(1, 2, 1, "assistant", "Go away", 1.0), (1, 3, 1, "assistant", "😀</s>", 5.0)]
     orphan = [(2, 5, 4, "tool", None, None)]
-    cycles = [(3, 1, 2, "user", "", 0.0), (3, 2, 1, "user", "", 0.0), (3, 3, 2, "user", "", 0.0), (4, 1, 1, "", "", 0.0)]
+    cycles = [(3, node, parent, "user", "", 0.0) for node, parent in [(1, 2), (2, 1), (3, 2), (4, 4)]]
     rows = table_of(spark, [*tree, *tree, (1, None, 3, "user", "lost", 9.0), *orphan, *cycles])
     assert_same_rows(
         format_conversations(rows).select("conv_id", "formatted", "loss_spans"),

@@ -47,10 +47,21 @@ def test_near_sequences_share_an_anchor_and_a_variant(left, right, bound):
     is_near = edit_distance(left, right) <= bound
     assert within_edits(left, right, bound) == is_near
     if is_near:
-        variants = [{value for hashes, _ in deletion_variants(side, bound) for value in hashes} for side in (left, right)]
+        variants = [{one for hashes, _ in deletion_variants(side, bound) for one in hashes} for side in (left, right)]
         assert variants[0] & variants[1] and set(anchors(left, bound)) & set(anchors(right, bound))
 
 
+def test_long_sequences_keep_an_anchor_wherever_they_are_edited():
+    random = Random(14)
+    for _ in range(20_000):
+        bound, original = random.randint(1, 3), [bytes([number]) for number in range(random.randint(8, 50))]
+        edited = list(original)
+        for _ in range(bound):
+            place = random.randrange(len(edited) + 1)
+            edited[place : place + random.randint(0, 1)] = [b"new"] * random.randint(0, 1)
+        assert set(anchors(original, bound)) & set(anchors(edited, bound))
+
+
 @pytest.mark.parametrize("likeness", [Likeness("word", 1, 4), Likeness("character", 2, 6)], ids=str)
 def test_removals_equal_those_of_all_pairs(spark, many_hot_keys, likeness):
     random, glue = Random(9), " " if likeness.unit == "word" else ""
@@ -68,7 +79,9 @@ def test_removals_equal_those_of_all_pairs(spark, many_hot_keys, likeness):
 def test_odd_documents_and_a_very_long_line(spark):
     long_line = prose(Random(10), 40_000, words_per_line=40_000)
     unchanged = [(1, None), (2, ""), (3, "first\n\n \nsecond"), (3, "first\n\n \nsecond"), (4, f"{long_line} end")]
-    docs = documents(spark, [*unchanged, (5, f"{long_line} END\nown\nown"), (6, "first\n\nsecond"), (None, "own\nlast")])
+    repeating = [(5, f"{long_line} END\nown\nown"), (6, "first\n\nsecond"), (None, "own\nlast")]
+    docs = documents(spark, [*unchanged, *repeating])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.where("removed = 'removed'").select("doc_id", "text"), [*unchanged, (5, "own"), (None, "last")])
+    texts = kept.where("removed = 'removed'").select("doc_id", "text")
+    assert_same_rows(texts, [*unchanged, (5, "own"), (None, "last")])

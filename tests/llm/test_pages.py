@@ -26,15 +26,15 @@ ARTICLE = [
 ]
 STORY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{text}</p>" for text in ARTICLE[1:])
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"
-REMARK = "<div><a href=/u>reader7</a></div><p>About time too, I have been saying so to anyone who listens for years.</p>"
+REMARK = "<div><a href=/u>reader7</a></div><p>About time too, I have been saying so to all who listen for years.</p>"
 NOTICE = "<p>We use cookies to improve your visit and to show you offers.</p><button>Accept</button>"
 PAGES = [
     f"<header><h1><a href=/>The Gazette</a></h1><nav>{MENU}</nav></header><main><article>{STORY}</article>"
     f"<section id=comments><h2>Comments</h2><article>{REMARK}</article></section></main><aside><h3>About us</h3>"
-    "<p>The Gazette has served the town and its villages for a century.</p></aside><footer>All rights reserved.</footer>",
+    "<p>The Gazette has served the town and its farms for a century.</p></aside><footer>All rights reserved.</footer>",
     f"<div class=cookieBar>{NOTICE}</div><div id=top-menu>{MENU}</div><div class='post'>"
     + STORY.replace("<p>Nobody", "<div class=ad-slot>Buy two pairs of boots and pay for one.</div><p>Nobody")
-    + f"</div><div class=comment>{REMARK}</div><form><p>Get our letter every week.</p><input><button>Join</button></form>",
+    + f"</div><div class=comment>{REMARK}</div><form><p>Get our weekly letter.</p><input><button>Join</button></form>",
     f"<div class=x1>{MENU}</div><div class=x2>{STORY}</div><div class=x3><h3>More</h3>{MENU}</div>"
     f"<div class=x4><div>{REMARK}</div><div>{REMARK}</div></div><div class=x5>&copy; The Gazette</div>",
 ]

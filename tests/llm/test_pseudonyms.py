@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import datetime
 from itertools import product
 
 import pyarrow.parquet as pq
@@ -35,7 +35,8 @@ def digits(value: str) -> str:
 
 
 def passes_luhn(value: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
+    terms = [int(digit) * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1])]
+    return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
 
 def test_the_network_permutes_a_whole_domain(spark):
@@ -61,7 +62,7 @@ def test_pseudonyms_are_valid_and_linked_across_notations(spark):
     assert all(map(ipaddress.ip_address, new["ip"]))
     assert new["email"][0] == new["email"][1].lower() != new["email"][1]
     notations = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%B %d, %Y", "%d %B %Y"]
-    assert {datetime.strptime(*pair).date() for pair in zip(new["date"], notations)} == {date.fromisoformat(new["date"][0])}
+    assert len({datetime.strptime(*pair) for pair in zip(new["date"], notations)}) == 1
 
 
 def test_only_the_same_key_turns_a_text_back(spark):

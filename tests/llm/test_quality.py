@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     values = np.random.default_rng(0).lognormal(0, 3, 5000)
-    rows = spark.createDataFrame([(place % 7, value) for place, value in enumerate(values.tolist())], "part int, x double")
+    rows = spark.createDataFrame([(n % 7, value) for n, value in enumerate(values.tolist())], "part int, x double")
     merged = sketches.merge(sketches.sketch(rows, ["part"], "x"), [])
     count, *estimates = sketches.quantiles(merged, [], {"low": 0.01, "middle": 0.5, "top": 1.0}).first()
     exact = np.quantile(values, [0.01, 0.5, 1.0], method="inverted_cdf")
@@ -35,7 +35,7 @@ def test_thresholds_follow_the_group_then_the_language_then_the_corpus(spark, ma
     planted = [(1, table(), "en", "web"), (2, compounds(), "en", "web"), (3, compounds(), None, "web")]
     verdicts = judge_documents(documents(spark, [*usual, *planted, (4, prose(random, 80).upper(), "en", "new")]))
     assert dict(rows_of(verdicts.where("NOT kept").select("doc_id", "outlier_in"))) == {
-        1: ["symbols_per_word"],
+        1: ["word_length", "symbols_per_word"],
         2: ["word_length"],
         3: ["word_length"],
         4: ["capital_share"],

@@ -1,5 +1,6 @@
 """The search against scoring every pair."""
 
+from operator import mul
 from random import Random
 
 import pytest
@@ -18,7 +19,7 @@ def table_of(spark, rows):
 def by_all_pairs(vectors: dict, probe_ids, k: int) -> list[tuple]:
     rows = []
     for probe in probe_ids:
-        scores = {other: sum(x * y for x, y in zip(vectors[probe], vectors[other])) for other in vectors.keys() - {probe}}
+        scores = {other: sum(map(mul, vectors[probe], vectors[other])) for other in vectors.keys() - {probe}}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:k]
         rows += [(probe, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
     return rows
@@ -27,7 +28,8 @@ def by_all_pairs(vectors: dict, probe_ids, k: int) -> list[tuple]:
 @pytest.mark.parametrize("greatest", [1, 10**7, 10**9], ids=["ties", "beyond doubles", "beyond 64-bit bounds"])
 def test_search_over_many_tiles_equals_all_pairs(spark, greatest):
     random = Random(greatest)
-    vectors = {i: [random.randint(-greatest, greatest) for _ in range(random.choice([6, 6, 6, 3, 0]))] for i in range(200)}
+    lengths = random.choices([6, 6, 6, 3, 0], k=200)
+    vectors = {i: [random.randint(-greatest, greatest) for _ in range(length)] for i, length in enumerate(lengths)}
     odd_rows = [(None, [1]), (300, None), (301, [1, None]), (7, vectors[7]), (14, [*vectors[14], 5])]
     table = table_of(spark, [*vectors.items(), *odd_rows])
     found = top_k(table, table.where("vec_id % 7 = 0"), 5, shard_rows=70, block_rows=15)
@@ -43,7 +45,8 @@ def test_reading_stops_once_no_outsider_can_win(spark):
 
 def test_fewer_vectors_than_k_and_none_at_all(spark):
     two, none = table_of(spark, [(1, [2]), (2, [-3])]), table_of(spark, [])
-    assert_same_rows(top_k(two, two.where("vec_id = 1"), skip_own_id=False).drop("share_read"), [(1, 1, 1, 4), (1, 2, 2, -6)])
+    found = top_k(two, two.where("vec_id = 1"), skip_own_id=False)
+    assert_same_rows(found.drop("share_read"), [(1, 1, 1, 4), (1, 2, 2, -6)])
     assert top_k(none, two).isEmpty()
 
 

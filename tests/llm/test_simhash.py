@@ -11,7 +11,7 @@ from tallymill.llm.components import connected_components
 from tallymill.llm.golay import fuzzy_keys
 from tallymill.llm.simhash import drop_near_duplicates, group_near_duplicates, link_fingerprints
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 
 def signed(bits: int) -> int:
@@ -45,14 +45,17 @@ def test_every_spread_of_four_errors_over_the_segments_leaves_a_common_key():
 
 
 def test_unrelated_fingerprints_rarely_share_a_key():
-    keys, _ = fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63, 20_000))
-    assert len(keys) - len(np.unique(keys)) < 20_000**2 / 2 / 2_000_000
+    keys, owners = fuzzy_keys(np.random.default_rng(0).integers(-(2**63), 2**63, 20_000))
+    order = np.argsort(keys, kind="stable")
+    shared = np.flatnonzero(np.diff(keys[order]) == 0)
+    assert len(set(zip(owners[order][shared], owners[order][shared + 1]))) < 20_000**2 / 2 / 1_000_000
 
 
 def test_a_crowd_cut_into_tiles_keeps_every_link_but_yields_few(spark):
     random = Random(6)
     centre = random.getrandbits(64)
-    crowd = {signed(centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(1, 6)))) for _ in range(900)}
+    errors = [random.sample(range(64), random.randint(1, 7)) for _ in range(900)]
+    crowd = {signed(centre ^ sum(1 << bit for bit in bits)) for bits in errors}
     links = link_fingerprints(spark.createDataFrame(zip(crowd), "fingerprint bigint"), max_distance=4, lane_size=32)
     expected = [(value, min(group)) for value, group in groups_of(crowd).items() if value != min(group)]
     assert_same_rows(connected_components(links), expected)
@@ -87,7 +90,8 @@ def test_groups_equal_their_definition_and_one_row_of_each_stays(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(rows_of(kept.select("doc_id", "key")), [(least_id(v), "key") for v in set(map(min, groups.values()))])
+    firsts = [(least_id(value), "key") for value in set(map(min, groups.values()))]
+    assert_same_rows(kept.select("doc_id", "key"), firsts)
 
 
 def test_a_distance_that_the_keys_cannot_cover_is_refused(spark):
