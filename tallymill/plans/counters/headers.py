@@ -12,7 +12,7 @@ from tallymill.plans.counters.mapping import HOST
 from tallymill.sources.logs import Logs
 
 
-def file_headers(logs: Logs) -> DataFrame:
+def file_headers(logs: Logs, *carried: str) -> DataFrame:
     """One row per listed file with a first line: its server, its host, and the ``metrics`` of its counter cells.
 
     ``host`` is the address as reported, possibly null; ``host_name`` is what facts are keyed by.
@@ -30,6 +30,7 @@ def file_headers(logs: Logs) -> DataFrame:
             F.col("host_name").alias("host"),
             F.col("line_text").alias("header"),
             F.transform(F.slice(cells, 2, F.size(cells)), metric_name).alias("metrics"),
+            *carried,
         )
     )
 

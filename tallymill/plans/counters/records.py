@@ -65,6 +65,13 @@ class Records:
             .select(self._table_name(), *FACT_KEY, "winner.*", "is_contested")
         )
 
+    def days(self) -> DataFrame:
+        """Each day that records were ``logged_on`` (null for an unreadable time), with its ``first`` and ``last``
+        minute as text, and for each table whether it ``has_offers`` of facts."""
+        bounds = [f"string({bound}(date_time_key)) AS {name}" for name, bound in (("first", "min"), ("last", "max"))]
+        has_offers = f"array({self._per_table(f'any({_IS_SOUND})')}) AS has_offers"
+        return self.rows.groupBy("logged_on").agg(*map(F.expr, [*bounds, has_offers]))
+
     def mapped_keys(self) -> DataFrame:
         """Minute, server and host of the readable records that map to a table, even if they fail or lose there."""
         return self.rows.where("is_mapped AND date_time_key IS NOT NULL").select(*FACT_KEY)
@@ -80,17 +87,19 @@ class Records:
             .select(*RECORD_ID, self._table_name(), "host", "error_code", "error_message", "logged_on")
         )
 
-    def status(self, stored: DataFrame, *carried: str, identity: Sequence[str] = RECORD) -> DataFrame:
+    def status(self, stored: DataFrame, *carried: str, identity: Sequence[str] = RECORD, **totals: str) -> DataFrame:
         """One row per record with its ``status``, and the number of tables that stored, refused and failed it.
 
         ``stored`` names the record of each fact. Counting those per record avoids a join on the possibly hot fact key.
+        ``totals`` are further sums over a record's facts.
         """
-        wins = stored.groupBy(*identity).agg(F.count("*").alias("wins"))
+        sums = [F.sum(F.expr(sql)).alias(name) for name, sql in totals.items()]
+        wins = stored.groupBy(*identity).agg(F.count("*").alias("wins"), *sums)
         tallies = [f"{self._tables_where('IS TRUE')} AS sound", f"{self._tables_where('IS FALSE')} AS failed"]
         return (
             self.rows.selectExpr(*identity, *carried, "defect", *tallies)
             .join(wins, list(identity), "left")
-            .fillna({"wins": 0})
+            .fillna(0, ["wins", *totals])
             .selectExpr(
                 *identity,
                 *carried,
@@ -102,6 +111,7 @@ class Records:
                 "wins AS tables_stored",
                 "sound - wins AS tables_duplicate",
                 "failed AS tables_failed",
+                *totals,
             )
         )
 
@@ -141,12 +151,14 @@ def all_records(logs: Logs, mapping: Mapping) -> Records:
 
 def last_records(logs: Logs, mapping: Mapping) -> Records:
     """Each file's last line, whatever it holds; in a file of one line that is the header."""
-    last_lines = logs.lines.groupBy("file_id").agg(F.max(F.struct("line_no", "line_text")).alias("last"))
-    lines = last_lines.select("file_id", "last.*").join(_mapped_headers(logs, mapping), "file_id")
+    ends = ["max(if(line_no = 1, line_text, null)) AS header", "max(struct(line_no, line_text)) AS last"]
+    headed = logs.lines.groupBy("file_id").agg(*map(F.expr, ends)).where("header IS NOT NULL")
+    first_lines = headed.selectExpr("file_id", "1 AS line_no", "header AS line_text", "last")
+    lines = _mapped_headers(Logs(logs.files, first_lines), mapping, "last.line_no", "last.line_text")
     return Records(_parse(lines), mapping)
 
 
-def _mapped_headers(logs: Logs, mapping: Mapping) -> DataFrame:
+def _mapped_headers(logs: Logs, mapping: Mapping, *carried: str) -> DataFrame:
     """Headers with the ``places`` of the mapping's counters among a record's cells."""
     sources = [[field.metrics for field in table.fields] for table in mapping.tables]
     places = f"""
@@ -156,7 +168,7 @@ def _mapped_headers(logs: Logs, mapping: Mapping) -> DataFrame:
                 WHEN 0 THEN null
                 ELSE {_SEVERAL_PLACES} END))"""
     return (
-        file_headers(logs)
+        file_headers(logs, *carried)
         .withColumn("sources", constant(sources, "array<array<array<string>>>"))
         .selectExpr("*", f"{places} AS places", "size(metrics) + 1 AS cell_count")
         .drop("sources", "metrics")

@@ -1,7 +1,8 @@
 """A Spark session with settings that suit these jobs.
 
-The settings only affect speed. Results are the same under any session time zone, with ANSI mode on or off and with
-any number of shuffle partitions, so the jobs also run in a session that somebody else has built.
+The settings only affect speed. Results are the same under any session time zone and with any number of shuffle
+partitions, so the jobs also run in a session that somebody else has built. If that has ANSI mode off, a formula's zero
+divisor or bad cast still gives null, but leaves no trace as a failure.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ def _single_machine_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Spark describes every plan for its web page at every stage, even with the page off.
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",

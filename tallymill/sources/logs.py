@@ -77,7 +77,7 @@ def read_logs(spark: SparkSession, folder: str, ends_only: bool = False) -> Logs
     is_listed = paths.exists(spark, LOG_FILES.path_in(folder))
     # Live logs change, so they are read only once.
     text = _read_text(spark, folder) if ends_only else materialize(_read_text(spark, folder))
-    blocks = materialize(_blocks(text, is_listed))
+    blocks = materialize(_blocks(text, folder, is_listed))
     files = LOG_FILES.read_in(spark, folder) if is_listed else _files_by_path(blocks)
     if ends_only:
         return Logs(files, blocks.select("file_id", F.inline(F.array_distinct(F.array("first", "last")))))
@@ -85,11 +85,10 @@ def read_logs(spark: SparkSession, folder: str, ends_only: bool = False) -> Logs
 
 
 def _read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line with its file's ``name`` inside the folder, its ``block``, and a ``place`` that counts up within it."""
+    """Each line with its file's ``path``, its ``block``, and a ``place`` that counts up within it."""
     options = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-    depth = len([part for part in paths.qualified(spark, folder).split("/") if part])
     return spark.read.options(**options).text(folder, lineSep="\n").selectExpr(
-        f"regexp_replace(_metadata.file_path, '^(?:[^/]+/+){{{depth}}}', '') AS name",
+        "_metadata.file_path AS path",
         "_metadata.file_block_start AS block_start",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
         "unix_micros(_metadata.file_modification_time) AS modified_micros",
@@ -98,19 +97,20 @@ def _read_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _blocks(text: DataFrame, is_listed: bool) -> DataFrame:
+def _blocks(text: DataFrame, folder: str, is_listed: bool) -> DataFrame:
     """Each block's file, its ``first`` and ``last`` line, and the ``shift`` from its places to line numbers."""
-    name = F.expr("url_decode(replace(name, '+', '%2B'))")
+    depth = len([part for part in paths.qualified(text.sparkSession, folder).split("/") if part])
+    name = F.expr(f"url_decode(replace(regexp_replace(path, '^(?:[^/]+/+){{{depth}}}', ''), '+', '%2B'))")
     file_id, first_line = F.xxhash64(name), F.lit(1)
     if is_listed:
         file_id, first_line = [F.regexp_extract(name, _LISTED_NAME, group).try_cast("bigint") for group in (1, 2)]
 
     line = F.struct("place", "line_text")
-    earlier_blocks = Window.partitionBy("name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     earlier_lines = F.coalesce(F.expr("sum(last.place - first.place + 1)").over(earlier_blocks), F.lit(0))
     ends = {end: F.expr(f"struct({end}.place + shift AS line_no, {end}.line_text)") for end in ("first", "last")}
     return (
-        text.groupBy("block", "name", "block_start", "modified_micros")
+        text.groupBy("block", "path", "block_start", "modified_micros")
         .agg(F.min(line).alias("first"), F.max(line).alias("last"))
         .withColumn("shift", F.coalesce(first_line, F.lit(1)) + earlier_lines - F.col("first.place"))
         .withColumns({"file_id": file_id, "name": name, **ends})
