@@ -78,6 +78,6 @@ def keep_current_values(
 
 def stored_current_values(spark: SparkSession, output: str, silent_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """The newest readings. One ``is_stale`` if it is more than ``silent_minutes`` older than the newest of them all."""
-    readings = _current_values_table(spark, output).read()
+    readings = _current_values_table(spark, output).read().drop("bucket")
     minute = minute_number("date_time_key")
     return readings.withColumn("is_stale", readings.agg(F.max(minute)).scalar() - minute > silent_minutes)
