@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.batches import in_batches
 from tallymill.llm.edits import anchors, deletion_variants, within_edits
-from tallymill.llm.rows import document_key, let, look_up, utf8
+from tallymill.llm.rows import document_key, let, utf8, with_decisions
 from tallymill.operators.skew import skew_join
 from tallymill.sources.scratch import Scratch, materialize, release_shuffles
 
@@ -113,7 +113,7 @@ def _with_removals(docs: DataFrame, likeness: Likeness) -> DataFrame:
         removals = materialize(removals)
     release_shuffles(docs.sparkSession)
     worded_lines = F.regexp_count("row.text", F.lit(r"[^\x20\x09-\x0D][^\n]*"))
-    return look_up(docs, document_key(), removals).withColumn("is_emptied", F.array_size("removed") == worded_lines)
+    return with_decisions(docs, removals).withColumn("is_emptied", F.array_size("removed") == worded_lines)
 
 
 def _hashed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -136,13 +136,14 @@ def _hashed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _sharing(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """The rows whose key occurs more than once."""
     shared = scratch.keep(rows.groupBy(key).count().where("count > 1").select(key))
-    return skew_join(rows, shared, [key], ["place"])
+    # The shared keys grow with the corpus, so they are not broadcast.
+    return skew_join(rows, shared.hint("merge"), [key], ["place"])
 
 
 def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``line`` at each distinct ``place``."""
     wanted = places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("numbers"))
-    holders = docs.select(document_key().alias("document"), "text").join(wanted, "document")
+    holders = docs.select(document_key().alias("document"), "text").join(wanted.hint("merge"), "document")
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
@@ -168,8 +169,9 @@ def _variants(texts: DataFrame, likeness: Likeness) -> DataFrame:
             blocks, size = [], 0
             for row, line in enumerate(batch["line"]):
                 for hashes, gaps in deletion_variants(likeness.symbols(line.as_py()), likeness.max_edits):
-                    blocks.append((np.full(len(hashes), row), hashes, np.full(len(hashes), gaps.shape[1]), gaps.ravel()))
-                    size += len(hashes)
+                    count, deletions = gaps.shape
+                    blocks.append((np.full(count, row), hashes, np.full(count, deletions), gaps.ravel()))
+                    size += count
                     if size >= _VARIANTS_PER_BATCH:
                         yield _variant_batch(batch["place"], blocks)
                         blocks, size = [], 0

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.batches import in_batches
 from tallymill.functions.names import constant
 from tallymill.llm import sketches
-from tallymill.llm.rows import document_key, look_up, utf8
+from tallymill.llm.rows import document_key, look_up, utf8, with_decisions
 from tallymill.sources.scratch import materialize
 
 
@@ -53,7 +53,7 @@ SIGNALS = (
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _COUNTS = (*BASE_COUNTS, "n_lines", "n_capitals", "n_non_letters")
-_BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+_BASE_FAILED = "counts.n_words < 50 OR 2 * counts.n_repeat_words > counts.n_words"
 _SYMBOLS = "#*$%&|<>"
 _LIMITS = "map<string, array<double>>"
 
@@ -69,7 +69,7 @@ def judge_documents(
     """
     count = in_batches(_count, ", ".join(f"{name} bigint" for name in _COUNTS))
     measured = docs.select("doc_id", "lang", "source", document_key().alias("document"), count(utf8()).alias("counts"))
-    measured = materialize(measured.select("*", "counts.*").drop("counts").withColumn("base_failed", F.expr(_BASE_FAILED)))
+    measured = materialize(measured.selectExpr("*", "counts.*", f"{_BASE_FAILED} AS base_failed").drop("counts"))
 
     thresholds = materialize(_thresholds(measured.where("NOT base_failed"), signals, fence, least_documents))
     joined = look_up(measured, F.struct("lang", "source"), thresholds, F.col("document")).select("row.*", "limits")
@@ -81,7 +81,7 @@ def judge_documents(
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps under the given options."""
     rejected = judge_documents(docs, **options).where("NOT kept").selectExpr("document AS key", "true AS rejected")
-    return look_up(docs, document_key(), materialize(rejected.distinct())).where("rejected IS NULL").select("row.*")
+    return with_decisions(docs, materialize(rejected.distinct())).where("rejected IS NULL").select("row.*")
 
 
 def _count(text: bytes) -> dict[str, int]:
@@ -126,7 +126,8 @@ def _thresholds(measured: DataFrame, signals: Sequence[Signal], fence: float, le
         margin = fence * F.greatest(F.expr("upper - lower"), least_spread[F.col("signal")])
         entry = F.struct("signal", F.array(F.col("lower") - margin, F.col("upper") + margin))
         limits = F.map_from_entries(F.collect_list(entry))
-        return quartiles.groupBy(*keys).agg(limits.alias("limits"), (F.max("count") >= least_documents).alias("is_large"))
+        is_large = F.max("count") >= least_documents
+        return quartiles.groupBy(*keys).agg(limits.alias("limits"), is_large.alias("is_large"))
 
     corpus = constant(limits_by().first().limits, _LIMITS)
     languages = limits_by("lang").where("is_large").select(F.struct("lang").alias("key"), "limits")

@@ -35,13 +35,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, spread_by: Column | None = None) -> DataFrame:
+def look_up(rows: DataFrame, key: Column, table: DataFrame, spread_by: Column) -> DataFrame:
     """Each of ``rows`` as the struct ``row``, beside the columns that ``table`` holds under its ``key``, else nulls.
 
-    Inside the struct the caller's columns cannot clash with any others. Where one key may hold a large part of the
-    rows, ``spread_by`` is a value that varies among them, by which they are dealt out to several tasks.
+    Inside the struct the caller's columns cannot clash with any others. One key may hold a large part of the rows;
+    ``spread_by`` is a value that varies among them, by which they are dealt out to several tasks.
     """
-    packed = [key.alias("key"), F.struct("*").alias("row")]
-    if spread_by is None:
-        return rows.select(*packed).join(table, "key", "left")
-    return skew_join(rows.select(*packed, spread_by.alias("salt")), table, ["key"], ["salt"], how="left").drop("salt")
+    packed = rows.select(key.alias("key"), F.struct("*").alias("row"), spread_by.alias("salt"))
+    return skew_join(packed, table, ["key"], ["salt"], how="left").drop("salt")
+
+
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Like :func:`look_up`, for a table by :func:`document_key`. That grows with the corpus and is never broadcast."""
+    key = document_key().cast(decisions.schema["key"].dataType)
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(decisions.hint("merge"), "key", "left")

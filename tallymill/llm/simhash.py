@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.batches import in_batches
 from tallymill.llm.components import connected_components
 from tallymill.llm.golay import GREATEST_DISTANCE, fuzzy_keys
-from tallymill.llm.rows import document_key, look_up, utf8
+from tallymill.llm.rows import document_key, utf8, with_decisions
 from tallymill.operators.skew import skew_join
 from tallymill.sources.scratch import materialize
 
@@ -47,7 +47,8 @@ def group_near_duplicates(
     hashed = materialize(docs.select("doc_id", document_key().alias("document"), fingerprint.alias("fingerprint")))
 
     roots = connected_components(link_fingerprints(hashed, max_distance, lane_size))
-    rooted = skew_join(hashed, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], ["document"], how="left")
+    roots = roots.withColumnRenamed("node", "fingerprint")
+    rooted = skew_join(hashed, roots, ["fingerprint"], ["document"], how="left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = materialize(rooted.groupBy("root").agg(F.min(F.struct("document", "doc_id")).alias("first")))
     return skew_join(rooted, firsts, ["root"], ["document"]).selectExpr(
@@ -59,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Exactly one row of ``docs``, with all its columns, for each group that :func:`group_near_duplicates` finds."""
     groups = group_near_duplicates(docs, shingle_words, max_distance)
     firsts = groups.where("is_first").selectExpr("document AS key", "is_first")
-    kept = look_up(docs, document_key(), materialize(firsts.distinct())).where("is_first")
+    kept = with_decisions(docs, materialize(firsts.distinct())).where("is_first")
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
