@@ -68,7 +68,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 def link_fingerprints(rows: DataFrame, max_distance: int, lane_size: int) -> DataFrame:
     """Links from ``left`` to ``right`` that connect the same values of ``fingerprint`` as all near pairs would."""
     fingerprints = materialize(rows.select("fingerprint").distinct())
-    keyed = _with_keys(fingerprints).join(_crowded_keys(fingerprints, lane_size), "key", "left")
+    # Keys take hundreds of times the room of fingerprints, so the stored size would give far too few tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = _with_keys(fingerprints.repartition(tasks, "fingerprint"))
+    keyed = keyed.join(_crowded_keys(fingerprints, lane_size), "key", "left")
 
     # A crowded key's fingerprints are dealt into lanes, and every two lanes meet in a tile of their own.
     lanes = F.coalesce("lanes", F.lit(1))
