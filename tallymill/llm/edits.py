@@ -9,6 +9,8 @@ import numpy as np
 import xxhash
 
 _VARIANTS_AT_ONCE = 1 << 16
+_LENGTH_STEP = 8
+_STRETCHES: dict[tuple[int, int], set[tuple[int, int, int]]] = {}
 
 
 def anchors(symbols: Sequence[bytes], max_edits: int) -> list[int]:
@@ -17,15 +19,26 @@ def anchors(symbols: Sequence[bytes], max_edits: int) -> list[int]:
     Cut the shorter of two such sequences into ``max_edits + 1`` stretches: one of them is untouched by the edits and
     lies nearly at the same place in the longer (Li et al., "Pass-Join", 2011).
     """
-    found = set()
-    for surplus in range(max_edits + 1):
-        shorter = len(symbols) - surplus
-        for part in range(max_edits + 1):
-            start, end, later = part * shorter // (max_edits + 1), (part + 1) * shorter // (max_edits + 1), max_edits - part
-            for shift in range(max(-part, surplus - later), min(part, surplus + later) + 1):
-                stretch = b" ".join(symbols[start + shift : end + shift])
-                found.add(xxhash.xxh3_64_intdigest(stretch, shorter * (max_edits + 1) + part) >> 1)
-    return sorted(found)
+    size = len(symbols)
+    if (size, max_edits) not in _STRETCHES:
+        _STRETCHES[size, max_edits] = set(_stretches(size, max_edits))
+    stretches = _STRETCHES[size, max_edits]
+    return list({xxhash.xxh3_64_intdigest(b" ".join(symbols[start:end]), tag) >> 1 for start, end, tag in stretches})
+
+
+def _stretches(size: int, max_edits: int) -> Iterator[tuple[int, int, int]]:
+    """Where each stretch of each possible shorter partner may start and end, and a number that names the stretch.
+
+    Lengths are rounded down, leaving out some symbols before the last stretch, so that most partners need the same.
+    """
+    parts = max_edits + 1
+    for surplus in range(parts):
+        length = size - surplus
+        length -= length % _LENGTH_STEP if length > 2 * _LENGTH_STEP else 0
+        for part in range(max_edits):
+            for shift in range(max(-part, surplus - max_edits + part), min(part, surplus + max_edits - part) + 1):
+                yield part * length // parts + shift, (part + 1) * length // parts + shift, length * parts + part
+        yield size - length // parts, size, length * parts + max_edits
 
 
 def deletion_variants(symbols: Sequence[bytes], max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
