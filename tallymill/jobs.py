@@ -119,10 +119,17 @@ def stream_funnel(spark: SparkSession, events: str, output: str, every: str | No
 
 
 def stream_counters(
-    spark: SparkSession, lines: str, files: str, mapping: str, output: str, every: str | None = None
+    spark: SparkSession,
+    lines: str,
+    files: str,
+    mapping: str,
+    output: str,
+    every: str | None = None,
+    formulas: str | None = None,
 ) -> None:
     """Keep the counter star loaded from the files of log lines that land in a folder."""
-    keep_star_loaded(LOG_LINES.stream(spark, lines), files, open_star(spark, mapping, output), every).awaitTermination()
+    star = open_star(spark, mapping, output, formulas=formulas)
+    keep_star_loaded(LOG_LINES.stream(spark, lines), files, star, every).awaitTermination()
 
 
 def stream_current_values(
