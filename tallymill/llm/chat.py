@@ -28,7 +28,10 @@ _ROLE, _TEXT, _ROLE_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 
 _CLOSERS = [_ROLE_END, *(closer for _, closer in _MARKS.values())]
 _CONTROLS = [_START, _ROLE, _TEXT, *_CLOSERS, *(opener for opener, _ in _MARKS.values() if opener)]
-_CONTROL_HEAD = "(" + "|".join(rf"{re.escape(mark[0])}(?=\\*+{re.escape(mark[1:])})" for mark in _CONTROLS) + ")"
+_HEADS = "|".join(rf"{re.escape(mark[0])}(?=\\*+{re.escape(mark[1:])})" for mark in _CONTROLS)
+# Testing the first character before the alternatives makes a search several times faster.
+_AT_BRACKET = r"(?=[<\[])"
+_CONTROL_HEAD, _ANY_CLOSER = f"{_AT_BRACKET}({_HEADS})", f"{_AT_BRACKET}(?:{'|'.join(map(re.escape, _CLOSERS))})"
 _CHUNK = 1024
 
 
@@ -73,8 +76,8 @@ def read_turns(formatted: Column) -> Column:
             cases = cases.when(turn.startswith(opener), _turn(F.lit(name), F.substr(turn, F.lit(len(opener) + 1))))
         return cases
 
-    closed = F.split(F.substr(formatted, F.lit(len(_START) + 1)), "|".join(map(re.escape, _CLOSERS)))
-    return F.transform(F.slice(closed, 1, F.size(closed) - 1), read)
+    closed = F.split(F.substr(formatted, F.lit(len(_START) + 1)), _ANY_CLOSER)
+    return let(closed, lambda turns: F.transform(F.slice(turns, 1, F.size(turns) - 1), read))
 
 
 def masked_text(formatted: Column, loss_spans: Column) -> Column:

@@ -45,8 +45,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
     content = F.min(F.struct(node("parent_id").alias("parent"), "role", "text", score)).alias("content")
-    by_id = messages.where("message_id IS NOT NULL").groupBy(node("message_id").alias("node"))
-    nodes = materialize(by_id.agg(content).select("node", "content.*"))
+    by_id = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id")
+    nodes = materialize(by_id.agg(content).select(node("message_id").alias("node"), "content.*"))
 
     rooted, jumps = _climb(nodes)
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
