@@ -97,9 +97,13 @@ class Table:
 
         ``rows`` must be unique on ``keys``. Naming the ``partitions`` they fall into limits the search to those.
         """
+        self.append(self.absent(rows, keys, partitions))
+
+    def absent(self, rows: DataFrame, keys: Sequence[str], partitions: Collection | None = None) -> DataFrame:
+        """The rows that :meth:`insert_absent` would append."""
         stored = self.read(partitions).select(*keys).alias("stored")
         same_key = " AND ".join(f"offered.{key} <=> stored.{key}" for key in keys)
-        self.append(rows.alias("offered").join(stored, F.expr(same_key), "left_anti"))
+        return rows.alias("offered").join(stored, F.expr(same_key), "left_anti")
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None

@@ -121,8 +121,8 @@ def _hourly_funnel_table(spark: SparkSession, output: str) -> Table:
 def keep_hourly_funnel(events: DataFrame, output: str, every: str | None = None, grain: str = "day") -> StreamingQuery:
     """Count the funnel's events per UTC hour; read the counts with :func:`stored_hourly_funnel`.
 
-    An event is known by its visitor, time and name, and counts once however often it is delivered. The periods that a
-    batch touches are recounted from the events seen so far.
+    An event is known by its visitor, time and name, and counts once however often it is delivered. A batch adds its
+    unseen events to the stored counts and only then remembers them, so it finds the same ones if it has to be repeated.
     """
     spark = events.sparkSession
     hours = _hourly_funnel_table(spark, output)
@@ -131,16 +131,22 @@ def keep_hourly_funnel(events: DataFrame, output: str, every: str | None = None,
     seen = Table(spark, output, "funnel_events", schema, "period")
     time, name = F.col("event_timestamp"), F.col("event_name")
 
-    def absorb(batch: DataFrame, _: int, scratch: Scratch) -> None:
+    def absorb(batch: DataFrame, number: int, scratch: Scratch) -> None:
         steps = batch.where(name.isin(*FUNNEL_STEPS)).select(*identity, _period(utc_date(time), grain).alias("period"))
-        new = scratch.keep(steps.distinct())
-        periods = distinct_values(new, "period")
-        seen.insert_absent(new, identity, periods)
+        delivered = scratch.keep(steps.distinct())
+        unseen = scratch.keep(seen.absent(delivered, identity, distinct_values(delivered, "period")))
         counts = [F.count_if(name == step).alias(count) for count, step in _FUNNEL_COUNTS.items()]
-        hours.replace_partitions(seen.read(periods).groupBy(utc_hour(time).alias("hour_start"), "period").agg(*counts))
+        added = unseen.groupBy(utc_hour(time).alias("hour_start"), "period").agg(*counts)
+        hours.merge(added, _summed_counts, change_id=f"batch-{number}")
+        seen.append(unseen)
 
     return for_each_batch(events, absorb, output, hours.name, every)
 
 
+def _summed_counts(stored: DataFrame, added: DataFrame) -> DataFrame:
+    totals = [F.sum(count).alias(count) for count in _FUNNEL_COUNTS]
+    return stored.unionByName(added).groupBy("hour_start", "period").agg(*totals)
+
+
 def stored_hourly_funnel(spark: SparkSession, output: str) -> DataFrame:
     return _hourly_funnel_table(spark, output).read().drop("period")

@@ -66,6 +66,7 @@ EVENT_STREAMS = {
     "live_session_facts": (events.keep_session_facts, events.stored_session_facts, web_sql.SESSION_FACTS_OF_ALL_SHARDS),
     "starts_and_purchases": (events.keep_purchase_landings, events.stored_purchase_landings, web_sql.PURCHASE_LANDINGS),
     "hourly_funnel": (events.keep_hourly_funnel, events.stored_hourly_funnel, web_sql.HOURLY_FUNNEL),
+    "funnel_events": (events.keep_hourly_funnel, events.stored_hourly_funnel, web_sql.HOURLY_FUNNEL),
 }
 
 
