@@ -7,18 +7,22 @@ A conversation starts with ``<s>``, and its turns follow without anything betwee
 Inside a text or role, a backslash is put after the first character of each such control string, and of each string that
 differs from one only by backslashes there. So no text can end or forge a turn, and unescaping is exact.
 
-Odd input: a null text or role is empty; for the rest see :mod:`tallymill.llm.reply_trees`. A tree may be of any size,
-but each chosen path becomes one string and must fit a row.
+A conversation is one row. Only a path of more than ``part_messages`` messages is continued in further rows, so that
+even an endless thread is formatted by many tasks and never has to fit one string.
+
+Odd input: a null text or role is empty. The turns of one message are ordered by role and text, nulls last, and stay in
+one row. For the rest see :mod:`tallymill.llm.reply_trees`.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.reply_trees import best_paths
+from tallymill.llm.reply_trees import Trees, paths_by_tree_size
 from tallymill.llm.rows import let, text_or_empty
 
 _START = "<s>"
@@ -35,25 +39,35 @@ _CONTROL_HEAD, _ANY_CLOSER = f"{_AT_BRACKET}({_HEADS})", f"{_AT_BRACKET}(?:{'|'.
 _CHUNK = 1024
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """One row per path that :func:`~tallymill.llm.reply_trees.best_paths` chooses, with its ``formatted`` text.
+def format_conversations(messages: DataFrame | Trees, branches: int | None = 1, part_messages: int = 4096) -> DataFrame:
+    """The ``formatted`` text of each path that :func:`~tallymill.llm.reply_trees.best_paths` chooses.
 
-    ``loss_spans`` has the ``start`` and exclusive ``end`` of each assistant text in it, in code points.
+    A path has one row for each of its ``parts``, which give the conversation when joined in the order of ``part``.
+    ``loss_spans`` has the ``start`` and exclusive ``end`` of each assistant text within the row, in code points.
     """
+    if part_messages < 1:
+        raise ValueError("a part needs at least one message")
+    formatted = [_formatted(paths, part_messages) for paths in paths_by_tree_size(messages, branches)]
+    return reduce(DataFrame.union, formatted)
+
+
+def _formatted(paths: DataFrame, part_messages: int) -> DataFrame:
     role = text_or_empty("role")
     opener, closer = F.concat(F.lit(_ROLE), escape(role), F.lit(_TEXT)), F.lit(_ROLE_END)
     for name, marks in _MARKS.items():
         opener = F.when(role == name, marks[0]).otherwise(opener)
         closer = F.when(role == name, marks[1]).otherwise(closer)
 
-    path = ["conv_id", "leaf_id", "branch", "path_score"]
-    turns = best_paths(messages, branches).withColumn("turn", F.concat(opener, escape(text_or_empty()), closer))
-    so_far = Window.partitionBy("conv_id", "leaf_id").orderBy("depth")
-    turns = turns.withColumn("end", len(_START) + F.sum(F.length("turn")).over(so_far))
+    turns = paths.selectExpr("*", f"depth div {part_messages} AS part", f"ceil(path_length / {part_messages}) AS parts")
+    turns = turns.withColumn("turn", F.concat(opener, escape(text_or_empty()), closer))
+    lead = F.when(F.col("part") == 0, _START).otherwise("")
+    spoken = Window.partitionBy("conv_id", "leaf_id", "part").orderBy(*map(F.asc_nulls_last, ["depth", "role", "text"]))
+    so_far = spoken.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    turns = turns.withColumn("end", F.length(lead) + F.sum(F.length("turn")).over(so_far))
     said = F.struct((F.col("end") - F.length("turn")).alias("start"), (F.col("end") - F.length(closer)).alias("end"))
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))["turn"]
-    return turns.groupBy(*path).agg(
-        F.concat(F.lit(_START), F.array_join(in_order, "")).alias("formatted"),
+    in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"]
+    return turns.groupBy("conv_id", "leaf_id", "branch", "path_score", "part", "parts").agg(
+        F.concat(lead, F.array_join(in_order, "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == "assistant", said))).alias("loss_spans"),
     )
 
@@ -67,7 +81,7 @@ def unescape(text: Column) -> Column:
 
 
 def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted conversation, exactly as they went in."""
+    """The ``role`` and ``text`` of each turn of a formatted conversation or part, exactly as they went in."""
 
     def read(turn: Column) -> Column:
         role = unescape(F.substr(F.substring_index(turn, _TEXT, 1), F.lit(len(_ROLE) + 1)))
@@ -76,7 +90,8 @@ def read_turns(formatted: Column) -> Column:
             cases = cases.when(turn.startswith(opener), _turn(F.lit(name), F.substr(turn, F.lit(len(opener) + 1))))
         return cases
 
-    closed = F.split(F.substr(formatted, F.lit(len(_START) + 1)), _ANY_CLOSER)
+    first = F.when(formatted.startswith(_START), len(_START) + 1).otherwise(1)
+    closed = F.split(F.substr(formatted, first), _ANY_CLOSER)
     return let(closed, lambda turns: F.transform(F.slice(turns, 1, F.size(turns) - 1), read))
 
 

@@ -2,7 +2,8 @@
 
 Climbing carries only ids and sums, and gives each leaf the length and the score of its path. The leaves are ranked, and
 only the chosen paths are then spelled out, through the jumps that the passes left behind. A tree of depth d takes about
-2 log2(d) joins, and texts are joined once at the end. A message with very many replies is spread over several tasks.
+2 log2(d) joins of ids. Texts meet their paths at the very end: an ordinary tree in one task, where it can be formatted
+without another shuffle, and a tree too large for that message by message.
 
 Odd input: a message whose parent is null or missing is a root. Messages with a null id, and those on or below a cycle,
 are on no path. Of rows with the same id in a conversation the least by parent, role, text and score counts. A null
@@ -13,51 +14,106 @@ columns are ignored. No rows give no rows.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import skew_join
-from tallymill.sources.scratch import materialize
+from tallymill.llm.rows import nulls_last
+from tallymill.operators.ordered import with_previous
+from tallymill.operators.skew import find_hot_keys, skew_join
+from tallymill.sources.scratch import materialize, release_shuffles
 
+_SLICE_BITS = 16
 
-def as_chains(turns: DataFrame) -> DataFrame:
+
+class Trees(NamedTuple):
+    """Reply trees whose shape is kept apart from what is said, so that finding paths moves no text.
+
+    ``links`` has one row for each ``conv_id`` and ``message_id``, with its ``parent_id`` and ``score``. ``turns`` has
+    one or more rows for each, with a ``role`` and a ``text``.
+    """
+
+    links: DataFrame
+    turns: DataFrame
+
+
+def as_trees(messages: DataFrame) -> Trees:
+    """The trees in a table of ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``."""
+    parent = F.col("parent_id").cast(messages.select("message_id").schema[0].dataType).alias("parent_id")
+    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
+    least = F.min(F.struct(parent, "role", "text", score)).alias("least")
+    by_id = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id")
+    distinct = materialize(by_id.agg(least).select("conv_id", "message_id", "least.*"))
+    return Trees(distinct.drop("role", "text"), distinct.drop("parent_id", "score"))
+
+
+def as_chains(turns: DataFrame) -> Trees:
     """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as messages that each reply to the one before.
 
-    Every row is a message. Null turns come last, and rows with the same turn are ordered by role and text.
+    Every row counts. Rows with the same turn make up one message, and null turns come last.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0d AS score")
+    turns = turns.select("conv_id", nulls_last("turn").alias("message_id"), "role", "text")
+    ids, slices = turns.select("conv_id", "message_id").distinct(), F.shiftright("message_id", _SLICE_BITS)
+    linked = with_previous(ids, ["conv_id"], ["message_id"], slices, ["message_id"])
+    return Trees(linked.selectExpr("conv_id", "message_id", "previous.message_id AS parent_id", "0d AS score"), turns)
 
 
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """The messages on each conversation's best ``branches`` paths, or on all paths for ``None``.
+def best_paths(messages: DataFrame | Trees, branches: int | None = 1) -> DataFrame:
+    """The turns on each conversation's best ``branches`` paths, or on all paths for ``None``.
 
-    ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path is known by
-    ``conv_id`` and ``leaf_id``. It has the mean ``path_score`` of its messages and its rank ``branch`` by that, and
-    each of its rows has a ``depth`` from 0, a ``role`` and a ``text``.
+    A table of ``messages`` is read by :func:`as_trees`. A path is known by ``conv_id`` and ``leaf_id``. It has the mean
+    ``path_score`` of its messages and its rank ``branch`` by that, and each of its rows has a ``depth`` from 0, a
+    ``role`` and a ``text``.
     """
-    id_type = messages.select("message_id").schema[0].dataType
+    return reduce(DataFrame.union, paths_by_tree_size(messages, branches)).drop("path_length")
 
-    def node(column: str) -> Column:
-        return F.struct(F.col("conv_id").alias("conv_id"), F.col(column).cast(id_type).alias("id"))
 
-    score = F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")
-    content = F.min(F.struct(node("parent_id").alias("parent"), "role", "text", score)).alias("content")
-    by_id = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id")
-    nodes = materialize(by_id.agg(content).select(node("message_id").alias("node"), "content.*"))
+def paths_by_tree_size(messages: DataFrame | Trees, branches: int | None) -> list[DataFrame]:
+    """The rows of :func:`best_paths` with their ``path_length``: those of ordinary trees, then of any very large ones.
+
+    The former are partitioned by ``conv_id``, which a union would make Spark forget.
+    """
+    links, turns = messages if isinstance(messages, Trees) else as_trees(messages)
+    steps = _chosen_steps(links, branches)
+    release_shuffles(turns.sparkSession)
+    hot = find_hot_keys(turns.select("conv_id").union(steps.select("conv_id")), ["conv_id"])
+    if hot is None:
+        return [_met_by_tree(steps, turns)]
+    return [
+        _met_by_tree(steps.where(~hot.is_hot), turns.where(~hot.is_hot)),
+        _met_by_message(steps.where(hot.is_hot), turns.where(hot.is_hot)),
+    ]
+
+
+def _met_by_tree(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    both = turns.unionByName(steps, allowMissingColumns=True).repartition("conv_id")
+    placed = both.withColumn("places", F.collect_list("place").over(Window.partitionBy("conv_id", "message_id")))
+    return placed.where("place IS NULL").select("conv_id", F.inline("places"), "role", "text")
+
 
+def _met_by_message(steps: DataFrame, turns: DataFrame) -> DataFrame:
+    node = _node("message_id").alias("node")
+    joined = skew_join(steps.select(node, "place"), turns.select(node, "role", "text"), ["node"], ["place"])
+    return joined.select("node.conv_id", "place.*", "role", "text")
+
+
+def _node(id_column: str) -> Column:
+    return F.struct("conv_id", F.col(id_column).alias("id"))
+
+
+def _chosen_steps(links: DataFrame, branches: int | None) -> DataFrame:
+    """Each ``place`` that a message has on a chosen path."""
+    nodes = materialize(links.select(_node("message_id").alias("node"), _node("parent_id").alias("parent"), "score"))
     rooted, jumps = _climb(nodes)
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("path_score"), "node.id")
     scored = leaves.withColumn("path_score", F.expr("score / turns"))
     ranked = scored.withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-    ends = chosen.selectExpr("struct(node.id AS leaf_id, branch, path_score) AS path", "node", "turns - 1 AS depth")
-
-    steps = skew_join(_with_ancestors(ends, jumps), nodes, ["node"], ["path"])
-    return steps.select("node.conv_id", "path.*", "depth", "role", "text")
+    path = "struct(node.id AS leaf_id, branch, path_score, turns AS path_length) AS path"
+    steps = _with_ancestors(chosen.selectExpr(path, "node", "turns - 1 AS depth"), jumps)
+    return steps.selectExpr("node.conv_id", "node.id AS message_id", "struct(path.*, depth) AS place")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:

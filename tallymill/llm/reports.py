@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import chat, line_dedup, mixing, packing, pseudonyms, quality, search, secret_scan, simhash
+from tallymill.llm.chat_digests import digest_conversations
 from tallymill.llm.pages.extraction import extract_main_text, train_labeller
-from tallymill.sources.scratch import output_or_scratch
+from tallymill.llm.reply_trees import Trees
+from tallymill.sources.scratch import materialize, output_or_scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
@@ -79,23 +81,9 @@ def secret_findings(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
-def conversation_digests(messages: DataFrame) -> DataFrame:
-    """Format each conversation's best path, then read its turns and its masked text back and digest them."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(messages).select(
-        "conv_id",
-        "formatted",
-        chat.read_turns(formatted).alias("turns"),
-        chat.masked_text(formatted, F.col("loss_spans")).alias("masked"),
-    )
-    return read_back.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), ''), 256) AS turns_sha256",
-        "bigint(length(masked)) AS loss_chars",
-        "sha2(masked, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-    )
+def conversation_digests(messages: DataFrame | Trees) -> DataFrame:
+    """Format and store each conversation's best path, then read its turns and its masked text back and digest them."""
+    return digest_conversations(materialize(chat.format_conversations(messages))).drop("leaf_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,14 @@ def utf8(column: str = "text") -> Column:
     return text_or_empty(column).cast("binary")
 
 
+def nulls_last(column: str) -> Column:
+    """A whole number, with the greatest there is in place of null."""
+    return F.coalesce(F.col(column).cast("bigint"), F.lit(_LAST_ID))
+
+
 def document_key() -> Column:
     """What tells documents apart and orders them, even where a ``doc_id`` is null (it comes last) or repeated."""
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID))
-    return F.struct(doc_id.alias("id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    return F.struct(nulls_last("doc_id").alias("id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

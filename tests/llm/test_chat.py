@@ -5,10 +5,12 @@ from collections import defaultdict
 from random import Random
 
 from tallymill.llm.chat import format_conversations
+from tallymill.llm.chat_digests import digest_conversations
 from tallymill.llm.reply_trees import as_chains, best_paths
 from tallymill.llm.reports import conversation_digests
+from tallymill.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -73,5 +75,33 @@ def test_turns_and_masked_text_are_read_back_exactly(spark):
     assert_same_rows(digests.drop("formatted_chars"), map(digest, [*range(60), 99]))
 
 
+def test_a_long_thread_is_formatted_in_parts_that_join_up(spark, many_hot_keys):
+    said = [("assistant" if number % 2 else "user", f"<s>é{number}") for number in range(7)]
+    rows = [(None, 40_000 * (number - 3), *turn) for number, turn in enumerate(said)] + [(1, 0, "assistant", "Hi")]
+    formatted = materialize(format_conversations(as_chains(table_of(spark, rows, TURNS)), part_messages=3))
+
+    parts = formatted.where("conv_id IS NULL").orderBy("part").collect()
+    whole = "<s>" + "".join(rf"<\s>é{n}</s>" if n % 2 else rf"[INST]<\s>é{n}[/INST]" for n in range(7))
+    assert [(part.part, part.parts) for part in parts] == [(0, 3), (1, 3), (2, 3)]
+    assert "".join(part.formatted for part in parts) == whole
+
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    written, masked = "".join(f"{role}\n{text}\n" for role, text in said), "<s>é1<s>é3<s>é5"
+    assert_same_rows(
+        digest_conversations(formatted).drop("leaf_id"),
+        [
+            (None, 7, sha256(written), len(masked), sha256(masked), len(whole)),
+            (1, 1, sha256("assistant\nHi\n"), 2, sha256("Hi"), len("<s>Hi</s>")),
+        ],
+    )
+
+
+def test_texts_of_ordinary_conversations_are_shuffled_once(spark):
+    turns = table_of(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
+    assert plan_of(format_conversations(as_chains(turns))).count("Exchange") == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert conversation_digests(as_chains(table_of(spark, [], TURNS))).isEmpty()
