@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.calendar import MICROS_PER_DAY, period_number
-from tallymill.operators.markov import hitting_chances
 from tallymill.operators.ordered import with_next, with_running
+from tallymill.operators.visits import EXIT, GOAL, visits_and_chances
 from tallymill.plans.web.events import PURCHASE, flatten
 from tallymill.plans.web.journeys import time_slice
 from tallymill.sources.scratch import materialize
@@ -121,32 +121,16 @@ def channel_removal_effect(sessions: DataFrame) -> DataFrame:
     )
     moves = materialize(
         with_next(steps, _VISITOR, ["start_timestamp", "session_id"], time_slice("start_timestamp"), ["origin"])
-        .groupBy("origin", F.expr("if(purchased, 'buy', coalesce(next.origin, 'leave'))").alias("destination"))
+        .groupBy("origin", F.expr(f"if(purchased, '{GOAL}', coalesce(next.origin, '{EXIT}'))").alias("destination"))
         .agg(F.count("*").alias("moves"))
     )
-    # A session that no move leads into opens a journey.
-    media = (
-        moves.selectExpr("stack(2, origin, moves, moves, destination, 0L, -moves) AS (state, sessions, journeys)")
-        .groupBy("state")
-        .agg(F.sum("sessions").alias("sessions"), F.sum("journeys").alias("journeys"))
+    media = moves.groupBy(F.col("origin").alias("state")).agg(
+        F.sum("moves").alias("sessions"), F.expr(f"sum(if(destination = '{GOAL}', moves, 0)) AS purchases")
     )
-    chances = hitting_chances(moves, "destination != 'leave'")
-    visits = (
-        chances.join(media.where("sessions > 0"), "state")
-        .groupBy(F.col("target").alias("state"))
-        .agg(F.expr("sum(journeys * chance)").alias("visiting_journeys"))
-    )
-    losses = materialize(
-        media.join(visits, "state", "left")
-        .join(chances.where("target = 'buy'"), "state", "left")
-        .selectExpr("state", "sessions", "journeys", "coalesce(nvl(visiting_journeys, journeys) * chance, 0) AS lost")
-    )
-    totals = losses.selectExpr(
-        "struct(sum(if(state = 'buy', -journeys, 0)) AS purchases, sum(if(sessions > 0, lost, 0)) AS lost)"
-    ).scalar()
+    losses = materialize(media.join(visits_and_chances(moves), "state").withColumn("lost", F.expr("walks * chance")))
+    totals = losses.selectExpr("struct(sum(purchases) AS purchases, sum(lost) AS lost)").scalar()
     return (
-        losses.where("sessions > 0")
-        .withColumn("totals", totals)
+        losses.withColumn("totals", totals)
         .selectExpr(
             "if(state = 'medium', null, substring(state, length('medium:') + 1)) AS medium",
             "sessions",
