@@ -37,18 +37,27 @@ _HEADS = "|".join(rf"{re.escape(mark[0])}(?=\\*+{re.escape(mark[1:])})" for mark
 _AT_BRACKET = r"(?=[<\[])"
 _CONTROL_HEAD, _ANY_CLOSER = f"{_AT_BRACKET}({_HEADS})", f"{_AT_BRACKET}(?:{'|'.join(map(re.escape, _CLOSERS))})"
 _CHUNK = 1024
+_PART_MESSAGES = 4096
 
 
-def format_conversations(messages: DataFrame | Trees, branches: int | None = 1, part_messages: int = 4096) -> DataFrame:
+def format_conversations(
+    messages: DataFrame | Trees, branches: int | None = 1, part_messages: int = _PART_MESSAGES
+) -> DataFrame:
     """The ``formatted`` text of each path that :func:`~tallymill.llm.reply_trees.best_paths` chooses.
 
     A path has one row for each of its ``parts``, which give the conversation when joined in the order of ``part``.
     ``loss_spans`` has the ``start`` and exclusive ``end`` of each assistant text within the row, in code points.
     """
+    return reduce(DataFrame.union, format_by_tree_size(messages, branches, part_messages))
+
+
+def format_by_tree_size(
+    messages: DataFrame | Trees, branches: int | None = 1, part_messages: int = _PART_MESSAGES
+) -> list[DataFrame]:
+    """The rows of :func:`format_conversations`, with those of ordinary trees apart and partitioned by ``conv_id``."""
     if part_messages < 1:
         raise ValueError("a part needs at least one message")
-    formatted = [_formatted(paths, part_messages) for paths in paths_by_tree_size(messages, branches)]
-    return reduce(DataFrame.union, formatted)
+    return [_formatted(paths, part_messages) for paths in paths_by_tree_size(messages, branches)]
 
 
 def _formatted(paths: DataFrame, part_messages: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading formatted conversations back into digests, which show that no turn was lost, forged or wrongly masked.
 
 A SHA-256 cannot be merged from pieces, so the parts of one long conversation are streamed through it in order. No task
-holds more than a batch of them, and conversations of a single part are digested where they lie.
+holds more than a batch of them, and rows that are already partitioned by ``conv_id`` are digested where they lie.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ _ROWS_AT_ONCE = 256
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
-    """For each path in a stored result of :func:`~tallymill.llm.chat.format_conversations`, its sizes and two digests.
+    """For each path in a result of :func:`~tallymill.llm.chat.format_conversations`, its sizes and two digests.
 
     ``turns_sha256`` covers a line with the role and one with the text of every turn, and ``loss_sha256`` everything
     under the loss mask. No rows give no rows.
@@ -38,9 +38,8 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, _ROWS_AT_ONCE)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    short = formatted.where("parts = 1")
-    long = formatted.where("parts > 1").repartition(*_PATH).sortWithinPartitions(*_PATH, "part")
-    return _read_back(short).mapInArrow(digest, schema).union(_read_back(long).mapInArrow(digest, schema))
+    in_order = _read_back(formatted).repartition("conv_id").sortWithinPartitions(*_PATH, "part")
+    return in_order.mapInArrow(digest, schema)
 
 
 def _read_back(parts: DataFrame) -> DataFrame:
@@ -48,6 +47,7 @@ def _read_back(parts: DataFrame) -> DataFrame:
     read = parts.withColumns({"turns": read_turns(text), "masked": masked_text(text, F.col("loss_spans"))})
     return read.selectExpr(
         *_PATH,
+        "part",
         "size(turns) AS n_turns",
         r"binary(array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')) AS written",
         "length(masked) AS loss_chars",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.rows import nulls_last
 from tallymill.operators.ordered import with_previous
 from tallymill.operators.skew import find_hot_keys, skew_join
-from tallymill.sources.scratch import materialize, release_shuffles
+from tallymill.sources.scratch import Scratch, materialize, release_shuffles
 
 _SLICE_BITS = 16
 
@@ -75,7 +75,8 @@ def paths_by_tree_size(messages: DataFrame | Trees, branches: int | None) -> lis
     The former are partitioned by ``conv_id``, which a union would make Spark forget.
     """
     links, turns = messages if isinstance(messages, Trees) else as_trees(messages)
-    steps = _chosen_steps(links, branches)
+    with Scratch(links.sparkSession) as scratch:
+        steps = materialize(_chosen_steps(links, branches, scratch))
     release_shuffles(turns.sparkSession)
     hot = find_hot_keys(turns.select("conv_id").union(steps.select("conv_id")), ["conv_id"])
     if hot is None:
@@ -102,28 +103,28 @@ def _node(id_column: str) -> Column:
     return F.struct("conv_id", F.col(id_column).alias("id"))
 
 
-def _chosen_steps(links: DataFrame, branches: int | None) -> DataFrame:
+def _chosen_steps(links: DataFrame, branches: int | None, scratch: Scratch) -> DataFrame:
     """Each ``place`` that a message has on a chosen path."""
-    nodes = materialize(links.select(_node("message_id").alias("node"), _node("parent_id").alias("parent"), "score"))
-    rooted, jumps = _climb(nodes)
+    nodes = scratch.keep(links.select(_node("message_id").alias("node"), _node("parent_id").alias("parent"), "score"))
+    rooted, jumps = _climb(nodes, scratch)
     leaves = rooted.join(nodes.selectExpr("parent AS node").distinct(), "node", "left_anti")
     best_first = Window.partitionBy("node.conv_id").orderBy(F.desc("path_score"), "node.id")
     scored = leaves.withColumn("path_score", F.expr("score / turns"))
     ranked = scored.withColumn("branch", F.row_number().over(best_first))
     chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
     path = "struct(node.id AS leaf_id, branch, path_score, turns AS path_length) AS path"
-    steps = _with_ancestors(chosen.selectExpr(path, "node", "turns - 1 AS depth"), jumps)
+    steps = _with_ancestors(chosen.selectExpr(path, "node", "turns - 1 AS depth"), jumps, scratch)
     return steps.selectExpr("node.conv_id", "node.id AS message_id", "struct(path.*, depth) AS place")
 
 
-def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
     """Each node that leads to a root with the ``turns`` and ``score`` of its way there, and for each pass j a table of
     the node ``above`` others by 2**j steps."""
     climbing = nodes.selectExpr("node", "parent AS above", "1L AS turns", "score")
     arrived, jumps, left = [], [], nodes.count()
     while True:
         known = reduce(DataFrame.union, arrived, climbing).selectExpr("node AS above", "struct(*) AS onward")
-        climbed = materialize(
+        climbed = scratch.keep(
             skew_join(climbing, known, ["above"], ["node"], how="left").selectExpr(
                 "node",
                 "onward.above",
@@ -137,14 +138,14 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         # While any path is unfinished, one ends in every pass. If none does, only cycles are left.
         before, left = left, climbing.count()
         if left in (0, before):
-            return reduce(DataFrame.union, arrived), jumps
+            return scratch.keep(reduce(DataFrame.union, arrived).drop("above")), jumps
 
 
-def _with_ancestors(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+def _with_ancestors(ends: DataFrame, jumps: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Add every ancestor of each path's leaf. The longest jumps come first, so rows multiply only in the last joins."""
-    steps = materialize(ends)
+    steps = scratch.keep(ends)
     for power, jump in reversed(list(enumerate(jumps))):
         both = f"array(struct(node, depth), struct(above AS node, depth - {1 << power} AS depth))"
         joined = skew_join(steps, jump, ["node"], ["path"], how="left")
-        steps = materialize(joined.selectExpr("path", f"inline({both})").where("depth >= 0"))
+        steps = scratch.keep(joined.selectExpr("path", f"inline({both})").where("depth >= 0"))
     return steps

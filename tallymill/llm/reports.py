@@ -7,6 +7,7 @@ makes bulky output, its report gives digests by which two runs can be compared.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallymill.llm import chat, line_dedup, mixing, packing, pseudonyms, quality
 from tallymill.llm.chat_digests import digest_conversations
 from tallymill.llm.pages.extraction import extract_main_text, train_labeller
 from tallymill.llm.reply_trees import Trees
-from tallymill.sources.scratch import materialize, output_or_scratch
+from tallymill.sources.scratch import output_or_scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
@@ -82,8 +83,8 @@ def secret_findings(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def conversation_digests(messages: DataFrame | Trees) -> DataFrame:
-    """Format and store each conversation's best path, then read its turns and its masked text back and digest them."""
-    return digest_conversations(materialize(chat.format_conversations(messages))).drop("leaf_id")
+    """Format each conversation's best path, then read its turns and its masked text back and digest them."""
+    return reduce(DataFrame.union, map(digest_conversations, chat.format_by_tree_size(messages))).drop("leaf_id")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -101,6 +101,7 @@ def test_a_long_thread_is_formatted_in_parts_that_join_up(spark, many_hot_keys):
 def test_texts_of_ordinary_conversations_are_shuffled_once(spark):
     turns = table_of(spark, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")], TURNS)
     assert plan_of(format_conversations(as_chains(turns))).count("Exchange") == 1
+    assert plan_of(conversation_digests(as_chains(turns))).count("Exchange") == 1
 
 
 def test_no_turns_give_no_conversations(spark):
