@@ -102,8 +102,11 @@ def _bypassed(chain: DataFrame, states: DataFrame) -> tuple[DataFrame, _Bypass]:
 
 def _solved(core: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``returns`` of every move and state of a chain, and every ``chance`` of the goal that is not 0."""
-    hits = hitting_chances(core, f"destination != '{EXIT}'")
-    walks = hits.join(_states(core), "state").groupBy("target").agg(F.expr("sum(starts * chance) AS walks"))
+    states = _states(core)
+    hits = hitting_chances(core, f"destination != '{EXIT}'").where("state != target")
+    # A state that no move leads into is still visited by the walks that start there.
+    hits = hits.union(states.selectExpr("state AS target", "state", "1d AS chance"))
+    walks = hits.join(states, "state").groupBy("target").agg(F.expr("sum(starts * chance) AS walks"))
     returns = hits.join(walks.where(F.col("target") != GOAL), "target")
     return (
         returns.selectExpr("target AS origin", "state AS destination", "chance / walks AS returns"),

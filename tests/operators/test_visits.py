@@ -37,3 +37,7 @@ def test_a_long_tail_of_states_stays_out_of_the_solve_for_all_pairs(spark):
 
 def test_states_that_are_all_bypassed_with_a_bot_among_them(spark, many_hot_keys):
     assert_solved(spark, [["a", "b"] * 10_000 + [GOAL], ["b", "b", EXIT], ["c", "d", "c", EXIT], ["e", GOAL]])
+
+
+def test_a_state_of_the_core_that_only_starts_walks(spark):
+    assert_solved(spark, [["first", "second", GOAL], ["first", EXIT], ["second", EXIT]])
