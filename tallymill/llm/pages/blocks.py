@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache, reduce
 from html.parser import HTMLParser
+from operator import or_
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -29,31 +31,38 @@ _IMPLIED_ENDS = {
 ROLE_WORDS = {
     "content": "article content entry main post story".split(),
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination".split(),
-    "header": "header masthead topbar".split(),
+    "header": "branding header logo masthead topbar".split(),
     "footer": "contentinfo copyright foot footer legal".split(),
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser widget".split(),
-    "notice": "alert consent cookie cookies disclaimer gdpr modal notice paywall popup".split(),
-    "advert": "ad ads advert advertisement banner promo sponsor sponsored".split(),
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification paywall popup".split(),
+    "advert": "ad ads advert advertisement advertising banner promo promotion sponsor sponsored".split(),
     "form": "form login newsletter search signup subscribe".split(),
     "comments": "comment comments discussion replies reply responses".split(),
     "tools": "byline meta share sharing social tags".split(),
 }
+# Patterns for what is often written together with such a word, as in "topnav" or "commentlist".
+_NAME_PREFIXES = "bottom global left main page reader right site sub top user".split()
+_NAME_SUFFIXES = r"area banner bar block box by\w+ container links list notice section slot unit wrap wrapper".split()
+# Tags that say the same as one of those words.
+_TAG_ROLES = {"address": "footer", "dialog": "notice", "menu": "menu"}
 _LANDMARK_TAGS = "article aside footer form header main nav".split()
 _PATH_TAGS = sorted([*_LANDMARK_TAGS, *"blockquote div figure h1 h2 h3 h4 li p pre section table".split()])
 # A path is the set of these tags and, written with a dot, roles, as one bit each.
 PATH_BITS = {token: 1 << bit for bit, token in enumerate([*_PATH_TAGS, *(f".{role}" for role in ROLE_WORDS)])}
 
 _ROLE_BITS = {word: PATH_BITS[f".{role}"] for role, words in ROLE_WORDS.items() for word in words}
+_TAG_BITS = PATH_BITS | {tag: PATH_BITS[f".{role}"] for tag, role in _TAG_ROLES.items()}
 _LANDMARKS = sum(bit for token, bit in PATH_BITS.items() if token[0] == "." or token in _LANDMARK_TAGS)
 _HEADER = PATH_BITS["header"] | PATH_BITS[".header"]
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ROLE_NAME = re.compile("(?:{})?({})s?(?:{})?".format(*map("|".join, (_NAME_PREFIXES, _ROLE_BITS, _NAME_SUFFIXES))))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _UNFINISHED_MARKUP = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, with white space collapsed."""
+    """A run of text between block boundaries or double line breaks, with white space collapsed."""
 
     text: str
     path: int
@@ -87,6 +96,13 @@ def blocks_of(html: str) -> list[Block]:
     return reader.blocks
 
 
+@lru_cache(maxsize=4096)
+def _roles_named(names: str) -> int:
+    """The path bits of the role words in a class, id or role."""
+    matches = (_ROLE_NAME.fullmatch(word.lower()) for word in _NAME_WORD.findall(names))
+    return sum({_ROLE_BITS[match[1]] for match in matches if match})
+
+
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -97,6 +113,8 @@ class _BlockReader(HTMLParser):
         self._elements = self._control_chars = self._last_depth = self._least_depth = 0
         self._headed_depth: int | None = None
         self._headline_path = 0
+        self._inline_roles: set[int] = set()
+        self._follows_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -105,17 +123,19 @@ class _BlockReader(HTMLParser):
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if self._stack[self._stack[-1].block_depth].tag == ended:
                     self._close_from(self._stack[-1].block_depth)
+        elif tag == "br" and self._follows_break:
+            self.end_block()
         elif tag == "br":
             self.handle_data(" ")
+            self._follows_break = not self._stack[-1].is_unseen
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
 
         parent, depth = self._stack[-1], len(self._stack)
-        bits, is_unseen = PATH_BITS.get(tag, 0), parent.is_unseen or tag in _UNSEEN_TAGS
+        bits, is_unseen = _TAG_BITS.get(tag, 0), parent.is_unseen or tag in _UNSEEN_TAGS
         for name, value in attrs:
-            if is_block and name in ("class", "id", "role"):
-                for word in _NAME_WORD.findall(value or ""):
-                    bits |= _ROLE_BITS.get(word.lower(), 0)
+            if name in ("class", "id", "role"):
+                bits |= _roles_named(value or "")
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
                 is_unseen = True
         self._elements += 1
@@ -134,9 +154,13 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
-        if not element.is_unseen:
-            self._pieces.append(data)
-            self._control_chars += len(data.strip()) if element.is_control else 0
+        if element.is_unseen:
+            return
+        self._pieces.append(data)
+        if shown := len(data.strip()):
+            self._control_chars += shown * element.is_control
+            self._inline_roles.add(element.path & ~self._stack[element.block_depth].path)
+            self._follows_break = False
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -144,6 +168,10 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             depth = self._stack[-1].block_depth
             own, container = self._stack[depth], self._stack[max(depth - 1, 0)].number
+            if all(self._inline_roles):
+                # Inline elements only name the purpose of a block if they hold all its text.
+                roles = reduce(or_, self._inline_roles)
+                own = own._replace(path=own.path | roles, landmark=roles)
             shared = min(self._least_depth, depth)
             closed, opened = self._last_depth - shared, depth - shared
             if own.tag == "h1" and not self._control_chars:
@@ -153,7 +181,7 @@ class _BlockReader(HTMLParser):
             place = container, closed, opened, is_headed, own.path & ~(self._headline_path * is_headed)
             self.blocks.append(Block(text, own.path, own.landmark, self._control_chars, *place))
             self._last_depth = self._least_depth = depth
-        self._pieces, self._control_chars = [], 0
+        self._pieces, self._control_chars, self._inline_roles = [], 0, set()
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:

@@ -43,8 +43,9 @@ def train_labeller(
 ) -> lstm.Labeller:
     """Fit the labeller on at most ``sample_pages`` of the pages, none with more ``html`` than ``sample_page_bytes``.
 
-    If ``main_text`` names a column with their known article, that gives the labels. Otherwise the pages that have an
-    ``article`` element label themselves. ``layout_pages`` more set the sample's words in other layouts.
+    If ``main_text`` names a column with their known article, that gives the labels. Otherwise the pages that have just
+    one ``article`` element label themselves; further ones may be teasers or comments. ``layout_pages`` more set the
+    sample's words in other layouts.
     """
     share = min(4 * sample_pages / max(pages.count(), 1), 1.0)
     known = F.lit(None).cast("string") if main_text is None else text_or_empty(main_text)
@@ -53,7 +54,7 @@ def train_labeller(
     eligible = drawn.where((F.col("draw") <= share) & F.length("html").between(1, sample_page_bytes))
     sample = eligible.distinct().orderBy("draw", "known").take(sample_pages)
 
-    examples = [_labelled(blocks_of(row.html.decode(errors="replace")), row.known) for row in sample]
+    examples = [_labelled(row.html.decode(errors="replace"), row.known) for row in sample]
     layouts = Layouts([word for blocks, _ in examples for block in blocks for word in block.text.split()], seed)
     examples = [(blocks, labels) for blocks, labels in examples if any(labels)]
     examples += [layouts.page() for _ in range(layout_pages)]
@@ -70,9 +71,11 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Labeller) -> DataFrame:
     return pages.withColumn("text", F.arrow_udf(extract, "string")(utf8("html"))).drop("html")
 
 
-def _labelled(blocks: list[Block], known_text: str | None) -> Example:
+def _labelled(html: str, known_text: str | None) -> Example:
+    blocks = blocks_of(html)
     if known_text is None:
-        return blocks, [bool(block.path & _ARTICLE and not block.path & _CLUTTER) for block in blocks]
+        is_clear = html.lower().count("<article") == 1
+        return blocks, [bool(is_clear and block.path & _ARTICLE and not block.path & _CLUTTER) for block in blocks]
     known = {" ".join(line.split()) for line in known_text.splitlines()}
     return blocks, [block.text in known for block in blocks]
 

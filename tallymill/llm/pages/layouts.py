@@ -85,8 +85,10 @@ class Layouts:
         return self._part("menu", self._links(2))
 
     def _header(self) -> str:
-        name = self._pick(f"<h1>{self._link()}</h1>", f"<div>{self._link()}</div>", self._phrase(3))
-        return self._part("header", name + self._some(0.5, self._menu, lambda: f"<p>{self._prose(12)}</p>"))
+        like_a_headline = f"<h1>{self._phrase(6)}</h1>"
+        name = self._pick(like_a_headline, f"<h1>{self._link()}</h1>", f"<div>{self._link()}</div>", self._phrase(3))
+        rest = self._some(0.5, self._menu, lambda: f"<p>{self._prose(25)}</p>")
+        return self._part("header", name + rest, always_marked=name == like_a_headline)
 
     def _footer(self) -> str:
         rights = self._loose(self._pick("© ", "© ", "") + self._prose(25))
@@ -98,7 +100,9 @@ class Layouts:
         return self._part("notice", self._loose(self._prose(50)) + button, always_marked=inside)
 
     def _advert(self, inside: bool = False) -> str:
-        return self._part("advert", self._loose(self._pick(self._prose(40), self._link(12))), always_marked=inside)
+        offer = self._pick(self._prose(40), self._link(12))
+        inline = f'<div><span class="{self._pick(*ROLE_WORDS["advert"])}">{offer}</span></div>'
+        return self._pick(inline, *[self._part("advert", self._loose(offer), always_marked=inside)] * 5)
 
     def _form(self, inside: bool = False) -> str:
         fields = f"<label>{self._phrase(3)}</label> <input> <button>{self._phrase(2)}</button>"
@@ -106,8 +110,8 @@ class Layouts:
         return self._part("form", lead + self._loose(fields), always_marked=inside)
 
     def _sidebar(self, inside: bool = False) -> str:
-        tag = self._pick("div", "li", "article" if self._marked == 1 else "div")
-        teasers = self._several(1, 4, lambda: f"<{tag}><h3>{self._link(8)}</h3><p>{self._prose(35)}</p></{tag}>")
+        tag = self._pick("div", "li", "article")
+        teasers = self._several(1, 4, lambda: f"<{tag}><h3>{self._link(14)}</h3><p>{self._prose(60)}</p></{tag}>")
         inner = self._pick(self._links(8), self._links(8), teasers, f"<p>{self._prose(70)}</p>")
         return self._part("sidebar", self._some(0.7, self._heading) + inner, always_marked=inside)
 
@@ -157,12 +161,14 @@ class Layouts:
         makers = [paragraph] * 10 + [insert] * self._pick(0, 3) + [intrusion] * self._pick(0, 2)
         text = paragraph() + self._several(0, self._pick(2, 8, 20), lambda: self._pick(*makers)())
         text = self._pick(text, text, self._part("content", text))
-        title = f"<h1>{_MAIN}{self._prose(10)}</h1>" + self._some(0.2, self._tools)
-        title = self._pick(title, title, title, title, "", self._part("header", title) if self._marked == 1 else title)
+        level = self._pick(1, 1, 1, 1, 2)
+        bare = f"<h{level}>{_MAIN}{self._prose(10)}</h{level}>" + self._some(0.2, self._tools)
+        title = self._pick(bare, bare, bare, bare, "", self._part("header", bare) if self._marked == 1 else bare)
         endings = [lambda: self._comments(True), self._tools, lambda: f"<footer>{self._prose(20)}</footer>"]
         endings += [lambda: f"<div>{self._link(9)}</div>", lambda: f"<div>© {self._prose(20)}</div>" * (tag == "p")]
         ending = self._some(0.12, *endings)
         whole, misnomer = title + text + ending, self._pick("comments-open", "no-sidebar", "with-ads", "tag-social")
         usual = self._part("content", whole, self._pick("article", "article", "main"))
-        unusual = [whole, f'<article class="post {misnomer}">{whole}</article>'] if title else []
-        return self._pick(*[usual] * 12, *unusual)
+        misnamed = f'<article class="post {misnomer}">{whole}</article>'
+        # Without an element around it, an article's own header could not be told from the site's.
+        return self._pick(*[usual] * 12, whole if title == bare else usual, misnamed if title else usual)

@@ -2,6 +2,7 @@
 
 import html
 import re
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tallymill.llm.pages.features import block_vectors
 from tallymill.llm.pages.layouts import Layouts
 from tallymill.llm.reports import read_table
 from tests.llm.corpus import with_clashing_columns
+from tests.llm.sites import SITES, page_of
 from tests.support import assert_same_rows, rows_of
 
 # The article and the pages around it are made up for this test.
@@ -61,6 +63,15 @@ def test_blocks_are_decoded_and_collapsed_and_skip_what_is_not_shown():
     assert [bool(block.path & PATH_BITS["nav"]) for block in blocks] == [True, True, False, False, False, False]
 
 
+def test_a_double_line_break_parts_blocks():
+    assert [block.text for block in blocks_of("<td>a<br>b<br> <br/><br>c<br>d</td>")] == ["a b", "c d"]
+
+
+def test_inline_elements_name_a_block_only_if_they_hold_all_its_text():
+    page = "<p><span class=ad>a</span> <a class=adBox>b</a><p><span class=ad>c</span> d<p class='load address'>e"
+    assert [bool(block.path & PATH_BITS[".advert"]) for block in blocks_of(page)] == [True, False, False]
+
+
 def test_slopes_equal_finite_differences_and_sequences_do_not_mix():
     random = np.random.default_rng(0)
     model = lstm.Labeller(*[5 * weights.astype(float) for weights in lstm.untrained(5, 3, random)])
@@ -92,6 +103,20 @@ def test_hand_written_layouts(spark, labeller):
     assert extracted(spark, labeller, [(1, page) for page in PAGES]) == [(1, "\n\n".join(ARTICLE))] * len(PAGES)
 
 
+@pytest.mark.parametrize("site", SITES)
+def test_pages_of_common_kinds_of_site_come_out_exactly(spark, labeller, site):
+    pages, articles = zip(*[page_of(site, Random(seed)) for seed in range(40)])
+    found = extracted(spark, labeller, list(enumerate(pages)))
+    assert sum(text == articles[number] for number, text in found) >= 38
+
+
+def test_teasers_in_article_elements_are_not_learnt_as_main_text(spark):
+    pages, articles = zip(*[page_of("teasers", Random(seed)) for seed in range(240)])
+    crawl = spark.createDataFrame(list(zip(pages[40:])), "html string")
+    found = extracted(spark, train_labeller(crawl, layout_pages=1000), list(enumerate(pages[:40])))
+    assert sum(text == articles[number] for number, text in found) >= 38
+
+
 def test_held_out_layouts_with_other_words(labeller):
     layouts = Layouts(" ".join(ARTICLE * 9).split(), seed=99)
     pages, labels = zip(*[layouts.page() for _ in range(500)])
