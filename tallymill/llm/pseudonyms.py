@@ -1,10 +1,10 @@
 """Format-preserving pseudonyms for personal data, in built-in expressions only.
 
-Card, social security and phone numbers, IPv4 and mail addresses and dates are found by their shape and validated. Each
-is then put through a keyed Feistel permutation of all valid values of that shape. A card number becomes another with a
-right check digit, and a date another day in the same notation. Equal values get equal pseudonyms in every document and
-every run, however they are punctuated, and different values never share one. No table of replacements exists and
-nothing is shuffled. Whoever has the key can turn the pseudonyms back.
+Card, bank account (IBAN), social security and phone numbers, IPv4 and mail addresses and dates are found by their shape
+and validated. Each is then put through a keyed Feistel permutation of all valid values of that shape. A card or account
+number becomes another with right check digits, and a date another day in the same notation. Equal values get equal
+pseudonyms in every document and every run, however they are punctuated, and different values never share one. No table
+of replacements exists and nothing is shuffled. Whoever has the key can turn the pseudonyms back.
 
 The key is a constant of the plan. Set ``spark.sql.redaction.string.regex`` to keep it out of plans and event logs.
 There are few dates, so someone who can have chosen values pseudonymised can tabulate them.
@@ -46,6 +46,24 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _DAY_RADICES = (17, 4297)
 # The characters of a mailbox name that change, each within its alphabet. Others stay.
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# The length of an international bank account number (ISO 13616), and the countries whose numbers have it.
+_ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE GI IL",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
 
 
 def _interleaved(text: Column, pattern: str, replacements: Column) -> Column:
@@ -76,6 +94,28 @@ def _card(value: Column, permutation: Permutation) -> Column:
     return F.when(_with_check_digit(body) == digits, _interleaved(value, r"\d", pseudonym))
 
 
+def _account_shape() -> str:
+    """Each country's numbers, written solid or in fours. Knowing the length keeps a following word out of a match."""
+    countries = {length: codes.replace(" ", "|") for length, codes in _ACCOUNT_LENGTHS.items()}
+    shapes = [rf"(?:{codes})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, codes in countries.items()]
+    return rf"(?=[A-Z][A-Z]\d\d)(?:{'|'.join(shapes)})"
+
+
+def _bank_account(value: Column, permutation: Permutation) -> Column:
+    """The digits of the account change and its check digits follow them. The country and other letters stay."""
+    country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
+
+    def carried(rest: Column, symbol: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    def completed(number: Column) -> Column:
+        symbols = F.regexp_extract_all(F.concat(number, country, F.lit("00")), F.lit(r"\w"), 0)
+        return F.format_string("%s%02d%s", country, 98 - F.aggregate(symbols, F.lit(0), carried), number)
+
+    changed = _interleaved(account, r"\d", _permuted_digits(_numbers(account), permutation))
+    return F.when(completed(account) == value, let(changed, completed))
+
+
 def _social_security_number(value: Column, permutation: Permutation) -> Column:
     """No part of a valid number is zero, and its area is below 900 and not 666."""
     area, group, serial = [_numbers(value, r"\d+")[place] for place in range(3)]
@@ -143,6 +183,7 @@ def dates_written_as(notation: str) -> Kind:
 # Where shapes overlap, the first kind that finds the value valid takes it.
 KINDS = (
     Kind("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}", _mail_address),
+    Kind("iban", _account_shape(), _bank_account),
     Kind("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),

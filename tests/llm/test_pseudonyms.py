@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, rows_of
 KEY = "made-up key"
 VALUES = {
     "card": ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"],
+    "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034", "NO9386011117947"],
     "ssn": ["078-05-1120", "899-99-9999", "667-01-0001"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
     "ip": ["192.0.2.17", "255.255.10.99"],
@@ -39,6 +40,11 @@ def passes_luhn(value: str) -> bool:
     return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
 
+def passes_mod_97(value: str) -> bool:
+    solid = value.replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in solid[4:] + solid[:4])) % 97 == 1
+
+
 def test_the_network_permutes_a_whole_domain(spark):
     domain, radices = [list(symbols) for symbols in product(range(3), range(10), range(7))], F.lit([3, 10, 7])
     there = permute(F.col("symbols"), radices, key=KEY)
@@ -57,6 +63,7 @@ def test_pseudonyms_are_valid_and_linked_across_notations(spark):
         new[kind].append(pseudonym)
 
     assert all(map(passes_luhn, new["card"])) and digits(new["card"][0]) == digits(new["card"][1])
+    assert all(map(passes_mod_97, new["iban"])) and new["iban"][0] == new["iban"][1].replace(" ", "")
     assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", value) for value in new["ssn"])
     assert digits(new["phone"][0]) == "1" + digits(new["phone"][1])
     assert all(map(ipaddress.ip_address, new["ip"]))
@@ -73,6 +80,12 @@ def test_only_the_same_key_turns_a_text_back(spark):
     assert changed(spark, [hidden], "another key", reverse=True)[0][0] not in (text, hidden)
 
 
+def test_an_account_number_ends_at_its_length_and_needs_its_check_digits(spark):
+    (hidden, kinds), mistyped = changed(spark, ["BE68 5390 0754 7034 BIC 1234", "BE69 5390 0754 7034"])
+    assert kinds == ["iban"] and hidden.endswith(" BIC 1234") and "5390 0754 7034" not in hidden
+    assert mistyped == ("BE69 5390 0754 7034", [])
+
+
 def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     rows = [(1, INVALID), (2, None), (2, None), (None, ""), (3, "1" * 100_000 + " word" * 100_000)]
     docs = documents(spark, rows).withColumn("replaced", F.lit(0))
