@@ -6,6 +6,10 @@ finished as soon as no outsider's upper bound reaches the k-th best lower bound.
 worked out, and the shards' winners merged. How early that happens depends on the data: vectors with a few dominant
 components stop after a small part of the lists, evenly spread ones near their end.
 
+The shards are searched in waves that grow sixteenfold. A probe's k-th best score so far is its floor in the next wave:
+a shard is given up once nothing in it can reach that, and only matches that do are shuffled. A probe so yields about
+16 k rows per wave instead of k per shard.
+
 Odd input: a row takes no part if its id or vector is null or the vector holds a null. Of rows with the same id, the one
 with the least vector counts. A shorter vector is continued with zeros. Equal scores rank by the smaller id, and a score
 beyond 64 bits is reported as the nearest that fits. Other columns are ignored. Without vectors or probes there are no
@@ -24,12 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymill.sources.scratch import materialize
+from tallymill.sources.tables import no_rows
 
 _MATCH = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "share_read": pa.float64()})
 # The shares of each list after which the bounds are compared.
 _STOPS = (1 / 16, 1 / 4, 1 / 2, 3 / 4, 15 / 16, 1)
 _PROBES_AT_ONCE = 128
+_WAVE_GROWTH = 16
 _MOST_TASKS = 100_000
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -55,19 +62,17 @@ def top_k(
         raise ValueError("k must be at least 1")
     vectors, probes = _usable(vectors), _usable(probes)
     shards, blocks = math.ceil(vectors.count() / shard_rows) or 1, math.ceil(probes.count() / block_rows) or 1
-    tiles = _dealt(vectors, "shard", shards, "block", blocks).withColumn("is_probe", F.lit(False))
-    tiles = tiles.unionByName(_dealt(probes, "block", blocks, "shard", shards).withColumn("is_probe", F.lit(True)))
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, k + skip_own_id)
-
-    # Tiles are small but slow, so their tasks must not be merged by size.
-    by_tile = tiles.repartition(min(4 * shards * blocks, _MOST_TASKS), "shard", "block").groupBy("shard", "block")
-    matches = by_tile.applyInArrow(search, from_arrow_schema(_MATCH))
-    if skip_own_id:
-        matches = matches.where("vec_id != query_id")
+    vectors, probes = vectors.withColumn("shard", _part(shards)), probes.withColumn("block", _part(blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score", "share_read").where(F.col("rank") <= k)
+
+    best = no_rows(vectors.sparkSession, from_arrow_schema(_MATCH).add("rank", "integer"))
+    for wave in _waves(shards):
+        floors = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        matches = _search_wave(vectors, wave, probes.join(floors, "vec_id", "left"), range(blocks), k + skip_own_id)
+        if skip_own_id:
+            matches = matches.where("vec_id != query_id")
+        best = materialize(matches.union(best.drop("rank")).withColumn("rank", rank).where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", "score", "share_read")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -76,10 +81,32 @@ def _usable(rows: DataFrame) -> DataFrame:
     return materialize(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each row in one part of its own side, once for every part of the other side."""
-    parted = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_parts).cast("int"))
-    return parted.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _search_wave(vectors: DataFrame, shards: range, probes: DataFrame, blocks: range, k: int) -> DataFrame:
+    """Each probe's ``k`` best matches in each of the shards, as far as they reach its ``floor``."""
+
+    def each_of(parts: range) -> Column:
+        return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, k)
+
+    searched = vectors.where(F.col("shard").between(shards[0], shards[-1])).withColumn("is_probe", F.lit(False))
+    searching = probes.withColumn("is_probe", F.lit(True)).withColumn("shard", each_of(shards))
+    tiles = searched.withColumn("block", each_of(blocks)).unionByName(searching, allowMissingColumns=True)
+    # Tiles are small but slow, so their tasks must not be merged by size.
+    tiles = tiles.repartition(min(4 * len(shards) * len(blocks), _MOST_TASKS), "shard", "block")
+    return tiles.groupBy("shard", "block").applyInArrow(search, from_arrow_schema(_MATCH))
 
 
 def _search_tile(tile: pa.Table, k: int) -> pa.Table:
@@ -87,11 +114,12 @@ def _search_tile(tile: pa.Table, k: int) -> pa.Table:
     ids, is_probe = tile["vec_id"].to_numpy(), tile["is_probe"].to_numpy()
     if is_probe.all() or not is_probe.any():
         return _MATCH.empty_table()
-    matrix = _exact_matrix(tile["vector"].combine_chunks())
-    shard, probes = matrix[~is_probe], matrix[is_probe]
-    probe, winner, depth = map(np.concatenate, zip(*_winners(shard, probes, min(k, len(shard)))))
-    scores = [min(max(int(probes[p] @ shard[w]), -(2**63)), 2**63 - 1) for p, w in zip(probe, winner)]
-    return pa.table([ids[is_probe][probe], ids[~is_probe][winner], scores, depth / len(shard)], schema=_MATCH)
+    matrix, floors = _exact_matrix(tile["vector"].combine_chunks()), tile["floor"].fill_null(_LEAST).to_numpy()
+    shard, probes, floors = matrix[~is_probe], matrix[is_probe], floors[is_probe]
+    probe, winner, score, depth = map(np.concatenate, zip(*_winners(shard, probes, floors, min(k, len(shard)))))
+    score = score.clip(_LEAST, _GREATEST).astype(np.int64)
+    found = pa.table([ids[is_probe][probe], ids[~is_probe][winner], score, depth / len(shard)], schema=_MATCH)
+    return found.filter(score >= floors[probe])
 
 
 def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -103,8 +131,8 @@ def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:
     return matrix.astype(float if reach < 2**53 else np.int64 if reach < 2**62 else object)
 
 
-def _winners(shard: np.ndarray, probes: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield parallel arrays of a probe's row, a winner's row and the depth at which the probe was decided."""
+def _winners(shard: np.ndarray, probes: np.ndarray, floors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Yield parallel arrays of a probe's row, a winner's row, their score and the depth that decided the probe."""
     size = len(shard)
     # A dimension has one list for positive weights and a mirrored one for negative, which makes the sum monotone.
     grades = np.hstack([shard, -shard])
@@ -112,6 +140,8 @@ def _winners(shard: np.ndarray, probes: np.ndarray, k: int) -> Iterator[tuple[np
     list_grades = np.take_along_axis(grades, list_rows, axis=0)
     # Scores are stretched to make room for a bonus that favours earlier rows, so that no two bounds ever tie.
     weights, bonus = np.maximum(np.hstack([probes, -probes]), 0) * size, np.arange(size)[::-1].astype(shard.dtype)
+    # The margin keeps rounding from shutting out a score that equals its floor.
+    floors = np.where(floors == _LEAST, -np.inf, (floors - 1e-12 * np.abs(floors)) * size)
 
     at_least = np.tile(grades.min(axis=0), (size, 1))
     undecided, read = np.arange(len(probes)), 0
@@ -122,9 +152,11 @@ def _winners(shard: np.ndarray, probes: np.ndarray, k: int) -> Iterator[tuple[np
         for some in np.split(undecided, range(_PROBES_AT_ONCE, len(undecided), _PROBES_AT_ONCE)):
             lower, upper = weights[some] @ at_least.T + bonus, weights[some] @ at_most.T + bonus
             bar = np.partition(lower, -k, axis=1)[:, -k, None]
-            decided = (upper >= bar).sum(axis=1) == k
-            probe, winner = np.nonzero(lower[decided] >= bar[decided])
-            yield some[decided][probe], winner, np.full(len(winner), depth)
+            contends = (upper >= bar) & (upper >= floors[some, None])
+            decided = contends.sum(axis=1) <= k
+            row, winner = np.nonzero(contends[decided])
+            probe = some[decided][row]
+            yield probe, winner, (probes[probe] * shard[winner]).sum(axis=1), np.full(len(winner), depth)
             still_open.append(some[~decided])
         undecided = np.concatenate(still_open)
         if not len(undecided):

@@ -3,11 +3,12 @@
 from operator import mul
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.llm import reports, sql
-from tallymill.llm.search import quantized, top_k
+from tallymill.llm.search import _search_tile, quantized, top_k
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -26,13 +27,14 @@ def by_all_pairs(vectors: dict, probe_ids, k: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("greatest", [1, 10**7, 10**9], ids=["ties", "beyond doubles", "beyond 64-bit bounds"])
-def test_search_over_many_tiles_equals_all_pairs(spark, greatest):
+@pytest.mark.parametrize("shard_rows", [70, 9], ids=["one wave", "two waves"])
+def test_search_over_many_tiles_equals_all_pairs(spark, greatest, shard_rows):
     random = Random(greatest)
     lengths = random.choices([6, 6, 6, 3, 0], k=200)
     vectors = {i: [random.randint(-greatest, greatest) for _ in range(length)] for i, length in enumerate(lengths)}
     odd_rows = [(None, [1]), (300, None), (301, [1, None]), (7, vectors[7]), (14, [*vectors[14], 5])]
     table = table_of(spark, [*vectors.items(), *odd_rows])
-    found = top_k(table, table.where("vec_id % 7 = 0"), 5, shard_rows=70, block_rows=15)
+    found = top_k(table, table.where("vec_id % 7 = 0"), 5, shard_rows=shard_rows, block_rows=15)
     assert_same_rows(found.drop("share_read"), by_all_pairs(vectors, range(0, 200, 7), 5))
 
 
@@ -43,6 +45,13 @@ def test_reading_stops_once_no_outsider_can_win(spark):
     assert_same_rows(found, [(*row, 1 / 16) for row in by_all_pairs(vectors, [0], 3)])
 
 
+@pytest.mark.parametrize("floor, scores", [(None, [97, 98, 99]), (98, [98, 99]), (100, [])])
+def test_a_shard_gives_only_matches_that_reach_the_floor(floor, scores):
+    rows = [{"vec_id": i, "vector": [i], "is_probe": False, "floor": 0} for i in range(100)]
+    tile = pa.Table.from_pylist([*rows, {"vec_id": -1, "vector": [1], "is_probe": True, "floor": floor}])
+    assert _search_tile(tile, 3)["score"].to_pylist() == scores
+
+
 def test_fewer_vectors_than_k_and_none_at_all(spark):
     two, none = table_of(spark, [(1, [2]), (2, [-3])]), table_of(spark, [])
     found = top_k(two, two.where("vec_id = 1"), skip_own_id=False)
