@@ -162,6 +162,10 @@ class _BlockReader(HTMLParser):
             self._inline_roles.add(element.path & ~self._stack[element.block_depth].path)
             self._follows_break = False
 
+    def parse_marked_section(self, start: int, report: bool = True) -> int:
+        """Browsers read ``<![...>`` as a comment. The inherited method would raise on a keyword that it lacks."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if not self._pieces:
             return

@@ -63,6 +63,14 @@ def test_blocks_are_decoded_and_collapsed_and_skip_what_is_not_shown():
     assert [bool(block.path & PATH_BITS["nav"]) for block in blocks] == [True, True, False, False, False, False]
 
 
+def test_no_broken_markup_stops_the_reader():
+    assert [block.text for block in blocks_of("a<![x[ no ]]>b<![>c<![endif]>d<![e")] == ["abcd"]
+    scraps = "<p> </p> <br> <b> </b> <h1> <li> <td> <script> </script> <!-- --> <![ CDATA[ ]]> <! <? < > & &#xD800; x"
+    random, scraps = Random(0), [*scraps.split(), "<span class=ad>", "<i class>", " ", "\xa0", "\0"]
+    for _ in range(5000):
+        assert all(block.text.encode() for block in blocks_of("".join(random.choices(scraps, k=12))))
+
+
 def test_a_double_line_break_parts_blocks():
     assert [block.text for block in blocks_of("<td>a<br>b<br> <br/><br>c<br>d</td>")] == ["a b", "c d"]
 
