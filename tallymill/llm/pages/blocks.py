@@ -29,7 +29,7 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that name the purpose of an element.
 ROLE_WORDS = {
-    "content": "article content entry main post story".split(),
+    "content": "article content document entry main post story".split(),
     "menu": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination".split(),
     "header": "branding header logo masthead topbar".split(),
     "footer": "contentinfo copyright foot footer legal".split(),

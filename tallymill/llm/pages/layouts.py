@@ -30,6 +30,7 @@ class Layouts:
         self._marked, self._semantic = self._pick(0, 0.5, 1, 1, 1), self._pick(0, 0.7, 1)
         above = self._some(0.5, self._header, self._menu, self._notice, self._advert)
         below = self._some(0.3, self._comments, self._sidebar, self._form, self._advert)
+        below = self._some(0.1, self._further_reading) + below
         columns = self._some(0.15, self._menu, self._sidebar, self._advert), self._some(0.97, self._article), below
         middle, table = "".join(columns), f"<table><tr><td>{'<td>'.join(columns)}</table>"
         middle = self._pick(middle, middle, table, *[self._part("content", middle, "main"), f"<div>{middle}</div>"] * 2)
@@ -109,10 +110,15 @@ class Layouts:
         lead = self._some(0.5, self._heading, lambda: f"<p>{self._prose(30)}</p>")
         return self._part("form", lead + self._loose(fields), always_marked=inside)
 
-    def _sidebar(self, inside: bool = False) -> str:
+    def _teasers(self) -> str:
         tag = self._pick("div", "li", "article")
-        teasers = self._several(1, 4, lambda: f"<{tag}><h3>{self._link(14)}</h3><p>{self._prose(60)}</p></{tag}>")
-        inner = self._pick(self._links(8), self._links(8), teasers, f"<p>{self._prose(70)}</p>")
+        return self._several(1, 4, lambda: f"<{tag}><h3>{self._link(14)}</h3><p>{self._prose(80)}</p></{tag}>")
+
+    def _further_reading(self) -> str:
+        return f"<section>{self._some(0.7, self._heading)}{self._teasers()}</section>"
+
+    def _sidebar(self, inside: bool = False) -> str:
+        inner = self._pick(self._links(8), self._links(8), self._teasers(), f"<p>{self._prose(70)}</p>")
         return self._part("sidebar", self._some(0.7, self._heading) + inner, always_marked=inside)
 
     def _comments(self, inside: bool = False) -> str:
@@ -128,7 +134,8 @@ class Layouts:
             return f'<{tag} class="{item}">{author * has_author}{text}{reply * has_reply}</{tag}>'
 
         inner = self._some(0.6, self._heading) + self._several(1, 6, comment)
-        return self._part("comments", inner, always_marked=True) if is_marked else f"<div>{inner}</div>"
+        unmarked = self._pick(f"<div>{inner}</div>", f"<div>{inner}</div>", f"<section>{inner}</section>")
+        return self._part("comments", inner, always_marked=True) if is_marked else unmarked
 
     def _tools(self, inside: bool = True) -> str:
         return self._part("tools", self._pick(self._links(1), self._phrase(6)), always_marked=inside)
@@ -169,6 +176,10 @@ class Layouts:
         ending = self._some(0.12, *endings)
         whole, misnomer = title + text + ending, self._pick("comments-open", "no-sidebar", "with-ads", "tag-social")
         usual = self._part("content", whole, self._pick("article", "article", "main"))
+        later_sections = self._several(1, 3, lambda: f"<section>{self._several(1, 4, paragraph)}</section>")
+        sections = f"<section>{title}{text}</section>{later_sections}"
+        in_sections = self._part("content", sections, self._pick("article", "main"), always_marked=True)
         misnamed = f'<article class="post {misnomer}">{whole}</article>'
         # Without an element around it, an article's own header could not be told from the site's.
-        return self._pick(*[usual] * 12, whole if title == bare else usual, misnamed if title else usual)
+        unwrapped = whole if title == bare else usual
+        return self._pick(*[usual] * 11, in_sections, unwrapped, misnamed if title else usual)

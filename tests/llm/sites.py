@@ -29,6 +29,8 @@ SITES = {
     "teasers": """<nav>{menu}</nav><main><article><h1>{title}</h1>{body}</article><section><h2>{name}</h2>
         <article><h3><a>{line}</a></h3><p>{text}</p></article><article><h3><a>{line}</a></h3><p>{text}</p></article>
         </section></main><footer>{line}</footer>""",
+    "manual": """<div class=navbar>{menu}</div><div class=document><section><h1>{title}</h1>{first}</section>
+        <section>{second}</section></div><div class=footer>{line}</div>""",
     "no wrapper": """<dialog open><p>{text}</p></dialog><nav>{menu}</nav><h1>{title}</h1>{body}
         <address>{line}</address><footer>{line}</footer>""",
 }
