@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, islice
+from itertools import chain, combinations, islice
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _VARIANTS_AT_ONCE = 1 << 16
@@ -60,6 +61,62 @@ def deletion_variants(symbols: Sequence[bytes], max_edits: int) -> Iterator[tupl
             yield hashes.view(np.int64), deleted - earlier
 
 
+def near_copies(sequences: Sequence[Sequence[bytes]], max_edits: int) -> list[int]:
+    """The numbers of the sequences that are within ``max_edits`` of an earlier one, by joining their variants.
+
+    A variant is filed under each choice of the gaps that it may have in common with a partner's. The partner is near
+    enough if its spare gaps and all of one's own fit the bound. The earliest such partner is verified on the symbols.
+    """
+    filed = []
+    for owners, hashes, gaps in _all_variants(sequences, max_edits):
+        for common in chain.from_iterable(combinations(gaps, count) for count in range(len(gaps) + 1)):
+            keys = hashes
+            for gap in common:
+                keys = _mixed(keys + (gap + 1).astype(np.uint64))
+            filed.append((owners, keys, len(gaps) - len(common), max_edits - len(gaps)))
+
+    owners, keys, spare, allowed = zip(*filed)
+    encoded = pa.array(np.concatenate(keys)).dictionary_encode()
+    slots = np.split(encoded.indices.to_numpy().astype(np.intp), np.cumsum(list(map(len, keys)))[:-1])
+    numbers = np.arange(len(sequences))
+    partners, earliest = numbers.copy(), np.full(len(encoded.dictionary), len(sequences))
+    for allowance in range(max_edits + 1):
+        for part in np.flatnonzero(np.equal(spare, allowance)):
+            np.minimum.at(earliest, slots[part], owners[part])
+        for part in np.flatnonzero(np.equal(allowed, allowance)):
+            np.minimum.at(partners, owners[part], earliest[slots[part]])
+    paired = np.flatnonzero(partners < numbers).tolist()
+    return [number for number in paired if within_edits(sequences[number], sequences[partners[number]], max_edits)]
+
+
+def _all_variants(
+    sequences: Sequence[Sequence[bytes]], max_edits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """:func:`deletion_variants` of many sequences at once, by number of deletions: each one's owner, hash and gaps."""
+    sizes = np.fromiter(map(len, sequences), np.int64)
+    ends = sizes.cumsum()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(sequences)), np.uint64, sizes.sum())
+    places = _counting_up(sizes)
+    sums = np.zeros((max_edits + 1, len(codes) + 1), np.uint64)
+    np.cumsum(_mixed(codes + (places - np.arange(max_edits + 1)[:, None]).astype(np.uint64)), axis=1, out=sums[:, 1:])
+
+    owners, tails, gaps = np.arange(len(sizes)), ends - sizes, []
+    heads = -sums[0, tails]
+    for deletions in range(max_edits + 1):
+        yield owners, heads + sums[deletions, ends[owners]], gaps
+        if deletions < max_edits:
+            choices = ends[owners] - tails
+            deleted = tails.repeat(choices) + _counting_up(choices)
+            heads = heads.repeat(choices) + sums[deletions, deleted] - sums[deletions + 1, deleted + 1]
+            gaps = [*(gap.repeat(choices) for gap in gaps), places[deleted] - deletions]
+            owners, tails = owners.repeat(choices), deleted + 1
+
+
+def _counting_up(sizes: np.ndarray) -> np.ndarray:
+    """The numbers from 0 to below each size, one run after the other."""
+    return np.arange(sizes.sum()) - (sizes.cumsum() - sizes).repeat(sizes)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     """The finaliser of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,7 +8,8 @@ edit bound, whether or not that line stays itself.
    always share such a variant. As variants take more room than the text, lines that provably have no partner, because
    they share no long stretch with any other, are spared this step.
 3. Equal variants are joined. Where the gaps lie tells which of them are close enough, so each line is paired only with
-   its earliest partner, and a family of a billion similar lines gives a billion pairs.
+   its earliest partner, and a family of a billion similar lines gives a billion pairs. The lines that share a stretch
+   meet in one task, which joins their variants in memory. Only where they are too many for that are variants shuffled.
 4. The edit distance of each pair is verified on the texts.
 
 Odd input: lines end at ``\\n``, and blank lines always stay. A null text stays null. A null ``doc_id`` comes last. Rows
@@ -20,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.batches import in_batches
-from tallymill.llm.edits import anchors, deletion_variants, within_edits
+from tallymill.llm.edits import anchors, deletion_variants, near_copies, within_edits
 from tallymill.llm.rows import document_key, let, utf8, with_decisions
 from tallymill.operators.skew import skew_join
 from tallymill.sources.scratch import Scratch, materialize, release_shuffles
 
 _PLACE = "struct<document: struct<id: bigint, text_hash: bigint>, line_no: int>"
 _VARIANTS_PER_BATCH = 1 << 16
+# An anchor is crowded if its lines have more variants than this.
+_MOST_VARIANTS_IN_MEMORY = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,10 @@ class Likeness:
     def symbols(self, line: bytes) -> list[bytes]:
         return line.split() if self.unit == "word" else list(map(str.encode, line.decode(errors="replace")))
 
+    def variant_count(self, size: int | Column) -> int | Column:
+        """About how many variants a line of ``size`` symbols has, counting at least one per symbol."""
+        return size ** max(self.max_edits, 1)
+
     def holds(self, left: bytes, right: bytes) -> bool:
         return within_edits(self.symbols(left), self.symbols(right), self.max_edits)
 
@@ -92,17 +101,19 @@ def _with_removals(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each document beside the numbers of its ``removed`` lines."""
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.keep(_hashed_lines(docs, likeness))
-        earliest = F.min(F.struct("place", "anchors")).alias("first")
+        earliest = F.min(F.struct("place", "size", "anchors")).alias("first")
         distinct = scratch.keep(lines.groupBy("line_hash").agg(earliest, F.count("*").alias("copies")))
         repeated = distinct.where("copies > 1").selectExpr("line_hash", "first.place AS first")
         exact = skew_join(lines, repeated, ["line_hash"], ["place"]).where("place != first")
 
-        anchored = distinct.select("first.place", F.explode("first.anchors").alias("anchor"))
-        suspects = scratch.keep(_sharing(anchored, "anchor", scratch).select("place"))
+        suspects = scratch.keep(_shared_anchors(distinct.select("first.*"), likeness, scratch))
         release_shuffles(docs.sparkSession)
         texts = scratch.keep(_texts_at(suspects, docs))
         release_shuffles(docs.sparkSession)
-        near = _near_copies(texts, likeness, scratch)
+        near = _near_copies_by_anchor(texts, likeness)
+        crowded = texts.where("is_crowded").select("place", "line")
+        if not crowded.isEmpty():
+            near = near.union(_near_copies(scratch.keep(crowded.distinct()), likeness, scratch).select("place"))
 
         both = exact.selectExpr("place", "true AS is_exact").union(near.selectExpr("place", "false")).distinct()
         removals = both.groupBy(F.col("place.document").alias("key")).agg(
@@ -117,7 +128,7 @@ def _with_removals(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _hashed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``place``, ``line_hash`` and ``anchors`` of every line that is not blank."""
+    """The ``place``, ``line_hash``, ``size`` in symbols and ``anchors`` of every line that is not blank."""
 
     def describe(text: bytes) -> list[tuple]:
         described = []
@@ -125,12 +136,22 @@ def _hashed_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
             if line.strip():
                 symbols = likeness.symbols(line)
                 stretches = anchors(symbols, likeness.max_edits) if len(symbols) >= likeness.min_symbols else []
-                described.append((number, xxhash.xxh3_128_digest(line), stretches))
+                described.append((number, xxhash.xxh3_128_digest(line), len(symbols), stretches))
         return described
 
-    lines = in_batches(describe, "array<struct<line_no: int, line_hash: binary, anchors: array<bigint>>>")(utf8())
+    fields = "line_no: int, line_hash: binary, size: int, anchors: array<bigint>"
+    lines = in_batches(describe, f"array<struct<{fields}>>")(utf8())
     hashed = docs.select(document_key().alias("document"), lines.alias("lines")).select("document", F.inline("lines"))
-    return hashed.select(F.struct("document", "line_no").alias("place"), "line_hash", "anchors")
+    return hashed.select(F.struct("document", "line_no").alias("place"), "line_hash", "size", "anchors")
+
+
+def _shared_anchors(lines: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
+    """Each ``place`` with each ``anchor`` that another line has too, and whether that anchor ``is_crowded``."""
+    anchored = lines.select("place", "size", F.explode("anchors").alias("anchor"))
+    is_crowded = F.sum(likeness.variant_count(F.col("size"))) > _MOST_VARIANTS_IN_MEMORY
+    counted = anchored.groupBy("anchor").agg(F.count("*").alias("lines"), is_crowded.alias("is_crowded"))
+    shared = scratch.keep(counted.where("lines > 1").drop("lines"))
+    return skew_join(anchored.drop("size"), shared.hint("merge"), ["anchor"], ["place"])
 
 
 def _sharing(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
@@ -140,20 +161,51 @@ def _sharing(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     return skew_join(rows, shared.hint("merge"), [key], ["place"])
 
 
-def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``line`` at each distinct ``place``."""
-    wanted = places.groupBy("place.document").agg(F.collect_set("place.line_no").alias("numbers"))
+def _texts_at(suspects: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``line`` at each ``place``, with its shared but uncrowded ``anchors`` and whether any ``is_crowded``."""
+    by_line = suspects.groupBy("place.document", "place.line_no").agg(
+        F.expr("collect_list(if(is_crowded, null, anchor)) AS anchors"), F.expr("any(is_crowded) AS is_crowded")
+    )
+    wanted = by_line.groupBy("document").agg(F.expr("collect_list(struct(line_no, anchors, is_crowded)) AS wanted"))
     holders = docs.select(document_key().alias("document"), "text").join(wanted.hint("merge"), "document")
 
     def picked(lines: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number.alias("line_no"), lines[number].alias("line")))
+        return F.transform("wanted", lambda suspect: suspect.withField("line", lines[suspect["line_no"]]))
 
     lines = holders.select("document", F.inline(let(F.split("text", "\n"), picked)))
-    return lines.select(F.struct("document", "line_no").alias("place"), utf8("line").alias("line")).distinct()
+    place = F.struct("document", "line_no").alias("place")
+    return lines.select(place, utf8("line").alias("line"), "anchors", "is_crowded")
+
+
+def _near_copies_by_anchor(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``place`` of each line that is like an earlier one with which it shares one of its ``anchors``."""
+
+    def found_among(lines: dict[tuple, list[bytes]]) -> pa.RecordBatch:
+        places = sorted(lines)
+        found = [places[row] for row in near_copies([lines[place] for place in places], likeness.max_edits)]
+        return pa.record_batch(list(np.array(found, np.int64).reshape(-1, 3).T), names=["id", "text_hash", "line_no"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        lines, size = {}, 0
+        for _, sharers in groupby(rows, itemgetter(0)):
+            for _, line, *place in sharers:
+                lines[tuple(place)] = symbols = likeness.symbols(line)
+                size += likeness.variant_count(len(symbols))
+            if size >= _VARIANTS_PER_BATCH:
+                yield found_among(lines)
+                lines, size = {}, 0
+        if lines:
+            yield found_among(lines)
+
+    anchored = texts.select(F.explode("anchors").alias("anchor"), "line", "place.document.*", "place.line_no")
+    together = anchored.repartition("anchor").sortWithinPartitions("anchor")
+    near = together.mapInArrow(search, "id bigint, text_hash bigint, line_no bigint")
+    return near.selectExpr("struct(struct(id, text_hash) AS document, int(line_no) AS line_no) AS place")
 
 
 def _near_copies(texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """The lines that are like an earlier one."""
+    """The lines that are like an earlier one, however many are alike."""
     variants = scratch.keep(_sharing(scratch.keep(_variants(texts, likeness)), "variant", scratch))
     pairs = scratch.keep(_earliest_partners(variants, likeness.max_edits, scratch).join(texts, "place"))
     partners = texts.selectExpr("place AS partner", "line AS partner_line")

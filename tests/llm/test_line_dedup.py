@@ -1,12 +1,14 @@
 """Line removal against comparing every line with all earlier ones."""
 
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymill.llm.edits import anchors, deletion_variants, within_edits
+from tallymill.llm import line_dedup
+from tallymill.llm.edits import anchors, deletion_variants, near_copies, within_edits
 from tallymill.llm.line_dedup import Likeness, dedup_lines, drop_repeated_lines
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_rows
@@ -85,3 +87,26 @@ def test_odd_documents_and_a_very_long_line(spark):
     assert kept.columns == docs.columns
     texts = kept.where("removed = 'removed'").select("doc_id", "text")
     assert_same_rows(texts, [*unchanged, (5, "own"), (None, "last")])
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(SEQUENCES, min_size=1, max_size=6), st.integers(0, 3))
+def test_variants_joined_in_memory_find_every_near_copy(sequences, bound):
+    distances = [[edit_distance(one, other) for other in sequences[:number]] for number, one in enumerate(sequences)]
+    expected = [number for number, row in enumerate(distances) if row and min(row) <= bound]
+    assert near_copies(sequences, bound) == expected
+
+
+def test_only_lines_of_crowded_anchors_have_their_variants_shuffled(spark):
+    random = Random(11)
+    common, *others = [prose(random, 12) for _ in range(11)]
+    texts = [f"{common} {number}" for number in range(20)] + [f"{line} {end}" for line in others for end in "ab"]
+    rows = list(enumerate([*texts, f"first {common} 0"]))
+    with (
+        patch.object(line_dedup, "_MOST_VARIANTS_IN_MEMORY", 100),
+        patch.object(line_dedup, "_variants", side_effect=line_dedup._variants) as shuffled,
+        patch.object(line_dedup.Scratch, "__exit__", return_value=None),
+    ):
+        cleaned = dedup_lines(documents(spark, rows))
+    assert shuffled.call_args.args[0].count() == 20
+    assert_same_rows(cleaned.select("doc_id", "text", "n_exact_lines", "n_near_lines"), by_all_pairs(rows, Likeness()))
