@@ -26,12 +26,16 @@ from tallymill.sources.tables import Table
 
 
 class Rule(NamedTuple):
-    """Of a pattern's leftmost matches, the ``group`` that ends each is a secret if it has ``min_length`` characters."""
+    """Of a pattern's leftmost matches, the ``group`` that ends each is a secret if it has ``min_length`` characters.
+
+    The span is that of the secret or, with ``spans_match``, that of the whole match.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    spans_match: bool = False
 
     @property
     def version(self) -> str:
@@ -42,7 +46,7 @@ class Rule(NamedTuple):
 # Assignments to a telling name, cloud access key ids, and long hexadecimal numbers.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12, spans_match=True),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -97,7 +101,7 @@ def _unseen(paths: DataFrame, scans: DataFrame, rules: Sequence[Rule]) -> DataFr
 
 
 def _matches(rule: Rule) -> Column:
-    """The rule's matches, if it is due: how far each one's end lies past the last, and how long its secret is."""
+    """The rule's matches, if it is due: how far each one's end lies past the last, and how long its span is."""
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(
         F.split("text", pattern).alias("before"),
@@ -106,8 +110,9 @@ def _matches(rule: Rule) -> Column:
     )
 
     def measured(part: Column, number: Column) -> Column:
-        advance, length = F.length(part["before"]) + F.length(part["whole"]), F.length(part["secret"])
-        counted = F.when(length >= rule.min_length, length).alias("length")
+        advance = F.length(part["before"]) + F.length(part["whole"])
+        length = F.length(part["whole" if rule.spans_match else "secret"])
+        counted = F.when(F.length(part["secret"]) >= rule.min_length, length).alias("length")
         return F.struct(F.lit(rule.version).alias("version"), number.alias("number"), advance.alias("advance"), counted)
 
     is_due = F.array_contains("versions", rule.version) & F.rlike("text", pattern)
