@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallymill.plans.counters import reports
-from tests.support import assert_same_rows, at, log_line, write_inputs
+from tallymill.plans.counters.loader import load_logs
+from tallymill.sources.logs import read_log_tables
+from tests.counters.stars import standard_star
+from tests.support import assert_same_rows, at, log_line, with_settings, write_inputs
 
 MAPPING = [("Box/x", "x", "box", "x_avg", "avg(x)"), ("Box/y", "y", "box", None, None)]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def inputs(folder, *logs: dict[int, int], further=()) -> str:
@@ -60,3 +64,13 @@ def test_percentiles_copy_no_fact_into_every_lookback_and_traces_move_text_once(
     assert_same_rows(stored, [(2, 30.0, 30.0), (3, 28.0, 20.0), (4, 28.0, 20.0), (5, 18.0, 10.0)])
     assert not any("_until" in schema for schema in shuffles)
     assert sum("agg_name" in schema and ("line_text" in schema or "message" in schema) for schema in shuffles) == 1
+
+
+def test_a_load_beside_stored_facts_moves_no_readings_to_find_taken_keys(spark, tmp_path, shuffles):
+    folder = inputs(tmp_path, {0: 1}, {0: 5, 1: 3})
+    logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")
+    load_logs(logs.of_files("file_id = 0"), star)
+    with with_settings(spark, NO_BROADCASTS):
+        load_logs(logs.of_files("file_id = 1"), star)
+    assert_same_rows(star.facts().select("file_id", "readings"), [(0, [1, 1]), (1, [3, 3])])
+    assert not any("table_name" in schema and "readings" in schema for schema in shuffles)
