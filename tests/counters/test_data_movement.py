@@ -74,3 +74,12 @@ def test_a_load_beside_stored_facts_moves_no_readings_to_find_taken_keys(spark,
         load_logs(logs.of_files("file_id = 1"), star)
     assert_same_rows(star.facts().select("file_id", "readings"), [(0, [1, 1]), (1, [3, 3])])
     assert not any("table_name" in schema and "readings" in schema for schema in shuffles)
+
+
+def test_time_labels_are_stored_without_being_shuffled_with_facts(spark, tmp_path, shuffles):
+    folder = inputs(tmp_path, {0: 1, 61: 3})
+    star = standard_star(spark, folder, tmp_path / "star")
+    load_logs(read_log_tables(spark, folder), star)
+    stored = star.dashboard_view("box", [], ["x_avg"]).select("label_yyyy_mm_dd_hh_mm", "x_avg")
+    assert_same_rows(stored, [("2021-03-01 00:00", 1.0), ("2021-03-01 01:01", 2.0)])
+    assert not any("label_" in schema and "host_name" in schema for schema in shuffles)
