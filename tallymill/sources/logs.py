@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.skew import skew_join
+from tallymill.operators.skew import find_hot_keys, join_in_lanes
 from tallymill.sources import paths
 from tallymill.sources.inputs import LOG_FILES, LOG_LINES
 from tallymill.sources.scratch import materialize
@@ -42,8 +42,13 @@ class Logs:
 
     def records_with(self, headers: DataFrame) -> DataFrame:
         """Every line after the first, beside its file's row of ``headers``."""
+        records = self.lines.where("line_no > 1")
+        hot = find_hot_keys(records, ["file_id"])
+        if hot is None:
+            # Bare ids can mostly be broadcast, which keeps the lines of unlisted files out of the shuffle.
+            records = records.join(self.files.select("file_id"), "file_id", "left_semi")
         # Without the hint Spark could broadcast the lines, whose size it knows, and parse them all in one task.
-        return skew_join(self.lines.where("line_no > 1"), headers.hint("merge"), ["file_id"], spread_by=["line_no"])
+        return join_in_lanes(records, headers.hint("merge"), ["file_id"], ["line_no"], hot)
 
 
 @dataclass(frozen=True)

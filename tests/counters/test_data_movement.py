@@ -83,3 +83,16 @@ def test_time_labels_are_stored_without_being_shuffled_with_facts(spark, tmp_pat
     stored = star.dashboard_view("box", [], ["x_avg"]).select("label_yyyy_mm_dd_hh_mm", "x_avg")
     assert_same_rows(stored, [("2021-03-01 00:00", 1.0), ("2021-03-01 01:01", 2.0)])
     assert not any("label_" in schema and "host_name" in schema for schema in shuffles)
+
+
+def test_lines_of_files_that_are_not_offered_stay_out_of_the_shuffle(spark, tmp_path):
+    logs = read_log_tables(spark, inputs(tmp_path, {0: 1}, dict.fromkeys(range(500), 2))).of_files("file_id = 0")
+
+    def rows_shuffled(node) -> int:
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(rows_shuffled(node.children().apply(place)) for place in range(node.children().size()))
+
+    with with_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        records = logs.records_with(spark.createDataFrame([(0, "banner")], "file_id bigint, header string"))
+        assert [record.line_no for record in records.collect()] == [2]
+    assert rows_shuffled(records._jdf.queryExecution().executedPlan()) == 2
