@@ -15,7 +15,7 @@ from tallymill.plans.counters.loader import Load
 from tallymill.plans.counters.mapping import FACT_KEY, RECORD, FactTable
 from tallymill.plans.counters.metrics import METRIC_KEY_SCHEMA, by_metric, with_metrics
 from tallymill.plans.counters.records import all_records
-from tallymill.plans.counters.shapes import wide_rows
+from tallymill.plans.counters.shapes import facts_of_wide_rows, wide_rows
 from tallymill.plans.counters.star import Star
 from tallymill.session import run_together
 from tallymill.sources.logs import Logs
@@ -111,13 +111,12 @@ def backfill_field(logs: Logs, star: Star, field_name: str) -> DataFrame:
     with Scratch(star.spark) as scratch:
         load = Load(all_records(logs, mapping), star, scratch)
         run_together(star.spark, [load.write_dimensions, load.write_errors])
+        offered = scratch.keep(load.records.rows.select("file_id").distinct())
         for table in mapping.tables:
             stored = star.fact_tables[table]
             old = stored.read()
-            reloaded = wide_rows(load.records.facts(), table)
-            kept = old.join(load.records.rows.select("file_id").distinct(), "file_id", "left_anti")
-            kept = kept.select(*map(quoted, reloaded.columns))
-            new = scratch.keep(reloaded.join(kept, list(FACT_KEY), "left_anti").unionByName(kept))
+            kept = scratch.keep(facts_of_wide_rows(old.join(offered, "file_id", "left_anti"), table))
+            new = wide_rows(load.records.new_facts(kept, scratch), table).union(wide_rows(kept, table))
             reports.append(materialize(_backfill_report(table, field_name, old, new)))
             stored.rewrite(with_metrics(new, star.metrics[table], star.lookback), whole=True)
     return reduce(DataFrame.unionByName, reports)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallymill.plans.counters import reports
 from tallymill.plans.counters.loader import load_logs
+from tallymill.plans.counters.repair import backfill_field
 from tallymill.sources.logs import read_log_tables
 from tests.counters.stars import standard_star
 from tests.support import assert_same_rows, at, log_line, with_settings, write_inputs
@@ -96,3 +97,15 @@ def test_lines_of_files_that_are_not_offered_stay_out_of_the_shuffle(spark, tmp_
         records = logs.records_with(spark.createDataFrame([(0, "banner")], "file_id bigint, header string"))
         assert [record.line_no for record in records.collect()] == [2]
     assert rows_shuffled(records._jdf.queryExecution().executedPlan()) == 2
+
+
+def test_a_backfill_moves_values_only_for_their_metrics_and_their_files(spark, tmp_path, shuffles):
+    folder = inputs(tmp_path, {0: 1}, {0: 5, 1: 3})
+    logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")
+    load_logs(logs, star)
+    shuffles.clear()
+    with with_settings(spark, NO_BROADCASTS):
+        backfill_field(logs.of_files("file_id = 1"), star, "y")
+    assert_same_rows(star.facts().select("file_id", "readings"), [(0, [1, 1]), (1, [3, 3])])
+    # Without broadcasts, a third shuffle finds the facts of the files that are not offered.
+    assert sum("y:double" in schema for schema in shuffles) == 3
