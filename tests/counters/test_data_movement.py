@@ -3,13 +3,16 @@
 from collections.abc import Iterator
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallymill.plans.counters import reports
 from tallymill.plans.counters.loader import load_logs
+from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.repair import backfill_field
 from tallymill.sources.logs import read_log_tables
+from tallymill.sources.scratch import Scratch
 from tests.counters.stars import standard_star
 from tests.support import assert_same_rows, at, log_line, with_settings, write_inputs
 
@@ -109,3 +112,13 @@ def test_a_backfill_moves_values_only_for_their_metrics_and_their_files(spark, t
     assert_same_rows(star.facts().select("file_id", "readings"), [(0, [1, 1]), (1, [3, 3])])
     # Without broadcasts, a third shuffle finds the facts of the files that are not offered.
     assert sum("y:double" in schema for schema in shuffles) == 3
+
+
+def test_copies_of_raw_text_are_stored_densely(spark, tmp_path):
+    folder = inputs(tmp_path, {0: "n/a"})
+    star = standard_star(spark, folder, tmp_path / "star")
+    records = all_records(read_log_tables(spark, folder), star.mapping).kept(Scratch(spark))
+    star.add_errors(records.errors())
+    for rows in (records.rows, star.errors.read()):
+        files = [pq.read_metadata(path.removeprefix("file://")) for path in rows.inputFiles()]
+        assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
