@@ -12,10 +12,10 @@ from tallymill.functions.names import quoted
 from tallymill.plans.counters.calls import Call
 from tallymill.plans.counters.formulas import Metric
 from tallymill.plans.counters.loader import Load
-from tallymill.plans.counters.mapping import FACT_KEY, RECORD, FactTable
+from tallymill.plans.counters.mapping import FACT_KEY, RECORD, TIME_KEY_COLUMNS, FactTable
 from tallymill.plans.counters.metrics import METRIC_KEY_SCHEMA, by_metric, with_metrics
 from tallymill.plans.counters.records import all_records
-from tallymill.plans.counters.shapes import facts_of_wide_rows, wide_rows
+from tallymill.plans.counters.shapes import facts_of_wide_rows, wide_rows, with_time_keys
 from tallymill.plans.counters.star import Star
 from tallymill.session import run_together
 from tallymill.sources.logs import Logs
@@ -79,7 +79,7 @@ def _recomputed(load: Load, table: FactTable, metrics: list[Metric]) -> DataFram
 
 def _store_repairs(load: Load, table: FactTable, metrics: list[Metric], recomputed: DataFrame) -> DataFrame:
     """Rewrite the days that hold a touched metric, and return the touched metrics."""
-    rows = load.scratch.keep(recomputed)
+    rows = with_time_keys(load.scratch.keep(recomputed.drop(*TIME_KEY_COLUMNS)))
     changes = {
         metric: {
             "late_values": F.col(f"_late_{i}").cast("bigint"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tallymill.plans.counters import reports
 from tallymill.plans.counters.loader import load_logs
 from tallymill.plans.counters.records import all_records
-from tallymill.plans.counters.repair import backfill_field
+from tallymill.plans.counters.repair import backfill_field, load_and_repair
 from tallymill.sources.logs import read_log_tables
 from tallymill.sources.scratch import Scratch
 from tests.counters.stars import standard_star
@@ -122,3 +122,15 @@ def test_copies_of_raw_text_are_stored_densely(spark, tmp_path):
     for rows in (records.rows, star.errors.read()):
         files = [pq.read_metadata(path.removeprefix("file://")) for path in rows.inputFiles()]
         assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_a_repair_keeps_time_labels_without_shuffling_them(spark, tmp_path, shuffles):
+    folder = inputs(tmp_path, {61: 3}, {0: 1})
+    logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")
+    load_logs(logs.of_files("file_id = 0"), star)
+    shuffles.clear()
+    repairs = load_and_repair(logs.of_files("file_id = 1"), star)
+    assert_same_rows(repairs.select("late_values", "old_value", "new_value"), [(1, 3.0, 2.0)])
+    stored = star.dashboard_view("box", [], ["x_avg"]).select("label_yyyy_mm_dd_hh_mm", "x_avg")
+    assert_same_rows(stored, [("2021-03-01 00:00", 1.0), ("2021-03-01 01:01", 2.0)])
+    assert not any("label_" in schema and "host_name" in schema for schema in shuffles)
