@@ -65,13 +65,12 @@ def keep_current_values(
         return stored.unionByName(readings.select(stored.columns)).groupBy(*SERIES, "bucket").agg(*latest)
 
     def absorb(batch: DataFrame, _: int, scratch: Scratch) -> None:
-        offered = all_records(Logs(LOG_FILES.read(spark, files), batch), mapping).facts()
-        offered = scratch.keep(offered.withColumn("fact_date", F.col("date_time_key").cast("date")))
-        facts = offered.join(taken.read(distinct_values(offered, "fact_date")), [*FACT_KEY, "table_name"], "left_anti")
+        records = all_records(Logs(LOG_FILES.read(spark, files), batch), mapping).kept(scratch)
+        facts = records.new_facts(taken.read(distinct_values(records.rows, "logged_on")), scratch)
 
         # Readings go first: once their keys are taken, a repeated batch would no longer see the facts as new.
         current.merge(long_values(facts, mapping).withColumn("bucket", F.pmod(F.hash(*HOST), buckets)), newest)
-        taken.append(facts)
+        taken.append(facts.withColumn("fact_date", F.col("date_time_key").cast("date")))
 
     return for_each_batch(lines, absorb, output, current.name, every)
 

@@ -11,8 +11,10 @@ from tallymill.plans.counters import reports
 from tallymill.plans.counters.loader import load_logs
 from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.repair import backfill_field, load_and_repair
+from tallymill.sources.inputs import LOG_FILES, LOG_LINES
 from tallymill.sources.logs import read_log_tables
 from tallymill.sources.scratch import Scratch
+from tallymill.streaming.counters import keep_current_values, stored_current_values
 from tests.counters.stars import standard_star
 from tests.support import assert_same_rows, at, log_line, with_settings, write_inputs
 
@@ -134,3 +136,15 @@ def test_a_repair_keeps_time_labels_without_shuffling_them(spark, tmp_path, shuf
     stored = star.dashboard_view("box", [], ["x_avg"]).select("label_yyyy_mm_dd_hh_mm", "x_avg")
     assert_same_rows(stored, [("2021-03-01 00:00", 1.0), ("2021-03-01 01:01", 2.0)])
     assert not any("label_" in schema and "host_name" in schema for schema in shuffles)
+
+
+def test_current_values_move_no_readings_to_find_taken_keys(spark, tmp_path, shuffles):
+    folder, output = inputs(tmp_path, {1: 1}, {0: 5, 1: 3}), f"{tmp_path}/out"
+    mapping, lines = standard_star(spark, folder, output).mapping, LOG_LINES.read_in(spark, folder)
+    with with_settings(spark, NO_BROADCASTS):
+        for file_id in (0, 1):
+            lines.where(f"file_id = {file_id}").write.mode("append").parquet(f"{tmp_path}/in")
+            stream = LOG_LINES.stream(spark, f"{tmp_path}/in")
+            keep_current_values(stream, LOG_FILES.path_in(folder), mapping, output).awaitTermination()
+    assert_same_rows(stored_current_values(spark, output).select("field_name", "value"), [("x", 1.0), ("y", 1.0)])
+    assert not any("table_name" in schema and "readings" in schema for schema in shuffles)
