@@ -69,11 +69,13 @@ def with_trailing(
     lookback: int,
     measures: dict[str, tuple[str, str]],
     include_current: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the key's rows from ``tick - lookback`` up to the row's own ``tick``, both included.
 
     ``measures`` maps each new column to one of ``TRAILING_AGGREGATES`` and the SQL expression to aggregate. A key
-    should have few rows per tick; pre-aggregate by tick otherwise.
+    should have few rows per tick; pre-aggregate by tick otherwise. Spark sizes tasks by their compressed input, so
+    with many measures name a number of ``tasks`` whose sorts fit in memory.
     """
     inputs = {sql: f"_input{place}" for place, sql in enumerate(dict.fromkeys(sql for _, sql in measures.values()))}
     near, far = _near_and_far(keys, include_current)
@@ -89,6 +91,8 @@ def with_trailing(
         merged.append(f"{kind.merge(near_parts, far_parts)} AS {quoted(name)}")
 
     blocks = _in_two_blocks(rows, keys, tick, lookback + 1, inputs)
+    if tasks:
+        blocks = blocks.repartition(tasks, "_fingerprint")
     return _own_rows(blocks.selectExpr("*", *[f"{sql} AS {name}" for name, sql in running.items()]), rows, keys, merged)
 
 

@@ -16,13 +16,14 @@ from tallymill.operators.skew import skew_join
 from tallymill.operators.trailing import with_trailing
 from tallymill.plans.counters.mapping import FACT_KEY, HOST, Mapping
 from tallymill.plans.counters.metrics import LOOKBACK_MINUTES
-from tallymill.plans.counters.shapes import COUNTER, snapshots
+from tallymill.plans.counters.shapes import COUNTER, long_values, snapshots
 from tallymill.sources.scratch import materialize
 
 SERIES = (*COUNTER, *HOST)
 CUMULATIVE_SUFFIX = "_total"
 OVERLOAD_COUNTERS = {"cpu": ("fact_machine", "cpu_pct"), "waiting": ("fact_jobs", "waiting_jobs")}
 _GRAINS = ("hour", "day", "month")
+_VALUES_PER_TASK = 1_000_000
 
 
 def time_rollup(values: DataFrame) -> DataFrame:
@@ -147,17 +148,23 @@ def overload_episodes(
 
 
 def anomalies(
-    values: DataFrame, z_limit: float = 4, fewest_samples: int = 30, lookback: int = LOOKBACK_MINUTES
+    facts: DataFrame, mapping: Mapping, z_limit: float = 4, fewest_samples: int = 30, lookback: int = LOOKBACK_MINUTES
 ) -> DataFrame:
-    """Values more than ``z_limit`` standard deviations from the mean of their series' preceding lookback."""
-    baseline = {
-        "baseline_samples": ("count", "value"),
-        "baseline_mean": ("avg", "value"),
-        "deviation": ("stddev", "value"),
-    }
-    series = values.select(*SERIES, "date_time_key", "value")
+    """Values more than ``z_limit`` standard deviations from the mean of their series' preceding lookback.
+
+    A fact's values stay in one row while their baselines are computed, so its key is shuffled once for all of them.
+    """
+    statistics = {"baseline_samples": "count", "baseline_mean": "avg", "deviation": "stddev"}
+    places = range(max([1, *(len(table.fields) for table in mapping.tables)]))
+    measures = {f"{name}{i}": (how, f"get(readings, {i})") for name, how in statistics.items() for i in places}
+    series = materialize(facts.select("table_name", *FACT_KEY, "readings"))
+    tasks = max(series.count() * len(places) // _VALUES_PER_TASK, facts.sparkSession.sparkContext.defaultParallelism)
+    keys, minute = ["table_name", *HOST], minute_number("date_time_key")
+    judged = with_trailing(series, keys, minute, lookback, measures, include_current=False, tasks=tasks)
+    baseline = [f"CASE place {' '.join(f'WHEN {i} THEN {name}{i}' for i in places)} END {name}" for name in statistics]
     return (
-        with_trailing(series, SERIES, minute_number("date_time_key"), lookback, baseline, include_current=False)
+        long_values(judged, mapping, baseline)
+        .select(*SERIES, "date_time_key", "value", *statistics)
         .withColumn("z_score", F.expr("try_divide(value - baseline_mean, deviation)"))
         .where(F.col("baseline_samples") >= fewest_samples)
         .where((F.abs("z_score") > z_limit) & (F.abs(F.round("z_score", 6)) > z_limit))

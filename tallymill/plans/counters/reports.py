@@ -142,7 +142,7 @@ def counter_overload_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def counter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Values that stand far out from the same series' lookback."""
-    return monitoring.anomalies(long_values(*_facts(spark, folder)))
+    return monitoring.anomalies(*_facts(spark, folder))
 
 
 def counter_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ Between the steps of a job, facts of all tables travel together with their value
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ VALUE_COUNT = "bigint(size(array_compact(readings)))"
 VALUE_SUM = "aggregate(readings, 0d, (total, reading) -> total + coalesce(reading, 0))"
 
 
-def long_values(facts: DataFrame, mapping: Mapping) -> DataFrame:
-    """One row per fact and field that it holds."""
+def long_values(facts: DataFrame, mapping: Mapping, carried: Sequence[str] = RECORD) -> DataFrame:
+    """One row per fact and field that it holds, with ``carried`` expressions, which may use the field's ``place``."""
     names = {table.name: [field.name for field in table.fields] for table in mapping.tables}
     field_names = constant(names, "map<string, array<string>>")[F.col("table_name")]
     return (
         facts.select("*", F.posexplode(field_names).alias("place", "field_name"))
-        .selectExpr("table_name", *FACT_KEY, "field_name", "readings[place] AS value", *RECORD)
+        .selectExpr("table_name", *FACT_KEY, "field_name", "readings[place] AS value", *carried)
         .where("value IS NOT NULL")
     )
 

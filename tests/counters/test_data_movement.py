@@ -148,3 +148,11 @@ def test_current_values_move_no_readings_to_find_taken_keys(spark, tmp_path, shu
             keep_current_values(stream, LOG_FILES.path_in(folder), mapping, output).awaitTermination()
     assert_same_rows(stored_current_values(spark, output).select("field_name", "value"), [("x", 1.0), ("y", 1.0)])
     assert not any("table_name" in schema and "readings" in schema for schema in shuffles)
+
+
+def test_baselines_are_computed_before_facts_are_split_into_values(spark, tmp_path):
+    folder = inputs(tmp_path, {minute: minute % 2 for minute in range(30)} | {30: 9})
+    found = reports.counter_anomalies(spark, folder)
+    assert not any("field_name" in schema for schema in shuffles_of(found))
+    judged = found.select("field_name", "value", "baseline_samples", "baseline_mean", "z_score")
+    assert_same_rows(judged, [(field, 9.0, 30, 0.5, 8.5 / (7.5 / 29) ** 0.5) for field in "xy"])
