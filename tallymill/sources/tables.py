counter_star_compaction: let a task hold just the file it writes

Symptom: Repeated loads and the compaction after them spilled to disk, and their largest task grew with the size of a day.
Evidence: On 0.08 GB of logs (2.4 million lines) all 158 MB of spill came from tasks writing merged files or formula traces; they sorted whole files by day, could get several files each, and drew in every earlier trace of the day.
Fix: Each such file has a task to itself and is written without that sort, and failures that are already noted are dropped before they reach it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1910 -> 2142 s, shuffle 8.21 -> 7.98 GB, spill 0.20 -> 0.00 GB, read 5.45 -> 5.46 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1174 -> 470 MB; at 6 GB of input CPU 8335 -> 7877 s, shuffle 55.92 -> 54.41 GB, spill 7.91 -> 0.00 GB, read 35.72 -> 36.06 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 1292 -> 806 MB; with hot keys, at 1 GB of input CPU 2095 -> 2034 s, shuffle 8.31 -> 8.08 GB, spill 0.19 -> 0.00 GB, read 5.48 -> 5.48 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1040 -> 470 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -21,7 +22,7 @@ from tallymill.sources import paths
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Compaction aims at files of the first size, where the files but one average less than the second.
 _WANTED_FILE_BYTES, _SMALL_FILE_BYTES = 128 << 20, 32 << 20
-# A working column that says which file of its partition a row goes to.
+# A working column that says which file a row goes to. Its metadata has the number of ``files`` in all partitions.
 _FILE = "_file"
 # The same, on rows that are already in the task that writes their file.
 DEALT_FILE = "_dealt_file"
@@ -38,6 +39,19 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
+def _without_write_sort(rows: DataFrame) -> DataFrame:
+    """The same rows, to be written as they arrive. Each task should hold just one partition of the table.
+
+    Spark sorts a task's rows by partition, even if all have the same, unless it may open a second file. That is a
+    setting of the session, so the rows move to a copy of theirs and other writes are not affected.
+    """
+    session = rows.sparkSession.newSession()
+    for name, value in rows.sparkSession.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 2)
+    return no_rows(session, rows.schema).union(rows)
+
+
 @dataclass(frozen=True)
 class Table:
     """The table ``folder/name``, optionally split into one sub-folder per value of a calendar or bucket column.
@@ -100,13 +114,13 @@ class Table:
         stage.remove()
 
     def dealt(self, rows: DataFrame, files: dict, by: Column) -> DataFrame:
-        """Shuffle ``rows`` to the tasks that write so many ``files`` of each partition, choosing one ``by`` a number.
+        """Shuffle ``rows`` to a task for each of so many ``files`` of each partition, choosing one ``by`` a number.
 
-        Windows that include the partition and ``DEALT_FILE`` in their keys move them no more, nor does writing them.
+        Windows that include ``DEALT_FILE`` in their keys move them no more, and writing neither moves nor sorts them.
         """
         wanted = {_NULL_PARTITION if value is None else str(value): count for value, count in files.items()}
         numbered = rows.withColumn(DEALT_FILE, self._file_number(by, wanted))
-        return numbered.repartition(max(sum(wanted.values()), 1), self.partition_by, DEALT_FILE)
+        return numbered.repartitionById(max(sum(wanted.values()), 1), DEALT_FILE)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str], partitions: Collection | None = None) -> None:
         """Append the rows whose key is not stored yet; nulls in a key are equal.
@@ -142,7 +156,8 @@ class Table:
         # Merged files take less room than their parts, sometimes so much less that they are small again.
         while crowded := self.file_sizes(partitions).where(is_crowded).collect():
             wanted = {row.partition: 1 + row.bytes // _WANTED_FILE_BYTES for row in crowded}
-            self.rewrite(self.read(wanted).withColumn(_FILE, self._file_number(F.xxhash64(*self._columns), wanted)))
+            numbered = self.read(wanted).withColumn(_FILE, self._file_number(F.xxhash64(*self._columns), wanted))
+            self.rewrite(numbered.withMetadata(_FILE, {"files": sum(wanted.values())}))
 
     def rewrite(self, rows: DataFrame, whole: bool = False, change_id: str | None = None) -> None:
         """Replace the partitions that occur in ``rows``, or the ``whole`` table, by rows derived from the table itself.
@@ -175,8 +190,11 @@ class Table:
         return paths.matching(self.spark, f"{self.path}/{self.partition_by}={{{','.join(names)}}}")
 
     def _file_number(self, by: Column, files: dict[str, int]) -> Column:
+        """Numbers run on from one partition's ``files`` to the next, so each file can have a task to itself."""
         partition = f"nvl(string({self.partition_by}), '{_NULL_PARTITION}')" if self.partition_by else "''"
-        return F.pmod(by, constant(files, "map<string, int>")[F.expr(partition)])
+        firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+        first, count = [constant(numbers, "map<string, int>")[F.expr(partition)] for numbers in (firsts, files)]
+        return first + F.pmod(by, count).cast("int")
 
     def _is_applied(self, change_id: str) -> bool:
         return paths.exists(self.spark, f"{self._journal}/applied/{change_id}")
@@ -194,14 +212,18 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition = [self.partition_by] if self.partition_by else []
+        is_dealt = _FILE in rows.columns or DEALT_FILE in rows.columns
         if _FILE in rows.columns:
-            rows = rows.repartition(*partition, _FILE)
-        elif partition and DEALT_FILE not in rows.columns:
+            rows = rows.repartitionById(rows.schema[_FILE].metadata.get("files", 1), F.col(_FILE).cast("int"))
+        elif partition and not is_dealt:
             # Rebalancing gives a small partition one file and spreads a large one over as many tasks as it needs.
             rows = rows.selectExpr(*self._columns).hint("rebalance", *partition)
         if self.derive:
             rows = self.derive(rows)
-        writer = rows.selectExpr(*self._columns).write.partitionBy(partition)
+        rows = rows.selectExpr(*self._columns)
+        if partition and is_dealt:
+            rows = _without_write_sort(rows)
+        writer = rows.write.partitionBy(partition)
         return writer.option("compression", self.compression) if self.compression else writer
 
 

@@ -1,22 +1,25 @@
 """What the counter jobs send through shuffles and scratch tables. All logs here are made up."""
 
 from collections.abc import Iterator
+from datetime import date
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallymill.plans.counters import reports
-from tallymill.plans.counters.loader import load_logs
+from tallymill.plans.counters.loader import Load, load_logs, open_star
 from tallymill.plans.counters.records import all_records
 from tallymill.plans.counters.repair import backfill_field, load_and_repair
-from tallymill.sources.inputs import LOG_FILES, LOG_LINES
-from tallymill.sources.logs import read_log_tables
+from tallymill.sources.inputs import EXTRA_FORMULAS, FIELD_MAPPING, LOG_FILES, LOG_LINES
+from tallymill.sources.logs import Logs, read_log_tables
 from tallymill.sources.scratch import Scratch
+from tallymill.sources.tables import DEALT_FILE, Table
 from tallymill.streaming.counters import keep_current_values, stored_current_values
 from tests.counters.stars import standard_star
-from tests.support import assert_same_rows, at, log_line, with_settings, write_inputs
+from tests.support import assert_same_rows, at, log_line, plans_run, rows_of, with_settings, write_inputs
 
 MAPPING = [("Box/x", "x", "box", "x_avg", "avg(x)"), ("Box/y", "y", "box", None, None)]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -72,6 +75,52 @@ def test_percentiles_copy_no_fact_into_every_lookback_and_traces_move_text_once(
     assert sum("agg_name" in schema and ("line_text" in schema or "message" in schema) for schema in shuffles) == 1
 
 
+def star_with_formulas(spark, folder: str):
+    return open_star(spark, FIELD_MAPPING.path_in(folder), f"{folder}/star", formulas=EXTRA_FORMULAS.path_in(folder))
+
+
+def test_traces_are_sorted_once_and_compacted_rows_not_at_all(spark, tmp_path):
+    folder = inputs(tmp_path, {0: 1}, {1: 3}, further=[("box", "x", "broken", "max(x")])
+    logs, star, settings = read_log_tables(spark, folder), star_with_formulas(spark, folder), spark.conf.getAll
+    with plans_run(spark) as plans:
+        load_logs(logs.of_files("file_id = 0"), star)
+    assert [plan.count("- Sort [") for plan in plans if DEALT_FILE in plan] == [1]
+    load_logs(logs.of_files("file_id = 1"), star)
+    with plans_run(spark) as plans:
+        days = star.compact()
+    assert plans and not any("- Sort [" in plan for plan in plans)
+    assert rows_of(days.select("facts", "value_sum", "files_before", "files_after")) == [(2, 8.0, 2, 1)]
+    assert spark.conf.getAll == settings
+
+
+def test_every_dealt_file_has_a_task_to_itself(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "numbers", "id bigint, day date", "day")
+    rows = spark.range(600).selectExpr("id", "date'2021-03-01' + int(nullif(id % 3, 2)) AS day")
+    dealt = table.dealt(rows, {date(2021, 3, 1): 4, date(2021, 3, 2): 1, None: 3}, F.xxhash64("id"))
+    tasks = rows_of(dealt.select(F.spark_partition_id(), "day", DEALT_FILE).distinct())
+    assert sorted(task for task, _, _ in tasks) == list(range(8))
+    table.append(dealt)
+    assert len(table.read().inputFiles()) == 8
+    table.compact()
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read(), rows)
+
+
+def test_noted_failures_stay_out_of_the_tasks_that_hold_text(spark, tmp_path):
+    further = [("box", "x", "broken", "max(x"), ("box", "x", "blank", None)]
+    folder = inputs(tmp_path, {0: 1, 1: 2, 2: "n/a"}, {3: 3}, {}, further=further)
+    logs, star = read_log_tables(spark, folder), star_with_formulas(spark, folder)
+    logs = Logs(logs.files, logs.lines.union(logs.lines.where("file_id = 1 AND line_no = 2")))
+    load_logs(logs.of_files("file_id = 0"), star)
+    with patch.object(Table, "dealt", autospec=True, side_effect=Table.dealt) as dealt:
+        Load(all_records(logs.of_files("file_id = 1"), star.mapping), star, Scratch(spark)).finish()
+    assert rows_of(dealt.call_args.args[1].select("file_id").distinct()) == [(1,)]
+    load_logs(logs.of_files("file_id = 2"), star)
+    load_logs(logs, star)
+    traces = [(*record, name) for record in [(0, 2), (0, 3), (1, 2), (1, 2)] for name in ("broken", "blank")]
+    assert_same_rows(star.formula_errors.read().select("file_id", "line_no", "agg_name"), traces)
+
+
 def test_a_load_beside_stored_facts_moves_no_readings_to_find_taken_keys(spark, tmp_path, shuffles):
     folder = inputs(tmp_path, {0: 1}, {0: 5, 1: 3})
     logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")

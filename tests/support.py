@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import shutil
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -133,6 +134,23 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the final physical plan of each query that ran in it, writes included."""
+
+    def last_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList()
+        return -1 if queries.isEmpty() else queries.last().executionId()
+
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+    first = last_query() + 1
+    yield plans
+    for query in range(first, last_query() + 1):
+        plan = history.execution(query).get().physicalPlanDescription().partition("== Initial Plan ==")[0]
+        plans.append(re.sub(r"\*\(\d+\) |#\d+L?", "", plan))
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The Parquet files under a folder with their modification times."""
     return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
