@@ -116,7 +116,7 @@ def backfill_field(logs: Logs, star: Star, field_name: str) -> DataFrame:
             stored = star.fact_tables[table]
             old = stored.read()
             kept = scratch.keep(facts_of_wide_rows(old.join(offered, "file_id", "left_anti"), table))
-            new = wide_rows(load.records.new_facts(kept, scratch), table).union(wide_rows(kept, table))
+            new = wide_rows(load.records.new_facts(kept, scratch).by_table(), table).union(wide_rows(kept, table))
             reports.append(materialize(_backfill_report(table, field_name, old, new)))
             stored.rewrite(with_metrics(new, star.metrics[table], star.lookback), whole=True)
     return reduce(DataFrame.unionByName, reports)

@@ -66,7 +66,7 @@ def keep_current_values(
 
     def absorb(batch: DataFrame, _: int, scratch: Scratch) -> None:
         records = all_records(Logs(LOG_FILES.read(spark, files), batch), mapping).kept(scratch)
-        facts = records.new_facts(taken.read(distinct_values(records.rows, "logged_on")), scratch)
+        facts = records.new_facts(taken.read(distinct_values(records.rows, "logged_on")), scratch).by_table()
 
         # Readings go first: once their keys are taken, a repeated batch would no longer see the facts as new.
         current.merge(long_values(facts, mapping).withColumn("bucket", F.pmod(F.hash(*HOST), buckets)), newest)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.plans.counters import reports
 from tallymill.plans.counters.loader import Load, load_logs, open_star
-from tallymill.plans.counters.records import all_records
+from tallymill.plans.counters.records import COUNT_MISMATCH_STATUS, all_records
 from tallymill.plans.counters.repair import backfill_field, load_and_repair
 from tallymill.sources.inputs import EXTRA_FORMULAS, FIELD_MAPPING, LOG_FILES, LOG_LINES
 from tallymill.sources.logs import Logs, read_log_tables
@@ -121,6 +121,36 @@ def test_noted_failures_stay_out_of_the_tasks_that_hold_text(spark, tmp_path):
     assert_same_rows(star.formula_errors.read().select("file_id", "line_no", "agg_name"), traces)
 
 
+def test_a_load_reads_no_fact_back_and_its_records_once_for_days_and_dimensions(spark, tmp_path):
+    folder = inputs(tmp_path, {0: 1, 1: "n/a", 61: 3})
+    star = standard_star(spark, folder, tmp_path / "star")
+    with plans_run(spark) as plans, with_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        load = Load(all_records(read_log_tables(spark, folder), star.mapping), star, Scratch(spark))
+        load.finish()
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
+    records, winners = [rows.inputFiles()[0].split("/")[-2] for rows in (load.records.rows, load.new_facts)]
+    assert not any("/facts/" in scan for scan in scans)
+    # Records give the tally, the errors, the winners and the status; winners give the facts and the status.
+    assert [sum(name in scan for scan in scans) for name in (records, winners)] == [4, 2]
+
+
+def test_dimensions_and_status_of_null_repeated_and_unmapped_records(spark, tmp_path):
+    header = log_line("banner", r"\\S\Box\x", r"\\S\Box\y")
+    files = [(number, "log.csv", host, at("2021-03-01")) for number, host in enumerate([None, "cut", "unmapped"])]
+    lines = [(0, 1, header), *[(0, 2, log_line("03/01/2021 00:00:00", 1, 1))] * 2, (0, 3, None), (0, 4, "")]
+    lines += [(1, 1, header), (1, 2, log_line("03/01/2021 00:01:00", 1)), (None, 2, "stray")]
+    lines += [(2, 1, log_line("banner", r"\\S\Box\z")), (2, 2, log_line("03/01/2021 00:02:00", 1))]
+    folder = write_inputs(tmp_path, counter_files=files, counter_lines=lines, etl_fields=MAPPING)
+    star = standard_star(spark, folder, tmp_path / "star")
+    for run in (1, 2):
+        load_logs(read_log_tables(spark, folder), star, run)
+    assert rows_of(star.host.read()) == [("S", "unknown", 1)]
+    assert rows_of(star.date_time.read().select("date_time_key", "added_in_run")) == [(at("2021-03-01"), 1)]
+    status = [(0, 2, "ok", 1), (0, 2, "ok", 1), (0, 3, "bad time", 0), (2, 2, "ok", 0)]
+    status += [(0, 4, COUNT_MISMATCH_STATUS, 0), (1, 2, COUNT_MISMATCH_STATUS, 0)]
+    assert_same_rows(star.status.read().select("file_id", "line_no", "status", "tables_stored"), status)
+
+
 def test_a_load_beside_stored_facts_moves_no_readings_to_find_taken_keys(spark, tmp_path, shuffles):
     folder = inputs(tmp_path, {0: 1}, {0: 5, 1: 3})
     logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")
