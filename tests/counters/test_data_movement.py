@@ -19,7 +19,7 @@ from tallymill.sources.scratch import Scratch
 from tallymill.sources.tables import DEALT_FILE, Table
 from tallymill.streaming.counters import keep_current_values, stored_current_values
 from tests.counters.stars import standard_star
-from tests.support import assert_same_rows, at, log_line, plans_run, rows_of, with_settings, write_inputs
+from tests.support import assert_same_rows, at, log_line, plan_of, plans_run, rows_of, with_settings, write_inputs
 
 MAPPING = [("Box/x", "x", "box", "x_avg", "avg(x)"), ("Box/y", "y", "box", None, None)]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -151,6 +151,22 @@ def test_dimensions_and_status_of_null_repeated_and_unmapped_records(spark, tmp_
     assert_same_rows(star.status.read().select("file_id", "line_no", "status", "tables_stored"), status)
 
 
+def test_outcomes_of_odd_last_lines_take_one_scan_of_records_and_one_of_winners(spark, tmp_path):
+    header = log_line("banner", r"\\S\Box\x", r"\\S\Box\y")
+    hosts = [None, None, "half", "lone", "blank"]
+    files = [(number, "log.csv", host, at("2021-03-01")) for number, host in enumerate(hosts)]
+    whole, half = log_line("03/01/2021 00:00:00", 1, 2), log_line("03/01/2021 00:00:00", "n/a", 2)
+    lines = [(number, 1, header) for number in range(len(hosts))]
+    lines += [(0, 2, whole), (0, 2, whole), (1, 2, whole), (2, 2, half), (4, 2, None)]
+    mapping = [*MAPPING, ("Box/y", "y", "crate", None, None)]
+    folder = write_inputs(tmp_path, counter_files=files, counter_lines=lines, etl_fields=mapping)
+    outcomes = reports.counter_latest_load(spark, folder)
+    expected = [(0, "ok", 2, 3, 5.0), (1, "duplicate key", 0, 0, 0.0), (2, "bad value", 1, 1, 2.0)]
+    expected += [(3, "bad time", 0, 0, 0.0), (4, "bad time", 0, 0, 0.0)]
+    assert_same_rows(outcomes.select("file_id", "status", "tables_stored", "values_stored", "value_sum"), expected)
+    assert plan_of(outcomes).count("FileScan") == 2
+
+
 def test_a_load_beside_stored_facts_moves_no_readings_to_find_taken_keys(spark, tmp_path, shuffles):
     folder = inputs(tmp_path, {0: 1}, {0: 5, 1: 3})
     logs, star = read_log_tables(spark, folder), standard_star(spark, folder, tmp_path / "star")
